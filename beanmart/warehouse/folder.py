@@ -1,0 +1,60 @@
+"""Small files and folders on whichever file system Spark is set up for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path_class(str(path))
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._files.makeQualified(root).toString()
+
+    def path(self, relative: str) -> str:
+        return f"{self.uri}/{relative}"
+
+    def _at(self, relative: str):
+        return self._path_class(self.path(relative))
+
+    def exists(self, relative: str = "") -> bool:
+        return self._files.exists(self._at(relative))
+
+    def make(self, relative: str) -> None:
+        """Create a folder if it is absent."""
+        self._files.mkdirs(self._at(relative))
+
+    def names(self, relative: str = "") -> list[str]:
+        """What a folder holds, without the marker files whose names start with ``_`` or ``.``."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(relative)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def rename(self, relative: str, to: str) -> bool:
+        """Rename a file, unless the new name is taken."""
+        return not self.exists(to) and self._files.rename(self._at(relative), self._at(to))
+
+    def read_text(self, relative: str) -> str:
+        stream = self._files.open(self._at(relative))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, relative: str, text: str) -> bool:
+        """Create a file that appears whole or not at all. False, and no change, if the name is taken."""
+        parent, slash, _ = relative.rpartition("/")
+        draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.rename(draft, relative):
+            return True
+        self._files.delete(self._at(draft), False)
+        return False
