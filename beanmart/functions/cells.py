@@ -6,6 +6,8 @@ plain spelling first, because nearly all cells have it and it is much cheaper th
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ MISSING_MARKERS = (
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _PADDING = r"r'\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z'"
+_ASCII = r"r'\A[\p{ASCII}\p{IsWhite_Space}]*+\z'"
 # Stricter than Spark's cast, which also takes "10d", "0x1p3", "inf" and "nan".
 _NUMBER = r"r'\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+\z'"
 
@@ -42,11 +45,14 @@ def text(cell: str) -> Column:
 def code(cell: str) -> Column:
     """The cell in upper case without surrounding Unicode white space, or null if it is missing.
 
-    White space alone gives the empty code, which is an ordinary value.
+    White space alone gives the empty code, which is an ordinary value. ``upper`` is kept for codes beyond
+    ASCII, because its first call spends seconds in each executor on building Unicode tables.
     """
     return F.expr(
         rf"""CASE WHEN {cell} IN ({_MARKER_LIST}) THEN NULL
                   WHEN {cell} RLIKE r'\A[A-Z0-9]++\z' THEN {cell}
+                  WHEN {cell} RLIKE {_ASCII}
+                  THEN translate({_stripped(cell)}, '{ascii_lowercase}', '{ascii_uppercase}')
                   ELSE upper({_stripped(cell)}) END"""
     )
 
@@ -93,3 +99,12 @@ def truncated_number(cell: str) -> Column:
 def piece(cell: str, index: int) -> Column:
     """The ``index``-th comma-separated piece of a cell, counted from 0; null if there are fewer."""
     return F.expr(f"get(split({cell}, ','), {index})")
+
+
+def once(reading: Column) -> Column:
+    """The same value, computed once per row.
+
+    Spark copies an expression into every filter on its result, also into the null checks that it adds for
+    joins. It leaves alone an expression that asks for the partition id.
+    """
+    return F.when(F.expr("spark_partition_id() >= 0"), reading)

@@ -12,8 +12,11 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     """Join distinct ``rows`` to a ``lookup`` that has few rows per key, spreading each key over many tasks.
 
     A lookup row is repeated only for the salts that occur with its key, so rare keys are not multiplied.
-    Null keys are spread like any other and match nothing. ``rows`` is read twice.
+    The lookup must not hold a null key. Rows with one are spread like any others, and match nothing.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {SALTS})"))
-    spread = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
+    # Null-safe joins add no filter to either reading of the rows, so both can share one shuffle.
+    used_salts = salted.selectExpr(f"{key} AS _key", "_salt AS _used_salt").distinct()
+    spread = used_salts.join(lookup, F.expr(f"_key <=> {key}")).drop(key)
+    joined = salted.join(spread, F.expr(f"{key} <=> _key AND _salt <=> _used_salt"), how)
+    return joined.drop("_salt", "_key", "_used_salt")

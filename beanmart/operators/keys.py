@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.runtime import checkpoint
-
 COPIES = "_copies"
 
 
@@ -40,6 +38,11 @@ def last_by_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(frame, key, order, "max")
 
 
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``changes``, and the stored rows whose key is not among them."""
+    return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+
+
 def count_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with the number of rows it stands for in ``COPIES``.
 
@@ -48,14 +51,19 @@ def count_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     if COPIES in frame.columns:
         return frame
-    others = [F.expr(f"first({name}) AS {name}") for name in frame.columns if name not in key]
-    return frame.groupBy(*key).agg(F.expr(f"count(*) AS {COPIES}"), *others).select(*frame.columns, COPIES)
+    others = [F.expr(f"max({name}) AS {name}") for name in frame.columns if name not in key]
+    return frame.groupBy(*key).agg(*others, F.expr(f"count(*) AS {COPIES}"))
 
 
 def _is_bad(key: Sequence[str]) -> str:
     return " OR ".join([f"{COPIES} > 1", *(f"{name} IS NULL" for name in key)])
 
 
+def _described(key: Sequence[str]) -> str:
+    parts = ", ".join(f"{name} = %s" for name in key)
+    return f"format_string('{parts} in %s row(s)', {', '.join(key)}, {COPIES})"
+
+
 def bad_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that have a null part or occur more than once, with their ``row_count``."""
     return count_copies(frame.select(*key), key).where(_is_bad(key)).withColumnRenamed(COPIES, "row_count")
@@ -63,13 +71,14 @@ def bad_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def first_bad_key(key: Sequence[str]) -> Column:
     """An aggregate over counted rows: one null or repeated key as text, or null if all keys are sound."""
-    described = f"to_json(struct({', '.join(key)}, {COPIES} AS rows), map('ignoreNullFields', 'false'))"
-    return F.expr(f"min(if({_is_bad(key)}, {described}, NULL))")
+    return F.expr(f"min(if({_is_bad(key)}, {_described(key)}, NULL))")
 
 
 def require_key(frame: DataFrame, key: Sequence[str], table: str) -> DataFrame:
-    """Checkpoint ``frame`` and check its key in the same pass. Raises ``KeyViolation``."""
-    saved = checkpoint(count_copies(frame, key), bad_key=first_bad_key(key))
-    if saved.measured["bad_key"] is not None:
-        raise KeyViolation(table, saved.measured["bad_key"])
-    return saved.frame.drop(COPIES)
+    """The same rows, but whichever job computes them fails on a null or repeated key.
+
+    Asking for the partition id pins the check in its place. Spark would otherwise move it below a join,
+    where it would also judge rows that the join drops.
+    """
+    failure = f"raise_error('{KeyViolation(table, '')}' || {_described(key)})"
+    return count_copies(frame, key).where(f"if({_is_bad(key)}, {failure}, spark_partition_id() >= 0)").drop(COPIES)

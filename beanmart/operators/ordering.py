@@ -1,11 +1,11 @@
 """Exact ranks and running totals over a whole table, without sorting it in one task.
 
-A window without a partition would send every row to a single task. Here the order is cut into slices at
-sampled keys. Each slice is sorted on its own, and a small table of slice totals says what lies before it.
-The cuts are fixed in the plan, so a task that is run again puts each row in the same slice. The sample
-decides only how even the slices are, never the result.
+A window without a partition would send every row to a single task. Here the rows are range-partitioned
+into slices, each slice is ranked on its own, and a small table of slice totals says what lies before it.
+Spark samples the range bounds anew in every job, so the ranked slices are checkpointed before they are
+read twice. The sample decides only how even the slices are, never the result.
 
-A table is counted first. One that fits in a single slice is neither sampled nor cut.
+The number of slices follows from the row count. A table that fits in one slice needs no offsets.
 """
 
 from __future__ import annotations
@@ -13,151 +13,137 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.runtime import checkpoint
+from beanmart.runtime import Saved, checkpoint
 
-ROWS_PER_SLICE = 50_000
-MAX_SLICES = 10_000
-SAMPLES_PER_SLICE = 40
+ROWS_PER_SLICE_SETTING = "spark.beanmart.rowsPerSlice"
+ROWS_PER_SLICE = 100_000
+MAX_SLICES = 20_000
 
 
-def _slice_count(rows: int, rows_per_slice: int) -> int:
-    return min(math.ceil(rows / rows_per_slice), MAX_SLICES)
+def slice_count(saved: Saved) -> int:
+    """Into how many tasks the saved rows are to be cut."""
+    rows_per_slice = int(saved.frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    return min(max(math.ceil(saved.rows / rows_per_slice), 1), MAX_SLICES)
 
 
-def _slice_number(frame: DataFrame, key: str, rows: int, slices: int) -> Column:
-    """Where a row's ``key`` falls: an even number between two cuts, an odd number exactly on a cut.
+def _in_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``order``, and give each slice a task of its own."""
+    if slices == 1:
+        return frame.coalesce(slices).selectExpr("*", "spark_partition_id() AS _slice")
+    ranges = frame.repartitionByRange(slices, *map(F.expr, order))
+    return ranges.selectExpr("*", "spark_partition_id() AS _slice").repartitionById(slices, "_slice")
 
-    A key that is frequent enough to overfill a slice becomes a cut, and so gets a slice to itself.
-    """
-    samples = min(rows, slices * SAMPLES_PER_SLICE)
-    stride = max(samples // slices, 1)
-    sample = frame.selectExpr(f"named_struct('key', {key}) AS cut").sample(fraction=samples / rows, seed=0)
-    picked = f"filter(sort_array(collect_list(cut)), (cut, i) -> pmod(i + 1, {stride}) = 0)"
-    as_json, count = sample.selectExpr(f"{picked} AS cuts").selectExpr("to_json(cuts)", "size(cuts)").first()
-
-    cuts = F.from_json(F.lit(as_json), f"array<{sample.schema['cut'].dataType.simpleString()}>")
-    value = F.expr(f"named_struct('key', {key})")
-    halvings = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    cuts_below = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) < value, passed + step).otherwise(passed),
-        lambda passed: 2 * passed + F.get(cuts, passed).eqNullSafe(value).cast("int"),
-    )
-    return cuts_below
 
+def _partition(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
-def with_ranks(
-    frame: DataFrame, keys: Mapping[str, str], by: Sequence[str] = (), rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """Rank the rows of each ``by`` group by several keys (name to SQL expression). Nulls rank lowest.
+
+def with_ranks(saved: Saved, keys: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Rank the rows of each ``by`` group by several keys (name to SQL expression), none of which may be null.
 
     Adds, for each name, ``<name>_below`` (rows with a strictly lower key) and ``<name>_rank`` (1 plus the
-    distinct higher keys), and once ``ranked_rows`` (the size of the group). ``by`` must not hold nulls.
-    Rows that share a frequent key are spread over many tasks, because their order does not matter.
+    distinct higher keys), and once ``ranked_rows`` (the size of the group). A key may use the ranks of
+    the keys before it.
     """
-    saved = checkpoint(frame.withColumns({f"_{name}": F.expr(key) for name, key in keys.items()}))
-    slices = _slice_count(saved.rows, rows_per_slice)
+    slices = slice_count(saved)
+    # The hash lets a run of equal keys spread over many slices.
+    order = [*by, "_key", f"xxhash64({', '.join(saved.frame.columns)})"]
+    in_slice = _partition(["_slice", *by])
     ranked = saved.frame
-    for name in keys:
-        if slices > 1:
-            ranked = _ranks_across_slices(ranked, saved.frame, name, by, saved.rows, slices)
+    for name, key in keys.items():
+        columns = [column for column in ranked.columns if column != "ranked_rows"]
+        local = _in_slices(ranked.selectExpr(*columns, f"{key} AS _key"), order, slices).selectExpr(
+            "*",
+            f"rank() OVER ({in_slice} ORDER BY _key) - 1L AS _below",
+            f"dense_rank() OVER ({in_slice} ORDER BY _key) - 1L AS _keys_below",
+        )
+        if slices == 1:
+            ranked = local.selectExpr(
+                *columns,
+                f"_below AS {name}_below",
+                f"max(_keys_below + 1) OVER ({in_slice}) - _keys_below AS {name}_rank",
+                f"count(*) OVER ({in_slice}) AS ranked_rows",
+            )
         else:
-            ranked = _ranks_within(ranked, name, by)
-    if slices <= 1:
-        ranked = ranked.withColumn("ranked_rows", F.count("*").over(Window.partitionBy(*by)))
-    return ranked.drop(*(f"_{name}" for name in keys))
-
-
-def _ranks_within(frame: DataFrame, name: str, group: Sequence[str]) -> DataFrame:
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    return frame.selectExpr(
-        "*",
-        f"bigint(rank() OVER ({partition} ORDER BY _{name})) - 1 AS {name}_below",
-        f"bigint(dense_rank() OVER ({partition} ORDER BY _{name} DESC)) AS {name}_rank",
-    )
-
-
-def _ranks_across_slices(
-    ranked: DataFrame, saved: DataFrame, name: str, by: Sequence[str], rows: int, slices: int
-) -> DataFrame:
-    slice_number = _slice_number(saved, f"_{name}", rows, slices)
-    sizes = (
-        saved.withColumn("_slice", slice_number)
-        .groupBy(*by, "_slice")
-        .agg(F.expr("count(*) AS rows"), F.expr(f"count(DISTINCT struct(_{name})) AS keys"))
-    )
-    in_order = Window.partitionBy(*by).orderBy("_slice")
-    downwards = Window.partitionBy(*by).orderBy(F.desc("_slice"))
-    offsets = sizes.select(
-        *by,
-        "_slice",
-        (F.sum("rows").over(in_order) - F.col("rows")).alias("_rows_before"),
-        (F.sum("keys").over(downwards) - F.col("keys")).alias("_keys_after"),
-        F.sum("rows").over(Window.partitionBy(*by)).alias("ranked_rows"),
-    )
-    salt = f"if(pmod(_slice, 2) = 1, pmod(xxhash64({', '.join(saved.columns)}), {slices}), 0)"
-    sliced = ranked.drop("ranked_rows").withColumn("_slice", slice_number).withColumn("_salt", F.expr(salt))
-    return (
-        _ranks_within(sliced, name, [*by, "_slice", "_salt"])
-        # Without groups there are at most two offsets per cut; with groups, Spark checks the size itself.
-        .join(offsets if by else F.broadcast(offsets), [*by, "_slice"])
-        .withColumn(f"{name}_below", F.expr(f"{name}_below + _rows_before"))
-        .withColumn(f"{name}_rank", F.expr(f"{name}_rank + _keys_after"))
-        .select(*(column for column in ranked.columns if column != "ranked_rows"),
-                f"{name}_below", f"{name}_rank", "ranked_rows")
+            ranked = _with_rank_offsets(checkpoint(local).frame, by).selectExpr(
+                *columns,
+                f"if(_below = 0, _below_lowest, _rows_before + _below) AS {name}_below",
+                f"_keys_from_lowest - _keys_below AS {name}_rank",
+                "ranked_rows",
+            )
+    return ranked
+
+
+def _with_rank_offsets(local: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row where its slice stands in its group. A slice's lowest key may begin in an earlier slice."""
+    group = _partition(by)
+    upwards = f"({group} ORDER BY _slice)"
+    offsets = (
+        local.groupBy(*by, "_slice")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("max(_keys_below) + 1 AS distinct_keys"),
+            F.expr("min(_key) AS lowest"),
+            F.expr("max(_key) AS highest"),
+            F.expr("max(_below) AS highest_at"),
+        )
+        .selectExpr(
+            "*",
+            f"sum(size) OVER {upwards} - size AS _rows_before",
+            f"if(highest = lead(lowest) OVER {upwards}, distinct_keys - 1, distinct_keys) AS keys_ending_here",
+        )
+        .selectExpr("*", f"min(_rows_before + highest_at) OVER ({_partition([*by, 'highest'])}) AS below_highest")
+        .selectExpr(
+            *by,
+            "_slice",
+            "_rows_before",
+            f"""if(lowest = lag(highest) OVER {upwards}, lag(below_highest) OVER {upwards}, _rows_before)
+                AS _below_lowest""",
+            f"sum(keys_ending_here) OVER ({group} ORDER BY _slice DESC) AS _keys_from_lowest",
+            f"sum(size) OVER ({group}) AS ranked_rows",
+        )
     )
+    # Without groups there are at most MAX_SLICES offsets. Each group adds one, so then Spark checks the size.
+    return local.join(offsets if by else F.broadcast(offsets), [*by, "_slice"])
 
 
 def with_running(
-    frame: DataFrame,
+    saved: Saved,
     order: Sequence[str],
     sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    earlier_maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima`` (name to SQL expression) over this and all earlier rows.
+    """Add ``sums`` over this and all earlier rows, and ``earlier_maxima`` over the earlier rows only.
 
-    ``order`` holds ascending SQL expressions that together tell all rows apart; negate a number to go
-    downwards. The summed expressions must not be null. A running sum of ``1`` numbers the rows.
+    Both map a new column to an SQL expression; a summed one must not be null, and the sum of ``1`` numbers
+    the rows. ``order`` holds ascending SQL expressions that together tell all rows apart.
     """
-    sums, maxima = sums or {}, maxima or {}
-    totals = {name: f"sum({value})" for name, value in sums.items()}
-    totals |= {name: f"max({value})" for name, value in maxima.items()}
-    fields = ", ".join(f"'part{index}', {part}" for index, part in enumerate(order))
-    saved = checkpoint(frame.withColumn("_order", F.expr(f"named_struct({fields})")))
-    slices = _slice_count(saved.rows, rows_per_slice)
-
-    def running(rows: DataFrame, partition: str) -> DataFrame:
-        window = f"OVER ({partition} ORDER BY _order ROWS UNBOUNDED PRECEDING)"
-        return rows.selectExpr("*", *(f"{total} {window} AS {name}" for name, total in totals.items()))
-
-    if slices <= 1:
-        return running(saved.frame, "").drop("_order")
-
-    sliced = saved.frame.withColumn("_slice", _slice_number(saved.frame, "_order", saved.rows, slices))
-    earlier = "OVER (ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
-        .selectExpr(
-            "_slice",
-            *(f"coalesce(sum({name}) {earlier}, 0) AS _before_{name}" for name in sums),
-            *(f"max({name}) {earlier} AS _before_{name}" for name in maxima),
-        )
+    sums, maxima = sums or {}, earlier_maxima or {}
+    slices = slice_count(saved)
+    in_slice = f"PARTITION BY _slice ORDER BY {', '.join(order)}"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    local = _in_slices(saved.frame, order, slices).selectExpr(
+        "*",
+        *(f"sum({value}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in sums.items()),
+        *(f"max({value}) OVER ({in_slice} {earlier}) AS {name}" for name, value in maxima.items()),
     )
-    return (
-        running(sliced, "PARTITION BY _slice")
-        # At most two offsets per cut.
-        .join(F.broadcast(offsets), "_slice")
-        .selectExpr(
-            *frame.columns,
-            *(f"_before_{name} + {name} AS {name}" for name in sums),
-            *(f"greatest(_before_{name}, {name}) AS {name}" for name in maxima),
-        )
+    if slices == 1:
+        return local.drop("_slice")
+
+    local = checkpoint(local).frame
+    earlier_slices = f"OVER (ORDER BY _slice {earlier})"
+    offsets = local.groupBy("_slice").agg(
+        *(F.expr(f"sum(sum({value})) {earlier_slices} AS _before_{name}") for name, value in sums.items()),
+        *(F.expr(f"max(max({value})) {earlier_slices} AS _before_{name}") for name, value in maxima.items()),
+    )
+    # There are at most MAX_SLICES offsets.
+    return local.join(F.broadcast(offsets), "_slice").selectExpr(
+        *saved.frame.columns,
+        *(f"coalesce(_before_{name}, 0) + {name} AS {name}" for name in sums),
+        *(f"greatest(_before_{name}, {name}) AS {name}" for name in maxima),
     )
 
 
@@ -168,3 +154,20 @@ def top_rows(frame: DataFrame, order: Sequence[str], count: int, position: str)
     """
     top = frame.orderBy(*order).limit(count)
     return top.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {position}", "*")
+
+
+def top_rows_by(frame: DataFrame, by: str, order: Sequence[str], count: int, position: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``position``.
+
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group stays small.
+    """
+    numbered = frame.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY {', '.join(order)}) AS {position}")
+    return numbered.where(f"{position} <= {count}")
+
+
+def share_below(value: str, quantiles: Sequence[float]) -> Column:
+    """The share of the sorted ``quantiles`` that lie strictly below ``value``, found by binary search."""
+    cuts = ", ".join(f"double('{cut!r}')" for cut in quantiles)
+    steps = ", ".join(str(2**power) for power in range(len(quantiles).bit_length(), -1, -1))
+    advance = f"(at, step) -> if(get(array({cuts}), at + step - 1) < {value}, at + step, at)"
+    return F.expr(f"aggregate(array({steps}), 0, {advance}) / {max(len(quantiles), 1)}")

@@ -4,33 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.functions.measures import total_kg
 
+def pivot_sums(frame: DataFrame, key: Sequence[str], label: str, value: str, columns: Mapping[str, str]) -> DataFrame:
+    """Long to wide: per key, one sum of ``value`` for each label in ``columns`` (label to column name).
 
-def pivot_totals(
-    frame: DataFrame, key: Sequence[str], label: str, value: str, columns: Mapping[str, str]
-) -> DataFrame:
-    """Long to wide: per key, one total of ``value`` for each label in ``columns`` (label to column name).
-
-    A total without any value is null. The labels are given, so there is no pass to discover them.
+    A sum without any value is null. The labels are given, so this takes one pass and one shuffle.
     """
-    totals = [total_kg(f"if({label} = '{text}', {value}, NULL)").alias(name) for text, name in columns.items()]
-    return frame.groupBy(*key).agg(*totals)
+    sums = [F.expr(f"sum({value}) FILTER (WHERE {label} = '{text}') AS {name}") for text, name in columns.items()]
+    return frame.groupBy(*key).agg(*sums)
 
 
 def melt(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str, value: str) -> DataFrame:
     """Wide to long: one row per non-null cell of ``columns`` (label to column name)."""
-    labelled = [F.col(name).alias(text) for text, name in columns.items()]
-    return frame.select(*keep, *labelled).unpivot(list(keep), None, label, value).where(f"{value} IS NOT NULL")
+    labelled = frame.selectExpr(*keep, *(f"{name} AS `{text}`" for text, name in columns.items()))
+    return labelled.unpivot(list(keep), None, label, value).where(f"{value} IS NOT NULL")
 
 
-def year_cells(columns: Mapping[str, int]) -> Column:
-    """The year columns of a wide row (column name to year) as one array of ``year`` and ``cell``.
+def explode_years(series: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per ``year`` and ``cell`` of the parallel arrays ``years`` and ``cells``.
 
-    In this form, rows from files with different year columns fit in one table.
+    Wide rows are held as arrays so that files with different year columns fit in one table.
     """
-    cells = ", ".join(f"named_struct('year', {year}, 'cell', string(`{name}`))" for name, year in columns.items())
-    return F.expr(f"cast(array({cells}) AS array<struct<year: int, cell: string>>)")
+    cells = series.selectExpr(*keep, "years", "posexplode(cells) AS (_at, cell)")
+    return cells.selectExpr(*keep, "years[_at] AS year", "cell")

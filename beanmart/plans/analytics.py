@@ -1,17 +1,20 @@
-"""The analytics layer: the country-by-year panel, its trends, and the ranking of markets."""
+"""The analytics layer: the country-by-year panel, its trends, and the ranking of markets.
+
+A country has at most one row per year of the population file, so a window over one country's history stays
+short whatever the size of the data.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
 from beanmart.operators.ordering import with_ranks
-from beanmart.plans.core import VOLUME_COLUMNS
-from beanmart.runtime import checkpoint
-from beanmart.warehouse.tables import COUNTRY_YEAR
+from beanmart.plans.core import VOLUME_COLUMNS, join_facts
+from beanmart.runtime import Saved, checkpoint
 
 # Size weighs 60% in a market's score and growth the rest. Unknown growth ranks below any real rate.
 SIZE_WEIGHT_PCT = 60
@@ -19,44 +22,51 @@ UNKNOWN_GROWTH = -999
 
 REPORTS = "domestic_consumption_kg IS NOT NULL"
 IS_MARKET = "domestic_consumption_kg > 0 AND population > 0"
-BY_COUNTRY = "(PARTITION BY country_id ORDER BY year)"
+BY_COUNTRY = "PARTITION BY country_id ORDER BY year"
 GROWTH_KEY = f"coalesce(cagr_5y_pct, {UNKNOWN_GROWTH})"
 
+GROWTH_SPANS = (1, 5, 10)
 COUNTRY_COLUMNS = ("country_id", "country_name", "iso2", "iso3", "lat", "lon")
 GROWTH_COLUMNS = ("yoy_pct", "cagr_5y_pct", "cagr_10y_pct")
 
 
-def consumption_per_capita(fact_coffee: DataFrame, fact_population: DataFrame, countries: DataFrame) -> DataFrame:
-    """The panel: one row per country and year that has both a coffee row and a population.
+def history(fact_coffee: DataFrame, fact_population: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per country and year that has both a coffee row and a population, with kilograms per person."""
+    per_capita = measures.per_person("domestic_consumption_kg", "population").alias("per_capita_kg")
+    joined = join_facts(fact_population, fact_coffee).join(countries, "country_id")
+    return joined.select(*COUNTRY_COLUMNS, "year", *VOLUME_COLUMNS, "population", per_capita)
+
 
-    ``is_latest_year`` marks the last year in which any of these rows has a consumption, so a year that is
-    reported before its population is known does not become "today". That year is measured while the joined
-    rows are checkpointed, which spares a second run of the joins.
+def consumption_per_capita(history: DataFrame) -> DataFrame:
+    """The panel: the history with ``is_latest_year``, which marks the last year that has any consumption.
+
+    A year that is reported before its population is known is not in the history, so it never becomes
+    "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
     """
-    joined = (
-        fact_coffee.join(fact_population, list(COUNTRY_YEAR))
-        .join(countries, "country_id")
-        .select(*COUNTRY_COLUMNS, "year", *VOLUME_COLUMNS, "population")
-    )
-    saved = checkpoint(joined, latest=F.expr(f"max(if({REPORTS}, year, NULL))"))
-    return saved.frame.withColumns(
-        {
-            "per_capita_kg": measures.per_person("domestic_consumption_kg", "population"),
-            "is_latest_year": F.col("year") == F.lit(saved.measured["latest"]),
-        }
-    )
+    saved = checkpoint(history, latest=f"max(if({REPORTS}, year, NULL))")
+    return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
 
 
 def latest_year(panel: DataFrame) -> int | None:
     """The year that the panel marks as the latest, if any."""
     row = panel.where("is_latest_year").select("year").first()
-    return row and row.year
+    return row.year if row else None
 
 
-def yearly_totals(panel: DataFrame) -> DataFrame:
+def in_latest_year(reported: DataFrame, columns: Sequence[str]) -> Saved:
+    """Of history rows that all have a consumption, the ``columns`` of those in the latest year.
+
+    Only a country's last row can be one of them, so no more is saved to find out which year that is.
+    """
+    last_rows = reported.selectExpr(*columns, f"lead(year) OVER ({BY_COUNTRY}) AS _next").where("_next IS NULL")
+    saved = checkpoint(last_rows.drop("_next"), latest="max(year)")
+    return saved.seen_as(saved.frame.where(F.col("year") == saved.measured["latest"]))
+
+
+def yearly_totals(history: DataFrame) -> DataFrame:
     """Per year, the world's consumption and the population of the countries that report one."""
     return (
-        panel.where(REPORTS)
+        history.where(REPORTS)
         .groupBy("year")
         .agg(
             measures.total_kg("domestic_consumption_kg").alias("world_consumption_kg"),
@@ -79,80 +89,97 @@ def trend_of(totals: DataFrame) -> DataFrame:
     )
 
 
-def global_trend(panel: DataFrame) -> DataFrame:
+def global_trend(history: DataFrame) -> DataFrame:
     """World consumption by year: in total, per person and as yearly change."""
-    return trend_of(yearly_totals(panel))
+    return trend_of(yearly_totals(history))
 
 
-def with_growth_rates(rows: DataFrame, earlier: dict[int, str]) -> DataFrame:
-    """Add the three growth columns, given SQL for the consumption 1, 5 and 10 steps ``earlier``."""
+def with_growth_since(rows: DataFrame, earlier: Mapping[int, str]) -> DataFrame:
+    """Add the three growth columns, given SQL for the consumption at each of ``GROWTH_SPANS`` earlier."""
     current = "domestic_consumption_kg"
-    return rows.selectExpr("*", *(f"{sql} AS _before_{steps}" for steps, sql in earlier.items())).select(
-        *rows.columns,
-        measures.percent_change(current, "_before_1").alias("yoy_pct"),
-        measures.compound_growth(current, "_before_5", 5).alias("cagr_5y_pct"),
-        measures.compound_growth(current, "_before_10", 10).alias("cagr_10y_pct"),
+    return (
+        rows.selectExpr("*", *(f"{sql} AS _before_{span}" for span, sql in earlier.items()))
+        .withColumns(
+            {
+                "yoy_pct": measures.percent_change(current, "_before_1"),
+                "cagr_5y_pct": measures.compound_growth(current, "_before_5", 5),
+                "cagr_10y_pct": measures.compound_growth(current, "_before_10", 10),
+            }
+        )
+        .drop(*(f"_before_{span}" for span in earlier))
     )
 
 
-def with_growth(panel: DataFrame) -> DataFrame:
-    """The panel rows that have a consumption, with yearly change and five- and ten-year compound growth.
+def with_growth(history: DataFrame) -> DataFrame:
+    """The rows that have a consumption, with yearly change and five- and ten-year compound growth.
 
     The rates look back by figures, not by calendar years: a gap in a history stretches the span.
-    A country has at most one row per year, so its window stays short whatever the size of the data.
     """
-    earlier = {steps: f"lag(domestic_consumption_kg, {steps}) OVER {BY_COUNTRY}" for steps in (1, 5, 10)}
-    return with_growth_rates(panel.where(REPORTS), earlier)
+    earlier = {span: f"lag(domestic_consumption_kg, {span}) OVER ({BY_COUNTRY})" for span in GROWTH_SPANS}
+    return with_growth_since(history.where(REPORTS), earlier)
 
 
-def market_growth(panel: DataFrame) -> DataFrame:
+def market_growth(history: DataFrame) -> DataFrame:
     """The momentum of each country that reports in the latest year."""
-    return (
-        with_growth(panel)
-        .where("is_latest_year")
-        .select("country_id", "country_name", "year", "domestic_consumption_kg", "per_capita_kg", *GROWTH_COLUMNS)
-    )
+    columns = ("country_id", "country_name", "year", "domestic_consumption_kg", "per_capita_kg", *GROWTH_COLUMNS)
+    return in_latest_year(with_growth(history), columns).frame
 
 
-def latest_markets(panel: DataFrame, growth: DataFrame) -> DataFrame:
+def markets_from_history(history: DataFrame) -> Saved:
     """The candidates for scoring: latest-year rows with consumption and population above 0, with their growth."""
-    markets = panel.where(f"is_latest_year AND {IS_MARKET}")
-    return markets.join(growth.select("country_id", *GROWTH_COLUMNS), "country_id", "left")
+    latest = in_latest_year(with_growth(history), [*history.columns, *GROWTH_COLUMNS])
+    return latest.seen_as(latest.frame.where(IS_MARKET))
+
+
+def markets_from_tables(panel: DataFrame, growth: DataFrame) -> Saved:
+    """The same candidates from stored tables, of which only the latest year needs to be read."""
+    latest = panel.where(f"is_latest_year AND {IS_MARKET}")
+    return checkpoint(latest.join(growth.select("country_id", *GROWTH_COLUMNS), "country_id", "left"))
 
 
-def with_scores(markets: DataFrame, by: Sequence[str] = (), size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
+def blend_points(size_weight_pct: int | str) -> str:
+    """SQL for the blend of a market's ``size_below`` and ``growth_below``, as a whole number.
+
+    The two scores are percentiles with the same denominator. Comparing only the numerators lets blends that
+    are mathematically equal tie, which floating point cannot promise.
+    """
+    return f"{size_weight_pct} * size_below + (100 - {size_weight_pct}) * growth_below"
+
+
+def with_scores(markets: Saved, by: Sequence[str] = (), size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
     """Add ``size_score``, ``growth_score``, ``composite_score`` and ``market_rank`` within each ``by`` group.
 
-    The two scores are percentiles with the same denominator, so their blend is compared as a whole number
-    of points. Blends that are mathematically equal then share a rank, which floating point cannot promise.
+    The counts behind them stay too: ``size_below``, ``size_rank``, ``growth_below`` and ``ranked_rows``.
     """
-    if not 0 <= size_weight_pct <= 100:
-        raise ValueError(f"the weight of size must be between 0 and 100, not {size_weight_pct}")
-    points = f"{size_weight_pct} * size_below + {100 - size_weight_pct} * growth_below"
-    scored = with_ranks(markets, {"size": "domestic_consumption_kg", "growth": GROWTH_KEY}, by).select(
-        *markets.columns,
-        measures.percentile("size_below", "ranked_rows").alias("size_score"),
-        measures.percentile("growth_below", "ranked_rows").alias("growth_score"),
-        measures.rounded_fraction(points, "100 * greatest(ranked_rows - 1, 1)").alias("composite_score"),
-        F.expr(f"{points} AS points"),
-    )
-    return with_ranks(scored, {"blend": "points"}, by).selectExpr(
-        *markets.columns, "size_score", "growth_score", "composite_score", "int(blend_rank) AS market_rank"
+    if size_weight_pct not in range(101):
+        raise ValueError(f"the weight of size must be a whole percentage, not {size_weight_pct}")
+    points = blend_points(int(size_weight_pct))
+    ranked = with_ranks(markets, {"size": "domestic_consumption_kg", "growth": GROWTH_KEY, "blend": points}, by)
+    return ranked.withColumns(
+        {
+            "size_score": measures.percentile("size_below", "ranked_rows"),
+            "growth_score": measures.percentile("growth_below", "ranked_rows"),
+            "composite_score": measures.rounded_fraction(points, "100 * greatest(ranked_rows - 1, 1)"),
+            "market_rank": F.expr("int(blend_rank)"),
+        }
     )
 
 
-def market_score(panel: DataFrame, growth: DataFrame, size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
-    """Rank the latest year's markets by size and growth, and say whether each depends on imports.
+def market_score(markets: Saved, size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
+    """Rank the candidates by size and growth, and say whether each depends on imports.
 
     Consumption per person is carried for context but not scored, so a large population is no handicap.
     """
-    carried = (
-        *COUNTRY_COLUMNS, "year", "domestic_consumption_kg", "population", "per_capita_kg",
-        "production_kg", "imports_kg", "exports_kg", *GROWTH_COLUMNS,
-    )
-    markets = latest_markets(panel, growth).select(*carried)
     return with_scores(markets, size_weight_pct=size_weight_pct).select(
-        *carried,
+        *COUNTRY_COLUMNS,
+        "year",
+        "domestic_consumption_kg",
+        "population",
+        "per_capita_kg",
+        "production_kg",
+        "imports_kg",
+        "exports_kg",
+        *GROWTH_COLUMNS,
         "size_score",
         "growth_score",
         "composite_score",

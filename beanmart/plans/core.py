@@ -10,14 +10,12 @@ when the side is small. Facts are summed before they are joined, which leaves a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import total_kg
 from beanmart.operators.keys import count_copies
-from beanmart.operators.reshape import pivot_totals
+from beanmart.operators.reshape import pivot_sums
 from beanmart.plans.staging import VOLUMES
 from beanmart.warehouse.tables import COUNTRY_YEAR
 
@@ -34,25 +32,38 @@ def _listing_counts(crosswalk: DataFrame) -> DataFrame:
     return listed.groupBy("usda_code", "iso3").agg(F.expr("count(*) AS listings"))
 
 
-def code_targets(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each distinct ``usda_code`` and ``iso3`` of the crosswalk, its ``listings``, and the ``country_id`` if any."""
-    return _listing_counts(crosswalk).join(countries.select("country_id"), F.expr("iso3 = country_id"), "left")
-
-
 def code_links(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``usda_code`` and ``country_id`` that the crosswalk links, and by how many ``listings``."""
     targets = _listing_counts(crosswalk).withColumnRenamed("iso3", "country_id")
     return targets.join(countries.select("country_id"), "country_id", "left_semi")
 
 
+def listed_codes(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per ``usda_code`` of the crosswalk: its ``listings``, and the ``resolved_listings`` that reach a country.
+
+    ``targets`` counts its distinct ``iso3`` values, null among them; ``has_target`` is false if all are null.
+    """
+    return (
+        _listing_counts(crosswalk)
+        .join(countries.select("country_id"), F.expr("iso3 = country_id"), "left")
+        .groupBy("usda_code")
+        .agg(
+            F.expr("sum(listings) AS listings"),
+            F.expr("sum(if(country_id IS NULL, 0, listings)) AS resolved_listings"),
+            F.expr("count(*) AS targets"),
+            F.expr("count(iso3) > 0 AS has_target"),
+        )
+    )
+
+
 def code_volumes(coffee: DataFrame) -> DataFrame:
     """The four volumes side by side, per source code and year."""
-    return pivot_totals(coffee, ["usda_code", "year"], "attribute", "value_kg", VOLUMES)
+    return pivot_sums(coffee, ["usda_code", "year"], "attribute", "value_kg", VOLUMES)
 
 
-def volume_totals(columns: Sequence[str] = VOLUME_COLUMNS, times: str = "1") -> list[Column]:
-    """The aggregates that add up volume columns under their own names."""
-    return [total_kg(f"{name} * {times}").alias(name) for name in columns]
+def country_totals(volumes: DataFrame, times: str = "1") -> DataFrame:
+    """Add up the four volumes per country and year, counting each row ``times`` times."""
+    return volumes.groupBy(*COUNTRY_YEAR).agg(*(total_kg(f"{name} * {times}").alias(name) for name in VOLUME_COLUMNS))
 
 
 def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,14 +71,22 @@ def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
 
     Several codes of one country add up, and a code that is listed twice counts twice.
     """
-    return code_volumes(coffee).join(links, "usda_code").groupBy(*COUNTRY_YEAR).agg(*volume_totals(times="listings"))
+    return country_totals(code_volumes(coffee).join(links, "usda_code"), times="listings")
 
 
 def fact_population(population: DataFrame, countries: DataFrame) -> DataFrame:
     """The population of listed countries per year, as counted rows that still await their key check.
 
-    Storing the result, by ``Warehouse.write`` or ``require_key``, refuses a country with two figures for one
-    year. Counting before the join lets unlisted codes repeat any number of times without harm.
+    ``Warehouse.write`` and ``require_key`` both refuse a country with two figures for one year. Counting
+    before the join lets unlisted codes repeat any number of times without harm.
     """
     figures = population.selectExpr("iso3 AS country_id", "year", "population")
     return count_copies(figures, COUNTRY_YEAR).join(countries.select("country_id"), "country_id", "left_semi")
+
+
+def join_facts(population: DataFrame, coffee: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the two facts by country and year, a key that is unique on both sides.
+
+    Spark takes the population for as small as its wide source, and would broadcast far too much of it.
+    """
+    return population.hint("merge").join(coffee, list(COUNTRY_YEAR), how)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.operators.keys import require_key
 from beanmart.plans import analytics, core, staging, validation
+from beanmart.runtime import Saved, checkpoint, in_parallel
 from beanmart.sources.raw import SourceFolder, Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Snapshot, Warehouse
@@ -17,42 +20,26 @@ from beanmart.warehouse.tables import Table
 class Model:
     """Any table of the model as a DataFrame: ``model[tables.MARKET_SCORE]``.
 
-    A table that is ``known`` is taken as it is, usually because it is stored in a warehouse. Any other is
-    derived on first use from the tables before it, down to the raw ``sources``. So the same wiring serves
-    a full run, a one-off question on raw data, and a what-if with one table swapped.
+    A table that is ``given`` is taken as it is. Any other is derived on first use from the tables before it,
+    down to the raw ``sources``. So the same wiring serves a one-off question on raw data and a what-if
+    with one table swapped.
     """
 
-    def __init__(self, sources: Sources | None = None, known: Mapping[Table, DataFrame] | None = None):
+    def __init__(self, sources: Sources | None = None, given: Mapping[Table, DataFrame] | None = None):
         self.sources = sources
-        self.known = dict(known or {})
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Model:
-        """The model of a folder that holds either a built warehouse or the raw Parquet sources."""
-        snapshot = Warehouse(spark, folder).snapshot()
-        return PublishedModel(snapshot) if snapshot.number else cls(SourceFolder(spark, folder))
+        self._frames = dict(given or {})
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table not in self.known:
-            self.known[table] = self._obtain(table)
-        return self.known[table]
+        if table not in self._frames:
+            self._frames[table] = self._obtain(table)
+        return self._frames[table]
 
     def _obtain(self, table: Table) -> DataFrame:
-        # The coffee fact is unique by its grouping, so only storing it is worth a check.
-        if table in (tables.DIM_COUNTRY, tables.FACT_POPULATION):
+        # The other two core tables are unique by their grouping.
+        if table == tables.FACT_POPULATION:
             return require_key(self.plan(table), table.key, table.name)
         return self.plan(table)
 
-    @property
-    def panel(self) -> DataFrame:
-        """The country-by-year table from which most analyses start."""
-        return self[tables.CONSUMPTION_PER_CAPITA]
-
-    @property
-    def links(self) -> DataFrame:
-        """Which source code counts for which country, and how many times."""
-        return core.code_links(self[tables.COFFEE_CROSSWALK], self[tables.DIM_COUNTRY])
-
     def plan(self, table: Table) -> DataFrame:
         """Derive a table anew from its inputs, ready to be written."""
         match table:
@@ -71,27 +58,75 @@ class Model:
             case tables.FACT_POPULATION:
                 return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
             case tables.CONSUMPTION_PER_CAPITA:
-                return analytics.consumption_per_capita(
-                    self[tables.FACT_COFFEE], self[tables.FACT_POPULATION], self[tables.DIM_COUNTRY]
-                )
+                return analytics.consumption_per_capita(self._joined_facts)
             case tables.GLOBAL_TREND:
-                return analytics.global_trend(self.panel)
+                return analytics.global_trend(self.history)
             case tables.MARKET_GROWTH:
-                return analytics.market_growth(self.panel)
+                return analytics.market_growth(self.history)
             case tables.MARKET_SCORE:
-                return analytics.market_score(self.panel, self[tables.MARKET_GROWTH])
+                return analytics.market_score(self.markets)
             case tables.UNMATCHED_CODES:
-                return validation.unmatched_codes(
-                    self[tables.COFFEE],
-                    self[tables.POPULATION],
-                    self[tables.COFFEE_CROSSWALK],
-                    self[tables.DIM_COUNTRY],
-                )
+                inputs = (tables.COFFEE, tables.POPULATION, tables.COFFEE_CROSSWALK, tables.DIM_COUNTRY)
+                return validation.unmatched_codes(*(self[name] for name in inputs))
             case tables.VALIDATION_REPORT:
-                counted = {name: self[name] for name in validation.COUNTED_TABLES}
-                return validation.validation_report(counted, self[tables.UNMATCHED_CODES])
+                row_counts = self.row_counts(validation.COUNTED_TABLES)
+                latest_year = analytics.latest_year(self.panel)
+                return validation.validation_report(row_counts, latest_year, self[tables.UNMATCHED_CODES])
         raise KeyError(f"{table.name} is not a table of the model")
 
+    @cached_property
+    def _joined_facts(self) -> DataFrame:
+        return analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION], self[tables.DIM_COUNTRY])
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Which source code counts for which country, and how many times."""
+        return core.code_links(self[tables.COFFEE_CROSSWALK], self[tables.DIM_COUNTRY])
+
+    @property
+    def panel(self) -> DataFrame:
+        """The country-by-year table. It is saved on first use, so it is cheap to read several times."""
+        return self[tables.CONSUMPTION_PER_CAPITA]
+
+    @property
+    def history(self) -> DataFrame:
+        """The panel for a single pass that does not need ``is_latest_year``. Nothing is saved for it."""
+        return self.panel if tables.CONSUMPTION_PER_CAPITA in self._frames else self._joined_facts
+
+    @cached_property
+    def markets(self) -> Saved:
+        """The latest year's candidates for scoring, with their growth."""
+        return analytics.markets_from_history(self.history)
+
+    def with_saved_panel(self) -> Model:
+        """This model, with the panel saved now for the sake of several tables that will be derived from it."""
+        self._frames[tables.CONSUMPTION_PER_CAPITA] = self.panel
+        return self
+
+    def row_counts(self, counted: Sequence[Table]) -> dict[Table, int]:
+        """Count tables, given in the model's order. Each is saved as it is counted, for the next layer to read."""
+        counts = {}
+        for _, layer in groupby(counted, key=lambda table: table.layer):
+            frames = {table: self[table] for table in layer}
+            spark = next(iter(frames.values())).sparkSession
+            results = in_parallel(spark, (partial(checkpoint, frame) for frame in frames.values()))
+            for table, saved in zip(frames, results, strict=True):
+                self._frames[table], counts[table] = saved.frame, saved.rows
+        return counts
+
+
+class DemandModel(Model):
+    """A model that reads only the consumption reports, a filter that reaches the scan of the coffee source.
+
+    It answers questions about demand alone: the other three volumes are null, and a country's year without
+    a consumption report is absent.
+    """
+
+    def plan(self, table: Table) -> DataFrame:
+        if table == tables.COFFEE:
+            return staging.coffee(staging.volume_reports(self.sources.coffee, [staging.CONSUMPTION]))
+        return super().plan(table)
+
 
 class PublishedModel(Model):
     """The model as one commit of a warehouse holds it. A table that is absent raises ``TableNotBuilt``."""
@@ -102,3 +137,27 @@ class PublishedModel(Model):
 
     def _obtain(self, table: Table) -> DataFrame:
         return self.snapshot.read(table)
+
+    @property
+    def history(self) -> DataFrame:
+        return self.panel
+
+    @cached_property
+    def markets(self) -> Saved:
+        return analytics.markets_from_tables(self.panel, self[tables.MARKET_GROWTH])
+
+    def row_counts(self, counted: Sequence[Table]) -> dict[Table, int]:
+        """The counts that were taken while the tables were written."""
+        return {table: self.snapshot.version(table).rows for table in counted}
+
+
+def open_model(spark: SparkSession, folder: str, demand_only: bool = False) -> Model:
+    """The model of a folder that holds either a built warehouse or the raw Parquet sources.
+
+    With ``demand_only`` the caller promises to look only at rows that have a consumption, and at no other volume.
+    """
+    snapshot = Warehouse(spark, folder).snapshot()
+    if snapshot.number:
+        return PublishedModel(snapshot)
+    sources = SourceFolder(spark, folder)
+    return DemandModel(sources) if demand_only else Model(sources)

@@ -1,8 +1,9 @@
-"""Building one warehouse table straight from the raw sources.
+"""Building one table of the model on its own.
 
-Each function derives what its table needs from the Parquet sources in ``source_dir``, replaces that one
-table in ``warehouse_dir`` and returns the stored rows. Without a warehouse folder, a new one is made in the
-shared scratch folder. ``beanmart.jobs`` builds all tables in one run.
+Each function derives its table from ``folder``, replaces that one table in ``warehouse_dir`` and returns the
+stored rows. ``folder`` holds the raw Parquet sources or, for a core or analytics table, may be a warehouse
+whose stored tables are the input. Without ``warehouse_dir``, a new warehouse is made in the shared scratch
+folder. ``beanmart.jobs`` builds all tables in one run.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.plans import staging
-from beanmart.plans.model import Model
+from beanmart.plans.model import open_model
 from beanmart.quality import rejects
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables
@@ -18,74 +19,74 @@ from beanmart.warehouse.store import Warehouse
 from beanmart.warehouse.tables import Table
 
 
-def _replace(table: Table, spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
-    frame = Model(SourceFolder(spark, source_dir)).plan(table)
-    return Warehouse.at(spark, warehouse_dir).store(table, frame)
+def _replace(table: Table, spark: SparkSession, folder: str, warehouse_dir: str | None) -> DataFrame:
+    model = open_model(spark, folder, demand_only=table in (tables.GLOBAL_TREND, tables.MARKET_GROWTH))
+    return Warehouse.at(spark, warehouse_dir).store(table, model.plan(table))
 
 
-def stage_coffee(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stage_coffee(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The coffee file cleaned and in kilograms. Rows that cleaning drops or nulls go to quarantine."""
-    raw = SourceFolder(spark, source_dir).coffee
+    raw = SourceFolder(spark, folder).coffee
     warehouse = Warehouse.at(spark, warehouse_dir)
     warehouse.replace({tables.COFFEE: staging.coffee(raw), tables.REJECTED_COFFEE_ROWS: rejects.coffee_rows(raw)})
     return warehouse.read(tables.COFFEE)
 
 
-def stage_population(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stage_population(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The wide population file as one row per code and year, whichever year columns it has."""
-    return _replace(tables.POPULATION, spark, source_dir, warehouse_dir)
+    return _replace(tables.POPULATION, spark, folder, warehouse_dir)
 
 
-def stage_country_codes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stage_country_codes(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The country file cleaned, with the first row of each country."""
-    return _replace(tables.COUNTRY_CODES, spark, source_dir, warehouse_dir)
+    return _replace(tables.COUNTRY_CODES, spark, folder, warehouse_dir)
 
 
-def stage_crosswalk(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stage_crosswalk(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The map from source codes to countries, normalised, with every entry kept."""
-    return _replace(tables.COFFEE_CROSSWALK, spark, source_dir, warehouse_dir)
+    return _replace(tables.COFFEE_CROSSWALK, spark, folder, warehouse_dir)
 
 
-def dim_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_country(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The country dimension."""
-    return _replace(tables.DIM_COUNTRY, spark, source_dir, warehouse_dir)
+    return _replace(tables.DIM_COUNTRY, spark, folder, warehouse_dir)
 
 
-def fact_coffee(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_coffee(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Consumption, production, imports and exports per country and year."""
-    return _replace(tables.FACT_COFFEE, spark, source_dir, warehouse_dir)
+    return _replace(tables.FACT_COFFEE, spark, folder, warehouse_dir)
 
 
-def fact_population(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_population(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The population of real countries per year. Two figures for one country and year fail the job."""
-    return _replace(tables.FACT_POPULATION, spark, source_dir, warehouse_dir)
+    return _replace(tables.FACT_POPULATION, spark, folder, warehouse_dir)
 
 
-def consumption_per_capita(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def consumption_per_capita(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Coffee, population and country details in one panel, with kilograms per person and a latest-year flag."""
-    return _replace(tables.CONSUMPTION_PER_CAPITA, spark, source_dir, warehouse_dir)
+    return _replace(tables.CONSUMPTION_PER_CAPITA, spark, folder, warehouse_dir)
 
 
-def global_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def global_trend(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """World consumption by year, per person and as yearly change."""
-    return _replace(tables.GLOBAL_TREND, spark, source_dir, warehouse_dir)
+    return _replace(tables.GLOBAL_TREND, spark, folder, warehouse_dir)
 
 
-def market_growth(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def market_growth(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each country's yearly change and five- and ten-year compound growth in the latest year."""
-    return _replace(tables.MARKET_GROWTH, spark, source_dir, warehouse_dir)
+    return _replace(tables.MARKET_GROWTH, spark, folder, warehouse_dir)
 
 
-def market_score(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def market_score(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """All candidate markets ranked by 60% size and 40% growth, with their supply position."""
-    return _replace(tables.MARKET_SCORE, spark, source_dir, warehouse_dir)
+    return _replace(tables.MARKET_SCORE, spark, folder, warehouse_dir)
 
 
-def unmatched_codes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def unmatched_codes(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """The codes of both sources that resolve to no country, so that nothing is dropped silently."""
-    return _replace(tables.UNMATCHED_CODES, spark, source_dir, warehouse_dir)
+    return _replace(tables.UNMATCHED_CODES, spark, folder, warehouse_dir)
 
 
-def validation_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def validation_report(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Twelve named checks on the model: row counts, the latest year and unmatched codes."""
-    return _replace(tables.VALIDATION_REPORT, spark, source_dir, warehouse_dir)
+    return _replace(tables.VALIDATION_REPORT, spark, folder, warehouse_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from beanmart.functions import cells
 from beanmart.functions.measures import kilograms
 from beanmart.operators.keys import first_by_key
+from beanmart.operators.reshape import explode_years
 
 CONSUMPTION = "Domestic Consumption"
+IS_CONSUMPTION = f"attribute = '{CONSUMPTION}'"
 
 # The attributes of the coffee file that the model uses, and the volume column each becomes.
 VOLUMES = {
@@ -22,9 +24,9 @@ VOLUMES = {
 }
 
 
-def volume_reports(raw: DataFrame) -> DataFrame:
+def volume_reports(raw: DataFrame, attributes: Iterable[str] = VOLUMES) -> DataFrame:
     """The raw coffee rows whose attribute, spelled exactly, is one the model uses."""
-    return raw.where(F.col("attribute_description").isin(*VOLUMES))
+    return raw.where(F.col("attribute_description").isin(*attributes))
 
 
 def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,30 +36,25 @@ def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     return (
         volume_reports(raw)
-        .where(~cells.is_missing("country_code"))
         .select(
-            cells.code("country_code").alias("usda_code"),
+            cells.once(cells.code("country_code")).alias("usda_code"),
             cells.text("country_name").alias("usda_name"),
-            cells.whole_number("market_year").alias("year"),
+            cells.once(cells.whole_number("market_year")).alias("year"),
             F.expr("attribute_description AS attribute"),
             cells.number("reported_value").alias("value"),
             *keep,
         )
-        .where("year IS NOT NULL")
+        .where("usda_code IS NOT NULL AND year IS NOT NULL")
         .withColumn("value_kg", kilograms("value"))
     )
 
 
 def population(series: DataFrame) -> DataFrame:
     """One row per raw row and year whose cell is a number. Aggregates and null codes stay."""
+    named = series.withColumns({"iso3": cells.code("country_code"), "country_name_src": cells.text("country_name")})
     return (
-        series.select(
-            cells.code("country_code").alias("iso3"),
-            cells.text("country_name").alias("country_name_src"),
-            "years",
-        )
-        .selectExpr("iso3", "country_name_src", "inline(years)")
-        .select("iso3", "country_name_src", "year", cells.truncated_number("cell").alias("population"))
+        explode_years(named, ["iso3", "country_name_src"])
+        .select("iso3", "country_name_src", "year", cells.once(cells.truncated_number("cell")).alias("population"))
         .where("population IS NOT NULL")
     )
 
@@ -67,7 +64,7 @@ def country_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"lat": cells.piece("geo_point_2d", 0), "lon": cells.piece("geo_point_2d", 1)}).select(
         "line_no",
         cells.code("iso2_code").alias("iso2"),
-        cells.code("iso3_code").alias("iso3"),
+        cells.once(cells.code("iso3_code")).alias("iso3"),
         cells.whole_number("onu_code").alias("onu_code"),
         cells.text("label_en").alias("country_name"),
         cells.number("lat").alias("lat"),
@@ -75,22 +72,22 @@ def country_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_country_rows(raw: DataFrame) -> DataFrame:
-    """The first row in file order of each non-null ``iso3``, with its ``line_no``."""
-    return first_by_key(country_rows(raw).where("iso3 IS NOT NULL"), ["iso3"], ["line_no"])
+def first_country_rows(rows: DataFrame) -> DataFrame:
+    """Of the cleaned rows of the country file, the first in file order of each non-null ``iso3``."""
+    return first_by_key(rows.where("iso3 IS NOT NULL"), ["iso3"], ["line_no"])
 
 
 def country_codes(raw: DataFrame) -> DataFrame:
     """One row per country. Where the file repeats a country, its first row gives all columns."""
-    return first_country_rows(raw).drop("line_no")
+    return first_country_rows(country_rows(raw)).drop("line_no")
 
 
 def crosswalk(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The map from source codes to ``iso3``, normalised. No entry is dropped or merged."""
     return raw.select(
-        cells.code("usda_code").alias("usda_code"),
+        cells.once(cells.code("usda_code")).alias("usda_code"),
         cells.text("usda_name").alias("usda_name"),
-        cells.code("iso3").alias("iso3"),
+        cells.once(cells.code("iso3")).alias("iso3"),
         cells.text("note").alias("note"),
         *keep,
     )

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beanmart.operators.joins import salted_lookup
-from beanmart.plans.core import code_targets
-from beanmart.runtime import log_frame
+from beanmart.plans.core import listed_codes
 from beanmart.warehouse import tables
 from beanmart.warehouse.tables import Table
 
@@ -19,13 +16,7 @@ COUNTED_TABLES = (*tables.STAGING, *tables.CORE, tables.CONSUMPTION_PER_CAPITA,
 
 def unmatched_coffee_codes(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` whose code is not listed, or has a listing that reaches no country."""
-    resolved = (
-        code_targets(crosswalk, countries)
-        .groupBy(F.expr("usda_code AS code"))
-        .agg(F.expr("every(country_id IS NOT NULL) AS resolves"))
-        .where("resolves")
-        .select("code")
-    )
+    resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings").selectExpr("usda_code AS code")
     spellings = coffee.selectExpr("usda_code AS code", "usda_name AS source_name").distinct()
     return salted_lookup(spellings, resolved, "code", "left_anti")
 
@@ -36,33 +27,18 @@ def unmatched_population_codes(population: DataFrame, countries: DataFrame) -> D
     return salted_lookup(spellings, countries.selectExpr("country_id AS code"), "code", "left_anti")
 
 
-def unmatched_codes(
-    coffee: DataFrame, population: DataFrame, crosswalk: DataFrame, countries: DataFrame
-) -> DataFrame:
+def unmatched_codes(coffee: DataFrame, population: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """The codes of both sources that resolve to no country, once per spelling of their name."""
     from_coffee = unmatched_coffee_codes(coffee, crosswalk, countries).selectExpr("'coffee' AS source", "*")
     from_population = unmatched_population_codes(population, countries).selectExpr("'population' AS source", "*")
     return from_coffee.unionByName(from_population)
 
 
-def validation_report(counted: Mapping[Table, DataFrame], unmatched: DataFrame) -> DataFrame:
-    """Twelve named checks as text: nine row counts, the latest year and the unmatched codes of each source.
-
-    All checks meet in one aggregate. Each also gets an empty row, so it is reported when its table is empty.
-    """
-    latest = "latest data year"
-    checks = [f"{table.name} rows" for table in COUNTED_TABLES]
-    parts = [
-        counted[table].selectExpr(f"'{check}' AS check_name", "1 AS seen")
-        for table, check in zip(COUNTED_TABLES, checks, strict=True)
-    ]
-    parts.append(unmatched.selectExpr("'unmatched ' || source || ' codes' AS check_name", "1 AS seen"))
-    panel = counted[tables.CONSUMPTION_PER_CAPITA]
-    parts.append(panel.where("is_latest_year").selectExpr(f"'{latest}' AS check_name", "year AS seen"))
-    checks += [latest, "unmatched coffee codes", "unmatched population codes"]
-    parts.append(log_frame(unmatched.sparkSession, [(check, None) for check in checks], "check_name string, seen int"))
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("check_name")
-        .agg(F.expr(f"string(if(check_name = '{latest}', max(seen), count(seen))) AS value"))
-    )
+def validation_report(row_counts: Mapping[Table, int], latest_year: int | None, unmatched: DataFrame) -> DataFrame:
+    """Named checks as text: the row counts, the latest year and the number of unmatched codes of each source."""
+    checks = {f"{table.name} rows": rows for table, rows in row_counts.items()}
+    checks["latest data year"] = "NULL" if latest_year is None else latest_year
+    for source in ("coffee", "population"):
+        checks[f"unmatched {source} codes"] = f"count_if(source = '{source}')"
+    one_row = unmatched.selectExpr(*(f"string({value}) AS `{name}`" for name, value in checks.items()))
+    return one_row.unpivot([], None, "check_name", "value")

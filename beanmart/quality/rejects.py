@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beanmart.functions import cells
 from beanmart.operators.joins import salted_lookup
 from beanmart.operators.keys import COPIES, bad_keys, count_copies
+from beanmart.operators.reshape import explode_years
 from beanmart.plans import staging
 from beanmart.sources.raw import Sources
 from beanmart.warehouse.tables import FIGURE
@@ -31,7 +32,8 @@ def coffee_rows(raw: DataFrame) -> DataFrame:
     )
     return (
         staging.volume_reports(raw)
-        .select("country_code", "market_year", "attribute_description", "reported_value", reason.alias("reason"))
+        .select("country_code", "market_year", "attribute_description", "reported_value")
+        .withColumn("reason", cells.once(reason))
         .where("reason IS NOT NULL")
         .selectExpr("*", "reason NOT IN ('missing value', 'bad value') AS dropped")
     )
@@ -40,9 +42,9 @@ def coffee_rows(raw: DataFrame) -> DataFrame:
 def population_cells(series: DataFrame) -> DataFrame:
     """Each population cell that is filled in but cannot be divided by: unreadable, or not above 0."""
     return (
-        series.selectExpr("country_code", "inline(years)")
+        explode_years(series, ["country_code"])
         .where(~cells.is_missing("cell"))
-        .withColumn("population", cells.truncated_number("cell"))
+        .withColumn("population", cells.once(cells.truncated_number("cell")))
         .where("coalesce(population, 0) <= 0")
         .selectExpr("country_code", "year", "cell", "if(population IS NULL, 'unreadable', 'not positive') AS reason")
     )
@@ -52,7 +54,7 @@ def discarded_country_rows(raw: DataFrame) -> DataFrame:
     """Each row of the country file that staging leaves out, and whether it ``differs`` from the row kept."""
     details = f"struct({', '.join(COUNTRY_DETAILS)})"
     rows = staging.country_rows(raw).selectExpr("line_no", "iso3", f"{details} AS details")
-    kept = staging.first_country_rows(raw).selectExpr("iso3", "line_no AS kept_line_no", f"{details} AS kept")
+    kept = staging.first_country_rows(rows).selectExpr("iso3", "line_no AS kept_line_no", "details AS kept")
     return (
         salted_lookup(rows, kept, "iso3", "left")
         .where("iso3 IS NULL OR line_no != kept_line_no")

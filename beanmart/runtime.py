@@ -7,10 +7,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, NamedTuple, TypeVar
+from dataclasses import dataclass, replace
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,22 +40,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-class Checkpoint(NamedTuple):
-    """Rows saved in the shared folder, with their number and whatever was measured on the way."""
+@dataclass(frozen=True)
+class Saved:
+    """Rows that are cheap to read again, how many were saved, and whatever was measured on the way."""
 
     frame: DataFrame
     rows: int
     measured: dict[str, Any]
 
+    def seen_as(self, view: DataFrame) -> Saved:
+        """The same rows through a ``view`` of ``frame`` that adds none, so that ``rows`` stays an upper bound."""
+        return replace(self, frame=view)
 
-def checkpoint(frame: DataFrame, **measures: Column) -> Checkpoint:
-    """Compute ``frame`` once into the shared folder; the aggregates in ``measures`` ride on the same pass."""
+
+def checkpoint(frame: DataFrame, **measures: str) -> Saved:
+    """Compute ``frame`` once into the shared folder. The SQL aggregates in ``measures`` ride on the same pass."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    saved = frame.observe(observation, F.expr("count(*) AS _rows"), *named).checkpoint()
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"_rows": "count(*)", **measures}.items()]
+    saved = frame.observe(observation, *aggregates).checkpoint()
     measured = dict(observation.get)
-    return Checkpoint(saved, measured.pop("_rows"), measured)
+    return Saved(saved, measured.pop("_rows"), measured)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -62,9 +68,8 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     actions = list(actions)
     if len(actions) < 2:
         return [action() for action in actions]
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(with_job_properties(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -11,21 +11,27 @@ block, so a very long file is never a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beanmart.functions.cells import once
+from beanmart.operators.ordering import top_rows_by
+from beanmart.runtime import checkpoint
+
 FILE = ("file_kind", "file_name")
 LINES_PER_BLOCK = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 BROKEN_QUOTING = "broken quoting"
 TOO_MANY_CELLS = "too many cells"
 UNUSABLE_FILE = "needed column missing"
 
 _IS_BLANK = r"line_text RLIKE r'\A[ \t]*+\z'"
-_FILE_SQL = ", ".join(FILE)
+_PART_FILE = r"r'/part-([0-9]{5,6})(?:[-.][^/]*)?\z'"
+_BYTES_PER_PART = 2**42
 
 
 @dataclass(frozen=True)
@@ -42,38 +48,34 @@ class FileFormat:
     year_columns: bool = False
 
 
-def read_lines(spark: SparkSession, kind: str, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, kind: str, path: str, in_parts: bool = False) -> DataFrame:
     """The lines of a file, or of all files under a folder or glob.
 
-    ``line_id`` depends on how Spark splits the input, so store the lines before reading them twice.
+    With ``in_parts``, a folder of ``part-00000``, ``part-00001`` and so on is one long file cut into pieces.
+    ``line_id`` depends on how Spark splits the input, so the lines are checkpointed for all later passes.
     """
-    return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .selectExpr(
-            f"'{kind}' AS file_kind",
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line_text",
-        )
+    name, block = "url_decode(replace(_metadata.file_path, '+', '%2B'))", "_metadata.file_block_start"
+    if in_parts:
+        name = f"regexp_replace({name}, {_PART_FILE}, '')"
+        block += f" + bigint('0' || regexp_extract(_metadata.file_path, {_PART_FILE})) * {_BYTES_PER_PART}"
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        f"'{kind}' AS file_kind",
+        f"{name} AS file_name",
+        f"{block} AS block",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line_text",
     )
+    return checkpoint(lines).frame
 
 
 def table_lines(numbered: DataFrame) -> DataFrame:
     """Lines that already lie in a table, numbered by ``line_id``, in the form ``read_lines`` gives."""
-    return numbered.selectExpr(
-        *FILE,
-        f"line_id DIV {LINES_PER_BLOCK} AS block",
-        "line_id",
-        "if(startswith(line_text, '﻿'), substring(line_text, 2), line_text) AS line_text",
-    )
+    return numbered.selectExpr(*FILE, f"line_id DIV {LINES_PER_BLOCK} AS block", "line_id", "line_text")
 
 
-def _by_kind(formats: Sequence[FileFormat], value_of) -> str:
-    """SQL that picks, by a row's ``file_kind``, the expression that ``value_of`` gives for its format."""
-    if len(formats) == 1:
-        return str(value_of(formats[0]))
-    branches = " ".join(f"WHEN '{form.kind}' THEN {value_of(form)}" for form in formats)
+def _by_kind(formats: Sequence[FileFormat], sql_for: Callable[[FileFormat], str]) -> str:
+    """SQL that picks, by a row's ``file_kind``, the expression that ``sql_for`` gives for its format."""
+    branches = " ".join(f"WHEN '{form.kind}' THEN {sql_for(form)}" for form in formats)
     return f"CASE file_kind {branches} END"
 
 
@@ -92,107 +94,96 @@ def _unquoted(cell: str) -> str:
     return f"""if(startswith({cell}, '"'), replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
 
 
+def _header_lines(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+    """One row per block, with the first non-blank line after its file's preamble as ``found``."""
+    file = ", ".join(FILE)
+    # However blank and filled lines alternate, the first few of each sort include preamble and header.
+    head_lines = max(form.preamble_lines for form in formats) + 2
+    known = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
+    heads = top_rows_by(known, f"{file}, block, {_IS_BLANK}", ["line_id"], head_lines, "nth")
+    numbered = heads.selectExpr("*", f"row_number() OVER (PARTITION BY {file} ORDER BY block, line_id) AS line_no")
+    without_mark = F.expr(r"if(line_no = 1, regexp_replace(line_text, r'\A\x{FEFF}', ''), line_text)")
+    is_candidate = f"line_no > {_by_kind(formats, lambda form: str(form.preamble_lines))} AND NOT {_IS_BLANK}"
+    found = f"min(if({is_candidate}, struct(block, line_id, line_text), NULL)) OVER (PARTITION BY {file})"
+    return numbered.withColumn("line_text", without_mark).selectExpr(*FILE, "block", f"{found} AS found").distinct()
+
+
 def find_layouts(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """One row per block, with what its file's header says.
+    """One row per block, with what its file's header says. They are broadcast if they turn out small enough.
 
-    The header is the first non-blank line after the preamble. ``header_at`` is its position, null if there
-    is none; ``header`` holds its names, null also if its quoting is broken; ``header_ok`` tells whether all
-    needed columns are among them.
+    ``header_block`` and ``header_line`` are null if there is no header. ``header`` holds its names and is
+    null also if its quoting is broken; ``header_ok`` tells whether all needed columns are among them.
     """
-    # However blank and filled lines alternate, the first few of each sort include preamble and header.
-    # Spark applies this limit in each task, before the shuffle.
-    head_lines = max(form.preamble_lines for form in formats) + 1
-    heads = (
-        lines.where(F.col("file_kind").isin([form.kind for form in formats]))
-        .withColumn("is_blank", F.expr(_IS_BLANK))
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {_FILE_SQL}, block, is_blank ORDER BY line_id) AS nth")
-        .where(f"nth <= {head_lines}")
-    )
-    in_file = f"PARTITION BY {_FILE_SQL}"
-    preamble = _by_kind(formats, lambda form: form.preamble_lines)
-    numbered = heads.selectExpr("*", f"row_number() OVER ({in_file} ORDER BY block, line_id) AS line_no")
-    blocks = numbered.selectExpr(
-        *FILE,
-        "block",
-        f"""min(if(line_no > {preamble} AND NOT is_blank, struct(block, line_id, line_text), NULL))
-            OVER ({in_file}) AS found""",
-    ).distinct()
     cells = _by_kind(formats, lambda form: _split("found.line_text", form.separator))
-    complete = _by_kind(
-        formats, lambda form: " AND ".join(f"array_contains(header, '{name}')" for name in form.columns)
+    complete = _by_kind(formats, lambda form: " AND ".join(f"array_contains(header, '{name}')" for name in form.columns))
+    layouts = (
+        _header_lines(lines, formats)
+        .selectExpr(
+            *FILE,
+            "block",
+            "found.block AS header_block",
+            "found.line_id AS header_line",
+            f"transform({cells}, name -> {_unquoted('name')}) AS header",
+        )
+        .selectExpr("*", "coalesce(array_size(header), 0) AS header_cells", f"coalesce({complete}, false) AS header_ok")
     )
-    return blocks.selectExpr(
-        *FILE,
-        "block",
-        "if(found IS NOT NULL, struct(found.block, found.line_id), NULL) AS header_at",
-        f"transform({cells}, name -> {_unquoted('name')}) AS header",
-    ).selectExpr("*", f"coalesce({complete}, false) AS header_ok")
+    row_bytes = "128 + 24 * header_cells + octet_length(concat_ws('', file_name, header))"
+    saved = checkpoint(layouts, size=f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(saved.frame) if saved.measured["size"] <= MAX_BROADCAST_BYTES else saved.frame
 
 
 def _cut_lines(lines: DataFrame, layouts: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """The non-blank lines after each header, with their layout, their ``cells`` and their ``fault``, if any."""
+    """Every line with its layout, its ``cells``, whether it ``is_data``, and a data line's ``fault``, if any."""
     cells = _by_kind(formats, lambda form: _split("line_text", form.separator))
+    after_header = "block > header_block OR (block = header_block AND line_id > header_line)"
     return (
-        lines.where(f"NOT {_IS_BLANK}")
-        .join(layouts.withColumn("header_cells", F.expr("coalesce(array_size(header), 0)")), [*FILE, "block"])
-        .where("block > header_at.block OR (block = header_at.block AND line_id > header_at.line_id)")
-        # A generator keeps Spark from copying the costly split into every filter on the cells.
-        .withColumn("cells", F.expr(f"explode(array({cells}))"))
-        .withColumn(
-            "fault",
-            F.expr(
-                f"""CASE WHEN cells IS NULL THEN '{BROKEN_QUOTING}'
-                         WHEN size(cells) > header_cells THEN '{TOO_MANY_CELLS}' END"""
-            ),
+        lines.join(layouts, [*FILE, "block"])
+        .withColumns({"cells": once(F.expr(cells)), "is_data": F.expr(f"({after_header}) IS TRUE AND NOT {_IS_BLANK}")})
+        .selectExpr(
+            "*",
+            f"""CASE WHEN NOT is_data THEN NULL
+                     WHEN cells IS NULL THEN '{BROKEN_QUOTING}'
+                     WHEN size(cells) > header_cells THEN '{TOO_MANY_CELLS}' END AS fault""",
         )
     )
 
 
-def read_records(lines: DataFrame, layouts: DataFrame, form: FileFormat) -> DataFrame:
-    """The needed columns of every sound line in the usable files of one kind, as text.
+def parse_lines(lines: DataFrame, layouts: DataFrame, form: FileFormat) -> DataFrame:
+    """The needed columns of every data line of one kind, as text. Short lines are padded with nulls.
 
-    Short lines are padded with nulls. ``line_no`` orders the records by file name, then by position.
-    A format with year columns also gets ``years``, an array of ``year`` and ``cell``.
+    ``line_no`` orders the rows by file name, then by position. A format with year columns also gets the
+    parallel arrays ``years`` and ``cells``. A malformed line, and every line of an unusable file, has a
+    ``reason`` and keeps its ``line_text``.
     """
-    of_kind = F.col("file_kind") == form.kind
-    positions = {f"_{name}_at": f"int(array_position(header, '{title}')) - 1" for title, name in form.columns.items()}
-    values: list[Column] = [
-        F.expr(_unquoted(f"get(cells, _{name}_at)")).alias(name) for name in form.columns.values()
-    ]
+    positions = [f"int(array_position(header, '{title}')) - 1 AS {name}_at" for title, name in form.columns.items()]
+    values = [f"{_unquoted(f'get(cells, {name}_at)')} AS {name}" for name in form.columns.values()]
     if form.year_columns:
-        positions["_years_at"] = r"""filter(
-            transform(header, (name, at) -> struct(if(name RLIKE r'\A[0-9]+\z', try_cast(name AS int), NULL) AS year, at)),
-            column -> column.year IS NOT NULL)"""
-        cell = _unquoted("get(cells, column.at)")
-        values.append(F.expr(f"transform(_years_at, column -> struct(column.year, {cell} AS cell)) AS years"))
-
-    usable = layouts.where(of_kind).where("header_ok").withColumns({n: F.expr(sql) for n, sql in positions.items()})
-    records = _cut_lines(lines.where(of_kind), usable, [form]).where("fault IS NULL")
-    return records.select(F.expr("struct(file_name, block, line_id) AS line_no"), *values)
-
-
-def rejected_lines(lines: DataFrame, layouts: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """Every data line that gives no record, unchanged, with the ``reason``."""
+        is_year = r"name RLIKE r'\A[0-9]+\z' AND try_cast(name AS int) IS NOT NULL"
+        positions += [
+            f"transform(filter(header, name -> {is_year}), name -> int(name)) AS years",
+            f"array_compact(transform(header, (name, at) -> if({is_year}, at, NULL))) AS years_at",
+        ]
+        values += ["years", f"transform(years_at, at -> {_unquoted('get(cells, at)')}) AS cells"]
     return (
-        _cut_lines(lines, layouts, formats)
-        .selectExpr(*lines.columns, f"if(header_ok, fault, '{UNUSABLE_FILE}') AS reason")
-        .where("reason IS NOT NULL")
+        _cut_lines(lines, layouts.selectExpr("*", *positions), [form])
+        .where("is_data OR NOT header_ok")
+        .selectExpr(
+            "struct(file_name, block, line_id) AS line_no",
+            *values,
+            f"if(header_ok, fault, '{UNUSABLE_FILE}') AS reason",
+            "if(header_ok AND fault IS NULL, NULL, line_text) AS line_text",
+        )
     )
 
 
-def audit_files(lines: DataFrame, layouts: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+def audit_files(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     """One row per file: whether its header is usable, and how many data lines are malformed or short."""
-    files = layouts.selectExpr(*FILE, "header_ok", "coalesce(array_size(header), 0) AS header_cells")
-    shapes = _cut_lines(lines, layouts, formats).selectExpr(
-        *files.columns, "fault", "fault IS NULL AND size(cells) < header_cells AS is_short"
-    )
-    # The layouts join in without counting, so that files without data lines are listed too.
     return (
-        shapes.unionByName(files, allowMissingColumns=True)
-        .groupBy(*files.columns)
+        _cut_lines(lines, find_layouts(lines, formats), formats)
+        .groupBy(*FILE, "header_ok", "header_cells")
         .agg(
-            F.expr("count(is_short) AS data_lines"),
+            F.expr("count_if(is_data) AS data_lines"),
             F.expr("count(fault) AS rejected_lines"),
-            F.expr("count_if(is_short) AS short_lines"),
+            F.expr("count_if(is_data AND fault IS NULL AND size(cells) < header_cells) AS short_lines"),
         )
     )

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from beanmart.runtime import checkpoint, in_parallel
 from beanmart.sources import delimited
 from beanmart.sources.delimited import FileFormat
-from beanmart.sources.raw import RawSources
-from beanmart.warehouse import tables
-from beanmart.warehouse.folder import Folder
-from beanmart.warehouse.store import Warehouse
-
-log = logging.getLogger(__name__)
 
 # The publishers' file formats: header names, separators and preambles.
 COFFEE_FILES = FileFormat(
@@ -47,60 +41,69 @@ COUNTRY_FILES = FileFormat(
 )
 CROSSWALK_FILES = FileFormat("crosswalk", {name: name for name in ("usda_code", "usda_name", "iso3", "note")})
 
-FORMATS = (COFFEE_FILES, POPULATION_FILES, COUNTRY_FILES, CROSSWALK_FILES)
-
-_LANDED = (tables.LANDED_LINES, tables.LANDED_LAYOUTS, tables.REJECTED_LINES)
-
-
-def folder_paths(raw: Folder) -> dict[str, str]:
-    """The path of each kind of file in a raw folder, which has one sub-folder per kind."""
-    return {form.kind: raw.path(form.kind) for form in FORMATS}
+FORMATS = {form.kind: form for form in (COFFEE_FILES, POPULATION_FILES, COUNTRY_FILES, CROSSWALK_FILES)}
 
 
 class Delivery:
-    """Delivered files, landed in a warehouse so that all later passes see the same lines in the same order."""
+    """Delivered files as raw tables. It can stand wherever ``RawSources`` is expected.
 
-    def __init__(self, warehouse: Warehouse):
-        snapshot = warehouse.snapshot()
-        self.lines = snapshot.read(tables.LANDED_LINES)
-        self.layouts = snapshot.read(tables.LANDED_LAYOUTS)
+    ``paths`` gives a file, folder or glob for each kind that is to be read; ``in_parts`` is explained at
+    ``read_lines``. The files are parsed once, on first use.
+    """
 
-    @classmethod
-    def land(cls, paths: Mapping[str, str], warehouse: Warehouse, run_id: str | None = None) -> Delivery:
-        """Store the lines and headers of the files in ``paths`` (kind to file, folder or glob).
-
-        Malformed lines, and all lines of a file that lacks a needed column, go to quarantine. What the
-        same ``run_id`` has landed before is reused.
-        """
-        formats = [form for form in FORMATS if form.kind in paths]
-        if unknown := set(paths) - {form.kind for form in formats}:
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], in_parts: bool = False):
+        if unknown := paths.keys() - FORMATS.keys():
             raise ValueError(f"unknown kinds of file: {sorted(unknown)}")
-        if run_id and warehouse.snapshot().holds(_LANDED, run_id):
-            return cls(warehouse)
-
-        files = [delimited.read_lines(warehouse.spark, kind, path) for kind, path in paths.items()]
-        lines = warehouse.write(tables.LANDED_LINES, reduce(DataFrame.unionByName, files), run_id)
-        landed = warehouse.read_version(lines)
-        layouts = warehouse.write(tables.LANDED_LAYOUTS, delimited.find_layouts(landed, formats), run_id)
-        malformed = delimited.rejected_lines(landed, warehouse.read_version(layouts), formats)
-        rejected = warehouse.write(tables.REJECTED_LINES, malformed, run_id)
-        warehouse.publish(lines, layouts, rejected)
-        if rejected.rows:
-            log.warning("%d delivered lines cannot be read: see %s", rejected.rows, rejected.table)
-        return cls(warehouse)
-
-    def records(self, form: FileFormat) -> DataFrame:
-        """The raw table that the files of one kind hold."""
-        return delimited.read_records(self.lines, self.layouts, form)
-
-    def sources(self) -> RawSources:
-        return RawSources(
-            coffee=self.records(COFFEE_FILES),
-            population=self.records(POPULATION_FILES),
-            countries=self.records(COUNTRY_FILES),
-            crosswalk=self.records(CROSSWALK_FILES),
-        )
+        self.spark = spark
+        self.paths = dict(paths)
+        self.in_parts = in_parts
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, raw_dir: str, in_parts: bool = False) -> Delivery:
+        """The delivery in a folder that has one sub-folder per kind of file."""
+        return cls(spark, {kind: f"{raw_dir}/{kind}" for kind in FORMATS}, in_parts)
+
+    @property
+    def coffee(self) -> DataFrame:
+        return self._records(COFFEE_FILES)
+
+    @property
+    def population(self) -> DataFrame:
+        return self._records(POPULATION_FILES)
+
+    @property
+    def countries(self) -> DataFrame:
+        return self._records(COUNTRY_FILES)
+
+    @property
+    def crosswalk(self) -> DataFrame:
+        return self._records(CROSSWALK_FILES)
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        """The malformed lines, and all lines of files that lack a needed column, unchanged and with the reason."""
+        rejected = [
+            parsed.where("reason IS NOT NULL").selectExpr(f"'{kind}' AS file_kind", "line_no.*", "line_text", "reason")
+            for kind, parsed in self._parsed.items()
+        ]
+        return reduce(DataFrame.unionByName, rejected)
 
     def audit(self) -> DataFrame:
-        """The header and line shapes of every landed file."""
-        return delimited.audit_files(self.lines, self.layouts, FORMATS)
+        """The header and line shapes of every file."""
+        lines = in_parallel(self.spark, (partial(self._lines, kind) for kind in self.paths))
+        return delimited.audit_files(reduce(DataFrame.unionByName, lines), [FORMATS[kind] for kind in self.paths])
+
+    def _lines(self, kind: str) -> DataFrame:
+        return delimited.read_lines(self.spark, kind, self.paths[kind], self.in_parts)
+
+    def _parse(self, kind: str) -> DataFrame:
+        lines, form = self._lines(kind), FORMATS[kind]
+        return checkpoint(delimited.parse_lines(lines, delimited.find_layouts(lines, [form]), form)).frame
+
+    @cached_property
+    def _parsed(self) -> dict[str, DataFrame]:
+        parsed = in_parallel(self.spark, (partial(self._parse, kind) for kind in self.paths))
+        return dict(zip(self.paths, parsed, strict=True))
+
+    def _records(self, form: FileFormat) -> DataFrame:
+        return self._parsed[form.kind].where("reason IS NULL").drop("reason", "line_text")

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.runtime import checkpoint
 from beanmart.sources import delimited
 from beanmart.sources.delivery import FORMATS
 from beanmart.sources.raw import SourceFolder
 
 
-def audit_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Check the header and line shapes of every file whose lines are in the table ``source_lines``."""
-    lines = delimited.table_lines(SourceFolder(spark, source_dir).table("source_lines"))
-    layouts = checkpoint(delimited.find_layouts(lines, FORMATS)).frame
-    return delimited.audit_files(lines, layouts, FORMATS)
+    lines = delimited.table_lines(SourceFolder(spark, folder).table("source_lines"))
+    return delimited.audit_files(lines, list(FORMATS.values()))

@@ -4,22 +4,31 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from beanmart.operators.reshape import year_cells
+from beanmart.sources.delivery import Delivery
+from beanmart.warehouse.folder import Folder
 
-# The cells of a coffee figure, common to the reports and the revision feed.
-FIGURE_CELLS = (
-    "country_code string, country_name string, market_year string, attribute_description string,"
-    " reported_value string"
-)
 REPORT_SCHEMA = (
-    f"{FIGURE_CELLS}, unit_description string, calendar_year string, district string, footnote string"
+    "country_code string, country_name string, market_year string, attribute_description string, reported_value string"
 )
-REVISION_SCHEMA = f"revision_id bigint, released_at timestamp, received_at timestamp, {FIGURE_CELLS}"
+REVISION_SCHEMA = f"revision_id bigint, released_at timestamp, received_at timestamp, {REPORT_SCHEMA}"
+
+# The columns that the jobs read of each Parquet table. Those of population_wide differ by delivery.
+SCHEMAS = {
+    "coffee_reports": REPORT_SCHEMA,
+    "coffee_revisions": REVISION_SCHEMA,
+    "code_crosswalk": "line_no bigint, usda_code string, usda_name string, iso3 string, note string",
+    "country_list": (
+        "line_no bigint, iso2_code string, iso3_code string, onu_code string, label_en string, geo_point_2d string"
+    ),
+    "source_lines": "line_id bigint, file_kind string, file_name string, line_text string",
+}
 
-_YEAR_COLUMN = re.compile(r"y([0-9]+)")
+_YEAR_COLUMN = re.compile(r"y[0-9]+")
 
 
 @dataclass(frozen=True)
@@ -28,7 +37,7 @@ class RawSources:
 
     * ``coffee``: ``country_code``, ``country_name``, ``market_year``, ``attribute_description`` and
       ``reported_value`` (thousands of bags).
-    * ``population``: ``country_code``, ``country_name`` and ``years``, as ``population_series`` makes it.
+    * ``population``: ``country_code``, ``country_name`` and the parallel arrays ``years`` and ``cells``.
     * ``countries``: ``line_no``, ``iso2_code``, ``iso3_code``, ``onu_code``, ``label_en``, ``geo_point_2d``.
     * ``crosswalk``: ``line_no``, ``usda_code``, ``usda_name``, ``iso3`` and ``note``.
 
@@ -50,39 +59,56 @@ class SourceFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._opened: dict[str, DataFrame] = {}
+
+    def exists(self) -> bool:
+        """Whether the folder holds coffee reports."""
+        return Folder(self.spark, self.path).exists("coffee_reports.parquet")
+
+    def whole_table(self, name: str) -> DataFrame:
+        """A table with whichever columns its files have."""
+        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.path}/{name}.parquet")
-        return self._opened[name]
+        """The declared columns of a table. Declaring them spares a Spark job that looks into the files."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+
+    def check_columns(self) -> None:
+        """Raise ``ValueError`` if an input of the warehouse lacks a declared column, which would read as null."""
+        for name in ("coffee_reports", "code_crosswalk", "country_list"):
+            if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(self.whole_table(name).columns):
+                raise ValueError(f"{name} in {self.path} lacks the columns {sorted(lacking)}")
 
-    @property
+    @cached_property
     def coffee(self) -> DataFrame:
         return self.table("coffee_reports")
 
-    @property
+    @cached_property
     def population(self) -> DataFrame:
-        return population_series(self.table("population_wide"))
+        wide = self.spark.read.parquet(f"{self.path}/population_wide.parquet", mergeSchema=True)
+        return population_series(wide)
 
-    @property
+    @cached_property
     def countries(self) -> DataFrame:
         return self.table("country_list")
 
-    @property
+    @cached_property
     def crosswalk(self) -> DataFrame:
         return self.table("code_crosswalk")
 
-    @property
+    @cached_property
     def revisions(self) -> DataFrame:
         return self.table("coffee_revisions")
 
 
-Sources = RawSources | SourceFolder
+Sources = RawSources | SourceFolder | Delivery
 
 
 def population_series(wide: DataFrame) -> DataFrame:
-    """Gather whichever columns are named ``y`` plus digits into the array ``years``; drop other columns."""
-    matches = filter(None, map(_YEAR_COLUMN.fullmatch, wide.columns))
-    years = {match[0]: int(match[1]) for match in matches}
-    return wide.select("country_code", "country_name", year_cells(years).alias("years"))
+    """Gather whichever columns are named ``y`` plus digits into the arrays ``years`` and ``cells``."""
+    columns = [name for name in wide.columns if _YEAR_COLUMN.fullmatch(name)]
+    return wide.selectExpr(
+        "country_code",
+        "country_name",
+        f"cast(array({', '.join(name[1:] for name in columns)}) AS array<int>) AS years",
+        f"cast(array({', '.join(columns)}) AS array<string>) AS cells",
+    )

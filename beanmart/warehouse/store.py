@@ -17,7 +17,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -32,13 +32,15 @@ from beanmart.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The first year of a row's five-year period. Absurd years join the outermost periods, which bounds the
-# number of folders at 41.
-PERIOD = "least(greatest(year, 1900), 2100) DIV 5 * 5"
+# The first year of a row's decade. Absurd years join the outermost periods, which bounds the number of
+# folders at 21.
+PERIOD = "least(greatest(year, 1900), 2100) DIV 10 * 10"
 
 _WHOLE = "all"
 _commit_lock = threading.Lock()
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class TableNotBuilt(LookupError):
     """A table was asked for that the warehouse does not hold."""
@@ -49,41 +51,50 @@ class TableNotBuilt(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One written state of a table, with the run or the stream and batch that wrote it."""
+    """One written state of a table: its folder for each period, and the run or stream batch that wrote it."""
 
     table: str
     folders: dict[str, str]
     schema: dict
     rows: int
-    run_id: str | None = None
+    run_id: str
     batch_id: int | None = None
 
+    def periods_changed_since(self, earlier: Version | None) -> set[str]:
+        """The periods whose files an earlier version of the table does not share."""
+        shared = earlier.folders.items() if earlier else ()
+        return {period for period, _ in self.folders.items() - shared}
+
 
+@dataclass(frozen=True)
 class Snapshot:
     """All tables as of one commit. Later commits do not change what it reads."""
 
-    def __init__(self, warehouse: Warehouse, number: int, versions: Mapping[str, Version]):
-        self._warehouse = warehouse
-        self.number = number
-        self.versions = dict(versions)
+    warehouse: Warehouse
+    number: int
+    versions: Mapping[str, Version]
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.versions
 
     def version(self, table: Table) -> Version:
         if table not in self:
-            raise TableNotBuilt(table, self._warehouse.root.uri)
+            raise TableNotBuilt(table, self.warehouse.root.uri)
         return self.versions[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        return self._warehouse.read_version(self.version(table))
+        return self.warehouse.read_version(self.version(table))
+
+    def including(self, written: Iterable[Version]) -> Snapshot:
+        """The tables as they will be once the ``written`` versions are published."""
+        return replace(self, versions={**self.versions, **{version.table: version for version in written}})
 
     def holds(self, tables: Iterable[Table], run_id: str | None = None) -> bool:
         """Whether all tables are published with their folders in place, and by the given run if one is named."""
         return all(
             table in self
             and run_id in (None, self.version(table).run_id)
-            and all(map(self._warehouse.root.exists, self.version(table).folders.values()))
+            and all(map(self.warehouse.root.exists, self.version(table).folders.values()))
             for table in tables
         )
 
@@ -96,7 +107,7 @@ class Warehouse:
         self.root = Folder(spark, root)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse in ``root``, or a new one in the shared scratch folder if no root is given."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
@@ -115,13 +126,13 @@ class Warehouse:
         """The published rows of a table. Raises ``TableNotBuilt``."""
         return self.snapshot().read(table)
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of a version, published or not."""
-        paths = [self.root.path(folder) for folder in version.folders.values()]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+    def read_version(self, version: Version, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, published or not; all of them unless ``periods`` are named."""
+        folders = [folder for period, folder in version.folders.items() if periods is None or period in periods]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.root.path, folders))
 
     def write(self, table: Table, frame: DataFrame, run_id: str | None = None) -> Version:
-        """Write a new version without publishing it.
+        """Write a new version without publishing it. Without a ``run_id``, the write counts as a run of its own.
 
         Rows are counted and the key is checked while they are written. Raises ``KeyViolation``.
         """
@@ -131,8 +142,11 @@ class Warehouse:
             frame = count_copies(frame, table.key)
             measures.append(first_bad_key(table.key).alias("bad_key"))
         frame = frame.observe(observation, *measures).drop(COPIES)
+        if table.sorted_by:
+            frame = frame.sortWithinPartitions(*table.sorted_by)
 
-        folder = f"{table.layer}/{table.short_name}/{uuid.uuid4().hex}"
+        version_id = uuid.uuid4().hex
+        folder = f"{table.layer}/{table.short_name}/{version_id}"
         if table.by_period:
             frame.withColumn("period", F.expr(PERIOD)).write.partitionBy("period").parquet(self.root.path(folder))
             folders = {name.removeprefix("period="): f"{folder}/{name}" for name in self.root.names(folder)}
@@ -143,34 +157,31 @@ class Warehouse:
         measured = observation.get
         if measured.get("bad_key") is not None:
             raise KeyViolation(table.name, measured["bad_key"])
-        return Version(table.name, folders, frame.schema.jsonValue(), measured["rows"], run_id)
+        return Version(table.name, folders, frame.schema.jsonValue(), measured["rows"], run_id or version_id)
 
-    def write_merged(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], run_id: str | None = None
-    ) -> Version:
-        """Write, without publishing, the table with ``changes`` worked in.
+    def write_merged(self, table: Table, current: Version, changes: DataFrame, merge: Merge) -> Version:
+        """Write, without publishing, ``merge(stored rows, changes)`` as the successor of ``current``.
 
-        ``combine`` gets the stored rows and the changes in one frame and returns the rows to keep. Of a
-        table stored by period it gets only the periods that the changes touch; the others keep their files.
+        Of a table stored by period, only the periods that the changes touch are read and written again.
+        The others keep their files.
         """
-        snapshot = self.snapshot()
-        if table not in snapshot:
-            return self.write(table, combine(changes), run_id)
-        current = snapshot.version(table)
         if not table.by_period:
-            return self.write(table, combine(snapshot.read(table).unionByName(changes)), run_id)
-
-        saved = checkpoint(changes, periods=F.expr(f"collect_set(string({PERIOD}))"))
-        kept = {period: folder for period, folder in current.folders.items() if period not in saved.measured["periods"]}
-        touched = {period: folder for period, folder in current.folders.items() if period not in kept}
-        stored = self.read_version(replace(current, folders=touched))
-        written = self.write(table, combine(stored.unionByName(saved.frame)), run_id)
-        kept_rows = self.read_version(replace(current, folders=kept)).count() if kept else 0
+            return self.write(table, merge(self.read_version(current), changes), current.run_id)
+
+        saved = checkpoint(changes, periods=f"collect_set(string({PERIOD}))")
+        touched = set(saved.measured["periods"])
+        if not touched:
+            return current
+        kept = {period: folder for period, folder in current.folders.items() if period not in touched}
+        merged = merge(self.read_version(current, touched), saved.frame)
+        written, kept_rows = in_parallel(
+            self.spark, [partial(self.write, table, merged, current.run_id), self.read_version(current, kept).count]
+        )
         return replace(written, folders=kept | written.folders, rows=kept_rows + written.rows)
 
     def publish(self, *versions: Version) -> None:
         """Make written versions visible, all in the same instant."""
-        self._commit(lambda current: current | {version.table: version for version in versions})
+        self._commit(lambda latest: latest.including(versions).versions.values())
         for version in versions:
             log.info("published %s with %d rows", version.table, version.rows)
 
@@ -180,32 +191,32 @@ class Warehouse:
         self.publish(*versions)
         return dict(zip(frames, versions, strict=True))
 
-    def store(self, table: Table, frame: DataFrame) -> DataFrame:
+    def store(self, table: Table, frame: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace one table and return its stored rows."""
-        return self.read_version(self.replace({table: frame})[table])
+        return self.read_version(self.replace({table: frame}, run_id)[table])
 
-    def drop(self, table: Table) -> None:
-        """Withdraw a table from readers. Its files stay, like those of any replaced version."""
-        self._commit(lambda current: {name: version for name, version in current.items() if name != table.name})
+    def withdraw(self, table: Table) -> None:
+        """Hide a table from readers. Its files stay, like those of any replaced version."""
+        self._commit(lambda latest: [version for name, version in latest.versions.items() if name != table.name])
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that the latest commit does not use.
+        """The version folders of published tables that the latest commit no longer uses.
 
         Housekeeping may remove them once no job is writing and no reader holds an older snapshot.
         """
-        versions = self.snapshot().versions.values()
-        used = {"/".join(folder.split("/")[:3]) for version in versions for folder in version.folders.values()}
-        folders = self.root.names()
-        for _ in ("tables", "versions"):
-            folders = [f"{parent}/{name}" for parent in folders for name in self.root.names(parent)]
-        return [self.root.path(folder) for folder in folders if folder not in used]
-
-    def _commit(self, change: Callable[[dict[str, Version]], dict[str, Version]]) -> None:
+        superseded = []
+        for version in self.snapshot().versions.values():
+            home = version.table.replace(".", "/")
+            used = {folder.split("/")[2] for folder in version.folders.values()}
+            superseded += [self.root.path(f"{home}/{name}") for name in self.root.names(home) if name not in used]
+        return superseded
+
+    def _commit(self, change: Callable[[Snapshot], Iterable[Version]]) -> None:
         """Add the next commit. If another application takes that number first, build on its commit."""
         with _commit_lock:
             while True:
                 latest = self.snapshot()
-                listed = [asdict(version) for version in change(latest.versions).values()]
+                listed = [asdict(version) for version in change(latest)]
                 if self.root.create_text(_commit_file(latest.number + 1), json.dumps(listed)):
                     return
                 if not self.root.exists(_commit_file(latest.number + 1)):

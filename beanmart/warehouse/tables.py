@@ -9,13 +9,15 @@ from dataclasses import dataclass
 class Table:
     """A stored table, named ``layer.table``.
 
-    ``key`` is checked whenever the table is written. A table stored ``by_period`` has one folder per five
-    years, so that an update rewrites only the periods it touches.
+    ``key`` is checked whenever the table is written. A table stored ``by_period`` has one folder per
+    decade, so that an update rewrites only the periods it touches. Files ``sorted_by`` a column let a
+    filter on that column skip most of their pages.
     """
 
     name: str
     key: tuple[str, ...] = ()
     by_period: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
@@ -29,10 +31,6 @@ class Table:
 COUNTRY_YEAR = ("country_id", "year")
 FIGURE = ("usda_code", "year", "attribute")
 
-# The lines of delivered text files, as they arrived.
-LANDED_LINES = Table("landing.lines")
-LANDED_LAYOUTS = Table("landing.layouts")
-
 # Cleaned datasets: a cache between the raw sources and staging.
 CLEAN_COFFEE = Table("processed.coffee")
 CLEAN_POPULATION = Table("processed.population")
@@ -54,7 +52,7 @@ DIM_COUNTRY = Table("core.dim_country", key=("country_id",))
 FACT_COFFEE = Table("core.fact_coffee", key=COUNTRY_YEAR, by_period=True)
 FACT_POPULATION = Table("core.fact_population", key=COUNTRY_YEAR)
 
-CONSUMPTION_PER_CAPITA = Table("analytics.consumption_per_capita")
+CONSUMPTION_PER_CAPITA = Table("analytics.consumption_per_capita", sorted_by=("year",))
 GLOBAL_TREND = Table("analytics.global_trend")
 MARKET_GROWTH = Table("analytics.market_growth")
 MARKET_SCORE = Table("analytics.market_score")
@@ -62,14 +60,14 @@ UNMATCHED_CODES = Table("analytics.unmatched_codes")
 VALIDATION_REPORT = Table("analytics.validation_report")
 
 # Prepared for the dashboard, which looks up one country at a time.
-COUNTRY_DRILLDOWNS = Table("dashboard.country_drilldowns")
+COUNTRY_DRILLDOWNS = Table("dashboard.country_drilldowns", sorted_by=("country_name",))
 
 # One figure per source code, year and attribute, with later releases applied.
 COFFEE_FIGURES = Table("revisions.coffee_figures", by_period=True)
 
 # Kept current by the streaming jobs, apart from the tables that a full run replaces.
-LIVE_FACT_COFFEE = Table("live.fact_coffee", key=COUNTRY_YEAR, by_period=True)
-LIVE_CONSUMPTION = Table("live.consumption", key=COUNTRY_YEAR, by_period=True)
+LIVE_FACT_COFFEE = Table("live.fact_coffee", by_period=True)
+LIVE_CONSUMPTION = Table("live.consumption", by_period=True)
 LIVE_GLOBAL_TREND = Table("live.global_trend")
 LIVE_UNMATCHED_CODES = Table("live.unmatched_codes")
 LIVE_LATEST_REVISIONS = Table("live.latest_revisions", by_period=True)

@@ -9,12 +9,14 @@ from __future__ import annotations
 import json
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from beanmart.runtime import in_parallel
+from beanmart.operators.compare import count_differences
+from beanmart.runtime import in_parallel, log_frame
 from beanmart.warehouse import tables
 from beanmart.warehouse.folder import Folder
-from beanmart.warehouse.store import Version, Warehouse
+from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import Table
 
 CONTENTS = "contents.json"
@@ -24,24 +26,24 @@ class BrokenExport(Exception):
     """An export is unfinished or has lost rows on its way."""
 
 
-def export_warehouse(warehouse: Warehouse, export_dir: str) -> None:
+def export_warehouse(snapshot: Snapshot, export_dir: str) -> None:
     """Copy the thirteen tables, all as of one commit, into a folder that must be new or empty."""
-    snapshot = warehouse.snapshot()
-    versions = {table.name: snapshot.version(table) for table in tables.MODEL}
-    target = Folder(warehouse.spark, export_dir)
+    spark = snapshot.warehouse.spark
+    versions = [snapshot.version(table) for table in tables.MODEL]
+    target = Folder(spark, export_dir)
     if target.exists() and target.names():
         raise FileExistsError(f"{target.uri} is not empty")
 
     def copy(table: Table) -> None:
         snapshot.read(table).write.parquet(target.path(table.name))
 
-    in_parallel(warehouse.spark, (partial(copy, table) for table in tables.MODEL))
-    contents = {name: {"schema": version.schema, "rows": version.rows} for name, version in versions.items()}
+    in_parallel(spark, (partial(copy, table) for table in tables.MODEL))
+    contents = {v.table: {"schema": v.schema, "rows": v.rows, "run_id": v.run_id} for v in versions}
     if not target.create_text(CONTENTS, json.dumps(contents, indent=1)):
         raise OSError(f"cannot write {target.path(CONTENTS)}")
 
 
-def restore_warehouse(export_dir: str, warehouse: Warehouse) -> None:
+def restore_warehouse(export_dir: str, warehouse: Warehouse) -> Snapshot:
     """Publish all tables of an export at once, after checking their keys and row counts."""
     source = Folder(warehouse.spark, export_dir)
     if not source.exists(CONTENTS):
@@ -51,9 +53,21 @@ def restore_warehouse(export_dir: str, warehouse: Warehouse) -> None:
     def copy(table: Table) -> Version:
         listed = contents[table.name]
         rows = warehouse.spark.read.schema(StructType.fromJson(listed["schema"])).parquet(source.path(table.name))
-        version = warehouse.write(table, rows)
+        version = warehouse.write(table, rows, listed["run_id"])
         if version.rows != listed["rows"]:
             raise BrokenExport(f"{table.name} has {version.rows} rows, but {listed['rows']} were exported")
         return version
 
     warehouse.publish(*in_parallel(warehouse.spark, (partial(copy, table) for table in tables.MODEL)))
+    return warehouse.snapshot()
+
+
+def compare_warehouses(original: Snapshot, other: Snapshot) -> DataFrame:
+    """Per table of the model, the rows in ``other`` and the rows that only one of the two holds."""
+    spark = original.warehouse.spark
+
+    def compare(table: Table) -> tuple[str, int, int]:
+        return (table.name, *count_differences(original.read(table), other.read(table)).first())
+
+    lines = in_parallel(spark, (partial(compare, table) for table in tables.MODEL))
+    return log_frame(spark, lines, "table_name string, row_count bigint, differing_rows bigint")
