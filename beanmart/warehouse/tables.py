@@ -73,6 +73,7 @@ LIVE_UNMATCHED_CODES = Table("live.unmatched_codes")
 LIVE_LATEST_REVISIONS = Table("live.latest_revisions", by_period=True)
 LIVE_RELEASE_ACTIVITY = Table("live.release_activity")
 
+PROCESSED = (CLEAN_COFFEE, CLEAN_POPULATION, CLEAN_COUNTRY_CODES, CLEAN_CROSSWALK)
 STAGING = (COFFEE, POPULATION, COUNTRY_CODES, COFFEE_CROSSWALK)
 CORE = (DIM_COUNTRY, FACT_COFFEE, FACT_POPULATION)
 ANALYTICS = (CONSUMPTION_PER_CAPITA, GLOBAL_TREND, MARKET_GROWTH, MARKET_SCORE, UNMATCHED_CODES, VALIDATION_REPORT)
