@@ -6,12 +6,15 @@ scratch warehouse. If it holds neither, ``TableNotBuilt`` says that the warehous
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.dashboard import views
-from beanmart.plans.model import open_model
+from beanmart.plans.model import Model, open_model
+from beanmart.runtime import in_parallel
 from beanmart.sources.raw import SourceFolder
-from beanmart.warehouse.store import Warehouse
+from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import CONSUMPTION_PER_CAPITA, COUNTRY_DRILLDOWNS, GLOBAL_TREND, MARKET_SCORE, Table
 
 
@@ -19,15 +22,22 @@ def _published(spark: SparkSession, folder: str, *needed: Table) -> list[DataFra
     """The needed tables, all as of one commit."""
     snapshot = Warehouse(spark, folder).snapshot()
     if not snapshot.number and SourceFolder(spark, folder).exists():
-        model = open_model(spark, folder, demand_only=needed == (GLOBAL_TREND,))
-        if len(needed) > 1:
-            model = model.with_saved_panel()
-        scratch = Warehouse.at(spark)
-        scratch.replace({table: model[table] for table in needed})
-        snapshot = scratch.snapshot()
+        snapshot = _publish_to_scratch(spark, folder, needed)
     return [snapshot.read(table) for table in needed]
 
 
+def _publish_to_scratch(spark: SparkSession, folder: str, needed: tuple[Table, ...]) -> Snapshot:
+    model, scratch = open_model(spark, folder, demand_only=needed == (GLOBAL_TREND,)), Warehouse.at(spark)
+    if len(needed) > 1:
+        model = Model(given={CONSUMPTION_PER_CAPITA: model.panel})
+
+    def write(table: Table) -> Version:
+        return scratch.write(table, model[table])
+
+    scratch.publish(*in_parallel(spark, (partial(write, table) for table in needed)))
+    return scratch.snapshot()
+
+
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline: latest world consumption in millions of bags, its yearly change and the top market."""
     return views.headline_kpis(*_published(spark, folder, GLOBAL_TREND, MARKET_SCORE))

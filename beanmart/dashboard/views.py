@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from beanmart.functions.measures import million_bags
 from beanmart.operators.ordering import top_rows, with_running
 from beanmart.operators.reshape import melt
+from beanmart.plans.analytics import CONSUMPTION
 from beanmart.runtime import checkpoint
 
 # The labels that the dashboard shows, and the column behind each.
 TREND_SERIES = {"Consumption (kg)": "world_consumption_kg", "YoY %": "yoy_pct"}
-MAP_METRICS = {"Total consumption": "domestic_consumption_kg", "Per-capita consumption": "per_capita_kg"}
-DRILLDOWN_METRICS = {"Consumption": "domestic_consumption_kg", "Production": "production_kg", "Imports": "imports_kg"}
+MAP_METRICS = {"Total consumption": CONSUMPTION, "Per-capita consumption": "per_capita_kg"}
+DRILLDOWN_METRICS = {"Consumption": CONSUMPTION, "Production": "production_kg", "Imports": "imports_kg"}
 
 RANKING_LENGTH = 15
 RECOMMENDATIONS = 3
@@ -26,14 +27,14 @@ RANK_ORDER = ("market_rank", "country_id")
 
 def headline_kpis(trend: DataFrame, scores: DataFrame) -> DataFrame:
     """One row with the latest world consumption, its yearly change and the top market; none without a trend."""
-    top = scores.selectExpr(f"min(struct({', '.join(RANK_ORDER)}, country_name))").scalar()
+    top = scores.agg(F.min(F.struct(*RANK_ORDER, "country_name"))).scalar()
     latest = trend.orderBy(F.desc("year")).limit(1)
-    return latest.withColumns({"world_m_bags": million_bags("world_consumption_kg"), "top": top}).selectExpr(
-        "year AS latest_year",
-        "world_m_bags",
-        "yoy_pct AS world_yoy_pct",
-        "top.country_id AS top_country_id",
-        "top.country_name AS top_market",
+    return latest.withColumn("top", top).select(
+        F.col("year").alias("latest_year"),
+        million_bags("world_consumption_kg").alias("world_m_bags"),
+        F.col("yoy_pct").alias("world_yoy_pct"),
+        F.col("top.country_id").alias("top_country_id"),
+        F.col("top.country_name").alias("top_market"),
     )
 
 
@@ -46,35 +47,31 @@ def demand_map(panel: DataFrame, metrics: Sequence[str] = tuple(MAP_METRICS)) ->
     """Every country's latest-year value of each named metric. Countries without a value stay on the map."""
     if unknown := set(metrics) - MAP_METRICS.keys():
         raise ValueError(f"unknown map metrics {sorted(unknown)}: choose from {list(MAP_METRICS)}")
-    chosen = ", ".join(f"'{metric}', {MAP_METRICS[metric]}" for metric in metrics)
-    latest = panel.where("is_latest_year").selectExpr("*", f"stack({len(metrics)}, {chosen}) AS (metric, value)")
-    return latest.select("metric", "iso3", "country_name", "year", "value")
-
-
-def _best_markets(scores: DataFrame, count: int, position: str) -> DataFrame:
-    best = top_rows(scores, RANK_ORDER, count, position)
-    return best.withColumn("consumption_m_bags", million_bags("domestic_consumption_kg"))
+    place = ["iso3", "country_name", "year"]
+    chosen = {metric: MAP_METRICS[metric] for metric in metrics}
+    values = melt(panel.where("is_latest_year"), place, chosen, "metric", "value", keep_nulls=True)
+    return values.select("metric", *place, "value")
 
 
 def top_markets(scores: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """The ranking table: the best markets with their volume and supply position."""
-    return _best_markets(scores, count, "position").selectExpr(
+    return top_rows(scores, RANK_ORDER, count, "position").select(
         "position",
         "market_rank",
         "country_id",
-        "country_name AS market",
-        "consumption_m_bags",
-        "supply_position AS supply",
+        F.col("country_name").alias("market"),
+        million_bags(CONSUMPTION).alias("consumption_m_bags"),
+        F.col("supply_position").alias("supply"),
     )
 
 
 def recommended_markets(scores: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """The markets to open in, with the figures that justify them."""
-    return _best_markets(scores, count, "place").select(
+    return top_rows(scores, RANK_ORDER, count, "place").select(
         "place",
         "country_id",
         "country_name",
-        "consumption_m_bags",
+        million_bags(CONSUMPTION).alias("consumption_m_bags"),
         "per_capita_kg",
         "cagr_5y_pct",
         "size_score",
@@ -89,22 +86,22 @@ def default_country(panel: DataFrame, scores: DataFrame) -> str | None:
     top = scores.orderBy(*RANK_ORDER).select("country_name").first()
     if top and top.country_name is not None:
         return top.country_name
-    return panel.selectExpr("min(country_name)").first()[0]
+    return panel.agg(F.min("country_name")).first()[0]
 
 
 def country_options(panel: DataFrame, default: str | None) -> DataFrame:
     """The distinct country names, numbered in code point order, with the one that is selected at first."""
-    names = checkpoint(panel.select("country_name").where("country_name IS NOT NULL").distinct())
-    numbered = with_running(names, ["country_name"], sums={"position": "1"})
-    return numbered.withColumn("is_default", F.col("country_name") == default)
+    name = F.col("country_name")
+    names = checkpoint(panel.select(name).dropna().distinct())
+    return with_running(names, [name], sums={"position": F.lit(1)}).withColumn("is_default", name == default)
 
 
-def drilldowns(panel: DataFrame) -> DataFrame:
+def drilldowns(history: DataFrame) -> DataFrame:
     """Consumption beside production and imports for every named country and year, one row per known volume."""
-    named = panel.where("country_name IS NOT NULL")
+    named = history.where("country_name IS NOT NULL")
     return melt(named, ["country_id", "country_name", "year"], DRILLDOWN_METRICS, "metric", "kg")
 
 
-def country_drilldown(panel: DataFrame, country_name: str | None) -> DataFrame:
+def country_drilldown(history: DataFrame, country_name: str | None) -> DataFrame:
     """The drill-down of the countries with exactly this name."""
-    return drilldowns(panel.where(F.col("country_name") == country_name))
+    return drilldowns(history.where(F.col("country_name") == country_name))

@@ -30,7 +30,9 @@ class Folder:
         self._files.mkdirs(self._at(relative))
 
     def names(self, relative: str = "") -> list[str]:
-        """What a folder holds, without the marker files whose names start with ``_`` or ``.``."""
+        """What a folder holds, without the marker files whose names start with ``_`` or ``.``; nothing if absent."""
+        if not self.exists(relative):
+            return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -1 +1 @@
-"""Column expressions. Each takes SQL text, usually a column name, and runs entirely in the JVM."""
+"""Column expressions, all of which run in the JVM."""

@@ -1,7 +1,7 @@
 """How a text cell of a source file is read: as missing, as a code or as a number.
 
-None of these expressions fails on bad input, whether or not the session runs in ANSI mode. Each tries the
-plain spelling first, because nearly all cells have it and it is much cheaper than the general rule.
+Each reader takes the name of a column. None fails on bad input, whether or not the session runs in ANSI mode.
+The plain spelling is tried first, because nearly all cells have it and it is much cheaper than the general rule.
 """
 
 from __future__ import annotations
@@ -102,9 +102,9 @@ def piece(cell: str, index: int) -> Column:
 
 
 def once(reading: Column) -> Column:
-    """The same value, computed once per row.
+    """The same value as a column of its own, computed once per row.
 
     Spark copies an expression into every filter on its result, also into the null checks that it adds for
-    joins. It leaves alone an expression that asks for the partition id.
+    joins. It does not look through a generator, while filters on other columns still reach the scan.
     """
-    return F.when(F.expr("spark_partition_id() >= 0"), reading)
+    return F.explode(F.array(reading))

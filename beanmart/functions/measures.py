@@ -1,4 +1,4 @@
-"""Units, ratios and growth rates. A rate that is not defined is null, never an error, NaN or infinity."""
+"""Units, ratios and growth rates. A rate that is not defined is null, never an error or NaN."""
 
 from __future__ import annotations
 
@@ -12,63 +12,78 @@ KG_PER_BAG = 60
 NET_PRODUCER = "Net producer"
 NET_IMPORTER = "Net importer"
 
+# How far, relative to its size, a floating-point sum may lie from a whole number and still be taken for it.
+SUM_NOISE = 1e-12
 
-def kilograms(units: str) -> Column:
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def kilograms(units: Column | str) -> Column:
     """Thousands of bags in kilograms."""
-    return F.expr(f"({units}) * {BAGS_PER_UNIT} * {KG_PER_BAG}")
+    return _column(units) * BAGS_PER_UNIT * KG_PER_BAG
 
 
-def million_bags(kg: str) -> Column:
+def million_bags(kg: Column | str) -> Column:
     """Kilograms in millions of bags, the unit in which the trade talks."""
-    return F.expr(f"({kg}) / {KG_PER_BAG} / 1000000")
+    return _column(kg) / KG_PER_BAG / 1_000_000
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, with null counting as 0."""
+    return F.coalesce(value, F.lit(0))
 
 
-def total_kg(kg: str) -> Column:
+def total_kg(kg: Column | str) -> Column:
     """The sum of a volume; null if there is no value.
 
     Figures with up to four decimals are whole kilograms, but their floating-point sum can miss the whole
     number by an amount that depends on the order of the rows. That noise is removed, so that equal volumes
     tie in rankings and unchanged volumes show no growth.
     """
-    total = f"sum({kg})"
-    return F.expr(f"if(abs({total} - rint({total})) <= 1e-12 * abs({total}), rint({total}), {total})")
+    total = F.sum(kg)
+    whole = F.rint(total)
+    return F.when(F.abs(total - whole) <= F.abs(total) * SUM_NOISE, whole).otherwise(total)
 
 
-def per_person(kg: str, population: str) -> Column:
+def per_person(kg: Column | str, population: Column | str) -> Column:
     """Kilograms per resident; null unless the population is above 0."""
-    return F.expr(f"if({population} > 0, {kg} / {population}, NULL)")
+    residents = _column(population)
+    return F.when(residents > 0, F.try_divide(kg, residents))
 
 
-def percent(part: str, whole: str) -> Column:
+def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` in percent of ``whole``; null if that is 0."""
-    return F.expr(f"try_divide(100D * ({part}), {whole})")
+    return F.try_divide(_column(part) * 100.0, whole)
 
 
-def percent_change(current: str, earlier: str) -> Column:
+def percent_change(current: Column | str, earlier: Column | str) -> Column:
     """The change from ``earlier`` to ``current`` in percent; null if ``earlier`` is absent or 0."""
-    return percent(f"{current} - {earlier}", earlier)
+    base = _column(earlier)
+    return percent(_column(current) - base, base)
 
 
-def compound_growth(current: str, earlier: str, years: int) -> Column:
+def compound_growth(current: Column | str, earlier: Column | str, years: int) -> Column:
     """The steady yearly rate, in percent, that leads from ``earlier`` to ``current``.
 
     Null if ``earlier`` is absent or 0, or if the two differ in sign.
     """
-    ratio = f"try_divide({current}, {earlier})"
-    return F.expr(f"if({ratio} >= 0, 100 * (power({ratio}, 1D / {years}) - 1), NULL)")
+    ratio = F.try_divide(current, earlier)
+    return F.when(ratio >= 0, (F.pow(ratio, 1 / years) - 1) * 100)
 
 
-def percentile(rows_below: str, rows: str) -> Column:
+def percentile(rows_below: Column | str, rows: Column | str) -> Column:
     """The share of the other rows that lie strictly lower; 0 for a row that stands alone."""
-    return F.expr(f"{rows_below} / greatest({rows} - 1, 1)")
+    return or_zero(F.try_divide(rows_below, _column(rows) - 1))
 
 
-def rounded_fraction(numerator: str, denominator: str) -> Column:
-    """A fraction of two non-negative integers, rounded half up to four decimals without any floating point."""
-    ten_thousandths = f"(20000 * ({numerator}) + ({denominator})) DIV (2 * ({denominator}))"
-    return F.expr(f"cast(cast({ten_thousandths} AS decimal(18, 0)) * 0.0001 AS decimal(18, 4))")
+def rounded_fraction(numerator: Column, denominator: Column) -> Column:
+    """A fraction of two non-negative bigints, rounded half up to four decimals without any floating point."""
+    ten_thousandths = F.call_function("div", numerator * 20_000 + denominator, denominator * 2)
+    return (ten_thousandths.cast("decimal(18,0)") / 10_000).cast("decimal(18,4)")
 
 
-def supply_position(production: str, imports: str) -> Column:
+def supply_position(production: Column | str, imports: Column | str) -> Column:
     """Whether a country grows at least as much as it imports. Unknown production makes it an importer."""
-    return F.expr(f"if({production} >= coalesce({imports}, 0), '{NET_PRODUCER}', '{NET_IMPORTER}')")
+    return F.when(_column(production) >= or_zero(imports), NET_PRODUCER).otherwise(NET_IMPORTER)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
+from beanmart.functions.years import country_years, so_far
 from beanmart.operators.ordering import with_ranks, with_running
-from beanmart.plans.analytics import BY_COUNTRY, IS_MARKET, REPORTS
+from beanmart.plans.analytics import CONSUMPTION, HAS_CONSUMPTION
 from beanmart.plans.core import join_facts
-from beanmart.runtime import Saved, checkpoint
+from beanmart.plans.scoring import IS_MARKET
+from beanmart.runtime import Counted, checkpoint
 
 LEGEND_PERCENTILES = (10, 25, 50, 75, 90)
 
@@ -22,80 +24,76 @@ def per_capita_last_known_population(fact_coffee: DataFrame, fact_population: Da
 
     This as-of join is a window over the country's years of both facts, so no pairs of years are formed.
     """
+    until_now = so_far(country_years())
 
-    def last_known(column: str) -> str:
-        return f"last(if(population > 0, {column}, NULL)) IGNORE NULLS OVER ({BY_COUNTRY} ROWS UNBOUNDED PRECEDING)"
+    def last_known(column: str) -> Column:
+        return F.last(F.when(F.col("population") > 0, F.col(column)), ignorenulls=True).over(until_now)
 
     return (
-        join_facts(fact_population, fact_coffee.where(REPORTS), "full")
-        .selectExpr(
+        join_facts(fact_population, fact_coffee.where(HAS_CONSUMPTION), "full")
+        .select(
             "country_id",
             "year",
-            "domestic_consumption_kg",
-            f"{last_known('year')} AS population_year",
-            f"{last_known('population')} AS population",
+            CONSUMPTION,
+            last_known("year").alias("population_year"),
+            last_known("population").alias("population"),
         )
-        .where(REPORTS)
-        .withColumn("per_capita_kg", measures.per_person("domestic_consumption_kg", "population"))
+        .where(HAS_CONSUMPTION)
+        .withColumn("per_capita_kg", measures.per_person(CONSUMPTION, "population"))
     )
 
 
 def per_capita_headroom(latest: DataFrame) -> DataFrame:
     """What each market would add at the world's average per person, given all latest-year rows with a consumption."""
-    world = latest.selectExpr("try_divide(sum(domestic_consumption_kg), sum(population))").scalar()
-    shortfall = "world_per_capita_kg * population - domestic_consumption_kg"
+    world_average = latest.agg(F.try_divide(F.sum(CONSUMPTION), F.try_sum("population"))).scalar()
+    kg = F.col(CONSUMPTION)
+    shortfall = F.col("world_per_capita_kg") * F.col("population") - kg
+    headroom = F.when(shortfall < 0, 0).otherwise(shortfall)
     return (
         latest.where(IS_MARKET)
-        .withColumn("world_per_capita_kg", world)
-        .selectExpr("*", f"if({shortfall} < 0, 0, {shortfall}) AS headroom_kg")
-        .selectExpr(
+        .withColumn("world_per_capita_kg", world_average)
+        .select(
             "country_id",
             "country_name",
             "population",
             "per_capita_kg",
             "world_per_capita_kg",
-            "headroom_kg",
-            "(domestic_consumption_kg + headroom_kg) / domestic_consumption_kg AS potential_multiple",
+            headroom.alias("headroom_kg"),
+            ((kg + headroom) / kg).alias("potential_multiple"),
         )
     )
 
 
 def approx_per_capita_quantiles(history: DataFrame) -> DataFrame:
     """Five percentiles of consumption per person over the countries of each year. Only sketches are shuffled."""
-    percents = ", ".join(map(str, LEGEND_PERCENTILES))
-    fractions = ", ".join(str(pct / 100) for pct in LEGEND_PERCENTILES)
+    quantiles = F.percentile_approx("per_capita_kg", [pct / 100 for pct in LEGEND_PERCENTILES], QUANTILE_ACCURACY)
+    by_pct = F.map_from_arrays(F.lit(list(LEGEND_PERCENTILES)), quantiles)
     return (
         history.where("per_capita_kg IS NOT NULL")
         .groupBy("year")
-        .agg(
-            F.expr("count(*) AS countries"),
-            F.expr(f"percentile_approx(per_capita_kg, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr("*", f"explode(map_from_arrays(array({percents}), found)) AS (pct, per_capita_kg)")
+        .agg(F.count("*").alias("countries"), by_pct.alias("by_pct"))
+        .select("year", "countries", F.explode("by_pct").alias("pct", "per_capita_kg"))
         .select("year", "pct", "countries", "per_capita_kg")
     )
 
 
-def market_concentration(markets: Saved) -> DataFrame:
+def market_concentration(markets: Counted) -> DataFrame:
     """The markets from the largest down, each with its share of their total and the share reached so far."""
-    sizes = markets.frame.select("country_id", "domestic_consumption_kg")
-    running = with_running(
-        markets.seen_as(sizes),
-        order=["-domestic_consumption_kg", "country_id"],
-        sums={"position": "1", "reached_kg": "domestic_consumption_kg"},
-    )
-    return running.withColumn("total_kg", sizes.selectExpr("sum(domestic_consumption_kg)").scalar()).select(
+    kg = F.col(CONSUMPTION)
+    sizes = markets.derive(markets.frame.select("country_id", kg))
+    running = with_running(sizes, order=[-kg, F.col("country_id")], sums={"position": F.lit(1), "reached_kg": kg})
+    return running.withColumn("total_kg", sizes.frame.agg(F.sum(kg)).scalar()).select(
         "country_id",
         "position",
-        "domestic_consumption_kg",
-        measures.percent("domestic_consumption_kg", "total_kg").alias("share_pct"),
+        kg,
+        measures.percent(kg, "total_kg").alias("share_pct"),
         measures.percent("reached_kg", "total_kg").alias("cumulative_share_pct"),
     )
 
 
 def all_time_ranks(history: DataFrame) -> DataFrame:
     """The exact percentile and dense rank of every consumption figure among those of all countries and years."""
-    figures = history.where(REPORTS).select("country_id", "year", "domestic_consumption_kg")
-    return with_ranks(checkpoint(figures), {"volume": "domestic_consumption_kg"}).select(
+    figures = history.where(HAS_CONSUMPTION).select("country_id", "year", CONSUMPTION)
+    return with_ranks(checkpoint(figures), {"volume": F.col(CONSUMPTION)}).select(
         *figures.columns, measures.percentile("volume_below", "ranked_rows").alias("percentile"), "volume_rank"
     )

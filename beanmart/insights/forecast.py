@@ -3,6 +3,8 @@
 The model is linear in the logarithm of consumption: a country's next step is predicted from its last step,
 its recent steps and all its steps so far. Spark sums the products of these features over all countries and
 years, which leaves a system of four equations whatever the size of the panel.
+
+``reported`` stands for ``Model.reported``: every consumption figure, beside the ``latest_year``.
 """
 
 from __future__ import annotations
@@ -11,82 +13,93 @@ import logging
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.plans import analytics
-from beanmart.plans.analytics import BY_COUNTRY
+from beanmart.functions.measures import or_zero
+from beanmart.functions.years import country_years, so_far, years_away
+from beanmart.plans.analytics import CONSUMPTION
 from beanmart.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
-RECENT_YEARS = 5
+FEATURES = ("constant", "last_step", "recent_step", "usual_step")
+RECENT_STEPS = 5
 
 # A larger change within one year is taken for a doubled or lost report, and counts only up to this size.
 MAX_STEP = math.log(1.5)
 
-_FEATURES = {
-    "constant": "1D",
-    "last_step": "step",
-    "recent_step": f"avg(step) OVER ({BY_COUNTRY} ROWS {RECENT_YEARS - 1} PRECEDING)",
-    "usual_step": f"avg(step) OVER ({BY_COUNTRY} ROWS UNBOUNDED PRECEDING)",
-}
+# Further digits of a weight would depend on the order in which the rows were summed.
+WEIGHT_DIGITS = 6
 
 
-def _limited(step: str) -> str:
-    return f"sign({step}) * least(abs({step}), {MAX_STEP}D)"
+def _limited(step: Column) -> Column:
+    return F.signum(step) * F.least(F.abs(step), F.lit(MAX_STEP))
 
 
-def examples(history: DataFrame) -> DataFrame:
+def examples(figures: DataFrame) -> DataFrame:
     """Per positive figure, the features known in that year and, as ``target``, the step to the next calendar year."""
-    yearly_step = f"ln(kg / lag(kg) OVER ({BY_COUNTRY})) / (year - lag(year) OVER ({BY_COUNTRY}))"
-    return (
-        history.selectExpr("country_id", "year", "domestic_consumption_kg AS kg")
-        .where("kg > 0")
-        .selectExpr("*", f"{yearly_step} AS raw_step")
-        .selectExpr("*", f"{_limited('raw_step')} AS step")
-        .selectExpr(
-            "country_id",
-            "year",
-            "kg",
-            *(f"coalesce({sql}, 0) AS {name}" for name, sql in _FEATURES.items()),
-            f"if(lead(year) OVER ({BY_COUNTRY}) = year + 1, lead(step) OVER ({BY_COUNTRY}), NULL) AS target",
-        )
-    )
+    years, kg = country_years(), F.col(CONSUMPTION)
+    yearly_step = F.ln(kg / F.lag(kg).over(years)) / (F.col("year") - F.lag("year").over(years))
+    steps = figures.where(kg > 0).withColumn("step", yearly_step).withColumn("step", _limited(F.col("step")))
+    return steps.withColumns(
+        {
+            "constant": F.lit(1.0),
+            "last_step": or_zero("step"),
+            "recent_step": or_zero(F.avg("step").over(years.rowsBetween(1 - RECENT_STEPS, 0))),
+            "usual_step": or_zero(F.avg("step").over(so_far(years))),
+            "target": years_away("step", 1, years),
+        }
+    ).drop("step")
 
 
 def fit(examples: DataFrame) -> dict[str, float]:
     """The least-squares weight of each feature. Without any example all are 0, which predicts no change."""
-    sums = [f"coalesce(sum({left} * {right}), 0)" for left in _FEATURES for right in (*_FEATURES, "target")]
-    totals = examples.where("target IS NOT NULL").selectExpr(f"array({', '.join(sums)})").first()[0]
-    equations = np.reshape(totals, (len(_FEATURES), -1))
+    sums = [or_zero(F.sum(F.col(left) * F.col(right))) for left in FEATURES for right in (*FEATURES, "target")]
+    equations = np.reshape(examples.where("target IS NOT NULL").agg(F.array(*sums)).first()[0], (len(FEATURES), -1))
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
-    return dict(zip(_FEATURES, weights.tolist(), strict=True))
+    return dict(zip(FEATURES, weights.round(WEIGHT_DIGITS).tolist(), strict=True))
 
 
-def forecast_latest_year(panel: DataFrame) -> DataFrame:
-    """Predict the latest year from the years before it, for each country with a positive figure the year before."""
-    latest = F.lit(analytics.latest_year(panel)).cast("int")
-    known = checkpoint(examples(panel.where(F.col("year") < latest))).frame
+def predict(reported: DataFrame, last_known_year: Column) -> DataFrame:
+    """Learn from the years up to a given one, and predict the next for each country with a positive figure in it."""
+    year = F.col("year")
+    figures = reported.where(year <= last_known_year).withColumn("is_last", year == last_known_year)
+    known = checkpoint(examples(figures.select("country_id", year, CONSUMPTION, "is_last"))).frame
     weights = fit(known)
     log.info("forecast weights: %s", weights)
-    step = " + ".join(f"double({weight!r}) * {name}" for name, weight in weights.items())
-    actual = panel.where("is_latest_year").selectExpr("country_id", "domestic_consumption_kg AS actual_kg")
-    return (
-        known.where(F.col("year") == latest - 1)
-        .join(actual, "country_id", "left")
-        .selectExpr(
-            "country_id", "year + 1 AS year", "kg AS last_kg", "actual_kg", f"kg * exp({_limited(step)}) AS predicted_kg"
-        )
+    step = sum(F.col(name) * weight for name, weight in weights.items())
+    return known.where("is_last").select(
+        "country_id",
+        (year + 1).alias("year"),
+        F.col(CONSUMPTION).alias("last_kg"),
+        (F.col(CONSUMPTION) * F.exp(_limited(step))).alias("predicted_kg"),
     )
 
 
+def forecast_next_year(reported: DataFrame) -> DataFrame:
+    """Predict the year after the latest one from all that is known."""
+    return predict(reported, F.col("latest_year"))
+
+
+def forecast_latest_year(reported: DataFrame) -> DataFrame:
+    """Predict the latest year without having seen it, and put the actual figure beside each prediction."""
+    actual = reported.where("year = latest_year").select("country_id", F.col(CONSUMPTION).alias("actual_kg"))
+    compared = predict(reported, F.col("latest_year") - 1).join(actual, "country_id", "left")
+    return compared.select("country_id", "year", "last_kg", "actual_kg", "predicted_kg")
+
+
 def accuracy(forecast: DataFrame) -> DataFrame:
     """One row: the median relative error of a forecast, beside that of repeating the last figure."""
-    return forecast.where("actual_kg > 0").selectExpr(
-        "count(*) AS countries",
-        "percentile_approx(abs(predicted_kg - actual_kg) / actual_kg, 0.5) AS forecast_error",
-        "percentile_approx(abs(last_kg - actual_kg) / actual_kg, 0.5) AS last_figure_error",
+    actual = F.col("actual_kg")
+
+    def median_error(guess: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(guess) - actual) / actual, 0.5)
+
+    return forecast.where(actual > 0).agg(
+        F.count("*").alias("countries"),
+        median_error("predicted_kg").alias("forecast_error"),
+        median_error("last_kg").alias("last_figure_error"),
     )
 
 

@@ -1,121 +1,144 @@
-"""Other ways to measure how a country, or the world, has grown."""
+"""Other ways to measure how a country, or the world, has grown.
+
+``reported`` stands for ``Model.reported``: every consumption figure, beside the ``latest_year``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
+from beanmart.functions.measures import or_zero
+from beanmart.functions.years import country_years, world_years, years_away
 from beanmart.plans import analytics
-from beanmart.plans.analytics import BY_COUNTRY, GROWTH_COLUMNS, GROWTH_SPANS, REPORTS
+from beanmart.plans.analytics import CONSUMPTION, GROWTH_COLUMNS, GROWTH_SPANS, HAS_CONSUMPTION
 
 LONG_SPAN = 10
 MIN_FITTED_POINTS = 3
 
 
-def calendar_shift(value: str, years: int, window: str = BY_COUNTRY) -> str:
-    """SQL for ``value`` exactly ``years`` calendar years later, or earlier if negative; null if that year is absent."""
-    edge = f"{abs(years)} {'FOLLOWING' if years > 0 else 'PRECEDING'}"
-    return f"max({value}) OVER ({window} RANGE BETWEEN {edge} AND {edge})"
-
-
-def _recent(panel: DataFrame) -> DataFrame:
-    """The consumption, as ``kg``, of the last ten years and their base year. ``offset`` is 0 in the latest year."""
-    latest = F.lit(analytics.latest_year(panel)).cast("int")
-    recent = panel.where(REPORTS).where(F.col("year") >= latest - LONG_SPAN)
-    return recent.select("country_id", (F.col("year") - latest).alias("offset"), F.expr("domestic_consumption_kg AS kg"))
-
-
 def growth_history(history: DataFrame) -> DataFrame:
     """The standard growth rates of every country in every year for which it has a consumption."""
-    return analytics.with_growth(history).select("country_id", "year", "domestic_consumption_kg", *GROWTH_COLUMNS)
+    return analytics.with_growth(history).select("country_id", "year", CONSUMPTION, *GROWTH_COLUMNS)
 
 
 def calendar_growth(history: DataFrame) -> DataFrame:
     """Latest-year growth over true calendar spans, and the years that the standard five-year rate really spans."""
-    earlier = {span: calendar_shift("domestic_consumption_kg", -span) for span in GROWTH_SPANS}
-    spanned = history.where(REPORTS).selectExpr("*", f"year - lag(year, 5) OVER ({BY_COUNTRY}) AS standard_span_years")
-    rates = analytics.with_growth_since(spanned, earlier)
-    return analytics.in_latest_year(rates, ["country_id", "year", *GROWTH_COLUMNS, "standard_span_years"]).frame
+    years = country_years()
+    standard_span = F.col("year") - F.lag("year", 5).over(years)
+    spanned = history.where(HAS_CONSUMPTION).withColumn("standard_span_years", standard_span)
+    rates = analytics.with_growth_since(spanned, {span: years_away(CONSUMPTION, -span, years) for span in GROWTH_SPANS})
+    return analytics.in_latest_year(rates.select("country_id", "year", *GROWTH_COLUMNS, "standard_span_years")).frame
+
 
+def _base_year() -> Column:
+    return F.col("latest_year") - LONG_SPAN
 
-def fitted_growth(panel: DataFrame) -> DataFrame:
+
+def fitted_growth(reported: DataFrame) -> DataFrame:
     """Per country, the least-squares line through the logarithm of its consumption in the last ten years."""
+    log_kg, offset = F.ln(CONSUMPTION), F.col("year") - F.col("latest_year")
     return (
-        _recent(panel)
-        .where("kg > 0")
+        reported.where((F.col("year") >= _base_year()) & (F.col(CONSUMPTION) > 0))
         .groupBy("country_id")
         .agg(
-            F.expr("count(*) AS points"),
-            F.expr("exp(regr_slope(ln(kg), offset)) AS yearly_factor"),
-            F.expr("exp(regr_intercept(ln(kg), offset)) AS fitted_latest_kg"),
+            F.count("*").alias("points"),
+            F.exp(F.regr_slope(log_kg, offset)).alias("yearly_factor"),
+            F.exp(F.regr_intercept(log_kg, offset)).alias("fitted_latest_kg"),
         )
-        .where(f"points >= {MIN_FITTED_POINTS}")
+        .where(F.col("points") >= MIN_FITTED_POINTS)
     )
 
 
-def growth_contribution(panel: DataFrame) -> DataFrame:
+def _then_and_now(reported: DataFrame) -> DataFrame:
+    """Per country that reports in either year, its consumption and population ten years ago and in the latest year."""
+    ends = {"base": F.col("year") == _base_year(), "latest": F.col("year") == F.col("latest_year")}
+    figures = [
+        F.max(F.when(is_end, F.col(column))).alias(f"{end}_{name}")
+        for end, is_end in ends.items()
+        for name, column in (("kg", CONSUMPTION), ("population", "population"))
+    ]
+    return reported.where(ends["base"] | ends["latest"]).groupBy("country_id").agg(*figures)
+
+
+def growth_contribution(reported: DataFrame) -> DataFrame:
     """Each country's share, in percentage points, of the world's change over the last ten years."""
-    ends = _recent(panel).where(f"offset IN (0, -{LONG_SPAN})")
-    world_base = ends.where("offset < 0").selectExpr("sum(kg)").scalar()
-    return (
-        ends.groupBy("country_id")
-        .agg(
-            F.expr("sum(kg) FILTER (WHERE offset < 0) AS base_kg"),
-            F.expr("sum(kg) FILTER (WHERE offset = 0) AS latest_kg"),
-        )
-        .withColumns({"change_kg": F.expr("coalesce(latest_kg, 0) - coalesce(base_kg, 0)"), "world_base": world_base})
-        .withColumn("contribution_pct", measures.percent("change_kg", "world_base"))
-        .selectExpr(
-            "* EXCEPT (world_base)",
-            "CASE WHEN base_kg IS NULL THEN 'entered' WHEN latest_kg IS NULL THEN 'left' ELSE 'both' END AS status",
-        )
+    world_base = reported.where(F.col("year") == _base_year()).agg(F.sum(CONSUMPTION)).scalar()
+    change = or_zero("latest_kg") - or_zero("base_kg")
+    status = F.when(F.isnull("base_kg"), "entered").when(F.isnull("latest_kg"), "left").otherwise("both")
+    return _then_and_now(reported).select(
+        "country_id",
+        "base_kg",
+        "latest_kg",
+        change.alias("change_kg"),
+        measures.percent(change, world_base).alias("contribution_pct"),
+        status.alias("status"),
     )
 
 
-def like_for_like_trend(history: DataFrame) -> DataFrame:
-    """World growth among the countries that report in both years, and how many countries came and went.
+def growth_decomposition(reported: DataFrame) -> DataFrame:
+    """Each country's ten-year change, split into what more people drink and what a changed habit adds.
 
-    Those that left are last year's countries without those that stayed. That window sees one row per year.
+    Each of the two changes is weighed with the other's mean over both years, so the parts add up exactly.
     """
-    reported_before = calendar_shift("paired_countries + entered_countries", -1, "ORDER BY year")
+    people_then, people_now = F.col("base_population").cast("double"), F.col("latest_population").cast("double")
+    habit_then, habit_now = measures.per_person("base_kg", people_then), measures.per_person("latest_kg", people_now)
     return (
-        history.where(REPORTS)
-        .selectExpr("year", "domestic_consumption_kg AS kg", f"{calendar_shift('domestic_consumption_kg', -1)} AS before")
+        _then_and_now(reported)
+        .where("base_population > 0 AND latest_population > 0")
+        .select(
+            "country_id",
+            (F.col("latest_kg") - F.col("base_kg")).alias("change_kg"),
+            ((people_now - people_then) * (habit_then + habit_now) / 2).alias("from_population_kg"),
+            ((habit_now - habit_then) * (people_then + people_now) / 2).alias("from_habit_kg"),
+        )
+    )
+
+
+def like_for_like_trend(history: DataFrame) -> DataFrame:
+    """World growth among the countries that report in both years, and how many countries came and went."""
+    is_paired = F.isnotnull("kg_before")
+    by_year = (
+        history.where(HAS_CONSUMPTION)
+        .withColumn("kg_before", years_away(CONSUMPTION, -1, country_years()))
         .groupBy("year")
         .agg(
-            F.expr("count(before) AS paired_countries"),
-            F.expr("count_if(before IS NULL) AS entered_countries"),
-            F.expr("sum(kg) FILTER (WHERE before IS NOT NULL) AS current_kg"),
-            F.expr("sum(before) AS previous_kg"),
-        )
-        .select(
-            "year",
-            "paired_countries",
-            "entered_countries",
-            F.expr(f"coalesce({reported_before}, 0) - paired_countries AS left_countries"),
-            "current_kg",
-            "previous_kg",
-            measures.percent_change("current_kg", "previous_kg").alias("like_for_like_pct"),
+            F.count("*").alias("countries"),
+            F.count_if(is_paired).alias("paired_countries"),
+            F.sum(F.when(is_paired, F.col(CONSUMPTION))).alias("current_kg"),
+            F.sum("kg_before").alias("previous_kg"),
         )
     )
+    paired = F.col("paired_countries")
+    return by_year.select(
+        "year",
+        paired,
+        (F.col("countries") - paired).alias("entered_countries"),
+        (or_zero(years_away("countries", -1, world_years())) - paired).alias("left_countries"),
+        "current_kg",
+        "previous_kg",
+        measures.percent_change("current_kg", "previous_kg").alias("like_for_like_pct"),
+    )
 
 
 def entry_timing(trend: DataFrame) -> DataFrame:
     """One row: the world's change over ten years, and whether its growth is speeding up."""
-    compared = trend.selectExpr(
-        "*",
-        f"{calendar_shift('world_consumption_kg', -LONG_SPAN, 'ORDER BY year')} AS base_kg",
-        "lag(yoy_pct) OVER (ORDER BY year) AS previous_yoy_pct",
-        "lead(year) OVER (ORDER BY year) IS NULL AS is_latest",
+    years = world_years()
+    compared = trend.withColumns(
+        {
+            "base_kg": years_away("world_consumption_kg", -LONG_SPAN, years),
+            "previous_yoy_pct": F.lag("yoy_pct").over(years),
+            "next_year": F.lead("year").over(years),
+        }
     )
-    return compared.where("is_latest").select(
-        F.expr("year AS latest_year"),
-        F.expr(f"year - {LONG_SPAN} AS base_year"),
+    return compared.where("next_year IS NULL").select(
+        F.col("year").alias("latest_year"),
+        (F.col("year") - LONG_SPAN).alias("base_year"),
         measures.million_bags("world_consumption_kg").alias("latest_m_bags"),
         measures.million_bags("base_kg").alias("base_m_bags"),
         measures.percent_change("world_consumption_kg", "base_kg").alias("change_pct"),
         "yoy_pct",
         "previous_yoy_pct",
-        F.expr("yoy_pct > previous_yoy_pct AS accelerating"),
+        (F.col("yoy_pct") > F.col("previous_yoy_pct")).alias("accelerating"),
     )

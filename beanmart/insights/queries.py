@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.dashboard.views import RECOMMENDATIONS
 from beanmart.insights import demand, forecast, growth, ranking, segments, supply
-from beanmart.plans import analytics
 from beanmart.plans.model import Model, open_model
 from beanmart.runtime import checkpoint
 from beanmart.warehouse.tables import FACT_COFFEE, FACT_POPULATION, GLOBAL_TREND, MARKET_SCORE
@@ -28,12 +27,17 @@ def calendar_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's growth fitted to all its figures of the last ten years, which is steadier than two end points."""
-    return growth.fitted_growth(_demand(spark, folder).panel)
+    return growth.fitted_growth(_demand(spark, folder).reported)
 
 
 def growth_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """The world's ten-year change in consumption, attributed to individual countries."""
-    return growth.growth_contribution(_demand(spark, folder).panel)
+    return growth.growth_contribution(_demand(spark, folder).reported)
+
+
+def growth_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a country's ten-year growth comes from more people, or from each of them drinking more."""
+    return growth.growth_decomposition(_demand(spark, folder).reported)
 
 
 def like_for_like_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +58,7 @@ def per_capita_last_known_population(spark: SparkSession, folder: str) -> DataFr
 
 def per_capita_headroom(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the opportunity: how much more each market would consume at the world's average per person."""
-    reported = _demand(spark, folder).history.where(analytics.REPORTS)
-    return demand.per_capita_headroom(analytics.in_latest_year(reported, reported.columns).frame)
+    return demand.per_capita_headroom(_demand(spark, folder).latest.frame)
 
 
 def approx_per_capita_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +126,11 @@ def forecast_consumption(spark: SparkSession, folder: str) -> DataFrame:
 
     The error is logged beside that of simply repeating the last figure.
     """
-    predicted = checkpoint(forecast.forecast_latest_year(_demand(spark, folder).panel)).frame
+    predicted = checkpoint(forecast.forecast_latest_year(_demand(spark, folder).reported)).frame
     forecast.report_accuracy(predicted)
     return predicted
+
+
+def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's consumption in the year after the latest, by the model that ``forecast_consumption`` tests."""
+    return forecast.forecast_next_year(_demand(spark, folder).reported)

@@ -2,87 +2,80 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
-from beanmart.insights.growth import calendar_shift
-from beanmart.operators.ordering import share_below, top_rows_by, with_running
-from beanmart.plans import analytics
-from beanmart.plans.analytics import BY_COUNTRY, GROWTH_KEY, IS_MARKET, SIZE_WEIGHT_PCT
-from beanmart.runtime import Saved, checkpoint
+from beanmart.functions.years import country_years, years_away
+from beanmart.operators.ordering import approx_percentiles, top_rows_by, with_running
+from beanmart.operators.reshape import stack
+from beanmart.plans import analytics, scoring
+from beanmart.plans.analytics import CONSUMPTION
+from beanmart.runtime import Counted, checkpoint
 
 BACKTEST_YEARS = 5
+SCORE_BANDS = 10
 SHORTLIST_TIERS = 3
 WEIGHT_STEP_PCT = 10
 
-# An estimated score is off by at most 1 / QUANTILE_STEPS + QUANTILE_ERROR, plus the share of one market.
-QUANTILE_STEPS = 250
-QUANTILE_ERROR = 0.001
-
 
 def _yearly_scores(growth: DataFrame, *carried: str) -> DataFrame:
     """The markets of every year, scored among themselves."""
-    markets = growth.where(IS_MARKET).select("country_id", "year", "domestic_consumption_kg", "cagr_5y_pct", *carried)
-    return analytics.with_scores(checkpoint(markets), by=["year"])
+    markets = growth.where(scoring.IS_MARKET).select("country_id", "year", CONSUMPTION, "cagr_5y_pct", *carried)
+    return scoring.with_scores(checkpoint(markets), by=["year"])
 
 
 def score_history(history: DataFrame) -> DataFrame:
     """Every year's ranking as it looked then, with the places gained since the calendar year before."""
-    previous = f"if(lag(year) OVER ({BY_COUNTRY}) = year - 1, lag(market_rank) OVER ({BY_COUNTRY}), NULL)"
     return (
         _yearly_scores(analytics.with_growth(history))
         .select("country_id", "year", "size_score", "growth_score", "composite_score", "market_rank")
-        .selectExpr("*", f"{previous} AS previous_rank")
-        .selectExpr("*", "previous_rank - market_rank AS places_gained")
+        .withColumn("previous_rank", years_away("market_rank", -1, country_years()))
+        .withColumn("places_gained", F.col("previous_rank") - F.col("market_rank"))
     )
 
 
 def score_backtest(history: DataFrame) -> DataFrame:
     """Per year and tenth of the score range, how much the markets grew over the following five years."""
-    later = calendar_shift("domestic_consumption_kg", BACKTEST_YEARS)
+    later = years_away(CONSUMPTION, BACKTEST_YEARS, country_years())
+    band = F.least((F.col("composite_score") * SCORE_BANDS).cast("int"), F.lit(SCORE_BANDS - 1))
     return (
-        _yearly_scores(analytics.with_growth(history).selectExpr("*", f"{later} AS later_kg"), "later_kg")
-        .groupBy("year", F.expr("least(int(composite_score * 10), 9) AS band"))
+        _yearly_scores(analytics.with_growth(history).withColumn("later_kg", later), "later_kg")
+        .groupBy("year", band.alias("band"))
         .agg(
-            F.expr("count(*) AS markets"),
-            F.expr("count(later_kg) AS followed"),
-            F.expr("sum(domestic_consumption_kg) FILTER (WHERE later_kg IS NOT NULL) AS start_kg"),
-            F.expr("sum(later_kg) AS end_kg"),
+            F.count("*").alias("markets"),
+            F.count("later_kg").alias("followed"),
+            F.sum(F.when(F.isnotnull("later_kg"), F.col(CONSUMPTION))).alias("start_kg"),
+            F.sum("later_kg").alias("end_kg"),
         )
         .withColumn("growth_pct", measures.percent_change("end_kg", "start_kg"))
     )
 
 
-def weight_sensitivity(markets: Saved, places: int) -> DataFrame:
+def weight_sensitivity(markets: Counted, places: int) -> DataFrame:
     """The best markets under each weight of size from 0 to 100 percent, beside their standard rank."""
-    weighted = (
-        analytics.with_scores(markets)
-        .selectExpr("*", f"explode(sequence(0, 100, {WEIGHT_STEP_PCT})) AS size_weight_pct")
-        .selectExpr("*", f"{analytics.blend_points('size_weight_pct')} AS points")
-    )
-    return top_rows_by(weighted, "size_weight_pct", ["points DESC", "country_id"], places, "place").selectExpr(
+    weights = F.explode(F.lit(list(range(0, 101, WEIGHT_STEP_PCT))))
+    weighted = scoring.with_scores(markets).withColumn("size_weight_pct", weights)
+    points, full_points = scoring.blend_fraction(F.col("size_weight_pct"))
+    return top_rows_by(weighted, ["size_weight_pct"], [points.desc(), "country_id"], places, "place").select(
         "size_weight_pct",
         "place",
         "country_id",
-        "points / (100 * greatest(ranked_rows - 1, 1)) AS blend",
-        "market_rank AS standard_rank",
+        (points / full_points).alias("blend"),
+        F.col("market_rank").alias("standard_rank"),
     )
 
 
-def size_versus_score(markets: Saved) -> DataFrame:
+def size_versus_score(markets: Counted) -> DataFrame:
     """Each market's rank by volume alone beside its scored rank, and the direction of its five-year growth."""
-    return analytics.with_scores(markets).selectExpr(
+    growth = F.col("cagr_5y_pct")
+    direction = F.when(growth > 0, "growing").when(growth == 0, "flat").when(growth < 0, "shrinking")
+    return scoring.with_scores(markets).select(
         "country_id",
         "country_name",
-        "int(size_rank) AS size_rank",
+        F.col("size_rank").cast("int"),
         "market_rank",
-        """CASE WHEN cagr_5y_pct > 0 THEN 'growing'
-                WHEN cagr_5y_pct = 0 THEN 'flat'
-                WHEN cagr_5y_pct < 0 THEN 'shrinking'
-                ELSE 'unknown' END AS direction""",
+        direction.otherwise("unknown").alias("direction"),
     )
 
 
@@ -94,27 +87,24 @@ def shortlist_tiers(scores: DataFrame, tiers: int = SHORTLIST_TIERS) -> DataFram
     """
     if tiers < 1:
         raise ValueError(f"the number of tiers must be at least 1, not {tiers}")
-    columns = ["country_id", "country_name", "size_score", "growth_score", "market_rank"]
-    point = "struct(growth_score, size_score)"
-    remaining = checkpoint(scores.select(*columns))
+    country, figures = ["country_id", "country_name"], ["size_score", "growth_score", "market_rank"]
+    largest_first = [-F.col("size_score"), -F.col("growth_score"), F.col("country_id")]
+    strength = F.struct("growth_score", "size_score")
+    is_beaten = (F.col("rival") > strength).eqNullSafe(True)
+
+    remaining = checkpoint(scores.select(*country, *figures))
     found = []
     for tier in range(1, tiers + 1):
-        judged = with_running(
-            remaining, order=["-size_score", "-growth_score", "country_id"], earlier_maxima={"rival": point}
-        )
-        found.append(judged.where(f"(rival > {point}) IS NOT TRUE").selectExpr(*columns, f"{tier} AS tier"))
-        remaining = remaining.seen_as(judged.where(f"rival > {point}").select(*columns))
-    return reduce(DataFrame.unionByName, found).select(*columns[:2], "tier", *columns[2:])
+        judged = with_running(remaining, largest_first, earlier_maxima={"rival": strength})
+        found.append(judged.where(~is_beaten).select(*country, F.lit(tier).alias("tier"), *figures))
+        remaining = remaining.derive(judged.where(is_beaten).drop("rival"))
+    return stack(found)
 
 
 def approx_market_score(markets: DataFrame) -> DataFrame:
     """The two scores estimated from quantile sketches, to within 0.01. No market is shuffled or sorted."""
-    inputs = markets.selectExpr("country_id", "domestic_consumption_kg", "cagr_5y_pct", f"{GROWTH_KEY} AS growth")
-    steps = [step / QUANTILE_STEPS for step in range(1, QUANTILE_STEPS + 1)]
-    sizes, growths = inputs.approxQuantile(["domestic_consumption_kg", "growth"], steps, QUANTILE_ERROR)
-    estimates = {
-        "size_score": share_below("domestic_consumption_kg", sizes),
-        "growth_score": share_below("growth", growths),
-    }
-    blend = f"{SIZE_WEIGHT_PCT} / 100 * size_score + {100 - SIZE_WEIGHT_PCT} / 100 * growth_score"
-    return inputs.withColumns(estimates).selectExpr("* EXCEPT (growth)", f"{blend} AS blend")
+    inputs = markets.select("country_id", CONSUMPTION, "cagr_5y_pct")
+    scores = {f"{name}_score": score for name, score in approx_percentiles(inputs, scoring.criteria()).items()}
+    size_weight = scoring.SIZE_WEIGHT_PCT / 100
+    blend = F.col("size_score") * size_weight + F.col("growth_score") * (1 - size_weight)
+    return inputs.withColumns(scores).withColumn("blend", blend)

@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import percentile
-from beanmart.operators.ordering import slice_count, with_ranks
-from beanmart.plans.analytics import GROWTH_KEY
-from beanmart.runtime import Saved, checkpoint
+from beanmart.operators.ordering import with_ranks
+from beanmart.operators.slices import slice_count
+from beanmart.plans import scoring
+from beanmart.runtime import Counted, checkpoint
 
 SEGMENTS = 4
 
-_TRAITS = {"size": "domestic_consumption_kg", "growth": GROWTH_KEY, "maturity": "per_capita_kg"}
 
-
-def market_segments(markets: Saved, segments: int = SEGMENTS) -> DataFrame:
+def market_segments(markets: Counted, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the markets by k-means on three percentiles, which share one scale and ignore outliers.
 
     K-means draws its first centres by position. So the rows are first put in an order that depends only on
     the markets themselves, and the same markets always give the same grouping.
     """
-    scores = {f"{trait}_score": percentile(f"{trait}_below", "ranked_rows") for trait in _TRAITS}
-    ranked = with_ranks(markets, _TRAITS).withColumns(scores).select("country_id", *scores)
-    saved = checkpoint(ranked.repartition(slice_count(markets), "country_id").sortWithinPartitions("country_id"))
-    if not saved.rows:
-        return saved.frame.selectExpr("*", "0 AS segment")
-    points = saved.frame.withColumn("features", array_to_vector(F.array(*scores)))
+    traits = {**scoring.criteria(), "maturity": F.col("per_capita_kg")}
+    scores = {f"{trait}_score": percentile(f"{trait}_below", "ranked_rows") for trait in traits}
+    markets = markets.saved()
+    ranked = with_ranks(markets, traits).withColumns(scores).select("country_id", *scores)
+    if not markets.rows:
+        return ranked.withColumn("segment", F.lit(0))
+
+    ordered = checkpoint(ranked.repartition(slice_count(markets), "country_id").sortWithinPartitions("country_id"))
+    points = ordered.frame.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=segments, predictionCol="segment", seed=0, maxIter=50, tol=0.002).fit(points)
     return model.transform(points).drop("features")

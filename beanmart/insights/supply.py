@@ -2,48 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beanmart.functions import measures
-from beanmart.plans.analytics import BY_COUNTRY, IS_MARKET
+from beanmart.functions.measures import or_zero, percent, supply_position
+from beanmart.functions.years import country_years, so_far, years_away
+from beanmart.plans.analytics import CONSUMPTION
 from beanmart.plans.core import VOLUME_COLUMNS
+from beanmart.plans.scoring import IS_MARKET
 
 
 def supply_exposure(history: DataFrame) -> DataFrame:
     """Per year, the demand of net producers and of net importers, and how many markets changed sides."""
-    switched = f"lag(year) OVER ({BY_COUNTRY}) = year - 1 AND lag(supply_position) OVER ({BY_COUNTRY}) != supply_position"
+    whole_year = F.sum("consumption_kg").over(Window.partitionBy("year"))
     return (
         history.where(IS_MARKET)
-        .withColumn("supply_position", measures.supply_position("production_kg", "imports_kg"))
-        .selectExpr("*", f"{switched} AS switched")
+        .withColumn("supply_position", supply_position("production_kg", "imports_kg"))
+        .withColumn("switched", years_away("supply_position", -1, country_years()) != F.col("supply_position"))
         .groupBy("year", "supply_position")
         .agg(
-            F.expr("count(*) AS markets"),
-            F.expr("sum(domestic_consumption_kg) AS consumption_kg"),
-            F.expr("count_if(switched) AS switched_in"),
-        )
-        .select(
-            "year",
-            "supply_position",
-            "markets",
-            "consumption_kg",
-            measures.percent("consumption_kg", "sum(consumption_kg) OVER (PARTITION BY year)").alias("share_pct"),
-            "switched_in",
+            F.count("*").alias("markets"),
+            F.sum(CONSUMPTION).alias("consumption_kg"),
+            F.count_if("switched").alias("switched_in"),
         )
+        .withColumn("share_pct", percent("consumption_kg", whole_year))
+        .select("year", "supply_position", "markets", "consumption_kg", "share_pct", "switched_in")
     )
 
 
 def supply_balance(fact_coffee: DataFrame) -> DataFrame:
     """Production and net imports set against consumption, per year and accumulated. Unknown volumes count as 0."""
-    net_imports = "coalesce(imports_kg, 0) - coalesce(exports_kg, 0)"
-    surplus = f"coalesce(production_kg, 0) + ({net_imports}) - coalesce(domestic_consumption_kg, 0)"
-    return fact_coffee.selectExpr(
+    net_imports = or_zero("imports_kg") - or_zero("exports_kg")
+    surplus = or_zero("production_kg") + net_imports - or_zero(CONSUMPTION)
+    return fact_coffee.select(
         "country_id",
         "year",
-        f"{net_imports} AS net_imports_kg",
-        f"{surplus} AS surplus_kg",
-        f"sum({surplus}) OVER ({BY_COUNTRY} ROWS UNBOUNDED PRECEDING) AS running_surplus_kg",
-        "if(domestic_consumption_kg > 0, production_kg / domestic_consumption_kg, NULL) AS self_sufficiency",
-        f"{' AND '.join(f'{name} IS NOT NULL' for name in VOLUME_COLUMNS)} AS complete",
+        net_imports.alias("net_imports_kg"),
+        surplus.alias("surplus_kg"),
+        F.sum(surplus).over(so_far(country_years())).alias("running_surplus_kg"),
+        F.when(F.col(CONSUMPTION) > 0, F.try_divide("production_kg", CONSUMPTION)).alias("self_sufficiency"),
+        reduce(and_, map(F.isnotnull, VOLUME_COLUMNS)).alias("complete"),
     )

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import Future
 
 from beanmart.plans.model import PublishedModel
+from beanmart.runtime import side_by_side
 from beanmart.warehouse import tables
-from beanmart.warehouse.store import Version, Warehouse
+from beanmart.warehouse.store import Snapshot, Version, Warehouse
+from beanmart.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +26,13 @@ STEPS = {
 }
 ANALYTICS_STEPS = range(4, 8)
 
+# Later tables that need nothing of an earlier one. They are written while it is, and published in their own turn.
+WRITTEN_ALONGSIDE = {
+    tables.FACT_COFFEE: (tables.FACT_POPULATION,),
+    tables.CONSUMPTION_PER_CAPITA: (tables.UNMATCHED_CODES,),
+    tables.GLOBAL_TREND: (tables.MARKET_GROWTH,),
+}
+
 
 def build_model(warehouse: Warehouse, run_id: str | None = None, steps: Iterable[int] = STEPS) -> None:
     """Run the given steps in order, each reading the stored tables of the steps before it.
@@ -29,12 +40,19 @@ def build_model(warehouse: Warehouse, run_id: str | None = None, steps: Iterable
     A step's tables appear together or not at all. A failing step ends the job, and earlier steps stay
     published. A null or repeated key in a core table raises ``KeyViolation``.
     """
+    run_id = run_id or uuid.uuid4().hex
+
+    def write(table: Table, inputs: Snapshot) -> Version:
+        return warehouse.write(table, PublishedModel(inputs).plan(table), run_id)
+
     warehouse.create_layers(tables.MODEL)
-    for step in steps:
-        log.info("step %d of %d", step, len(STEPS))
-        snapshot = warehouse.snapshot()
-        written: list[Version] = []
-        for table in STEPS[step]:
-            model = PublishedModel(snapshot.including(written))
-            written.append(warehouse.write(table, model.plan(table), run_id))
-        warehouse.publish(*written)
+    built = warehouse.snapshot()
+    writes: dict[Table, Future] = {}
+    with side_by_side(warehouse.spark) as start:
+        for step in steps:
+            log.info("step %d of %d", step, len(STEPS))
+            for table in STEPS[step]:
+                due = (table, *WRITTEN_ALONGSIDE.get(table, ()))
+                writes |= {other: start(write, other, built) for other in due if other not in writes}
+                built = built.including(writes[table].result())
+            warehouse.publish(*map(built.version, STEPS[step]))

@@ -6,7 +6,7 @@ import logging
 
 from beanmart.operators.ordering import top_rows_by
 from beanmart.plans import core, staging
-from beanmart.quality import crosswalk, rejects
+from beanmart.quality import rejects, unmatched
 from beanmart.runtime import in_parallel
 from beanmart.sources.delivery import Delivery
 from beanmart.sources.raw import SourceFolder, Sources
@@ -46,7 +46,7 @@ def clean_sources(sources: Sources, warehouse: Warehouse, run_id: str | None = N
         tables.REJECTED_POPULATION_CELLS: rejects.population_cells(sources.population),
     }
     if isinstance(sources, Delivery):
-        set_aside[tables.REJECTED_LINES] = sources.rejected_lines
+        set_aside[tables.REJECTED_LINES] = sources.rejected_lines()
     elif tables.REJECTED_LINES in warehouse.snapshot():
         warehouse.withdraw(tables.REJECTED_LINES)
 
@@ -58,7 +58,7 @@ def clean_sources(sources: Sources, warehouse: Warehouse, run_id: str | None = N
 def report_unmatched(sources: Sources, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Store the three lists of codes that reach no country, and log the size and the start of each."""
     snapshot = warehouse.snapshot()
-    lists = crosswalk.unmatched_code_lists(
+    lists = unmatched.code_lists(
         snapshot.read(tables.CLEAN_COFFEE),
         snapshot.read(tables.CLEAN_POPULATION),
         staging.crosswalk(sources.crosswalk, keep=["line_no"]),
@@ -67,7 +67,7 @@ def report_unmatched(sources: Sources, warehouse: Warehouse, run_id: str | None
     stored = warehouse.store(tables.UNMATCHED_CODE_LISTS, lists, run_id)
     if not log.isEnabledFor(logging.INFO):
         return
-    first_codes = top_rows_by(stored, "list_name", ["code"], crosswalk.PREVIEW_CODES, "position")
+    first_codes = top_rows_by(stored, ["list_name"], ["code"], unmatched.PREVIEW_CODES, "position")
     sizes, starts = in_parallel(warehouse.spark, [stored.groupBy("list_name").count().collect, first_codes.collect])
     for name, size in sorted(sizes):
         shown = sorted(row.code for row in starts if row.list_name == name)

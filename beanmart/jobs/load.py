@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from beanmart.jobs.extract import extract
+from beanmart.jobs.extract import clean_sources, report_unmatched
+from beanmart.runtime import in_parallel
 from beanmart.sources.raw import Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
@@ -28,11 +30,20 @@ def load_staging(sources: Sources, warehouse: Warehouse, run_id: str | None = No
     ``sources`` is read only if a cleaned dataset is absent. Then all four are made anew, so that staging
     never mixes two deliveries. The rows are copied, which leaves the processed layer free to be cleared.
     """
-    rebuilt = not warehouse.snapshot().holds(tables.PROCESSED)
-    if rebuilt:
-        log.info("a cleaned dataset is absent, so the raw sources are cleaned first")
-        extract(sources, warehouse, run_id)
+    if warehouse.snapshot().holds(tables.PROCESSED):
+        return Load(rebuilt=False, rows=_copy_datasets(warehouse, run_id))
+
+    log.info("a cleaned dataset is absent, so the raw sources are cleaned first")
+    clean_sources(sources, warehouse, run_id)
+    rows, _ = in_parallel(
+        warehouse.spark,
+        [partial(_copy_datasets, warehouse, run_id), partial(report_unmatched, sources, warehouse, run_id)],
+    )
+    return Load(rebuilt=True, rows=rows)
+
+
+def _copy_datasets(warehouse: Warehouse, run_id: str | None) -> dict[Table, int]:
     snapshot = warehouse.snapshot()
     warehouse.create_layers(tables.STAGING)
     copies = {table: snapshot.read(dataset) for table, dataset in zip(tables.STAGING, tables.PROCESSED, strict=True)}
-    return Load(rebuilt, {table: version.rows for table, version in warehouse.replace(copies, run_id).items()})
+    return {table: version.rows for table, version in warehouse.replace(copies, run_id).items()}

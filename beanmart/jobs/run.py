@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from beanmart.jobs.build import STEPS, build_model
 from beanmart.jobs.extract import clean_sources, report_unmatched
 from beanmart.jobs.load import load_staging
-from beanmart.runtime import in_parallel
+from beanmart.runtime import side_by_side
 from beanmart.sources.raw import Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Snapshot, Warehouse
@@ -36,11 +35,14 @@ def run_warehouse(sources: Sources, warehouse: Warehouse, run_id: str | None = N
     if found.holds([*tables.STAGING, tables.UNMATCHED_CODE_LISTS], run_id):
         steps = list(dropwhile(lambda step: found.holds(STEPS[step], run_id), STEPS))
         log.info("resuming with the steps %s", steps)
+        build_model(warehouse, run_id, steps)
     else:
-        steps = list(STEPS)
         clean_sources(sources, warehouse, run_id)
-        in_parallel(warehouse.spark, [partial(job, sources, warehouse, run_id) for job in (report_unmatched, load_staging)])
-    build_model(warehouse, run_id, steps)
+        with side_by_side(warehouse.spark) as start:
+            report = start(report_unmatched, sources, warehouse, run_id)
+            load_staging(sources, warehouse, run_id)
+            build_model(warehouse, run_id)
+            report.result()
 
     finished = warehouse.snapshot()
     markets = finished.read(tables.MARKET_SCORE).count()

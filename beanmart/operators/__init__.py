@@ -1 +1 @@
-"""DataFrame operators that know nothing about coffee. None of them lets one key or one task take all rows."""
+"""Operations on whole DataFrames that know nothing about coffee, each safe when one key holds much of the data."""

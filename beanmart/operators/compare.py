@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.functions.measures import or_zero
 
-def count_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: ``right_rows``, and ``differing_rows``, the rows that only one side holds, repeats included.
+
+def count_differences(left: DataFrame, right: DataFrame) -> int:
+    """How many rows only one of the two tables holds, repeats included.
 
     Null equals null. Both sides meet in a single aggregate, in which equal rows cancel out.
     """
-    sides = left.selectExpr("*", "1 AS _left", "0 AS _right").unionByName(
-        right.selectExpr("*", "0 AS _left", "1 AS _right")
-    )
-    counted = sides.groupBy(*left.columns).agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
-    return counted.selectExpr(
-        "coalesce(sum(_right), 0) AS right_rows", "coalesce(sum(abs(_left - _right)), 0) AS differing_rows"
-    )
+    sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    balances = sides.groupBy(*left.columns).agg(F.sum("_side").alias("_balance"))
+    return balances.agg(or_zero(F.sum(F.abs("_balance")))).first()[0]

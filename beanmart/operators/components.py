@@ -2,18 +2,18 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020): every node merges into the neighbour with the smallest hash. Each pass removes a constant
-share of the nodes, however long the chains are. Once the remaining edges fit in one slice, a union-find
-finishes them.
+share of the nodes, however long the chains are. Once the remaining edges are counted to fit in one slice, a
+union-find finishes them.
 """
 
 from __future__ import annotations
 
 import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.operators.joins import salted_lookup
-from beanmart.operators.ordering import slice_count
+from beanmart.operators.slices import slice_count
 from beanmart.runtime import checkpoint
 
 
@@ -22,34 +22,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the string columns ``a`` and ``b``. Hubs and giant components are joined with a salt.
     """
-    remaining = checkpoint(_simple(edges))
+    remaining = checkpoint(_without_loops_and_repeats(edges))
     merges: list[DataFrame] = []
     while slice_count(remaining) > 1:
         merge = checkpoint(_choose_leaders(remaining.frame, seed=len(merges))).frame
         merges.append(merge)
         half_moved = checkpoint(_move(remaining.frame, "a", merge).distinct()).frame
-        remaining = checkpoint(_simple(_move(half_moved, "b", merge)))
+        remaining = checkpoint(_without_loops_and_repeats(_move(half_moved, "b", merge)))
 
     # The merges are undone from the last to the first, so each join is only as large as its own pass.
-    # A component that shrank to one node early is labelled by that node and the pass in which it did.
-    labels = checkpoint(_union_find(remaining.frame).selectExpr("node", "'last:' || leader AS label")).frame
+    labels = checkpoint(_union_find(remaining.frame).select("node", _label(len(merges)).alias("label"))).frame
     for number, merge in reversed(list(enumerate(merges))):
         inherited = salted_lookup(merge, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = checkpoint(inherited.selectExpr("node", f"coalesce(label, '{number}:' || leader) AS label")).frame
+        labels = checkpoint(inherited.select("node", F.coalesce("label", _label(number)).alias("label"))).frame
 
-    components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_lookup(labels, components, "label").drop("label")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _label(last_pass: int) -> Column:
+    """A component is known by the one node to which it shrank, and by the pass in which it did."""
+    return F.concat(F.lit(f"{last_pass}:"), "leader")
+
+
+def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``leader`` with the smallest hash among itself and its neighbours."""
-    lower = f"least(struct(xxhash64({seed}, a) AS draw, a AS id), struct(xxhash64({seed}, b) AS draw, b AS id))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
+    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
 def _move(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def _move(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of edges that are known to fit in one slice, a ``leader`` that its component shares."""
+    """For each ``node`` of edges that fit in one slice, a ``leader`` that its component shares."""
 
     # A nested function travels with the task, so executors need not have this package installed.
     def find_leaders(batches):

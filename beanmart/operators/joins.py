@@ -1,11 +1,25 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcasts behind a size check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.functions.measures import or_zero
+from beanmart.runtime import Counted, checkpoint
+
 SALTS = 4096
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A generous allowance for what a value takes in memory, apart from its text.
+_BYTES_PER_VALUE = 32
+
+
+def salt(frame: DataFrame, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that follows from a row's values alone, so a repeated task draws the same one."""
+    return F.pmod(F.xxhash64(*frame.columns), F.lit(salts))
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -14,9 +28,37 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     A lookup row is repeated only for the salts that occur with its key, so rare keys are not multiplied.
     The lookup must not hold a null key. Rows with one are spread like any others, and match nothing.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
+    salted = rows.withColumn("_salt", salt(rows))
     # Null-safe joins add no filter to either reading of the rows, so both can share one shuffle.
-    used_salts = salted.selectExpr(f"{key} AS _key", "_salt AS _used_salt").distinct()
-    spread = used_salts.join(lookup, F.expr(f"_key <=> {key}")).drop(key)
-    joined = salted.join(spread, F.expr(f"{key} <=> _key AND _salt <=> _used_salt"), how)
-    return joined.drop("_salt", "_key", "_used_salt")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    same_salt = F.col("_salt").eqNullSafe(F.col("_used_salt"))
+    used_salts = salted.select(F.col(key).alias("_key"), F.col("_salt").alias("_used_salt")).distinct()
+    spread = used_salts.join(lookup, same_key).drop(key)
+    return salted.join(spread, same_key & same_salt, how).drop("_salt", "_key", "_used_salt")
+
+
+def splittable_key(key: str) -> Column:
+    """A copy of a grouping key, for joins in which the other side may have a hot key.
+
+    Adaptive execution splits a hot key over several tasks only if the join shuffles both sides itself. Spark
+    does not know that the rows are already partitioned by this copy, so it does.
+    """
+    return F.explode(F.array(key))
+
+
+def weigh(frame: DataFrame) -> Counted:
+    """Checkpoint rows of numbers, texts and arrays of texts, and measure their ``bytes`` on the way."""
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "array<string>")]
+    elements = [or_zero(F.array_size(name)) for name, kind in frame.dtypes if kind.startswith("array")]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + sum(elements, len(frame.columns)) * _BYTES_PER_VALUE
+    return checkpoint(frame, bytes=or_zero(F.sum(row_bytes)))
+
+
+def broadcast_if_small(weighed: Counted) -> DataFrame:
+    """Weighed rows as one side of a join: broadcast up to ``MAX_BROADCAST_BYTES``, and shuffled beyond."""
+    return weighed.frame.hint("broadcast" if weighed.measured["bytes"] <= MAX_BROADCAST_BYTES else "merge")
+
+
+def matching(stored: DataFrame, weighed: Counted, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs among the weighed ones. If those are few, the table is only scanned."""
+    return stored.join(broadcast_if_small(weighed), list(key), "left_semi")

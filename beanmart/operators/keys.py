@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.operators.reshape import stack
+
 COPIES = "_copies"
 
 
@@ -19,10 +23,10 @@ class KeyViolation(Exception):
         self.example = example
 
 
-def _pick(frame: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+def _pick(frame: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
     rest = [name for name in frame.columns if name not in (*key, *order)]
-    picked = frame.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join([*order, *rest])})) AS _row"))
-    return picked.selectExpr(*(name if name in key else f"_row.{name} AS {name}" for name in frame.columns))
+    picked = frame.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_row"))
+    return picked.select(*(name if name in key else f"_row.{name}" for name in frame.columns))
 
 
 def first_by_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,38 +34,47 @@ def first_by_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle.
     """
-    return _pick(frame, key, order, "min")
+    return _pick(frame, key, order, F.min)
 
 
 def last_by_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` of each key, with nulls ordered first."""
-    return _pick(frame, key, order, "max")
+    return _pick(frame, key, order, F.max)
+
+
+def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, the row of the last layer that has it. No layer may repeat a key; each is read once."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    return last_by_key(numbered, key, ["_layer"]).drop("_layer")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, and the stored rows whose key is not among them."""
-    return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+    """``changes``, and the stored rows whose key is not among them.
+
+    Unlike ``overlay`` this reads the changes twice, but if they are few, the stored rows are not shuffled.
+    """
+    return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes).select(stored.columns)
 
 
 def count_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with the number of rows it stands for in ``COPIES``.
 
-    The other columns mean something only where that number is 1. A frame that is already counted is
-    returned as it is, so a plan can count early to shrink a hot key before a join.
+    The other columns mean something only where that number is 1.
     """
-    if COPIES in frame.columns:
-        return frame
-    others = [F.expr(f"max({name}) AS {name}") for name in frame.columns if name not in key]
-    return frame.groupBy(*key).agg(*others, F.expr(f"count(*) AS {COPIES}"))
+    others = [F.max(name).alias(name) for name in frame.columns if name not in key]
+    return frame.groupBy(*key).agg(*others, F.count("*").alias(COPIES))
 
 
-def _is_bad(key: Sequence[str]) -> str:
-    return " OR ".join([f"{COPIES} > 1", *(f"{name} IS NULL" for name in key)])
+def _is_bad(key: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, key), F.col(COPIES) > 1)
 
 
-def _described(key: Sequence[str]) -> str:
-    parts = ", ".join(f"{name} = %s" for name in key)
-    return f"format_string('{parts} in %s row(s)', {', '.join(key)}, {COPIES})"
+def describe_bad_key(key: Sequence[str]) -> Column:
+    """For a row of ``count_copies``, its key as text if that is null or repeated; otherwise null."""
+    template = ", ".join(f"{name} = %s" for name in key) + " in %s row(s)"
+    return F.when(_is_bad(key), F.format_string(template, *key, COPIES))
 
 
 def bad_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,16 +82,14 @@ def bad_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return count_copies(frame.select(*key), key).where(_is_bad(key)).withColumnRenamed(COPIES, "row_count")
 
 
-def first_bad_key(key: Sequence[str]) -> Column:
-    """An aggregate over counted rows: one null or repeated key as text, or null if all keys are sound."""
-    return F.expr(f"min(if({_is_bad(key)}, {_described(key)}, NULL))")
+def check_key(frame: DataFrame, key: Sequence[str], table: str) -> None:
+    """Raise ``KeyViolation`` if a key is null or repeated."""
+    example = count_copies(frame.select(*key), key).agg(F.min(describe_bad_key(key))).first()[0]
+    if example is not None:
+        raise KeyViolation(table, example)
 
 
 def require_key(frame: DataFrame, key: Sequence[str], table: str) -> DataFrame:
-    """The same rows, but whichever job computes them fails on a null or repeated key.
-
-    Asking for the partition id pins the check in its place. Spark would otherwise move it below a join,
-    where it would also judge rows that the join drops.
-    """
-    failure = f"raise_error('{KeyViolation(table, '')}' || {_described(key)})"
-    return count_copies(frame, key).where(f"if({_is_bad(key)}, {failure}, spark_partition_id() >= 0)").drop(COPIES)
+    """The same rows, but whichever job computes them fails on a null or repeated key."""
+    message = F.concat(F.lit(str(KeyViolation(table, example=""))), describe_bad_key(key))
+    return count_copies(frame, key).where(F.when(_is_bad(key), F.raise_error(message)).otherwise(True)).drop(COPIES)

@@ -1,173 +1,157 @@
-"""Exact ranks and running totals over a whole table, without sorting it in one task.
+"""Exact ranks, running totals and first rows of a whole table, without sorting it in one task.
 
-A window without a partition would send every row to a single task. Here the rows are range-partitioned
-into slices, each slice is ranked on its own, and a small table of slice totals says what lies before it.
-Spark samples the range bounds anew in every job, so the ranked slices are checkpointed before they are
-read twice. The sample decides only how even the slices are, never the result.
-
-The number of slices follows from the row count. A table that fits in one slice needs no offsets.
+A window without a partition would send every row to a single task. Here each slice of the order gets a window
+of its own, and a small table of slice totals says what lies before it. A table that is counted to fit in one
+slice needs no such totals.
 """
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from beanmart.runtime import Saved, checkpoint
-
-ROWS_PER_SLICE_SETTING = "spark.beanmart.rowsPerSlice"
-ROWS_PER_SLICE = 100_000
-MAX_SLICES = 20_000
-
+from beanmart.functions.measures import or_zero
+from beanmart.operators.joins import salt
+from beanmart.operators.slices import count_below, holds_one_key, slice_count, slice_numbers
+from beanmart.runtime import Counted
 
-def slice_count(saved: Saved) -> int:
-    """Into how many tasks the saved rows are to be cut."""
-    rows_per_slice = int(saved.frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
-    return min(max(math.ceil(saved.rows / rows_per_slice), 1), MAX_SLICES)
+# An estimated percentile is off by at most 1 / QUANTILE_STEPS + QUANTILE_ERROR, plus the share of one row.
+QUANTILE_STEPS = 250
+QUANTILE_ERROR = 0.001
 
 
-def _in_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
-    """Add ``_slice``, which rises with ``order``, and give each slice a task of its own."""
-    if slices == 1:
-        return frame.coalesce(slices).selectExpr("*", "spark_partition_id() AS _slice")
-    ranges = frame.repartitionByRange(slices, *map(F.expr, order))
-    return ranges.selectExpr("*", "spark_partition_id() AS _slice").repartitionById(slices, "_slice")
+def with_ranks(table: Counted, keys: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Rank the rows of each ``by`` group by several named keys. Neither keys nor groups may be null.
 
+    Adds, for each name, ``<name>_below`` (the rows with a strictly lower key) and ``<name>_rank`` (1 plus the
+    distinct higher keys), and once ``ranked_rows`` (the size of the group).
+    """
+    if slice_count(table) == 1:
+        return _rank_one_slice(table.frame, keys, by)
+
+    saved = table.saved()
+    key_columns = {f"_{name}_key": key for name, key in keys.items()}
+    ranked = keyed = saved.frame.withColumns(key_columns)
+    numbers = slice_numbers(saved.derive(keyed), list(key_columns))
+    for name, key, number in zip(keys, key_columns, numbers, strict=True):
+        offsets = _rank_offsets(keyed.withColumn("_slice", number), key, by)
+        # Rows that tie have the same ranks in whichever task they land, so a hot key can be spread freely.
+        spread = F.when(holds_one_key(F.col("_slice")), salt(saved.frame, slice_count(saved)))
+        in_slice = Window.partitionBy(*by, "_slice", "_salt").orderBy(key)
+        ranks = {
+            f"{name}_below": F.col("_rows_before") + F.rank().over(in_slice) - 1,
+            f"{name}_rank": F.col("_keys_from_here") - F.dense_rank().over(in_slice) + 1,
+        }
+        ranked = (
+            ranked.drop("ranked_rows")
+            .withColumn("_slice", number)
+            .join(offsets, [*by, "_slice"], "left")
+            .withColumn("_salt", spread)
+            .withColumns(ranks)
+            .drop(key, "_slice", "_salt", "_rows_before", "_keys_from_here")
+        )
+    return ranked
 
-def _partition(columns: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
+def _as_one_slice(frame: DataFrame) -> DataFrame:
+    """Gather rows that are counted to fit in one slice, without a shuffle."""
+    return frame.coalesce(1).withColumn("_slice", F.spark_partition_id())
 
-def with_ranks(saved: Saved, keys: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Rank the rows of each ``by`` group by several keys (name to SQL expression), none of which may be null.
 
-    Adds, for each name, ``<name>_below`` (rows with a strictly lower key) and ``<name>_rank`` (1 plus the
-    distinct higher keys), and once ``ranked_rows`` (the size of the group). A key may use the ranks of
-    the keys before it.
-    """
-    slices = slice_count(saved)
-    # The hash lets a run of equal keys spread over many slices.
-    order = [*by, "_key", f"xxhash64({', '.join(saved.frame.columns)})"]
-    in_slice = _partition(["_slice", *by])
-    ranked = saved.frame
+def _rank_one_slice(frame: DataFrame, keys: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy("_slice", *by)
+    ranks = {"ranked_rows": F.count("*").over(group)}
     for name, key in keys.items():
-        columns = [column for column in ranked.columns if column != "ranked_rows"]
-        local = _in_slices(ranked.selectExpr(*columns, f"{key} AS _key"), order, slices).selectExpr(
-            "*",
-            f"rank() OVER ({in_slice} ORDER BY _key) - 1L AS _below",
-            f"dense_rank() OVER ({in_slice} ORDER BY _key) - 1L AS _keys_below",
-        )
-        if slices == 1:
-            ranked = local.selectExpr(
-                *columns,
-                f"_below AS {name}_below",
-                f"max(_keys_below + 1) OVER ({in_slice}) - _keys_below AS {name}_rank",
-                f"count(*) OVER ({in_slice}) AS ranked_rows",
-            )
-        else:
-            ranked = _with_rank_offsets(checkpoint(local).frame, by).selectExpr(
-                *columns,
-                f"if(_below = 0, _below_lowest, _rows_before + _below) AS {name}_below",
-                f"_keys_from_lowest - _keys_below AS {name}_rank",
-                "ranked_rows",
-            )
-    return ranked
+        ranks[f"{name}_below"] = F.rank().over(group.orderBy(key)).cast("bigint") - 1
+        ranks[f"{name}_rank"] = F.dense_rank().over(group.orderBy(key.desc())).cast("bigint")
+    return _as_one_slice(frame).withColumns(ranks).drop("_slice")
+
+
+def _rank_offsets(sliced: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Per group and slice: the rows in lower slices, and the distinct keys in this and all higher ones."""
+    totals = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.count_distinct(key).alias("_keys"))
+    group = Window.partitionBy(*by)
+    offsets = totals.select(
+        *by,
+        "_slice",
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")).alias("_rows_before"),
+        F.sum("_keys").over(group.orderBy(F.desc("_slice"))).alias("_keys_from_here"),
+        F.sum("_rows").over(group).alias("ranked_rows"),
+    )
+    # One group has about 2 * MAX_SLICES offsets at most. With more groups, Spark goes by their measured size.
+    return offsets if by else F.broadcast(offsets)
 
 
-def _with_rank_offsets(local: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to each row where its slice stands in its group. A slice's lowest key may begin in an earlier slice."""
-    group = _partition(by)
-    upwards = f"({group} ORDER BY _slice)"
-    offsets = (
-        local.groupBy(*by, "_slice")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("max(_keys_below) + 1 AS distinct_keys"),
-            F.expr("min(_key) AS lowest"),
-            F.expr("max(_key) AS highest"),
-            F.expr("max(_below) AS highest_at"),
-        )
-        .selectExpr(
-            "*",
-            f"sum(size) OVER {upwards} - size AS _rows_before",
-            f"if(highest = lead(lowest) OVER {upwards}, distinct_keys - 1, distinct_keys) AS keys_ending_here",
-        )
-        .selectExpr("*", f"min(_rows_before + highest_at) OVER ({_partition([*by, 'highest'])}) AS below_highest")
-        .selectExpr(
-            *by,
-            "_slice",
-            "_rows_before",
-            f"""if(lowest = lag(highest) OVER {upwards}, lag(below_highest) OVER {upwards}, _rows_before)
-                AS _below_lowest""",
-            f"sum(keys_ending_here) OVER ({group} ORDER BY _slice DESC) AS _keys_from_lowest",
-            f"sum(size) OVER ({group}) AS ranked_rows",
-        )
-    )
-    # Without groups there are at most MAX_SLICES offsets. Each group adds one, so then Spark checks the size.
-    return local.join(offsets if by else F.broadcast(offsets), [*by, "_slice"])
+def approx_percentiles(frame: DataFrame, keys: Mapping[str, Column]) -> dict[str, Column]:
+    """For each named numeric key, an estimate of the share of the rows that lie strictly lower.
+
+    One pass sketches the quantiles of all keys. Equal keys get equal estimates, and a higher key never a lower one.
+    """
+    shares = [step / QUANTILE_STEPS for step in range(1, QUANTILE_STEPS + 1)]
+    sketched = frame.withColumns(dict(keys)).approxQuantile(list(keys), shares, QUANTILE_ERROR)
+    estimates = {}
+    for (name, key), quantiles in zip(keys.items(), sketched, strict=True):
+        bounds = F.from_json(F.lit(json.dumps(quantiles)), "array<double>")
+        estimates[name] = count_below(key, bounds, len(quantiles)) / QUANTILE_STEPS
+    return estimates
 
 
 def with_running(
-    saved: Saved,
-    order: Sequence[str],
-    sums: Mapping[str, str] | None = None,
-    earlier_maxima: Mapping[str, str] | None = None,
+    table: Counted,
+    order: Sequence[Column],
+    sums: Mapping[str, Column] | None = None,
+    earlier_maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``sums`` over this and all earlier rows, and ``earlier_maxima`` over the earlier rows only.
 
-    Both map a new column to an SQL expression; a summed one must not be null, and the sum of ``1`` numbers
-    the rows. ``order`` holds ascending SQL expressions that together tell all rows apart.
+    Both map the name of a new column to a value; the sum of 1 numbers the rows. The expressions in ``order``
+    are taken ascending, and together they must tell all rows apart.
     """
     sums, maxima = sums or {}, earlier_maxima or {}
-    slices = slice_count(saved)
-    in_slice = f"PARTITION BY _slice ORDER BY {', '.join(order)}"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    local = _in_slices(saved.frame, order, slices).selectExpr(
-        "*",
-        *(f"sum({value}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in sums.items()),
-        *(f"max({value}) OVER ({in_slice} {earlier}) AS {name}" for name, value in maxima.items()),
-    )
-    if slices == 1:
-        return local.drop("_slice")
-
-    local = checkpoint(local).frame
-    earlier_slices = f"OVER (ORDER BY _slice {earlier})"
-    offsets = local.groupBy("_slice").agg(
-        *(F.expr(f"sum(sum({value})) {earlier_slices} AS _before_{name}") for name, value in sums.items()),
-        *(F.expr(f"max(max({value})) {earlier_slices} AS _before_{name}") for name, value in maxima.items()),
+    key = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(order)))
+    in_slice = Window.partitionBy("_slice").orderBy("_key")
+    running = {name: F.sum(value).over(_from_start(in_slice, 0)) for name, value in sums.items()}
+    running |= {name: F.max(value).over(_from_start(in_slice, -1)) for name, value in maxima.items()}
+    if slice_count(table) == 1:
+        return _as_one_slice(table.frame.withColumn("_key", key)).withColumns(running).drop("_slice", "_key")
+
+    saved = table.saved()
+    keyed = saved.derive(saved.frame.withColumn("_key", key))
+    sliced = keyed.frame.withColumn("_slice", *slice_numbers(keyed, ["_key"]))
+    earlier_slices = _from_start(Window.orderBy("_slice"), -1)
+    # There are about 2 * MAX_SLICES offsets at most.
+    offsets = sliced.groupBy("_slice").agg(
+        *(F.sum(F.sum(value)).over(earlier_slices).alias(f"_before_{name}") for name, value in sums.items()),
+        *(F.max(F.max(value)).over(earlier_slices).alias(f"_before_{name}") for name, value in maxima.items()),
     )
-    # There are at most MAX_SLICES offsets.
-    return local.join(F.broadcast(offsets), "_slice").selectExpr(
+    return sliced.withColumns(running).join(F.broadcast(offsets), "_slice", "left").select(
         *saved.frame.columns,
-        *(f"coalesce(_before_{name}, 0) + {name} AS {name}" for name in sums),
-        *(f"greatest(_before_{name}, {name}) AS {name}" for name in maxima),
+        *((or_zero(f"_before_{name}") + F.col(name)).alias(name) for name in sums),
+        *(F.greatest(f"_before_{name}", name).alias(name) for name in maxima),
     )
 
 
-def top_rows(frame: DataFrame, order: Sequence[str], count: int, position: str) -> DataFrame:
-    """The first ``count`` rows by the ascending columns ``order``, numbered from 1 in ``position``.
+def _from_start(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, position: str) -> DataFrame:
+    """The first ``count`` rows by ``order``, numbered from 1 in ``position``.
 
     Each task keeps only its own first rows, so the table is never sorted as a whole.
     """
-    top = frame.orderBy(*order).limit(count)
-    return top.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {position}", "*")
+    return frame.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
 
 
-def top_rows_by(frame: DataFrame, by: str, order: Sequence[str], count: int, position: str) -> DataFrame:
+def top_rows_by(
+    frame: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], count: int, position: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
     Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group stays small.
     """
-    numbered = frame.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY {', '.join(order)}) AS {position}")
-    return numbered.where(f"{position} <= {count}")
-
-
-def share_below(value: str, quantiles: Sequence[float]) -> Column:
-    """The share of the sorted ``quantiles`` that lie strictly below ``value``, found by binary search."""
-    cuts = ", ".join(f"double('{cut!r}')" for cut in quantiles)
-    steps = ", ".join(str(2**power) for power in range(len(quantiles).bit_length(), -1, -1))
-    advance = f"(at, step) -> if(get(array({cuts}), at + step - 1) < {value}, at + step, at)"
-    return F.expr(f"aggregate(array({steps}), 0, {advance}) / {max(len(quantiles), 1)}")
+    numbered = frame.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col(position) <= count)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from pyspark.sql import functions as F
 def pivot_sums(frame: DataFrame, key: Sequence[str], label: str, value: str, columns: Mapping[str, str]) -> DataFrame:
     """Long to wide: per key, one sum of ``value`` for each label in ``columns`` (label to column name).
 
-    A sum without any value is null. The labels are given, so this takes one pass and one shuffle.
+    A sum without any value is null. ``DataFrame.pivot`` would shuffle twice; this shuffles once.
     """
-    sums = [F.expr(f"sum({value}) FILTER (WHERE {label} = '{text}') AS {name}") for text, name in columns.items()]
-    return frame.groupBy(*key).agg(*sums)
+    labels, values = F.col(label), F.col(value)
+    return frame.groupBy(*key).agg(*(F.sum(F.when(labels == text, values)).alias(name) for text, name in columns.items()))
 
 
-def melt(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str, value: str) -> DataFrame:
-    """Wide to long: one row per non-null cell of ``columns`` (label to column name)."""
-    labelled = frame.selectExpr(*keep, *(f"{name} AS `{text}`" for text, name in columns.items()))
-    return labelled.unpivot(list(keep), None, label, value).where(f"{value} IS NOT NULL")
+def melt(
+    frame: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str, value: str, keep_nulls: bool = False
+) -> DataFrame:
+    """Wide to long: one row per cell of ``columns`` (label to column name)."""
+    labelled = frame.select(*keep, *(F.col(name).alias(text) for text, name in columns.items()))
+    long = labelled.unpivot(list(keep), None, label, value)
+    return long if keep_nulls else long.where(F.col(value).isNotNull())
 
 
 def explode_years(series: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -28,5 +32,10 @@ def explode_years(series: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Wide rows are held as arrays so that files with different year columns fit in one table.
     """
-    cells = series.selectExpr(*keep, "years", "posexplode(cells) AS (_at, cell)")
-    return cells.selectExpr(*keep, "years[_at] AS year", "cell")
+    cells = series.select(*keep, "years", F.posexplode("cells").alias("_at", "cell"))
+    return cells.select(*keep, F.get("years", "_at").alias("year"), "cell")
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

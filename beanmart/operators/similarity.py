@@ -15,88 +15,94 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.operators.ordering import top_rows_by
+from beanmart.operators.reshape import stack
 from beanmart.runtime import checkpoint
 
 MAX_EDITS = 2
 SEGMENTS = 6
 BUCKET_LIMIT = 500
 
+# By how many characters one edit can change the length of a segment.
+_LENGTH_CHANGES = (-1, 0, 1)
+
 
 def nearest_names(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """For each asked ``name`` that has one, the nearest ``candidate`` and its Levenshtein ``distance``.
 
     ``known`` has the columns ``name`` and ``candidate``. Of equally near candidates, the smallest wins.
+    The joins ask for a merge, because buckets and patterns are many times larger than Spark estimates.
     """
     asked = asked.select("name").distinct()
-    known = known.groupBy("name").agg(F.expr("min(candidate) AS candidate"))
-    index = _buckets(known, shifts=[0])
-    compared = top_rows_by(index, "bucket", ["name"], bucket_limit, "nth").withColumnRenamed("name", "known_name")
+    index = _buckets(known.groupBy("name").agg(F.min("candidate").alias("candidate")), changes=[0])
+    compared = top_rows_by(index, ["bucket"], ["name"], bucket_limit, "nth").withColumnRenamed("name", "known_name")
     matched = checkpoint(
-        _buckets(asked, shifts=[-1, 0, 1])
-        # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+        _buckets(asked, _LENGTH_CHANGES)
         .join(compared.hint("merge"), "bucket")
-        .selectExpr("*", f"levenshtein(name, known_name, {MAX_EDITS}) AS distance")
+        .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .groupBy("name")
         .agg(
-            F.expr("min(struct(distance, candidate)) FILTER (WHERE distance >= 0) AS best"),
-            F.expr(f"max(nth) = {bucket_limit} AS crowded"),
+            F.min(F.when(F.col("distance") >= 0, F.struct("distance", "candidate"))).alias("best"),
+            (F.max("nth") == bucket_limit).alias("crowded"),
         ),
-        crowded="count_if(crowded)",
+        crowded=F.count_if("crowded"),
     )
     best = matched.frame.where("NOT crowded AND best IS NOT NULL").select("name", "best")
     if matched.measured["crowded"]:
         unsettled = matched.frame.where("crowded").select("name")
-        their_buckets = _buckets(unsettled, shifts=[-1, 0, 1]).select("bucket").distinct()
+        their_buckets = _buckets(unsettled, _LENGTH_CHANGES).select("bucket").distinct()
         nearby = index.join(their_buckets.hint("merge"), "bucket", "left_semi").drop("bucket").distinct()
         best = best.unionByName(_match_patterns(unsettled, nearby))
     return best.select("name", "best.candidate", "best.distance")
 
 
-def _buckets(names: DataFrame, shifts: Sequence[int]) -> DataFrame:
-    """The buckets of each name, if each left-out segment were longer by one of ``shifts`` than a known name's."""
-    choices = ", ".join(
-        f"struct({first} AS first, {second} AS second, {shift} AS shift, {shift + more} AS growth)"
-        for (first, second), shift, more in product(combinations(range(SEGMENTS), MAX_EDITS), shifts, shifts)
+def _buckets(names: DataFrame, changes: Sequence[int]) -> DataFrame:
+    """The buckets of each name, if each left-out segment were longer by one of ``changes`` than a known name's."""
+    cuts = ", ".join(
+        f"struct({first} AS first, {second} AS second, {change} AS first_change, {change + more} AS both_changes)"
+        for (first, second), change, more in product(combinations(range(SEGMENTS), MAX_EDITS), changes, changes)
     )
+    name = F.col("name")
 
-    def start(segment: str) -> str:
-        return f"int(({segment}) * (length - cut.growth) DIV {SEGMENTS})"
+    def bucket(cut: Column) -> Column:
+        first, second = cut["first"], cut["second"]
+        known_length = F.col("_length") - cut["both_changes"]
 
-    head = f"substr(name, 1, {start('cut.first')})"
-    middle = f"substr(name, 1 + {start('cut.first + 1')} + cut.shift, {start('cut.second')} - {start('cut.first + 1')})"
-    tail = f"substr(name, 1 + {start('cut.second + 1')} + cut.growth)"
-    bucket = f"xxhash64(length - cut.growth, cut.first, cut.second, {head}, {middle}, {tail})"
-    return names.selectExpr("*", "length(name) AS length").selectExpr(
-        *names.columns, f"explode(array_distinct(transform(array({choices}), cut -> {bucket}))) AS bucket"
-    )
+        def start(segment: Column) -> Column:
+            return (segment * known_length / SEGMENTS).cast("int")
+
+        head = F.substr(name, F.lit(1), start(first))
+        middle = F.substr(name, start(first + 1) + cut["first_change"] + 1, start(second) - start(first + 1))
+        tail = F.substr(name, start(second + 1) + cut["both_changes"] + 1)
+        return F.xxhash64(known_length, first, second, head, middle, tail)
+
+    buckets = F.array_distinct(F.transform(F.expr(f"array({cuts})"), bucket))
+    return names.withColumn("_length", F.length(name)).select(*names.columns, F.explode(buckets).alias("bucket"))
 
 
 def _patterns(names: DataFrame) -> DataFrame:
     """Every ``pattern`` of each name, as the array of the pieces around its holes."""
     # The rows are about to multiply, so they are spread over the cluster first.
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    opened = names.repartition(tasks, "name").selectExpr("*", "array_repeat('', 0) AS pieces", "name AS rest")
-    patterns = opened
+    whole = {"pieces": F.array().cast("array<string>"), "rest": F.col("name")}
+    by_holes = [names.repartition(tasks, "name").withColumns(whole)]
+
+    # An even number is a hole between two characters, an odd number a hole in place of one.
+    holes = F.explode(F.sequence(F.lit(0), F.length("rest") * 2))
+    around_hole = {
+        "pieces": F.array_append("pieces", F.left("rest", F.shiftright("hole", 1))),
+        "rest": F.substr("rest", F.shiftright(F.col("hole") + 1, 1) + 1),
+    }
     for _ in range(MAX_EDITS):
-        # An even number is a hole between two characters, an odd number a hole in place of one.
-        opened = opened.selectExpr("*", "explode(sequence(0, 2 * length(rest))) AS hole").selectExpr(
-            *names.columns,
-            "array_append(pieces, substr(rest, 1, int(hole DIV 2))) AS pieces",
-            "substr(rest, 1 + int((hole + 1) DIV 2)) AS rest",
-        )
-        patterns = patterns.unionByName(opened)
-    return patterns.selectExpr(*names.columns, "array_append(pieces, rest) AS pattern")
+        by_holes.append(by_holes[-1].withColumn("hole", holes).withColumns(around_hole).drop("hole"))
+    return stack(by_holes).select(*names.columns, F.array_append("pieces", F.col("rest")).alias("pattern"))
 
 
 def _match_patterns(asked: DataFrame, known: DataFrame) -> DataFrame:
-    best_of_pattern = _patterns(known).groupBy("pattern").agg(F.expr("min(candidate) AS candidate"))
-    return (
-        _patterns(asked)
-        .join(best_of_pattern.hint("merge"), "pattern")
-        .groupBy("name")
-        .agg(F.expr("min(struct(size(pattern) - 1 AS distance, candidate)) AS best"))
-    )
+    best_of_pattern = _patterns(known).groupBy("pattern").agg(F.min("candidate").alias("candidate"))
+    offer = F.struct((F.size("pattern") - 1).alias("distance"), "candidate")
+    offers = _patterns(asked).join(best_of_pattern.hint("merge"), "pattern")
+    return offers.groupBy("name").agg(F.min(offer).alias("best"))

@@ -1,38 +1,32 @@
-"""The analytics layer: the country-by-year panel, its trends, and the ranking of markets.
+"""The analytics layer: the country-by-year panel, and the trends of the world and of each country.
 
-A country has at most one row per year of the population file, so a window over one country's history stays
-short whatever the size of the data.
+A *history* is the panel with or without its ``is_latest_year`` flag. Finding that year takes a pass of its own,
+so functions that need no flag ask only for a history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
-from beanmart.operators.ordering import with_ranks
+from beanmart.functions.years import country_years, world_years
 from beanmart.plans.core import VOLUME_COLUMNS, join_facts
-from beanmart.runtime import Saved, checkpoint
+from beanmart.runtime import Counted, checkpoint
 
-# Size weighs 60% in a market's score and growth the rest. Unknown growth ranks below any real rate.
-SIZE_WEIGHT_PCT = 60
-UNKNOWN_GROWTH = -999
+CONSUMPTION = "domestic_consumption_kg"
+HAS_CONSUMPTION = f"{CONSUMPTION} IS NOT NULL"
 
-REPORTS = "domestic_consumption_kg IS NOT NULL"
-IS_MARKET = "domestic_consumption_kg > 0 AND population > 0"
-BY_COUNTRY = "PARTITION BY country_id ORDER BY year"
-GROWTH_KEY = f"coalesce(cagr_5y_pct, {UNKNOWN_GROWTH})"
-
-GROWTH_SPANS = (1, 5, 10)
 COUNTRY_COLUMNS = ("country_id", "country_name", "iso2", "iso3", "lat", "lon")
+GROWTH_SPANS = (1, 5, 10)
 GROWTH_COLUMNS = ("yoy_pct", "cagr_5y_pct", "cagr_10y_pct")
 
 
 def history(fact_coffee: DataFrame, fact_population: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per country and year that has both a coffee row and a population, with kilograms per person."""
-    per_capita = measures.per_person("domestic_consumption_kg", "population").alias("per_capita_kg")
+    per_capita = measures.per_person(CONSUMPTION, "population").alias("per_capita_kg")
     joined = join_facts(fact_population, fact_coffee).join(countries, "country_id")
     return joined.select(*COUNTRY_COLUMNS, "year", *VOLUME_COLUMNS, "population", per_capita)
 
@@ -43,7 +37,7 @@ def consumption_per_capita(history: DataFrame) -> DataFrame:
     A year that is reported before its population is known is not in the history, so it never becomes
     "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
     """
-    saved = checkpoint(history, latest=f"max(if({REPORTS}, year, NULL))")
+    saved = checkpoint(history, latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
     return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
 
 
@@ -53,61 +47,45 @@ def latest_year(panel: DataFrame) -> int | None:
     return row.year if row else None
 
 
-def in_latest_year(reported: DataFrame, columns: Sequence[str]) -> Saved:
-    """Of history rows that all have a consumption, the ``columns`` of those in the latest year.
+def in_latest_year(reported: DataFrame) -> Counted:
+    """Of history rows that all have a consumption, those of the latest year, found without the flag.
 
     Only a country's last row can be one of them, so no more is saved to find out which year that is.
     """
-    last_rows = reported.selectExpr(*columns, f"lead(year) OVER ({BY_COUNTRY}) AS _next").where("_next IS NULL")
-    saved = checkpoint(last_rows.drop("_next"), latest="max(year)")
-    return saved.seen_as(saved.frame.where(F.col("year") == saved.measured["latest"]))
+    last_rows = reported.withColumn("_next", F.lead("year").over(country_years())).where("_next IS NULL")
+    saved = checkpoint(last_rows.drop("_next"), latest=F.max("year"))
+    return saved.derive(saved.frame.where(F.col("year") == saved.measured["latest"]))
 
 
-def yearly_totals(history: DataFrame) -> DataFrame:
-    """Per year, the world's consumption and the population of the countries that report one."""
+def global_trend(history: DataFrame) -> DataFrame:
+    """World consumption by year: in total, per resident of the reporting countries, and as yearly change.
+
+    The change is taken from the nearest earlier year, also across a gap.
+    """
     return (
-        history.where(REPORTS)
+        history.where(HAS_CONSUMPTION)
         .groupBy("year")
-        .agg(
-            measures.total_kg("domestic_consumption_kg").alias("world_consumption_kg"),
-            F.expr("sum(population) AS covered_population"),
+        .agg(measures.total_kg(CONSUMPTION).alias("kg"), F.try_sum("population").alias("covered_population"))
+        .withColumn("previous_kg", F.lag("kg").over(world_years()))
+        .select(
+            "year",
+            F.col("kg").alias("world_consumption_kg"),
+            "covered_population",
+            F.try_divide("kg", "covered_population").alias("world_per_capita_kg"),
+            measures.percent_change("kg", "previous_kg").alias("yoy_pct"),
         )
     )
 
 
-def trend_of(totals: DataFrame) -> DataFrame:
-    """Add consumption per person and the change from the nearest earlier year to yearly totals.
-
-    The window has no partition, as there is only one row per year of the population file.
-    """
-    return totals.selectExpr("*", "lag(world_consumption_kg) OVER (ORDER BY year) AS previous").select(
-        "year",
-        "world_consumption_kg",
-        "covered_population",
-        F.expr("try_divide(world_consumption_kg, covered_population) AS world_per_capita_kg"),
-        measures.percent_change("world_consumption_kg", "previous").alias("yoy_pct"),
-    )
-
-
-def global_trend(history: DataFrame) -> DataFrame:
-    """World consumption by year: in total, per person and as yearly change."""
-    return trend_of(yearly_totals(history))
-
-
-def with_growth_since(rows: DataFrame, earlier: Mapping[int, str]) -> DataFrame:
-    """Add the three growth columns, given SQL for the consumption at each of ``GROWTH_SPANS`` earlier."""
-    current = "domestic_consumption_kg"
-    return (
-        rows.selectExpr("*", *(f"{sql} AS _before_{span}" for span, sql in earlier.items()))
-        .withColumns(
-            {
-                "yoy_pct": measures.percent_change(current, "_before_1"),
-                "cagr_5y_pct": measures.compound_growth(current, "_before_5", 5),
-                "cagr_10y_pct": measures.compound_growth(current, "_before_10", 10),
-            }
-        )
-        .drop(*(f"_before_{span}" for span in earlier))
-    )
+def with_growth_since(rows: DataFrame, earlier: Mapping[int, Column]) -> DataFrame:
+    """Add the three growth columns, given the consumption at each of ``GROWTH_SPANS`` earlier."""
+    before = {f"_before_{span}": kg for span, kg in earlier.items()}
+    rates = {
+        "yoy_pct": measures.percent_change(CONSUMPTION, "_before_1"),
+        "cagr_5y_pct": measures.compound_growth(CONSUMPTION, "_before_5", years=5),
+        "cagr_10y_pct": measures.compound_growth(CONSUMPTION, "_before_10", years=10),
+    }
+    return rows.withColumns(before).withColumns(rates).drop(*before)
 
 
 def with_growth(history: DataFrame) -> DataFrame:
@@ -115,74 +93,14 @@ def with_growth(history: DataFrame) -> DataFrame:
 
     The rates look back by figures, not by calendar years: a gap in a history stretches the span.
     """
-    earlier = {span: f"lag(domestic_consumption_kg, {span}) OVER ({BY_COUNTRY})" for span in GROWTH_SPANS}
-    return with_growth_since(history.where(REPORTS), earlier)
+    years = country_years()
+    earlier = {span: F.lag(CONSUMPTION, span).over(years) for span in GROWTH_SPANS}
+    return with_growth_since(history.where(HAS_CONSUMPTION), earlier)
 
 
 def market_growth(history: DataFrame) -> DataFrame:
     """The momentum of each country that reports in the latest year."""
-    columns = ("country_id", "country_name", "year", "domestic_consumption_kg", "per_capita_kg", *GROWTH_COLUMNS)
-    return in_latest_year(with_growth(history), columns).frame
-
-
-def markets_from_history(history: DataFrame) -> Saved:
-    """The candidates for scoring: latest-year rows with consumption and population above 0, with their growth."""
-    latest = in_latest_year(with_growth(history), [*history.columns, *GROWTH_COLUMNS])
-    return latest.seen_as(latest.frame.where(IS_MARKET))
-
-
-def markets_from_tables(panel: DataFrame, growth: DataFrame) -> Saved:
-    """The same candidates from stored tables, of which only the latest year needs to be read."""
-    latest = panel.where(f"is_latest_year AND {IS_MARKET}")
-    return checkpoint(latest.join(growth.select("country_id", *GROWTH_COLUMNS), "country_id", "left"))
-
-
-def blend_points(size_weight_pct: int | str) -> str:
-    """SQL for the blend of a market's ``size_below`` and ``growth_below``, as a whole number.
-
-    The two scores are percentiles with the same denominator. Comparing only the numerators lets blends that
-    are mathematically equal tie, which floating point cannot promise.
-    """
-    return f"{size_weight_pct} * size_below + (100 - {size_weight_pct}) * growth_below"
-
-
-def with_scores(markets: Saved, by: Sequence[str] = (), size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
-    """Add ``size_score``, ``growth_score``, ``composite_score`` and ``market_rank`` within each ``by`` group.
-
-    The counts behind them stay too: ``size_below``, ``size_rank``, ``growth_below`` and ``ranked_rows``.
-    """
-    if size_weight_pct not in range(101):
-        raise ValueError(f"the weight of size must be a whole percentage, not {size_weight_pct}")
-    points = blend_points(int(size_weight_pct))
-    ranked = with_ranks(markets, {"size": "domestic_consumption_kg", "growth": GROWTH_KEY, "blend": points}, by)
-    return ranked.withColumns(
-        {
-            "size_score": measures.percentile("size_below", "ranked_rows"),
-            "growth_score": measures.percentile("growth_below", "ranked_rows"),
-            "composite_score": measures.rounded_fraction(points, "100 * greatest(ranked_rows - 1, 1)"),
-            "market_rank": F.expr("int(blend_rank)"),
-        }
-    )
-
-
-def market_score(markets: Saved, size_weight_pct: int = SIZE_WEIGHT_PCT) -> DataFrame:
-    """Rank the candidates by size and growth, and say whether each depends on imports.
-
-    Consumption per person is carried for context but not scored, so a large population is no handicap.
-    """
-    return with_scores(markets, size_weight_pct=size_weight_pct).select(
-        *COUNTRY_COLUMNS,
-        "year",
-        "domestic_consumption_kg",
-        "population",
-        "per_capita_kg",
-        "production_kg",
-        "imports_kg",
-        "exports_kg",
-        *GROWTH_COLUMNS,
-        "size_score",
-        "growth_score",
-        "composite_score",
-        measures.supply_position("production_kg", "imports_kg").alias("supply_position"),
-        "market_rank",
-    )
+    columns = ["country_id", "country_name", "year", CONSUMPTION, "per_capita_kg", *GROWTH_COLUMNS]
+    if "is_latest_year" in history.columns:
+        return with_growth(history).where("is_latest_year").select(columns)
+    return in_latest_year(with_growth(history).select(columns)).frame

@@ -5,7 +5,7 @@ figure therefore finds its country only through the crosswalk. Trade blocs and p
 row in the dimension, and so drop out.
 
 The crosswalk and the dimension grow with the data, so no join here asks for a broadcast: Spark picks one
-when the side is small. Facts are summed before they are joined, which leaves a hot code one row per year.
+when the side is small. Coffee rows are summed before they are joined, which leaves a hot code one row per year.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import total_kg
-from beanmart.operators.keys import count_copies
+from beanmart.operators.joins import splittable_key
 from beanmart.operators.reshape import pivot_sums
-from beanmart.plans.staging import VOLUMES
+from beanmart.plans.staging import IS_CONSUMPTION, VOLUMES
 from beanmart.warehouse.tables import COUNTRY_YEAR
 
 VOLUME_COLUMNS = tuple(VOLUMES.values())
@@ -24,18 +24,17 @@ VOLUME_COLUMNS = tuple(VOLUMES.values())
 
 def dim_country(country_codes: DataFrame) -> DataFrame:
     """The one identity through which coffee and population figures meet; ``country_id`` is the ``iso3``."""
-    return country_codes.where("iso3 IS NOT NULL").selectExpr("iso3 AS country_id", "*")
+    return country_codes.where("iso3 IS NOT NULL").select(splittable_key("iso3").alias("country_id"), "*")
 
 
 def _listing_counts(crosswalk: DataFrame) -> DataFrame:
-    listed = crosswalk.where("usda_code IS NOT NULL")
-    return listed.groupBy("usda_code", "iso3").agg(F.expr("count(*) AS listings"))
+    return crosswalk.where("usda_code IS NOT NULL").groupBy("usda_code", "iso3").agg(F.count("*").alias("listings"))
 
 
 def code_links(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``usda_code`` and ``country_id`` that the crosswalk links, and by how many ``listings``."""
     targets = _listing_counts(crosswalk).withColumnRenamed("iso3", "country_id")
-    return targets.join(countries.select("country_id"), "country_id", "left_semi")
+    return targets.join(countries, "country_id", "left_semi")
 
 
 def listed_codes(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
@@ -45,25 +44,36 @@ def listed_codes(crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """
     return (
         _listing_counts(crosswalk)
-        .join(countries.select("country_id"), F.expr("iso3 = country_id"), "left")
+        .join(countries.select("country_id"), F.col("iso3") == F.col("country_id"), "left")
         .groupBy("usda_code")
         .agg(
-            F.expr("sum(listings) AS listings"),
-            F.expr("sum(if(country_id IS NULL, 0, listings)) AS resolved_listings"),
-            F.expr("count(*) AS targets"),
-            F.expr("count(iso3) > 0 AS has_target"),
+            F.sum("listings").alias("listings"),
+            F.sum(F.when(F.isnull("country_id"), 0).otherwise(F.col("listings"))).alias("resolved_listings"),
+            F.count("*").alias("targets"),
+            (F.count("iso3") > 0).alias("has_target"),
         )
     )
 
 
+def code_usage(coffee: DataFrame) -> DataFrame:
+    """Per source code: its ``report_rows``, its ``consumption_kg`` over all years, and its first and last year."""
+    return coffee.groupBy("usda_code").agg(
+        F.count("*").alias("report_rows"),
+        F.sum(F.when(F.expr(IS_CONSUMPTION), F.col("value_kg"))).alias("consumption_kg"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+
+
 def code_volumes(coffee: DataFrame) -> DataFrame:
     """The four volumes side by side, per source code and year."""
     return pivot_sums(coffee, ["usda_code", "year"], "attribute", "value_kg", VOLUMES)
 
 
-def country_totals(volumes: DataFrame, times: str = "1") -> DataFrame:
-    """Add up the four volumes per country and year, counting each row ``times`` times."""
-    return volumes.groupBy(*COUNTRY_YEAR).agg(*(total_kg(f"{name} * {times}").alias(name) for name in VOLUME_COLUMNS))
+def country_totals(volumes: DataFrame, times: str | None = None) -> DataFrame:
+    """Add up the four volumes per country and year. The column ``times``, if named, says how often a row counts."""
+    weight = F.col(times) if times else 1
+    return volumes.groupBy(*COUNTRY_YEAR).agg(*(total_kg(F.col(name) * weight).alias(name) for name in VOLUME_COLUMNS))
 
 
 def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
@@ -75,13 +85,13 @@ def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def fact_population(population: DataFrame, countries: DataFrame) -> DataFrame:
-    """The population of listed countries per year, as counted rows that still await their key check.
+    """The population of listed countries per year. Figures are never added up or chosen between.
 
-    ``Warehouse.write`` and ``require_key`` both refuse a country with two figures for one year. Counting
-    before the join lets unlisted codes repeat any number of times without harm.
+    The rows are spread by their key. The key check and the join with the coffee fact both use that shuffle,
+    and it leaves Spark free to split a hot code in the join before it.
     """
-    figures = population.selectExpr("iso3 AS country_id", "year", "population")
-    return count_copies(figures, COUNTRY_YEAR).join(countries.select("country_id"), "country_id", "left_semi")
+    figures = population.select(F.col("iso3").alias("country_id"), "year", "population")
+    return figures.join(countries, "country_id", "left_semi").repartition(*COUNTRY_YEAR)
 
 
 def join_facts(population: DataFrame, coffee: DataFrame, how: str = "inner") -> DataFrame:

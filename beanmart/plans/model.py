@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beanmart.operators.keys import require_key
-from beanmart.plans import analytics, core, staging, validation
-from beanmart.runtime import Saved, checkpoint, in_parallel
+from beanmart.plans import analytics, core, scoring, staging, validation
+from beanmart.plans.analytics import CONSUMPTION, GROWTH_COLUMNS, HAS_CONSUMPTION
+from beanmart.runtime import Counted, checkpoint, in_parallel
 from beanmart.sources.raw import SourceFolder, Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Snapshot, Warehouse
@@ -29,6 +30,15 @@ class Model:
         self.sources = sources
         self._frames = dict(given or {})
 
+    @staticmethod
+    def of_demand(sources: Sources) -> Model:
+        """A model that reads only the consumption reports, a filter that reaches the scan of the coffee source.
+
+        It answers questions about demand alone: the other three volumes are null, and a country's year without
+        a consumption report is absent.
+        """
+        return Model(sources, {tables.COFFEE: staging.coffee(sources.coffee).where(staging.IS_CONSUMPTION)})
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._frames:
             self._frames[table] = self._obtain(table)
@@ -64,12 +74,12 @@ class Model:
             case tables.MARKET_GROWTH:
                 return analytics.market_growth(self.history)
             case tables.MARKET_SCORE:
-                return analytics.market_score(self.markets)
+                return scoring.market_score(self.markets)
             case tables.UNMATCHED_CODES:
                 inputs = (tables.COFFEE, tables.POPULATION, tables.COFFEE_CROSSWALK, tables.DIM_COUNTRY)
                 return validation.unmatched_codes(*(self[name] for name in inputs))
             case tables.VALIDATION_REPORT:
-                row_counts = self.row_counts(validation.COUNTED_TABLES)
+                row_counts = self.row_counts()
                 latest_year = analytics.latest_year(self.panel)
                 return validation.validation_report(row_counts, latest_year, self[tables.UNMATCHED_CODES])
         raise KeyError(f"{table.name} is not a table of the model")
@@ -94,38 +104,37 @@ class Model:
         return self.panel if tables.CONSUMPTION_PER_CAPITA in self._frames else self._joined_facts
 
     @cached_property
-    def markets(self) -> Saved:
-        """The latest year's candidates for scoring, with their growth."""
-        return analytics.markets_from_history(self.history)
-
-    def with_saved_panel(self) -> Model:
-        """This model, with the panel saved now for the sake of several tables that will be derived from it."""
-        self._frames[tables.CONSUMPTION_PER_CAPITA] = self.panel
-        return self
-
-    def row_counts(self, counted: Sequence[Table]) -> dict[Table, int]:
-        """Count tables, given in the model's order. Each is saved as it is counted, for the next layer to read."""
-        counts = {}
-        for _, layer in groupby(counted, key=lambda table: table.layer):
-            frames = {table: self[table] for table in layer}
-            spark = next(iter(frames.values())).sparkSession
-            results = in_parallel(spark, (partial(checkpoint, frame) for frame in frames.values()))
-            for table, saved in zip(frames, results, strict=True):
-                self._frames[table], counts[table] = saved.frame, saved.rows
-        return counts
-
-
-class DemandModel(Model):
-    """A model that reads only the consumption reports, a filter that reaches the scan of the coffee source.
-
-    It answers questions about demand alone: the other three volumes are null, and a country's year without
-    a consumption report is absent.
-    """
+    def reported(self) -> DataFrame:
+        """Every consumption figure with its country, year and population, and the ``latest_year``. Cheap to read."""
+        figures = self.history.where(HAS_CONSUMPTION).select(*tables.COUNTRY_YEAR, CONSUMPTION, "population")
+        saved = checkpoint(figures, latest=F.max("year"))
+        return saved.frame.withColumn("latest_year", F.lit(saved.measured["latest"]).cast("int"))
 
-    def plan(self, table: Table) -> DataFrame:
-        if table == tables.COFFEE:
-            return staging.coffee(staging.volume_reports(self.sources.coffee, [staging.CONSUMPTION]))
-        return super().plan(table)
+    @cached_property
+    def latest(self) -> Counted:
+        """The latest year's rows that have a consumption, with their growth."""
+        return analytics.in_latest_year(analytics.with_growth(self.history))
+
+    @property
+    def markets(self) -> Counted:
+        """The candidates for scoring: the latest rows with consumption and population above 0."""
+        return self.latest.derive(self.latest.frame.where(scoring.IS_MARKET))
+
+    def save(self, layer: Iterable[Table]) -> dict[Table, int]:
+        """Checkpoint tables side by side, for all that is derived from them afterwards. Returns their row counts."""
+        frames = {table: self[table] for table in layer}
+        spark = next(iter(frames.values())).sparkSession
+        results = in_parallel(spark, (partial(checkpoint, frame) for frame in frames.values()))
+        saved = dict(zip(frames, results, strict=True))
+        self._frames |= {table: counted.frame for table, counted in saved.items()}
+        return {table: counted.rows for table, counted in saved.items()}
+
+    def row_counts(self) -> dict[Table, int]:
+        """The rows of the tables that the validation report counts."""
+        counts = self.save(tables.STAGING) | self.save(tables.CORE)
+        is_scored = F.col("is_latest_year") & F.expr(scoring.IS_MARKET)
+        panel_rows, markets = self.panel.agg(F.count("*"), F.count_if(is_scored)).first()
+        return counts | {tables.CONSUMPTION_PER_CAPITA: panel_rows, tables.MARKET_SCORE: markets}
 
 
 class PublishedModel(Model):
@@ -143,16 +152,21 @@ class PublishedModel(Model):
         return self.panel
 
     @cached_property
-    def markets(self) -> Saved:
-        return analytics.markets_from_tables(self.panel, self[tables.MARKET_GROWTH])
+    def reported(self) -> DataFrame:
+        latest_year = F.lit(analytics.latest_year(self.panel)).cast("int")
+        return self.panel.where(HAS_CONSUMPTION).withColumn("latest_year", latest_year)
+
+    @cached_property
+    def latest(self) -> Counted:
+        growth = self[tables.MARKET_GROWTH].select("country_id", *GROWTH_COLUMNS)
+        return checkpoint(self.panel.where("is_latest_year").join(growth, "country_id"))
 
-    def row_counts(self, counted: Sequence[Table]) -> dict[Table, int]:
-        """The counts that were taken while the tables were written."""
-        return {table: self.snapshot.version(table).rows for table in counted}
+    def row_counts(self) -> dict[Table, int]:
+        return {table: self.snapshot.count(table) for table in validation.COUNTED_TABLES}
 
 
 def open_model(spark: SparkSession, folder: str, demand_only: bool = False) -> Model:
-    """The model of a folder that holds either a built warehouse or the raw Parquet sources.
+    """The model of a folder that holds either the raw Parquet sources or a built warehouse.
 
     With ``demand_only`` the caller promises to look only at rows that have a consumption, and at no other volume.
     """
@@ -160,4 +174,4 @@ def open_model(spark: SparkSession, folder: str, demand_only: bool = False) -> M
     if snapshot.number:
         return PublishedModel(snapshot)
     sources = SourceFolder(spark, folder)
-    return DemandModel(sources) if demand_only else Model(sources)
+    return Model.of_demand(sources) if demand_only else Model(sources)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,20 @@ from beanmart.functions.measures import kilograms
 from beanmart.operators.keys import first_by_key
 from beanmart.operators.reshape import explode_years
 
-CONSUMPTION = "Domestic Consumption"
-IS_CONSUMPTION = f"attribute = '{CONSUMPTION}'"
-
 # The attributes of the coffee file that the model uses, and the volume column each becomes.
 VOLUMES = {
-    CONSUMPTION: "domestic_consumption_kg",
+    "Domestic Consumption": "domestic_consumption_kg",
     "Production": "production_kg",
     "Imports": "imports_kg",
     "Exports": "exports_kg",
 }
 
+IS_CONSUMPTION = "attribute = 'Domestic Consumption'"
+
 
-def volume_reports(raw: DataFrame, attributes: Iterable[str] = VOLUMES) -> DataFrame:
+def volume_reports(raw: DataFrame) -> DataFrame:
     """The raw coffee rows whose attribute, spelled exactly, is one the model uses."""
-    return raw.where(F.col("attribute_description").isin(*attributes))
+    return raw.where(F.col("attribute_description").isin(*VOLUMES))
 
 
 def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +39,7 @@ def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             cells.once(cells.code("country_code")).alias("usda_code"),
             cells.text("country_name").alias("usda_name"),
             cells.once(cells.whole_number("market_year")).alias("year"),
-            F.expr("attribute_description AS attribute"),
+            F.col("attribute_description").alias("attribute"),
             cells.number("reported_value").alias("value"),
             *keep,
         )
@@ -51,10 +50,10 @@ def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def population(series: DataFrame) -> DataFrame:
     """One row per raw row and year whose cell is a number. Aggregates and null codes stay."""
-    named = series.withColumns({"iso3": cells.code("country_code"), "country_name_src": cells.text("country_name")})
+    named = {"iso3": cells.once(cells.code("country_code")), "country_name_src": cells.text("country_name")}
     return (
-        explode_years(named, ["iso3", "country_name_src"])
-        .select("iso3", "country_name_src", "year", cells.once(cells.truncated_number("cell")).alias("population"))
+        explode_years(series.withColumns(named), list(named))
+        .select(*named, "year", cells.once(cells.truncated_number("cell")).alias("population"))
         .where("population IS NOT NULL")
     )
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beanmart.operators.joins import salted_lookup
+from beanmart.operators.reshape import stack
 from beanmart.plans.core import listed_codes
 from beanmart.warehouse import tables
 from beanmart.warehouse.tables import Table
@@ -14,31 +16,37 @@ from beanmart.warehouse.tables import Table
 COUNTED_TABLES = (*tables.STAGING, *tables.CORE, tables.CONSUMPTION_PER_CAPITA, tables.MARKET_SCORE)
 
 
+def _spellings_without(named_codes: DataFrame, known_codes: DataFrame) -> DataFrame:
+    """The distinct pairs of a code and a name whose code is not among the known ones."""
+    spellings = named_codes.toDF("code", "source_name").distinct()
+    return salted_lookup(spellings, known_codes.toDF("code"), "code", "left_anti")
+
+
 def unmatched_coffee_codes(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` whose code is not listed, or has a listing that reaches no country."""
-    resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings").selectExpr("usda_code AS code")
-    spellings = coffee.selectExpr("usda_code AS code", "usda_name AS source_name").distinct()
-    return salted_lookup(spellings, resolved, "code", "left_anti")
+    resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings")
+    return _spellings_without(coffee.select("usda_code", "usda_name"), resolved.select("usda_code"))
 
 
 def unmatched_population_codes(population: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` of the population file whose code is null or no country."""
-    spellings = population.selectExpr("iso3 AS code", "country_name_src AS source_name").distinct()
-    return salted_lookup(spellings, countries.selectExpr("country_id AS code"), "code", "left_anti")
+    return _spellings_without(population.select("iso3", "country_name_src"), countries.select("country_id"))
 
 
 def unmatched_codes(coffee: DataFrame, population: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """The codes of both sources that resolve to no country, once per spelling of their name."""
-    from_coffee = unmatched_coffee_codes(coffee, crosswalk, countries).selectExpr("'coffee' AS source", "*")
-    from_population = unmatched_population_codes(population, countries).selectExpr("'population' AS source", "*")
-    return from_coffee.unionByName(from_population)
+    by_source = {
+        "coffee": unmatched_coffee_codes(coffee, crosswalk, countries),
+        "population": unmatched_population_codes(population, countries),
+    }
+    return stack(codes.select(F.lit(source).alias("source"), "*") for source, codes in by_source.items())
 
 
 def validation_report(row_counts: Mapping[Table, int], latest_year: int | None, unmatched: DataFrame) -> DataFrame:
     """Named checks as text: the row counts, the latest year and the number of unmatched codes of each source."""
-    checks = {f"{table.name} rows": rows for table, rows in row_counts.items()}
-    checks["latest data year"] = "NULL" if latest_year is None else latest_year
+    checks = {f"{table.name} rows": F.lit(row_counts[table]) for table in COUNTED_TABLES}
+    checks["latest data year"] = F.lit(latest_year)
     for source in ("coffee", "population"):
-        checks[f"unmatched {source} codes"] = f"count_if(source = '{source}')"
-    one_row = unmatched.selectExpr(*(f"string({value}) AS `{name}`" for name, value in checks.items()))
+        checks[f"unmatched {source} codes"] = F.count_if(F.col("source") == source)
+    one_row = unmatched.agg(*(value.cast("string").alias(name) for name, value in checks.items()))
     return one_row.unpivot([], None, "check_name", "value")

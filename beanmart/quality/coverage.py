@@ -1,18 +1,17 @@
-"""Reports on what the analysis covers: where volume is lost on its way, and where histories look wrong."""
+"""Reports on what the analysis covers: which volume, years and countries are lost on the way to it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beanmart.operators.reshape import melt
+from beanmart.functions.measures import or_zero, percent
+from beanmart.operators.reshape import melt, stack
 from beanmart.plans import core
-from beanmart.plans.analytics import BY_COUNTRY, REPORTS
+from beanmart.plans.analytics import CONSUMPTION, HAS_CONSUMPTION
 from beanmart.plans.staging import VOLUMES
 from beanmart.runtime import checkpoint
 
-SPIKE_FACTOR = 1.5
-
 # A sketch of 2**14 buckets estimates a number of distinct values with a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -23,112 +22,97 @@ def volume_reconciliation(coffee: DataFrame, links: DataFrame, fact_population:
     ``staged_kg - unmatched_kg + extra_kg = no_population_kg + panel_kg``. The left side is summed by source
     code and the right side by country, so the equation checks the joins between them.
     """
-    by_code = checkpoint(core.code_volumes(coffee.fillna(0, ["value_kg"]))).frame
-    times_counted = links.groupBy("usda_code").agg(F.expr("sum(listings) AS times"))
-    before = by_code.join(times_counted, "usda_code", "left").selectExpr(
-        "year", *core.VOLUME_COLUMNS, "coalesce(times, 0) AS times"
-    )
+    by_code = checkpoint(core.code_volumes(coffee.withColumn("value_kg", or_zero("value_kg")))).frame
+    times_counted = links.groupBy("usda_code").agg(F.sum("listings").alias("times"))
+    before = by_code.join(times_counted, "usda_code", "left").withColumn("times", or_zero("times"))
     by_country = core.country_totals(by_code.join(links, "usda_code"), times="listings")
-    after = core.join_facts(fact_population, by_country, "right").selectExpr(
-        "year", *core.VOLUME_COLUMNS, "population IS NOT NULL AS in_panel"
-    )
-    both = before.unionByName(after, allowMissingColumns=True)
+    after = core.join_facts(fact_population, by_country, "right").withColumn("in_panel", F.isnotnull("population"))
+
+    def total(condition: Column, weight: Column | int = 1) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("kg") * weight)))
+
+    times, in_panel = F.col("times"), F.col("in_panel")
     return (
-        melt(both, ["year", "times", "in_panel"], VOLUMES, "attribute", "kg")
+        melt(stack([before, after]), ["year", "times", "in_panel"], VOLUMES, "attribute", "kg")
         .groupBy("year", "attribute")
         .agg(
-            F.expr("sum(if(times >= 0, kg, 0)) AS staged_kg"),
-            F.expr("sum(if(times = 0, kg, 0)) AS unmatched_kg"),
-            F.expr("sum(if(times > 1, (times - 1) * kg, 0)) AS extra_kg"),
-            F.expr("sum(if(NOT in_panel, kg, 0)) AS no_population_kg"),
-            F.expr("sum(if(in_panel, kg, 0)) AS panel_kg"),
+            total(times >= 0).alias("staged_kg"),
+            total(times == 0).alias("unmatched_kg"),
+            total(times > 1, weight=times - 1).alias("extra_kg"),
+            total(~in_panel).alias("no_population_kg"),
+            total(in_panel).alias("panel_kg"),
         )
     )
 
 
 def coverage_by_year(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
     """Per year, how many countries have a consumption, a population, and both. The window sees one row per year."""
+    scored_year = F.max(F.when(F.col("with_both") > 0, F.col("year"))).over(Window.partitionBy())
     return (
         core.join_facts(fact_population, fact_coffee, "full")
         .groupBy("year")
         .agg(
-            F.expr("count(domestic_consumption_kg) AS with_consumption"),
-            F.expr("count(population) AS with_population"),
-            F.expr(f"count_if({REPORTS} AND population IS NOT NULL) AS with_both"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(100D * with_both, with_consumption) AS covered_pct",
-            "year <=> max(if(with_both > 0, year, NULL)) OVER () AS is_reference_year",
+            F.count(CONSUMPTION).alias("with_consumption"),
+            F.count("population").alias("with_population"),
+            F.count_if(F.isnotnull(CONSUMPTION) & F.isnotnull("population")).alias("with_both"),
         )
+        .withColumn("covered_pct", percent("with_both", "with_consumption"))
+        .withColumn("is_reference_year", F.col("year").eqNullSafe(scored_year))
     )
 
 
+def _either_figure(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
+    """Each country and year that has a consumption, called ``kg``, or a population, or both."""
+    joined = core.join_facts(fact_population, fact_coffee.where(HAS_CONSUMPTION), "full")
+    return joined.select("country_id", "year", F.col(CONSUMPTION).alias("kg"), "population")
+
+
 def markets_without_population(fact_coffee: DataFrame, fact_population: DataFrame, countries: DataFrame) -> DataFrame:
     """The countries that lose years of consumption for lack of a population that other countries have."""
-    joined = core.join_facts(fact_population, fact_coffee.where(REPORTS), "full")
+    year, is_lost = F.col("year"), F.isnull("population")
     # The set holds at most the year columns of the population file.
-    saved = checkpoint(
-        joined.selectExpr("country_id", "year", "domestic_consumption_kg AS kg", "population IS NOT NULL AS covered"),
-        years="collect_set(if(covered, year, NULL))",
-    )
+    saved = checkpoint(_either_figure(fact_coffee, fact_population), years=F.collect_set(F.when(~is_lost, year)))
     losses = (
-        saved.frame.where(F.col("year").isin(saved.measured["years"]))
+        saved.frame.where(year.isin(saved.measured["years"]))
         .groupBy("country_id")
         .agg(
-            F.expr("count_if(NOT covered) AS lost_years"),
-            F.expr("min(year) FILTER (WHERE NOT covered) AS first_lost_year"),
-            F.expr("max(year) FILTER (WHERE NOT covered) AS last_lost_year"),
-            F.expr("sum(kg) FILTER (WHERE NOT covered) AS lost_kg"),
-            F.expr("NOT any(covered) AS never_covered"),
+            F.count_if(is_lost).alias("lost_years"),
+            F.min(F.when(is_lost, year)).alias("first_lost_year"),
+            F.max(F.when(is_lost, year)).alias("last_lost_year"),
+            F.sum(F.when(is_lost, F.col("kg"))).alias("lost_kg"),
+            F.bool_and(is_lost).alias("never_covered"),
         )
         .where("lost_years > 0")
     )
     return countries.select("country_id", "country_name").join(losses, "country_id")
 
 
-def history_gaps(history: DataFrame) -> DataFrame:
-    """Each run of years without a consumption that lies between two of a country's figures."""
-    return (
-        history.where(REPORTS)
-        .selectExpr(
-            "*",
-            f"lag(year) OVER ({BY_COUNTRY}) AS year_before",
-            f"lag(domestic_consumption_kg) OVER ({BY_COUNTRY}) AS before_kg",
-        )
-        .where("year - year_before > 1")
-        .selectExpr(
-            "country_id",
-            "year_before + 1 AS gap_start",
-            "year - 1 AS gap_end",
-            "year - year_before - 1 AS missing_years",
-            "before_kg",
-            "domestic_consumption_kg AS after_kg",
-        )
+def unscored_countries(
+    fact_coffee: DataFrame, fact_population: DataFrame, links: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Each country that is not in the ranking, the first ``reason`` that applies, and its last consumption figure."""
+    year, has_kg = F.col("year"), F.isnotnull("kg")
+    latest = F.max(F.when(has_kg & F.isnotnull("population"), year))
+    saved = checkpoint(_either_figure(fact_coffee, fact_population), latest=latest)
+    is_latest = year == saved.measured["latest"]
+    figures = saved.frame.groupBy("country_id").agg(
+        F.max(F.when(has_kg, year)).alias("last_year"),
+        F.max_by("kg", F.when(has_kg, year)).alias("last_kg"),
+        F.max(F.when(is_latest, F.col("kg"))).alias("kg"),
+        F.max(F.when(is_latest, F.col("population"))).alias("population"),
+    )
+    reason = (
+        F.when(F.isnull("codes"), "no source code")
+        .when(F.isnull("last_year"), "no consumption")
+        .when(F.isnull("population"), "no population")
+        .when(F.isnull("kg"), "no figure for the year")
+        .when((F.col("kg") <= 0) | (F.col("population") <= 0), "not positive")
     )
-
-
-def consumption_spikes(fact_coffee: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """The figures that lie above, or below, both neighbouring calendar years by at least ``factor``."""
-    if not factor > 1:
-        raise ValueError(f"the factor must be above 1, not {factor}")
     return (
-        fact_coffee.where(REPORTS)
-        .selectExpr(
-            "country_id",
-            "year",
-            f"lag(domestic_consumption_kg) OVER ({BY_COUNTRY}) AS previous_kg",
-            "domestic_consumption_kg AS kg",
-            f"lead(domestic_consumption_kg) OVER ({BY_COUNTRY}) AS next_kg",
-            f"bigint(lead(year) OVER ({BY_COUNTRY})) - lag(year) OVER ({BY_COUNTRY}) AS span",
-        )
-        .where("span = 2 AND previous_kg > 0 AND next_kg > 0")
-        .selectExpr(
-            "* EXCEPT (span)",
-            f"""CASE WHEN kg >= double({factor}) * greatest(previous_kg, next_kg) THEN 'spike'
-                     WHEN double({factor}) * kg <= least(previous_kg, next_kg) THEN 'dip' END AS direction""",
-        )
-        .where("direction IS NOT NULL")
+        countries.join(links.groupBy("country_id").agg(F.count("*").alias("codes")), "country_id", "left")
+        .join(figures, "country_id", "left")
+        .select("country_id", "country_name", reason.alias("reason"), "last_year", "last_kg")
+        .where("reason IS NOT NULL")
     )
 
 
@@ -138,18 +122,20 @@ def approx_reporting_codes(coffee: DataFrame) -> DataFrame:
     Only sketches are shuffled. A year's four sketches share a row, because Spark sorts a task's input
     once the task holds more than 128 groups of them. The codes are hashed, as a sketch skips the empty one.
     """
-    counts = [
-        f"""struct('{attribute}' AS attribute,
-                   count_if(attribute = '{attribute}') AS report_rows,
-                   hll_sketch_estimate(hll_sketch_agg(if(attribute = '{attribute}', code, NULL), {SKETCH_BITS}))
-                       AS approx_codes)"""
-        for attribute in VOLUMES
-    ]
+
+    def counts(attribute: str) -> Column:
+        code = F.when(F.col("attribute") == attribute, F.col("code"))
+        return F.struct(
+            F.lit(attribute).alias("attribute"),
+            F.count(code).alias("report_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(code, SKETCH_BITS)).alias("approx_codes"),
+        )
+
     return (
         coffee.where("value IS NOT NULL")
-        .selectExpr("year", "attribute", "xxhash64(usda_code) AS code")
+        .select("year", "attribute", F.xxhash64("usda_code").alias("code"))
         .groupBy("year")
-        .agg(F.expr(f"array({', '.join(counts)}) AS counts"))
-        .selectExpr("year", "inline(counts)")
+        .agg(F.array(*map(counts, VOLUMES)).alias("counts"))
+        .select("year", F.inline("counts"))
         .where("report_rows > 0")
     )

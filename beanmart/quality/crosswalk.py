@@ -6,100 +6,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import cells
-from beanmart.functions.measures import total_kg
+from beanmart.functions.measures import or_zero, total_kg
 from beanmart.operators.components import connected_components
 from beanmart.operators.joins import salted_lookup
-from beanmart.operators.keys import last_by_key
-from beanmart.operators.ordering import top_rows
-from beanmart.operators.similarity import nearest_names
-from beanmart.plans.core import listed_codes
+from beanmart.plans.core import code_usage, listed_codes
 from beanmart.plans.staging import IS_CONSUMPTION
 from beanmart.runtime import checkpoint
 
-NO_TARGET = "coffee_no_iso3"
-UNKNOWN_TARGET = "coffee_iso3_not_in_dim"
-UNKNOWN_POPULATION_CODE = "population_not_in_dim"
+# Two names are taken for those of different places if more than this share of the longer one must be edited.
+MAX_EDITED_SHARE = 0.5
 
-PREVIEW_CODES = 25
 
-
-def unknown_population_codes(population: DataFrame, countries: DataFrame) -> DataFrame:
-    """The distinct non-null codes of the population file that are no country: mostly areas and income bands."""
-    codes = population.selectExpr("iso3 AS code").where("code IS NOT NULL").distinct()
-    return codes.join(countries, F.expr("code = country_id"), "left_anti")
+def audit(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
+    """A ``status`` for every listed code, and the consumption that its repeated listings count more than once."""
+    resolved = F.col("resolved_listings")
+    status = (
+        F.when(F.col("targets") > 1, "conflicting")
+        .when(F.col("listings") > 1, "repeated")
+        .when(~F.col("has_target"), "no target")
+        .when(resolved == 0, "unknown target")
+        .when(F.isnull("report_rows"), "unused")
+        .otherwise("ok")
+    )
+    return (
+        listed_codes(crosswalk, countries)
+        .join(code_usage(coffee), "usda_code", "left")
+        .select(
+            "usda_code",
+            "listings",
+            resolved,
+            or_zero("report_rows").alias("coffee_rows"),
+            or_zero(F.when(resolved > 1, F.col("consumption_kg") * (resolved - 1))).alias("extra_consumption_kg"),
+            status.alias("status"),
+        )
+    )
 
 
-def unmatched_code_lists(
-    coffee: DataFrame, population: DataFrame, numbered_crosswalk: DataFrame, countries: DataFrame
-) -> DataFrame:
-    """Three lists of codes, one for each way in which a code can fail to reach a country.
+def name_mismatches(crosswalk: DataFrame, countries: DataFrame, max_share: float = MAX_EDITED_SHARE) -> DataFrame:
+    """The listings whose name is far from that of the country they lead to, with the edit ``distance``.
 
-    ``numbered_crosswalk`` still has its ``line_no``, because here only a code's last listing counts.
+    A mistyped target that happens to be another country's code passes every other check.
     """
-    listings = numbered_crosswalk.select("usda_code", "iso3", "line_no").where("usda_code IS NOT NULL")
-    used = coffee.select("usda_code").distinct().join(last_by_key(listings, ["usda_code"], ["line_no"]), "usda_code", "left")
-    suspects = used.selectExpr(
-        f"if(iso3 != '', '{UNKNOWN_TARGET}', '{NO_TARGET}') AS list_name", "if(iso3 != '', iso3, usda_code) AS code"
-    ).unionByName(population.selectExpr(f"'{UNKNOWN_POPULATION_CODE}' AS list_name", "iso3 AS code"))
-    is_country = F.expr(f"code = country_id AND list_name != '{NO_TARGET}'")
-    return suspects.where("code IS NOT NULL").distinct().join(countries, is_country, "left_anti")
-
-
-def preview_codes(codes: DataFrame, count: int = PREVIEW_CODES) -> DataFrame:
-    """The first ``count`` codes in code point order, each beside the number of all codes."""
-    saved = checkpoint(codes)
-    first = top_rows(saved.frame, ["code"], count, "position")
-    return first.selectExpr("*", f"bigint({saved.rows}) AS total_codes", f"{saved.rows} > {count} AS has_more")
-
-
-def code_usage(coffee: DataFrame) -> DataFrame:
-    """Per source code: its ``report_rows``, its ``consumption_kg`` over all years, and its first and last year."""
-    return coffee.groupBy("usda_code").agg(
-        F.expr("count(*) AS report_rows"),
-        F.expr(f"sum(value_kg) FILTER (WHERE {IS_CONSUMPTION}) AS consumption_kg"),
-        F.expr("min(year) AS first_year"),
-        F.expr("max(year) AS last_year"),
-    )
-
-
-def audit(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
-    """A ``status`` for every listed code, and the consumption that its repeated listings count more than once."""
-    return listed_codes(crosswalk, countries).join(code_usage(coffee), "usda_code", "left").selectExpr(
-        "usda_code",
-        "listings",
-        "resolved_listings",
-        "coalesce(report_rows, 0) AS coffee_rows",
-        "if(resolved_listings > 1, coalesce(consumption_kg, 0) * (resolved_listings - 1), 0) AS extra_consumption_kg",
-        """CASE WHEN targets > 1 THEN 'conflicting'
-                WHEN listings > 1 THEN 'repeated'
-                WHEN NOT has_target THEN 'no target'
-                WHEN resolved_listings = 0 THEN 'unknown target'
-                WHEN report_rows IS NULL THEN 'unused'
-                ELSE 'ok' END AS status""",
+    listings = crosswalk.select("usda_code", "usda_name", F.col("iso3").alias("country_id")).dropna().distinct()
+    listed, own = cells.comparable_name("usda_name"), cells.comparable_name("country_name")
+    return (
+        salted_lookup(listings, countries.select("country_id", "country_name"), "country_id")
+        .withColumn("distance", cells.once(F.levenshtein(listed, own)))
+        .where(F.col("distance") > F.greatest(F.length(listed), F.length(own)) * max_share)
     )
 
 
 def _lookalikes(countries: DataFrame) -> DataFrame:
     """The countries under the source code that their ``iso2`` could be taken for."""
-    return countries.where("iso2 != ''").selectExpr("iso2 AS usda_code", "country_id", "country_name")
+    return countries.where("iso2 != ''").select(F.col("iso2").alias("usda_code"), "country_id", "country_name")
 
 
 def collisions(coffee: DataFrame, links: DataFrame, countries: DataFrame) -> DataFrame:
     """Each code that belongs to one country but is the ``iso2`` of another, and the consumption at stake."""
-    named = salted_lookup(links.drop("listings"), countries.select("country_id", "country_name"), "country_id")
-    owners = named.selectExpr("usda_code", "country_id AS true_country_id", "country_name AS true_name")
-    at_stake = owners.join(code_usage(coffee).select("usda_code", "consumption_kg"), "usda_code", "left")
+    owners = (
+        salted_lookup(links.drop("listings"), countries.select("country_id", "country_name"), "country_id")
+        .withColumnsRenamed({"country_id": "true_country_id", "country_name": "true_name"})
+        .join(code_usage(coffee).select("usda_code", "consumption_kg"), "usda_code", "left")
+    )
     return (
-        salted_lookup(_lookalikes(countries), at_stake, "usda_code")
-        .where("true_country_id != country_id")
-        .selectExpr(
-            "usda_code",
-            "true_country_id",
-            "country_id AS mistaken_country_id",
-            "true_name",
-            "country_name AS mistaken_name",
-            "consumption_kg",
-        )
+        salted_lookup(_lookalikes(countries), owners, "usda_code")
+        .withColumnsRenamed({"country_id": "mistaken_country_id", "country_name": "mistaken_name"})
+        .where("true_country_id != mistaken_country_id")
+        .select("usda_code", "true_country_id", "mistaken_country_id", "true_name", "mistaken_name", "consumption_kg")
     )
 
 
@@ -109,41 +82,31 @@ def collision_groups(links: DataFrame, countries: DataFrame) -> DataFrame:
     All owners and lookalikes of one code end up in one group. So each is tied only to the smallest of
     them, which takes one edge per country instead of one per pair.
     """
-    owners = links.selectExpr("usda_code", "country_id", "true AS owns")
-    lookalikes = _lookalikes(countries).selectExpr("usda_code", "country_id", "false AS owns")
+    owners = links.select("usda_code", "country_id", F.lit(True).alias("owns"))
+    lookalikes = _lookalikes(countries).select("usda_code", "country_id", F.lit(False).alias("owns"))
     members = checkpoint(owners.unionByName(lookalikes)).frame
     hubs = (
         members.groupBy("usda_code")
-        .agg(F.expr("min(country_id) AS hub"), F.expr("any(owns) AND any(NOT owns) AS collides"))
+        .agg(F.min("country_id").alias("hub"), (F.bool_or("owns") & ~F.bool_and("owns")).alias("collides"))
         .where("collides")
     )
-    edges = salted_lookup(members, hubs, "usda_code").selectExpr("country_id AS a", "hub AS b")
-    return connected_components(edges).selectExpr("node AS country_id", "component AS group_id", "size AS group_size")
-
-
-def suggest_entries(unmatched: DataFrame, countries: DataFrame) -> DataFrame:
-    """For each named unmatched code, the country whose name is nearest within two edits; nulls if there is none."""
-    named = unmatched.where("source_name IS NOT NULL").withColumn("name", cells.comparable_name("source_name"))
-    asked = checkpoint(named).frame
-    known = countries.where("country_name IS NOT NULL").select(
-        cells.comparable_name("country_name").alias("name"), F.expr("struct(country_id, country_name) AS candidate")
-    )
-    suggested = salted_lookup(asked, nearest_names(asked, known), "name", "left")
-    return suggested.select("code", "source_name", "candidate.*", "distance")
+    edges = salted_lookup(members, hubs, "usda_code").withColumnsRenamed({"country_id": "a", "hub": "b"})
+    names = {"node": "country_id", "component": "group_id", "size": "group_size"}
+    return connected_components(edges).withColumnsRenamed(names)
 
 
 def folded_code_overlaps(coffee: DataFrame, links: DataFrame) -> DataFrame:
     """The years in which several source codes report consumption for one country, and the largest of them."""
-    reports = coffee.where(f"{IS_CONSUMPTION} AND value_kg IS NOT NULL")
-    volumes = reports.groupBy("usda_code", "year").agg(total_kg("value_kg").alias("kg"))
+    volumes = coffee.where(IS_CONSUMPTION).groupBy("usda_code", "year").agg(total_kg("value_kg").alias("kg"))
     return (
-        volumes.join(links, "usda_code")
+        volumes.where("kg IS NOT NULL")
+        .join(links, "usda_code")
         .groupBy("country_id", "year")
         .agg(
-            F.expr("count(*) AS codes"),
-            F.expr("sum(kg) AS total_kg"),
-            F.expr("min(struct(-kg, usda_code)).usda_code AS main_code"),
-            F.expr("max(kg) AS main_kg"),
+            F.count("*").alias("codes"),
+            F.sum("kg").alias("total_kg"),
+            F.min_by("usda_code", F.struct(F.negative("kg"), "usda_code")).alias("main_code"),
+            F.max("kg").alias("main_kg"),
         )
         .where("codes > 1")
     )

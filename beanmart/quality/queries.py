@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.plans import staging, validation
 from beanmart.plans.model import Model, open_model
-from beanmart.quality import coverage, crosswalk, rejects
+from beanmart.quality import coverage, crosswalk, histories, rejects, unmatched
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse.store import Warehouse
 from beanmart.warehouse.tables import (
@@ -55,13 +55,13 @@ def unmatched_code_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Raw coffee codes without a target, targets without a country, and population codes without a country."""
     model = Model(SourceFolder(spark, folder))
     numbered = staging.crosswalk(model.sources.crosswalk, keep=["line_no"])
-    return crosswalk.unmatched_code_lists(model[COFFEE], model[POPULATION], numbered, model[DIM_COUNTRY])
+    return unmatched.code_lists(model[COFFEE], model[POPULATION], numbered, model[DIM_COUNTRY])
 
 
-def unmatched_population_preview(spark: SparkSession, folder: str, count: int = crosswalk.PREVIEW_CODES) -> DataFrame:
+def unmatched_population_preview(spark: SparkSession, folder: str, count: int = unmatched.PREVIEW_CODES) -> DataFrame:
     """The first 25 population codes without a country, and how many there are in all."""
     model = open_model(spark, folder)
-    return crosswalk.preview_codes(crosswalk.unknown_population_codes(model[POPULATION], model[DIM_COUNTRY]), count)
+    return unmatched.preview_codes(unmatched.unknown_population_codes(model[POPULATION], model[DIM_COUNTRY]), count)
 
 
 def crosswalk_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +70,14 @@ def crosswalk_audit(spark: SparkSession, folder: str) -> DataFrame:
     return crosswalk.audit(model[COFFEE], model[COFFEE_CROSSWALK], model[DIM_COUNTRY])
 
 
+def crosswalk_name_mismatches(
+    spark: SparkSession, folder: str, max_share: float = crosswalk.MAX_EDITED_SHARE
+) -> DataFrame:
+    """Crosswalk entries whose name is unlike that of their country: a wrong target, or a former territory."""
+    model = open_model(spark, folder)
+    return crosswalk.name_mismatches(model[COFFEE_CROSSWALK], model[DIM_COUNTRY], max_share)
+
+
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Source codes that look like another country's ISO code, and what a naive match would misplace."""
     model = open_model(spark, folder, demand_only=True)
@@ -85,8 +93,8 @@ def code_collision_groups(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_crosswalk_entries(spark: SparkSession, folder: str) -> DataFrame:
     """For each unmatched coffee code, the country with the most similar name, for a person to confirm."""
     model = open_model(spark, folder)
-    unmatched = validation.unmatched_coffee_codes(model[COFFEE], model[COFFEE_CROSSWALK], model[DIM_COUNTRY])
-    return crosswalk.suggest_entries(unmatched, model[DIM_COUNTRY])
+    codes = validation.unmatched_coffee_codes(model[COFFEE], model[COFFEE_CROSSWALK], model[DIM_COUNTRY])
+    return unmatched.suggest_countries(codes, model[DIM_COUNTRY])
 
 
 def folded_code_overlaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,14 +121,20 @@ def markets_without_population(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.markets_without_population(model[FACT_COFFEE], model[FACT_POPULATION], model[DIM_COUNTRY])
 
 
+def unscored_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country that is missing from the ranking, why, and the last consumption that it reported."""
+    model = open_model(spark, folder, demand_only=True)
+    return coverage.unscored_countries(model[FACT_COFFEE], model[FACT_POPULATION], model.links, model[DIM_COUNTRY])
+
+
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The holes in each country's consumption history, which silently stretch its growth rates."""
-    return coverage.history_gaps(open_model(spark, folder, demand_only=True).history)
+    return histories.history_gaps(open_model(spark, folder, demand_only=True).history)
 
 
-def consumption_spikes(spark: SparkSession, folder: str, factor: float = coverage.SPIKE_FACTOR) -> DataFrame:
+def consumption_spikes(spark: SparkSession, folder: str, factor: float = histories.SPIKE_FACTOR) -> DataFrame:
     """One-year jumps and dips in a country's consumption, the mark of a doubled or lost report."""
-    return coverage.consumption_spikes(open_model(spark, folder, demand_only=True)[FACT_COFFEE], factor)
+    return histories.consumption_spikes(open_model(spark, folder, demand_only=True)[FACT_COFFEE], factor)
 
 
 def approx_reporting_codes(spark: SparkSession, folder: str) -> DataFrame:

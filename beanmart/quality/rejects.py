@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions import cells
+from beanmart.functions.measures import or_zero
 from beanmart.operators.joins import salted_lookup
 from beanmart.operators.keys import COPIES, bad_keys, count_copies
-from beanmart.operators.reshape import explode_years
+from beanmart.operators.reshape import explode_years, stack
 from beanmart.plans import staging
 from beanmart.sources.raw import Sources
-from beanmart.warehouse.tables import FIGURE
 
 COUNTRY_DETAILS = ("iso2", "onu_code", "country_name", "lat", "lon")
 
@@ -35,35 +33,36 @@ def coffee_rows(raw: DataFrame) -> DataFrame:
         .select("country_code", "market_year", "attribute_description", "reported_value")
         .withColumn("reason", cells.once(reason))
         .where("reason IS NOT NULL")
-        .selectExpr("*", "reason NOT IN ('missing value', 'bad value') AS dropped")
+        .withColumn("dropped", ~F.col("reason").isin("missing value", "bad value"))
     )
 
 
 def population_cells(series: DataFrame) -> DataFrame:
     """Each population cell that is filled in but cannot be divided by: unreadable, or not above 0."""
+    reason = F.when(F.isnull("population"), "unreadable").otherwise("not positive")
     return (
         explode_years(series, ["country_code"])
         .where(~cells.is_missing("cell"))
         .withColumn("population", cells.once(cells.truncated_number("cell")))
-        .where("coalesce(population, 0) <= 0")
-        .selectExpr("country_code", "year", "cell", "if(population IS NULL, 'unreadable', 'not positive') AS reason")
+        .where(or_zero("population") <= 0)
+        .select("country_code", "year", "cell", reason.alias("reason"))
     )
 
 
 def discarded_country_rows(raw: DataFrame) -> DataFrame:
     """Each row of the country file that staging leaves out, and whether it ``differs`` from the row kept."""
-    details = f"struct({', '.join(COUNTRY_DETAILS)})"
-    rows = staging.country_rows(raw).selectExpr("line_no", "iso3", f"{details} AS details")
-    kept = staging.first_country_rows(rows).selectExpr("iso3", "line_no AS kept_line_no", "details AS kept")
+    rows = staging.country_rows(raw).select("line_no", "iso3", F.struct(*COUNTRY_DETAILS).alias("details"))
+    kept = staging.first_country_rows(rows).withColumnsRenamed({"line_no": "kept_line_no", "details": "kept_details"})
+    has_code = F.isnotnull("iso3")
     return (
         salted_lookup(rows, kept, "iso3", "left")
         .where("iso3 IS NULL OR line_no != kept_line_no")
-        .selectExpr(
+        .select(
             "line_no",
             "iso3",
-            "if(iso3 IS NULL, 'no iso3', 'repeated') AS reason",
+            F.when(has_code, "repeated").otherwise("no iso3").alias("reason"),
             "kept_line_no",
-            "if(iso3 IS NULL, NULL, NOT details <=> kept) AS differs",
+            F.when(has_code, ~F.equal_null("details", "kept_details")).alias("differs"),
         )
     )
 
@@ -71,14 +70,13 @@ def discarded_country_rows(raw: DataFrame) -> DataFrame:
 def key_violations(sources: Sources) -> DataFrame:
     """The null and repeated keys of the four cleaned sources, before they fail a load or inflate a sum."""
     keys = {
-        "coffee": staging.coffee(sources.coffee).selectExpr("usda_code AS code", *FIGURE[1:]),
-        "population": staging.population(sources.population).selectExpr("iso3 AS code", "year"),
-        "crosswalk": staging.crosswalk(sources.crosswalk).selectExpr("usda_code AS code"),
-        "country_list": staging.country_rows(sources.countries).selectExpr("iso3 AS code"),
+        "coffee": staging.coffee(sources.coffee).select(F.col("usda_code").alias("code"), "year", "attribute"),
+        "population": staging.population(sources.population).select(F.col("iso3").alias("code"), "year"),
+        "crosswalk": staging.crosswalk(sources.crosswalk).select(F.col("usda_code").alias("code")),
+        "country_list": staging.country_rows(sources.countries).select(F.col("iso3").alias("code")),
     }
-    found = [bad_keys(key, key.columns).selectExpr(f"'{name}' AS table_name", "*") for name, key in keys.items()]
-    violations = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    return violations.selectExpr("*", "if(code IS NULL, 'null key', 'repeated') AS problem")
+    found = stack(bad_keys(key, key.columns).select(F.lit(name).alias("table_name"), "*") for name, key in keys.items())
+    return found.withColumn("problem", F.when(F.isnull("code"), "null key").otherwise("repeated"))
 
 
 def repeated_reports(raw: DataFrame) -> DataFrame:
@@ -87,14 +85,15 @@ def repeated_reports(raw: DataFrame) -> DataFrame:
     The model adds copies up. Of k copies, k - 1 are counted as surplus here.
     """
     distinct = count_copies(staging.volume_reports(raw), raw.columns)
+    copies, kg = F.col(COPIES), or_zero("value_kg")
     return (
         staging.coffee(distinct, keep=[COPIES])
         .groupBy("usda_code", "attribute")
         .agg(
-            F.expr(f"sum({COPIES}) AS all_rows"),
-            F.expr(f"sum({COPIES} * coalesce(value_kg, 0)) AS all_kg"),
-            F.expr(f"sum({COPIES} - 1) AS surplus_rows"),
-            F.expr(f"sum(if({COPIES} > 1, ({COPIES} - 1) * coalesce(value_kg, 0), 0)) AS surplus_kg"),
+            F.sum(copies).alias("all_rows"),
+            F.sum(copies * kg).alias("all_kg"),
+            F.sum(copies - 1).alias("surplus_rows"),
+            F.sum(F.when(copies > 1, (copies - 1) * kg)).alias("surplus_kg"),
         )
         .where("surplus_rows > 0")
     )

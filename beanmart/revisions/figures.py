@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.operators.keys import last_by_key
+from beanmart.functions.measures import or_zero, percent
+from beanmart.operators.keys import last_by_key, upsert
 from beanmart.operators.reshape import pivot_sums
 from beanmart.plans import core, staging
 from beanmart.warehouse.tables import COUNTRY_YEAR, FIGURE
@@ -21,64 +22,81 @@ RELEASE_ORDER = ("released_at", "revision_id")
 
 def original_figures(coffee: DataFrame) -> DataFrame:
     """The figures of the staged coffee rows, before any revision."""
-    totals = coffee.groupBy(*FIGURE).agg(F.expr("sum(value_kg) AS value_kg"))
-    return totals.selectExpr("*", "bigint(NULL) AS revision_id", "timestamp(NULL) AS released_at", "'original' AS origin")
-
-
-def newest(revisions: DataFrame) -> DataFrame:
-    """Of cleaned revisions, the one that wins for each figure."""
-    return last_by_key(revisions, FIGURE, RELEASE_ORDER)
+    return coffee.groupBy(*FIGURE).agg(
+        F.sum("value_kg").alias("value_kg"),
+        F.lit(None).cast("bigint").alias("revision_id"),
+        F.lit(None).cast("timestamp").alias("released_at"),
+        F.lit("original").alias("origin"),
+    )
 
 
 def winning_revisions(raw: DataFrame) -> DataFrame:
     """Clean a raw feed like the coffee file, ignore revisions without a number, and keep each figure's winner."""
     cleaned = staging.coffee(raw, keep=RELEASE_ORDER).where("value IS NOT NULL")
-    return newest(cleaned.select(*FIGURE, "value_kg", "revision_id", "released_at"))
+    return last_by_key(cleaned.select(*FIGURE, "value_kg", "revision_id", "released_at"), FIGURE, RELEASE_ORDER)
 
 
-def revise(figures: DataFrame, winners: DataFrame) -> DataFrame:
-    """The figures with the winning revisions applied, unless a figure already holds a newer one."""
-    offered = winners.selectExpr(*FIGURE, f"struct({', '.join(RELEASE_ORDER)}, value_kg) AS offered")
+def changed_figures(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The figures that the winners add or replace. A figure that holds the same or a newer revision is left alone."""
+    release = F.struct(*RELEASE_ORDER)
     # An unrevised figure has null for both parts of the order, so any revision is greater.
-    kept = f"greatest(offered, struct({', '.join(RELEASE_ORDER)}, value_kg))"
+    is_newer = F.isnull("held") | (release > F.col("held"))
+    origin = F.when(F.col("origin").isin("original", "updated"), "updated").otherwise("inserted")
     return (
-        figures.join(offered, list(FIGURE), "full")
-        .selectExpr(*FIGURE, f"{kept} AS kept", "origin")
-        .selectExpr(
-            *FIGURE,
-            "kept.value_kg",
-            "kept.revision_id",
-            "kept.released_at",
-            """CASE WHEN origin IS NULL THEN 'inserted'
-                    WHEN origin = 'original' AND kept.revision_id IS NOT NULL THEN 'updated'
-                    ELSE origin END AS origin""",
-        )
+        winners.join(stored.select(*FIGURE, release.alias("held"), "origin"), list(FIGURE), "left")
+        .where(is_newer)
+        .select(*winners.columns, origin.alias("origin"))
     )
 
 
-def touched_facts(figures: DataFrame, winners: DataFrame, links: DataFrame) -> DataFrame:
-    """The coffee fact, from the revised ``figures``, of just the countries and years that ``winners`` reach.
+def revised_coffee(coffee: DataFrame, winners: DataFrame) -> DataFrame:
+    """All figures of the staged rows with the winners applied. The model takes them in place of those rows."""
+    values = [*FIGURE, "value_kg"]
+    return upsert(original_figures(coffee).select(values), winners.select(values), FIGURE)
+
+
+def touched_facts(revised: DataFrame, winners: DataFrame, links: DataFrame) -> DataFrame:
+    """The coffee fact, from the ``revised`` figures, of just the countries and years that ``winners`` reach.
 
     The other codes and attributes of such a country count as well.
     """
-    revised = winners.select("usda_code", "year").distinct()
-    touched = revised.join(links, "usda_code").select(*COUNTRY_YEAR).distinct()
-    contributing = touched.join(links, "country_id")
-    counted = figures.join(contributing, ["usda_code", "year"])
-    return core.country_totals(pivot_sums(counted, COUNTRY_YEAR, "attribute", "value_kg * listings", staging.VOLUMES))
+    touched = winners.join(links, "usda_code").select(*COUNTRY_YEAR).distinct()
+    contributing = revised.join(touched.join(links, "country_id"), ["usda_code", "year"])
+    counted = contributing.withColumn("kg", F.col("value_kg") * F.col("listings"))
+    return core.country_totals(pivot_sums(counted, COUNTRY_YEAR, "attribute", "kg", staging.VOLUMES))
+
+
+def revision_sizes(coffee: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per year and attribute, how many figures the winners add or replace, and how far they move the replaced ones.
+
+    Corrections up and down cancel out in ``net_change_kg``, but not in ``gross_change_kg``.
+    """
+    originals = original_figures(coffee).select(*FIGURE, or_zero("value_kg").alias("original_kg"))
+    change = F.col("value_kg") - F.col("original_kg")
+    return (
+        winners.join(originals, list(FIGURE), "left")
+        .groupBy("year", "attribute")
+        .agg(
+            F.count_if(F.isnull("original_kg")).alias("added_figures"),
+            F.count("original_kg").alias("replaced_figures"),
+            F.sum(change).alias("net_change_kg"),
+            F.sum(F.abs(change)).alias("gross_change_kg"),
+            percent(F.sum(F.abs(change)), F.sum(F.abs("original_kg"))).alias("gross_change_pct"),
+        )
+    )
 
 
 def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two rankings side by side, for every country that is scored in either."""
 
     def side(scores: DataFrame, name: str) -> DataFrame:
-        return scores.selectExpr("country_id", f"market_rank AS rank_{name}", f"composite_score AS score_{name}")
-
-    return side(before, "before").join(side(after, "after"), "country_id", "full").selectExpr(
-        "country_id",
-        "rank_before",
-        "rank_after",
-        "score_before",
-        "score_after",
-        "rank_before - rank_after AS places_gained",
+        return scores.select("country_id", "market_rank", "composite_score").toDF(
+            "country_id", f"rank_{name}", f"score_{name}"
+        )
+
+    return (
+        side(before, "before")
+        .join(side(after, "after"), "country_id", "full")
+        .select("country_id", "rank_before", "rank_after", "score_before", "score_after")
+        .withColumn("places_gained", F.col("rank_before") - F.col("rank_after"))
     )

@@ -9,10 +9,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beanmart.plans.model import DemandModel, Model
+from beanmart.operators.joins import broadcast_if_small, matching, weigh
+from beanmart.plans import core, staging
+from beanmart.plans.model import Model
 from beanmart.revisions import figures, refresh
-from beanmart.runtime import checkpoint, in_parallel
+from beanmart.runtime import in_parallel
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse.store import Warehouse
 from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, COUNTRY_YEAR, FACT_COFFEE, MARKET_SCORE
@@ -21,36 +24,39 @@ from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, COUNTRY_YEAR, FACT
 def merge_revisions(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the coffee figures, then upsert the later releases: the newest replaces a figure or adds it."""
     sources, warehouse = SourceFolder(spark, folder), Warehouse.at(spark, warehouse_dir)
-    original = warehouse.replace({COFFEE_FIGURES: figures.original_figures(Model(sources)[COFFEE])})[COFFEE_FIGURES]
-    warehouse.publish(refresh.merge_figures(warehouse, original, figures.winning_revisions(sources.revisions)))
+    store_figures = partial(warehouse.store, COFFEE_FIGURES, figures.original_figures(staging.coffee(sources.coffee)))
+    _, winners = in_parallel(spark, [store_figures, partial(weigh, figures.winning_revisions(sources.revisions))])
+    warehouse.publish(refresh.merge_figures(warehouse, warehouse.snapshot().version(COFFEE_FIGURES), winners))
     return warehouse.read(COFFEE_FIGURES).drop("released_at")
 
 
 def refresh_fact_coffee(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the coffee fact, then update only the countries and years that revisions touch, and return those."""
     model, warehouse = Model(SourceFolder(spark, folder)), Warehouse.at(spark, warehouse_dir)
-    winners = checkpoint(figures.winning_revisions(model.sources.revisions)).frame
-    revised = figures.revise(figures.original_figures(model[COFFEE]), winners)
-    before, touched = in_parallel(
-        spark,
-        [
-            partial(warehouse.store, FACT_COFFEE, model[FACT_COFFEE]),
-            partial(checkpoint, figures.touched_facts(revised, winners, model.links)),
-        ],
-    )
+    lookups = (figures.winning_revisions(model.sources.revisions), model.links)
+    winners, weighed_links = in_parallel(spark, (partial(weigh, lookup) for lookup in lookups))
+    links = broadcast_if_small(weighed_links)
+
+    store_facts = partial(warehouse.store, FACT_COFFEE, core.fact_coffee(model[COFFEE], links))
+    new_facts = figures.touched_facts(figures.revised_coffee(model[COFFEE], winners.frame), winners.frame, links)
+    before, touched = in_parallel(spark, [store_facts, partial(weigh, new_facts)])
     warehouse.publish(refresh.merge_facts(warehouse, warehouse.snapshot().version(FACT_COFFEE), touched.frame))
-    return (
-        warehouse.read(FACT_COFFEE)
-        .join(touched.frame, list(COUNTRY_YEAR), "left_semi")
-        .join(before.selectExpr(*COUNTRY_YEAR, "false AS is_new"), list(COUNTRY_YEAR), "left")
-        .fillna({"is_new": True})
-    )
+
+    replaced = matching(before, touched, COUNTRY_YEAR).select(*COUNTRY_YEAR, F.lit(False).alias("is_new"))
+    refreshed = matching(warehouse.read(FACT_COFFEE), touched, COUNTRY_YEAR)
+    return refreshed.join(replaced, list(COUNTRY_YEAR), "left").fillna({"is_new": True})
 
 
 def revision_rank_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the ranking of markets changes once all later releases are applied."""
     sources = SourceFolder(spark, folder)
-    before = DemandModel(sources)
-    revised = figures.revise(figures.original_figures(before[COFFEE]), figures.winning_revisions(sources.revisions))
-    after = Model(sources, given={COFFEE: revised})
-    return figures.rank_changes(*in_parallel(spark, [partial(model.plan, MARKET_SCORE) for model in (before, after)]))
+    before = Model.of_demand(sources)
+    winners = figures.winning_revisions(sources.revisions).where(staging.IS_CONSUMPTION)
+    after = Model(sources, given={COFFEE: figures.revised_coffee(before[COFFEE], winners)})
+    return figures.rank_changes(*in_parallel(spark, (partial(model.plan, MARKET_SCORE) for model in (before, after))))
+
+
+def revision_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How far later releases move the figures of each year and attribute, and so how far a first release holds."""
+    sources = SourceFolder(spark, folder)
+    return figures.revision_sizes(staging.coffee(sources.coffee), figures.winning_revisions(sources.revisions))

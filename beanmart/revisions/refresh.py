@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from beanmart.jobs.build import ANALYTICS_STEPS, build_model
-from beanmart.operators.keys import upsert
+from beanmart.operators.joins import broadcast_if_small, matching, weigh
+from beanmart.operators.keys import check_key
 from beanmart.plans.model import PublishedModel
 from beanmart.revisions import figures
-from beanmart.runtime import checkpoint
+from beanmart.runtime import Counted
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
-from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, COUNTRY_YEAR, FACT_COFFEE
+from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, FACT_COFFEE, FIGURE
 
 
-def merge_figures(warehouse: Warehouse, current: Version, winners: DataFrame) -> Version:
-    """Write, without publishing, the table of figures with the winning revisions upserted."""
-    return warehouse.write_merged(COFFEE_FIGURES, current, winners, figures.revise)
+def merge_figures(warehouse: Warehouse, current: Version, winners: Counted) -> Version:
+    """Write, without publishing, the table of figures with the weighed winning revisions upserted."""
+    concerned = matching(warehouse.read_version(current), winners, FIGURE)
+    return warehouse.write_upsert(COFFEE_FIGURES, current, figures.changed_figures(concerned, winners.frame))
 
 
 def merge_facts(warehouse: Warehouse, current: Version, touched: DataFrame) -> Version:
-    """Write, without publishing, the coffee fact with the touched rows upserted and its key checked."""
-    return warehouse.write_merged(FACT_COFFEE, current, touched, lambda stored, new: upsert(stored, new, COUNTRY_YEAR))
+    """Write, without publishing, the coffee fact with the touched rows upserted, and check the key of the result."""
+    merged = warehouse.write_upsert(FACT_COFFEE, current, touched)
+    check_key(warehouse.read_version(merged), FACT_COFFEE.key, FACT_COFFEE.name)
+    return merged
 
 
 def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
@@ -31,16 +35,16 @@ def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
     revisions that were applied before it no longer count.
     """
     snapshot = warehouse.snapshot()
-    run_id = snapshot.version(COFFEE).run_id
-    if COFFEE_FIGURES in snapshot and snapshot.version(COFFEE_FIGURES).run_id == run_id:
+    facts = snapshot.version(FACT_COFFEE)
+    if snapshot.holds([COFFEE_FIGURES], facts.run_id):
         stored = snapshot.version(COFFEE_FIGURES)
     else:
-        stored = warehouse.write(COFFEE_FIGURES, figures.original_figures(snapshot.read(COFFEE)), run_id)
+        stored = warehouse.write(COFFEE_FIGURES, figures.original_figures(snapshot.read(COFFEE)), facts.run_id)
 
-    winners = checkpoint(figures.winning_revisions(raw_revisions)).frame
+    winners = weigh(figures.winning_revisions(raw_revisions))
     revised = merge_figures(warehouse, stored, winners)
-    rewritten = warehouse.read_version(revised, revised.periods_changed_since(stored))
-    touched = figures.touched_facts(rewritten, winners, PublishedModel(snapshot).links)
-    warehouse.publish(revised, merge_facts(warehouse, snapshot.version(FACT_COFFEE), touched))
-    build_model(warehouse, run_id, ANALYTICS_STEPS)
+    links = broadcast_if_small(weigh(PublishedModel(snapshot).links))
+    touched = figures.touched_facts(warehouse.read_version(revised), winners.frame, links)
+    warehouse.publish(revised, merge_facts(warehouse, facts, touched))
+    build_model(warehouse, facts.run_id, ANALYTICS_STEPS)
     return warehouse.snapshot()

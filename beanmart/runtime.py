@@ -1,24 +1,31 @@
-"""Helpers for running jobs: shared scratch space, checkpoints and concurrent actions."""
+"""Running Spark actions: shared scratch space, checkpoints, and jobs side by side."""
 
 from __future__ import annotations
 
 import json
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beanmart.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_JOBS = 16
 
 T = TypeVar("T")
 
+_folder_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -27,12 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     would lose data with the first lost executor, so it is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="beanmart-"))
-    return context.getCheckpointDir()
+    with _folder_lock:
+        configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+        if configured:
+            if not in_use.startswith(Folder(spark, configured).uri):
+                context.setCheckpointDir(configured)
+        elif not in_use:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="beanmart-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -41,36 +52,45 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @dataclass(frozen=True)
-class Saved:
-    """Rows that are cheap to read again, how many were saved, and whatever was measured on the way."""
+class Counted:
+    """A DataFrame that is known to have at most ``rows`` rows, so that an operator can plan for its size."""
 
     frame: DataFrame
     rows: int
-    measured: dict[str, Any]
+    is_saved: bool = False
+    measured: Mapping[str, Any] = field(default_factory=dict)
+
+    def derive(self, frame: DataFrame) -> Counted:
+        """A frame that is made from this one without adding rows."""
+        return Counted(frame, self.rows)
 
-    def seen_as(self, view: DataFrame) -> Saved:
-        """The same rows through a ``view`` of ``frame`` that adds none, so that ``rows`` stays an upper bound."""
-        return replace(self, frame=view)
+    def saved(self) -> Counted:
+        """The same rows, exactly counted and cheap to read several times."""
+        return self if self.is_saved else checkpoint(self.frame)
 
 
-def checkpoint(frame: DataFrame, **measures: str) -> Saved:
-    """Compute ``frame`` once into the shared folder. The SQL aggregates in ``measures`` ride on the same pass."""
+def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
+    """Compute ``frame`` once into the shared folder. The count and the aggregates in ``measures`` ride along."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"_rows": "count(*)", **measures}.items()]
-    saved = frame.observe(observation, *aggregates).checkpoint()
+    aggregates = [aggregate.alias(name) for name, aggregate in measures.items()]
+    saved = frame.observe(observation, F.count("*").alias("_rows"), *aggregates).checkpoint()
     measured = dict(observation.get)
-    return Saved(saved, measured.pop("_rows"), measured)
+    return Counted(saved, measured.pop("_rows"), is_saved=True, measured=measured)
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which submits Spark work without waiting. The block ends when all has."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side, so that a small job need not wait for a large one."""
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    """The results of independent Spark actions, run side by side so that a small job does not wait for a large one."""
+    with side_by_side(spark) as start:
+        started = [start(action) for action in actions]
+        return [action.result() for action in started]
 
 
 def log_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -14,23 +14,25 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanmart.functions.cells import once
+from beanmart.functions.measures import or_zero
+from beanmart.operators.joins import broadcast_if_small, weigh
 from beanmart.operators.ordering import top_rows_by
 from beanmart.runtime import checkpoint
 
 FILE = ("file_kind", "file_name")
 LINES_PER_BLOCK = 500_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 BROKEN_QUOTING = "broken quoting"
 TOO_MANY_CELLS = "too many cells"
 UNUSABLE_FILE = "needed column missing"
 
-_IS_BLANK = r"line_text RLIKE r'\A[ \t]*+\z'"
-_PART_FILE = r"r'/part-([0-9]{5,6})(?:[-.][^/]*)?\z'"
+_BLANK = r"\A[ \t]*+\z"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_PART_FILE = r"/part-([0-9]{5,6})(?:[-.][^/]*)?\z"
 _BYTES_PER_PART = 2**42
 
 
@@ -54,16 +56,17 @@ def read_lines(spark: SparkSession, kind: str, path: str, in_parts: bool = False
     With ``in_parts``, a folder of ``part-00000``, ``part-00001`` and so on is one long file cut into pieces.
     ``line_id`` depends on how Spark splits the input, so the lines are checkpointed for all later passes.
     """
-    name, block = "url_decode(replace(_metadata.file_path, '+', '%2B'))", "_metadata.file_block_start"
+    uri, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    name = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     if in_parts:
-        name = f"regexp_replace({name}, {_PART_FILE}, '')"
-        block += f" + bigint('0' || regexp_extract(_metadata.file_path, {_PART_FILE})) * {_BYTES_PER_PART}"
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        f"'{kind}' AS file_kind",
-        f"{name} AS file_name",
-        f"{block} AS block",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line_text",
+        name = F.regexp_replace(name, _PART_FILE, "")
+        block += or_zero(F.regexp_extract(uri, _PART_FILE, 1).try_cast("bigint")) * _BYTES_PER_PART
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.lit(kind).alias("file_kind"),
+        name.alias("file_name"),
+        block.alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line_text"),
     )
     return checkpoint(lines).frame
 
@@ -73,117 +76,125 @@ def table_lines(numbered: DataFrame) -> DataFrame:
     return numbered.selectExpr(*FILE, f"line_id DIV {LINES_PER_BLOCK} AS block", "line_id", "line_text")
 
 
-def _by_kind(formats: Sequence[FileFormat], sql_for: Callable[[FileFormat], str]) -> str:
-    """SQL that picks, by a row's ``file_kind``, the expression that ``sql_for`` gives for its format."""
-    branches = " ".join(f"WHEN '{form.kind}' THEN {sql_for(form)}" for form in formats)
-    return f"CASE file_kind {branches} END"
-
-
-def _split(line: str, separator: str) -> str:
-    """SQL for a line's cells, still in their quotes; null if the quoting is broken.
-
-    Only a quote that opens a cell is special. Most lines have none and need no pattern.
-    """
-    cell = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
-    return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, '{separator}')
-                     WHEN {line} RLIKE r'\A{cell}(?:{separator}{cell})*+\z'
-                     THEN regexp_extract_all({line} || '{separator}', r'\G({cell}){separator}', 1) END"""
-
-
-def _unquoted(cell: str) -> str:
-    return f"""if(startswith({cell}, '"'), replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
-
-
-def _header_lines(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """One row per block, with the first non-blank line after its file's preamble as ``found``."""
-    file = ", ".join(FILE)
-    # However blank and filled lines alternate, the first few of each sort include preamble and header.
-    head_lines = max(form.preamble_lines for form in formats) + 2
-    known = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
-    heads = top_rows_by(known, f"{file}, block, {_IS_BLANK}", ["line_id"], head_lines, "nth")
-    numbered = heads.selectExpr("*", f"row_number() OVER (PARTITION BY {file} ORDER BY block, line_id) AS line_no")
-    without_mark = F.expr(r"if(line_no = 1, regexp_replace(line_text, r'\A\x{FEFF}', ''), line_text)")
-    is_candidate = f"line_no > {_by_kind(formats, lambda form: str(form.preamble_lines))} AND NOT {_IS_BLANK}"
-    found = f"min(if({is_candidate}, struct(block, line_id, line_text), NULL)) OVER (PARTITION BY {file})"
-    return numbered.withColumn("line_text", without_mark).selectExpr(*FILE, "block", f"{found} AS found").distinct()
-
+class DelimitedFiles:
+    """A table of lines, read as files of the given formats. Their headers are looked up when it is created."""
+
+    def __init__(self, lines: DataFrame, formats: Sequence[FileFormat]):
+        self._formats = formats
+        self._lines = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
+        self._layouts = self._find_layouts()
+
+    def records(self, form: FileFormat) -> DataFrame:
+        """The needed columns of every sound data line of one kind, as text. Short lines are padded with nulls.
+
+        ``line_no`` orders the rows by file name, then by position. A format with year columns also gets the
+        parallel arrays ``years`` and ``cells``.
+        """
+
+        def cell(position: Column | str) -> Column:
+            return _unquoted(F.get("cells", position))
+
+        positions = {
+            f"{name}_at": (F.array_position("header", title) - 1).cast("int") for title, name in form.columns.items()
+        }
+        values = [cell(f"{name}_at").alias(name) for name in form.columns.values()]
+        if form.year_columns:
+            years = F.transform("header", lambda title: F.when(title.rlike(r"\A[0-9]+\z"), title.try_cast("int")))
+            positions["years"] = F.array_compact(years)
+            positions["years_at"] = F.array_compact(F.transform(years, lambda year, at: F.when(year.isNotNull(), at)))
+            values += [F.col("years"), F.transform("years_at", cell).alias("cells")]
+
+        usable = self._layouts.where((F.col("file_kind") == form.kind) & F.col("header_ok"))
+        sound = self._cut_lines(usable.withColumns(positions)).where("is_data AND fault IS NULL")
+        return sound.select(F.struct("file_name", "block", "line_id").alias("line_no"), *values)
+
+    def rejected_lines(self) -> DataFrame:
+        """The malformed lines, and all lines of files that lack a needed column, unchanged and with the reason."""
+        reason = F.when(F.col("header_ok"), F.col("fault")).otherwise(UNUSABLE_FILE)
+        judged = self._cut_lines(self._layouts).select(*FILE, "block", "line_id", "line_text", reason.alias("reason"))
+        return judged.where("reason IS NOT NULL")
+
+    def audit(self) -> DataFrame:
+        """One row per file: whether its header is usable, and how many data lines are malformed or short."""
+        return (
+            self._cut_lines(self._layouts)
+            .groupBy(*FILE, "header_ok", "header_cells")
+            .agg(
+                F.count_if("is_data").alias("data_lines"),
+                F.count("fault").alias("rejected_lines"),
+                F.count_if(F.col("is_data") & (F.array_size("cells") < F.col("header_cells"))).alias("short_lines"),
+            )
+        )
 
-def find_layouts(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """One row per block, with what its file's header says. They are broadcast if they turn out small enough.
+    def _by_kind(self, value_for: Callable[[FileFormat], Column]) -> Column:
+        """What ``value_for`` gives for the format of a row's ``file_kind``."""
+        return F.coalesce(*(F.when(F.col("file_kind") == form.kind, value_for(form)) for form in self._formats))
+
+    def _find_header_lines(self) -> DataFrame:
+        """One row per block, with the first non-blank line after its file's preamble as ``found``."""
+        text, file = F.col("line_text"), Window.partitionBy(*FILE)
+        # However blank and filled lines alternate, the first few of each sort include preamble and header.
+        head_lines = max(form.preamble_lines for form in self._formats) + 2
+        heads = top_rows_by(self._lines, [*FILE, "block", text.rlike(_BLANK)], ["line_id"], head_lines, "nth")
+
+        line_no = F.col("line_no")
+        is_candidate = (line_no > self._by_kind(lambda form: F.lit(form.preamble_lines))) & ~text.rlike(_BLANK)
+        found = F.min(F.when(is_candidate, F.struct(_position().alias("position"), "line_text"))).over(file)
+        return (
+            heads.withColumn("line_no", F.row_number().over(file.orderBy("block", "line_id")))
+            .withColumn("line_text", F.when(line_no == 1, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text))
+            .select(*FILE, "block", found.alias("found"))
+            .distinct()
+        )
 
-    ``header_block`` and ``header_line`` are null if there is no header. ``header`` holds its names and is
-    null also if its quoting is broken; ``header_ok`` tells whether all needed columns are among them.
-    """
-    cells = _by_kind(formats, lambda form: _split("found.line_text", form.separator))
-    complete = _by_kind(formats, lambda form: " AND ".join(f"array_contains(header, '{name}')" for name in form.columns))
-    layouts = (
-        _header_lines(lines, formats)
-        .selectExpr(
-            *FILE,
-            "block",
-            "found.block AS header_block",
-            "found.line_id AS header_line",
-            f"transform({cells}, name -> {_unquoted('name')}) AS header",
+    def _find_layouts(self) -> DataFrame:
+        """One row per block, with what its file's header says. They are broadcast if they turn out small enough.
+
+        ``header_at`` is null if there is no header. ``header`` holds its names and is null also if its quoting
+        is broken; ``header_ok`` tells whether all needed columns are among them.
+        """
+        titles = self._by_kind(lambda form: _split(F.col("found.line_text"), form.separator))
+        lacking = F.array_except(self._by_kind(lambda form: F.lit(list(form.columns))), "header")
+        layouts = (
+            self._find_header_lines()
+            .withColumns({"header_at": F.col("found.position"), "header": F.transform(titles, _unquoted)})
+            .withColumn("header_cells", or_zero(F.array_size("header")))
+            .withColumn("header_ok", F.array_size(lacking).eqNullSafe(0))
+            .drop("found")
         )
-        .selectExpr("*", "coalesce(array_size(header), 0) AS header_cells", f"coalesce({complete}, false) AS header_ok")
-    )
-    row_bytes = "128 + 24 * header_cells + octet_length(concat_ws('', file_name, header))"
-    saved = checkpoint(layouts, size=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(saved.frame) if saved.measured["size"] <= MAX_BROADCAST_BYTES else saved.frame
-
-
-def _cut_lines(lines: DataFrame, layouts: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """Every line with its layout, its ``cells``, whether it ``is_data``, and a data line's ``fault``, if any."""
-    cells = _by_kind(formats, lambda form: _split("line_text", form.separator))
-    after_header = "block > header_block OR (block = header_block AND line_id > header_line)"
-    return (
-        lines.join(layouts, [*FILE, "block"])
-        .withColumns({"cells": once(F.expr(cells)), "is_data": F.expr(f"({after_header}) IS TRUE AND NOT {_IS_BLANK}")})
-        .selectExpr(
-            "*",
-            f"""CASE WHEN NOT is_data THEN NULL
-                     WHEN cells IS NULL THEN '{BROKEN_QUOTING}'
-                     WHEN size(cells) > header_cells THEN '{TOO_MANY_CELLS}' END AS fault""",
+        return broadcast_if_small(weigh(layouts))
+
+    def _cut_lines(self, layouts: DataFrame) -> DataFrame:
+        """Every line with its layout, its ``cells``, whether it ``is_data``, and a data line's ``fault``, if any."""
+        text = F.col("line_text")
+        is_data = (_position() > F.col("header_at")).eqNullSafe(True) & ~text.rlike(_BLANK)
+        fault = (
+            F.when(~F.col("is_data"), None)
+            .when(F.isnull("cells"), BROKEN_QUOTING)
+            .when(F.array_size("cells") > F.col("header_cells"), TOO_MANY_CELLS)
         )
-    )
+        return (
+            self._lines.join(layouts, [*FILE, "block"])
+            .withColumns({"cells": once(self._by_kind(lambda form: _split(text, form.separator))), "is_data": is_data})
+            .withColumn("fault", fault)
+        )
+
+
+def _position() -> Column:
+    return F.struct("block", "line_id")
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame, form: FileFormat) -> DataFrame:
-    """The needed columns of every data line of one kind, as text. Short lines are padded with nulls.
+def _split(line: Column, separator: str) -> Column:
+    """A line's cells, still in their quotes; null if the quoting is broken.
 
-    ``line_no`` orders the rows by file name, then by position. A format with year columns also gets the
-    parallel arrays ``years`` and ``cells``. A malformed line, and every line of an unusable file, has a
-    ``reason`` and keeps its ``line_text``.
+    Only a quote that opens a cell is special. Most lines have none and need no pattern.
     """
-    positions = [f"int(array_position(header, '{title}')) - 1 AS {name}_at" for title, name in form.columns.items()]
-    values = [f"{_unquoted(f'get(cells, {name}_at)')} AS {name}" for name in form.columns.values()]
-    if form.year_columns:
-        is_year = r"name RLIKE r'\A[0-9]+\z' AND try_cast(name AS int) IS NOT NULL"
-        positions += [
-            f"transform(filter(header, name -> {is_year}), name -> int(name)) AS years",
-            f"array_compact(transform(header, (name, at) -> if({is_year}, at, NULL))) AS years_at",
-        ]
-        values += ["years", f"transform(years_at, at -> {_unquoted('get(cells, at)')}) AS cells"]
-    return (
-        _cut_lines(lines, layouts.selectExpr("*", *positions), [form])
-        .where("is_data OR NOT header_ok")
-        .selectExpr(
-            "struct(file_name, block, line_id) AS line_no",
-            *values,
-            f"if(header_ok, fault, '{UNUSABLE_FILE}') AS reason",
-            "if(header_ok AND fault IS NULL, NULL, line_text) AS line_text",
-        )
-    )
+    cell = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
+    is_well_formed = line.rlike(rf"\A{cell}(?:{separator}{cell})*+\z")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G({cell}){separator}"))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_formed, cells)
 
 
-def audit_files(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
-    """One row per file: whether its header is usable, and how many data lines are malformed or short."""
-    return (
-        _cut_lines(lines, find_layouts(lines, formats), formats)
-        .groupBy(*FILE, "header_ok", "header_cells")
-        .agg(
-            F.expr("count_if(is_data) AS data_lines"),
-            F.expr("count(fault) AS rejected_lines"),
-            F.expr("count_if(is_data AND fault IS NULL AND size(cells) < header_cells) AS short_lines"),
-        )
-    )
+def _unquoted(cell: Column) -> Column:
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.runtime import checkpoint, in_parallel
-from beanmart.sources import delimited
-from beanmart.sources.delimited import FileFormat
+from beanmart.operators.reshape import stack
+from beanmart.runtime import in_parallel
+from beanmart.sources.delimited import DelimitedFiles, FileFormat, read_lines
 
 # The publishers' file formats: header names, separators and preambles.
 COFFEE_FILES = FileFormat(
@@ -48,7 +48,7 @@ class Delivery:
     """Delivered files as raw tables. It can stand wherever ``RawSources`` is expected.
 
     ``paths`` gives a file, folder or glob for each kind that is to be read; ``in_parts`` is explained at
-    ``read_lines``. The files are parsed once, on first use.
+    ``read_lines``. The files are read once, on first use.
     """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], in_parts: bool = False):
@@ -63,47 +63,38 @@ class Delivery:
         """The delivery in a folder that has one sub-folder per kind of file."""
         return cls(spark, {kind: f"{raw_dir}/{kind}" for kind in FORMATS}, in_parts)
 
-    @property
+    @cached_property
     def coffee(self) -> DataFrame:
         return self._records(COFFEE_FILES)
 
-    @property
+    @cached_property
     def population(self) -> DataFrame:
         return self._records(POPULATION_FILES)
 
-    @property
+    @cached_property
     def countries(self) -> DataFrame:
         return self._records(COUNTRY_FILES)
 
-    @property
+    @cached_property
     def crosswalk(self) -> DataFrame:
         return self._records(CROSSWALK_FILES)
 
-    @property
     def rejected_lines(self) -> DataFrame:
         """The malformed lines, and all lines of files that lack a needed column, unchanged and with the reason."""
-        rejected = [
-            parsed.where("reason IS NOT NULL").selectExpr(f"'{kind}' AS file_kind", "line_no.*", "line_text", "reason")
-            for kind, parsed in self._parsed.items()
-        ]
-        return reduce(DataFrame.unionByName, rejected)
+        return stack(files.rejected_lines() for files in self._files.values())
 
     def audit(self) -> DataFrame:
         """The header and line shapes of every file."""
-        lines = in_parallel(self.spark, (partial(self._lines, kind) for kind in self.paths))
-        return delimited.audit_files(reduce(DataFrame.unionByName, lines), [FORMATS[kind] for kind in self.paths])
-
-    def _lines(self, kind: str) -> DataFrame:
-        return delimited.read_lines(self.spark, kind, self.paths[kind], self.in_parts)
-
-    def _parse(self, kind: str) -> DataFrame:
-        lines, form = self._lines(kind), FORMATS[kind]
-        return checkpoint(delimited.parse_lines(lines, delimited.find_layouts(lines, [form]), form)).frame
+        return stack(files.audit() for files in self._files.values())
 
     @cached_property
-    def _parsed(self) -> dict[str, DataFrame]:
-        parsed = in_parallel(self.spark, (partial(self._parse, kind) for kind in self.paths))
-        return dict(zip(self.paths, parsed, strict=True))
+    def _files(self) -> dict[str, DelimitedFiles]:
+        def read(kind: str, path: str) -> tuple[str, DelimitedFiles]:
+            return kind, DelimitedFiles(read_lines(self.spark, kind, path, self.in_parts), [FORMATS[kind]])
+
+        return dict(in_parallel(self.spark, (partial(read, *item) for item in self.paths.items())))
 
     def _records(self, form: FileFormat) -> DataFrame:
-        return self._parsed[form.kind].where("reason IS NULL").drop("reason", "line_text")
+        if form.kind not in self.paths:
+            raise ValueError(f"the delivery names no {form.kind} files")
+        return self._files[form.kind].records(form)

@@ -1,15 +1,26 @@
-"""Checks on a delivery before it is loaded."""
+"""Checks on a delivery before it is loaded, for files whose lines lie in the table ``source_lines`` of a folder.
+
+For files on disk, ``Delivery`` has the same two checks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.sources import delimited
+from beanmart.sources.delimited import DelimitedFiles, table_lines
 from beanmart.sources.delivery import FORMATS
 from beanmart.sources.raw import SourceFolder
 
 
+def _files(spark: SparkSession, folder: str) -> DelimitedFiles:
+    return DelimitedFiles(table_lines(SourceFolder(spark, folder).table("source_lines")), list(FORMATS.values()))
+
+
 def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the header and line shapes of every file whose lines are in the table ``source_lines``."""
-    lines = delimited.table_lines(SourceFolder(spark, folder).table("source_lines"))
-    return delimited.audit_files(lines, list(FORMATS.values()))
+    """For every delivered file, whether its header is usable and how many of its lines are malformed or short."""
+    return _files(spark, folder).audit()
+
+
+def rejected_source_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered lines that a load would set aside, with the reason, to be sent back to their publisher."""
+    return _files(spark, folder).rejected_lines().drop("block")

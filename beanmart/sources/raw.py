@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from beanmart.folder import Folder
 from beanmart.sources.delivery import Delivery
-from beanmart.warehouse.folder import Folder
 
 REPORT_SCHEMA = (
     "country_code string, country_name string, market_year string, attribute_description string, reported_value string"

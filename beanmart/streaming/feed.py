@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from beanmart.sources.raw import REPORT_SCHEMA, REVISION_SCHEMA
-from beanmart.warehouse.store import Merge, Snapshot, Version, Warehouse
+from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import Table
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
-BYTES_PER_BATCH = 256 * 2**30
+BYTES_PER_BATCH = 2**40
 
 
 def _arriving(spark: SparkSession, inbox: str, schema: str, bytes_per_batch: int) -> DataFrame:
@@ -38,20 +38,28 @@ def arriving_revisions(spark: SparkSession, inbox: str, bytes_per_batch: int = B
 
 @dataclass(frozen=True)
 class Batch:
-    """The new rows of one batch, and the tables as the batches before it left them."""
+    """The rows that one batch brings or changes, and the tables as the batches before it left them.
+
+    The first batch starts afresh, whatever an older stream has stored.
+    """
 
     rows: DataFrame
     number: int
     snapshot: Snapshot
 
-    def previous(self, table: Table) -> Version | None:
-        """A table as the last batch left it. The first batch starts afresh, whatever an older stream stored."""
-        return self.snapshot.version(table) if self.number else None
+    def stored(self, table: Table, like: DataFrame) -> DataFrame:
+        """The columns of a table that ``like`` has, as the last batch left them."""
+        return self.snapshot.read(table).select(like.columns) if self.number else like.limit(0)
+
+    def write(self, table: Table, rows: DataFrame) -> Version:
+        """Write the next version of a table in full."""
+        return self.snapshot.warehouse.write(table, rows)
 
-    def merge_into(self, table: Table, changes: DataFrame, merge: Merge) -> Version:
-        """Write the next version of a table: ``merge(stored rows, changes)``, or in the first batch the changes."""
-        warehouse, previous = self.snapshot.warehouse, self.previous(table)
-        return warehouse.write_merged(table, previous, changes, merge) if previous else warehouse.write(table, changes)
+    def upsert(self, table: Table, changes: DataFrame) -> Version:
+        """Write the next version of a table, in which ``changes`` replace or add rows."""
+        if not self.number:
+            return self.write(table, changes)
+        return self.snapshot.warehouse.write_upsert(table, self.snapshot.version(table), changes)
 
 
 def start(
@@ -68,13 +76,13 @@ def start(
     """
 
     def publish(batch_rows: DataFrame, number: int) -> None:
-        batch = Batch(batch_rows, number, warehouse.snapshot())
-        previous = batch.previous(table)
-        if previous and previous.batch_id >= number:
+        snapshot = warehouse.snapshot()
+        if number and snapshot.version(table).batch_id >= number:
             # Spark saves a batch's state only when its rows are computed.
             batch_rows.write.format("noop").mode("append").save()
         else:
-            warehouse.publish(*(replace(version, batch_id=number) for version in update(batch)))
+            versions = update(Batch(batch_rows, number, snapshot))
+            warehouse.publish(*(replace(version, batch_id=number) for version in versions))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

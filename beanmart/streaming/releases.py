@@ -1,8 +1,11 @@
-"""Streams over the revision feed, whose rows can arrive late, out of order and more than once."""
+"""Streams over the revision feed, whose rows can arrive late, out of order and more than once.
+
+No row is too late to count, so there is no watermark, and Spark's state keeps every figure or revision id.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,67 +15,66 @@ from beanmart.streaming.feed import Batch
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Version, Warehouse
 
-# Spans of time in microseconds.
+# Spans of time in microseconds. Counting in them keeps the session's time zone out of the results.
 SECOND = 1_000_000
 DAY = 24 * 3600 * SECOND
 LATE_AFTER = DAY
 
 
-def _rounded_down(micros: str, unit: int) -> str:
-    return f"({micros} - pmod({micros}, {unit})) DIV {unit}"
+def _rounded_down(micros: Column, unit: int) -> Column:
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
 def start_latest_revisions(revisions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the newest released value of each figure in ``live.latest_revisions``.
 
-    The table holds each value's release time, so an older release never wins by arriving later.
+    The state holds each value's release time, so an older release never wins by arriving later.
     """
-
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return figures.newest(stored.unionByName(arrived))
+    table = tables.LIVE_LATEST_REVISIONS
 
     def update(batch: Batch) -> list[Version]:
-        return [batch.merge_into(tables.LIVE_LATEST_REVISIONS, figures.winning_revisions(batch.rows), keep_newest)]
+        return [batch.upsert(table, batch.rows.drop("released_at"))]
 
-    return feed.start(revisions, warehouse, tables.LIVE_LATEST_REVISIONS, update, interval)
+    return feed.start(figures.winning_revisions(revisions), warehouse, table, update, interval)
 
 
 def start_release_activity(revisions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep in ``live.release_activity`` how many revisions each UTC day released, and how late they arrived.
 
-    A redelivery may come at any time, so Spark's state holds every id. It is kept by an aggregate rather than
-    by ``dropDuplicates``, which would shuffle all copies of a revision to one task. ``current_timestamp`` is
-    fixed per batch, also in a repeated batch, so a revision is new if it was first and last seen together.
+    Redeliveries are recognised by an aggregate rather than by ``dropDuplicates``, which would shuffle all copies
+    of a revision to one task. ``current_timestamp`` is fixed per batch, also in a repeated batch, so a revision
+    is new if it was first and last seen at the same time.
     """
+    table, released = tables.LIVE_RELEASE_ACTIVITY, F.unix_micros("released_at")
     seen = (
         revisions.where("released_at IS NOT NULL")
-        .selectExpr(
+        .select(
             "revision_id",
-            f"date_from_unix_date(int({_rounded_down('unix_micros(released_at)', DAY)})) AS release_day",
-            "unix_micros(received_at) - unix_micros(released_at) AS delay",
-            "current_timestamp() AS batch_time",
+            F.date_from_unix_date(_rounded_down(released, DAY).cast("int")).alias("release_day"),
+            (F.unix_micros("received_at") - released).alias("delay"),
+            F.current_timestamp().alias("batch_time"),
         )
         .groupBy("revision_id", "release_day", "delay")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("release_day").agg(
-            F.expr("sum(revisions) AS revisions"),
-            F.expr("sum(late_revisions) AS late_revisions"),
-            F.expr("max(longest_delay_s) AS longest_delay_s"),
-        )
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return per_day(stored.unionByName(added))
-
     def update(batch: Batch) -> list[Version]:
-        arrived = batch.rows.where("is_new").selectExpr(
+        arrived = batch.rows.where("is_new").select(
             "release_day",
-            "1 AS revisions",
-            f"int(delay > {LATE_AFTER}) AS late_revisions",
-            f"{_rounded_down('delay', SECOND)} AS longest_delay_s",
+            F.lit(1).alias("revisions"),
+            (F.col("delay") > LATE_AFTER).cast("int").alias("late_revisions"),
+            _rounded_down(F.col("delay"), SECOND).alias("longest_delay_s"),
+        )
+        days = (
+            batch.stored(table, like=arrived)
+            .unionByName(arrived)
+            .groupBy("release_day")
+            .agg(
+                F.sum("revisions").alias("revisions"),
+                F.sum("late_revisions").alias("late_revisions"),
+                F.max("longest_delay_s").alias("longest_delay_s"),
+            )
         )
-        return [batch.merge_into(tables.LIVE_RELEASE_ACTIVITY, per_day(arrived), add_up)]
+        return [batch.write(table, days)]
 
-    return feed.start(seen, warehouse, tables.LIVE_RELEASE_ACTIVITY, update, interval)
+    return feed.start(seen, warehouse, table, update, interval)

@@ -1,28 +1,31 @@
-"""Streams over arriving coffee reports.
+"""Streams over arriving coffee reports. The other sources are fixed lookups, read once when a stream is set up.
 
-A late row counts however old its year is, so no watermark could ever release state. The stored table is the
-state instead: each batch goes through the same plan as a full run, and its sums are added to the stored ones.
-The other sources are fixed lookups, which are read once when a stream is set up.
+A late row counts however old its year is, so there is no watermark. The two streams that join lookups keep
+their state in the stored table: each batch goes through the same plan as a full run, which sums a hot code
+before any join, and the result is added to what is stored. An aggregate in Spark's state could come only
+after the joins.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beanmart.functions.measures import total_kg
-from beanmart.operators.keys import upsert
+from beanmart.functions.measures import or_zero
+from beanmart.operators.joins import broadcast_if_small, matching, weigh
+from beanmart.operators.keys import overlay
 from beanmart.plans import analytics, core, staging
+from beanmart.plans.analytics import CONSUMPTION, HAS_CONSUMPTION
 from beanmart.plans.model import Model
-from beanmart.quality.crosswalk import code_usage
-from beanmart.runtime import checkpoint
+from beanmart.runtime import checkpoint, in_parallel
 from beanmart.streaming import feed
 from beanmart.streaming.feed import Batch
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Version, Warehouse
+from beanmart.warehouse.tables import COUNTRY_YEAR
 
 
 class Lookups:
@@ -33,11 +36,12 @@ class Lookups:
 
     @cached_property
     def links(self) -> DataFrame:
-        return checkpoint(self._model.links).frame
+        return broadcast_if_small(weigh(self._model.links))
 
     @cached_property
     def listed_codes(self) -> DataFrame:
-        return checkpoint(core.listed_codes(self._model[tables.COFFEE_CROSSWALK], self._model[tables.DIM_COUNTRY])).frame
+        listed = core.listed_codes(self._model[tables.COFFEE_CROSSWALK], self._model[tables.DIM_COUNTRY])
+        return broadcast_if_small(weigh(listed))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -47,16 +51,18 @@ class Lookups:
 def start_fact_coffee(
     reports: DataFrame, lookups: Lookups, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live.fact_coffee`` equal to the coffee fact of all reports so far."""
-    links = lookups.links
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return core.country_totals(stored.unionByName(added))
+    """Keep ``live.fact_coffee`` equal to the coffee fact of all reports so far. A batch writes only what it changes."""
+    table, links = tables.LIVE_FACT_COFFEE, lookups.links
 
     def update(batch: Batch) -> list[Version]:
-        return [batch.merge_into(tables.LIVE_FACT_COFFEE, core.fact_coffee(batch.rows, links), add_up)]
+        added = core.fact_coffee(batch.rows, links)
+        if not batch.number:
+            return [batch.write(table, added)]
+        weighed = weigh(added)
+        earlier = matching(batch.stored(table, like=added), weighed, COUNTRY_YEAR)
+        return [batch.upsert(table, core.country_totals(earlier.unionByName(weighed.frame)))]
 
-    return feed.start(_figures(reports), warehouse, tables.LIVE_FACT_COFFEE, update, interval)
+    return feed.start(_cleaned(reports), warehouse, table, update, interval)
 
 
 def start_global_trend(
@@ -64,56 +70,63 @@ def start_global_trend(
 ) -> StreamingQuery:
     """Keep ``live.global_trend`` equal to the world trend of all reports so far.
 
-    A population counts once however many batches report for its country, so the consumption per country and
-    year is kept too. Only the years of the periods that a batch touches are summed again.
+    A population counts once however many batches report for its country and year, so the pairs that have been
+    counted are kept in ``live.covered_countries``.
     """
     links, population = lookups.links, lookups.population
 
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        total = total_kg("domestic_consumption_kg").alias("domestic_consumption_kg")
-        return stored.unionByName(added).groupBy(*tables.COUNTRY_YEAR, "population").agg(total)
-
     def update(batch: Batch) -> list[Version]:
-        added = core.join_facts(population, core.fact_coffee(batch.rows, links).where(analytics.REPORTS))
-        added = added.select(*tables.COUNTRY_YEAR, "population", "domestic_consumption_kg")
-        consumption = batch.merge_into(tables.LIVE_CONSUMPTION, added, add_up)
-        changed = consumption.periods_changed_since(batch.previous(tables.LIVE_CONSUMPTION))
-        totals = analytics.yearly_totals(warehouse.read_version(consumption, changed))
-        if previous := batch.previous(tables.LIVE_GLOBAL_TREND):
-            totals = upsert(warehouse.read_version(previous).select(*totals.columns), totals, ["year"])
-        return [consumption, warehouse.write(tables.LIVE_GLOBAL_TREND, analytics.trend_of(totals))]
+        added = weigh(core.fact_coffee(batch.rows, links).where(HAS_CONSUMPTION).select(*COUNTRY_YEAR, CONSUMPTION))
+        pairs = added.frame.select(*COUNTRY_YEAR)
+        covered = matching(batch.stored(tables.LIVE_COVERED_COUNTRIES, like=pairs), added, COUNTRY_YEAR)
+        counted = checkpoint(
+            core.join_facts(matching(population, added, COUNTRY_YEAR), added.frame)
+            .join(covered.withColumn("is_new", F.lit(False)), list(COUNTRY_YEAR), "left")
+            .fillna({"is_new": True})
+        ).frame
+        return in_parallel(
+            warehouse.spark,
+            [
+                partial(batch.upsert, tables.LIVE_COVERED_COUNTRIES, counted.where("is_new").select(*COUNTRY_YEAR)),
+                partial(batch.write, tables.LIVE_GLOBAL_TREND, _raised_trend(batch, counted)),
+            ],
+        )
+
+    consumption = _cleaned(reports).where(staging.IS_CONSUMPTION)
+    return feed.start(consumption, warehouse, tables.LIVE_GLOBAL_TREND, update, interval)
 
-    consumption_reports = _figures(staging.volume_reports(reports, [staging.CONSUMPTION]))
-    return feed.start(consumption_reports, warehouse, tables.LIVE_GLOBAL_TREND, update, interval)
+
+def _raised_trend(batch: Batch, counted: DataFrame) -> DataFrame:
+    """The stored trend plus a batch's consumption and the population of the countries that are new in their year."""
+    increase = counted.select(
+        "year",
+        F.col(CONSUMPTION).alias("world_consumption_kg"),
+        F.when(F.col("is_new"), F.col("population")).alias("covered_population"),
+    )
+    together = increase.unionByName(batch.stored(tables.LIVE_GLOBAL_TREND, like=increase))
+    return analytics.global_trend(together.toDF("year", CONSUMPTION, "population"))
 
 
 def start_unmatched_codes(
     reports: DataFrame, lookups: Lookups, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``live.unmatched_codes`` each code that reaches no country, why, and the volume being lost."""
-    listed = lookups.listed_codes
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        # A stream that was resumed with a newer crosswalk may give a code another reason.
-        both = stored.selectExpr("*", "0 AS age").unionByName(added.selectExpr("*", "-1 AS age"))
-        return both.groupBy("usda_code").agg(
-            F.expr("min_by(reason, age) AS reason"),
-            F.expr("sum(report_rows) AS report_rows"),
-            F.expr("sum(consumption_kg) AS consumption_kg"),
-            F.expr("min(first_year) AS first_year"),
-            F.expr("max(last_year) AS last_year"),
-        )
+    """Keep in ``live.unmatched_codes`` each code that reaches no country, why, and the volume being lost.
+
+    Spark's state holds the totals of every code. The stored codes are judged again in each batch, so a stream
+    that is resumed with a corrected crosswalk lets go of those that now resolve.
+    """
+    table, listed = tables.LIVE_UNMATCHED_CODES, lookups.listed_codes
+    has_target = F.col("has_target")
+    reason = F.when(has_target.isNull(), "not listed").when(has_target, "unknown target").otherwise("no target")
 
     def update(batch: Batch) -> list[Version]:
-        usage = code_usage(batch.rows)
-        lost = usage.join(listed, "usda_code", "left").where("coalesce(resolved_listings, 0) = 0")
-        reason = "CASE has_target WHEN true THEN 'unknown target' WHEN false THEN 'no target' ELSE 'not listed' END"
-        added = lost.selectExpr("usda_code", f"{reason} AS reason", *usage.columns[1:])
-        return [batch.merge_into(tables.LIVE_UNMATCHED_CODES, added, add_up)]
+        usage = overlay([batch.stored(table, like=batch.rows), batch.rows], ["usda_code"])
+        lost = usage.join(listed, "usda_code", "left").where(or_zero("resolved_listings") == 0)
+        return [batch.write(table, lost.select("usda_code", reason.alias("reason"), *usage.columns[1:]))]
 
-    return feed.start(_figures(reports), warehouse, tables.LIVE_UNMATCHED_CODES, update, interval)
+    return feed.start(core.code_usage(_cleaned(reports)), warehouse, table, update, interval)
 
 
-def _figures(reports: DataFrame) -> DataFrame:
+def _cleaned(reports: DataFrame) -> DataFrame:
     """Clean the stream itself, because filters on a batch no longer reach the scan of its files."""
     return staging.coffee(reports).select(*tables.FIGURE, "value_kg")

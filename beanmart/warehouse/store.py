@@ -17,30 +17,26 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from beanmart.operators.keys import COPIES, KeyViolation, count_copies, first_bad_key
-from beanmart.runtime import checkpoint, in_parallel, scratch_folder
-from beanmart.warehouse.folder import Folder
+from beanmart.folder import Folder
+from beanmart.operators import keys
+from beanmart.runtime import in_parallel, scratch_folder
 from beanmart.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The first year of a row's decade. Absurd years join the outermost periods, which bounds the number of
-# folders at 21.
-PERIOD = "least(greatest(year, 1900), 2100) DIV 10 * 10"
+# Patches are folded into their table once they reach this share of its rows, and into one another at this number.
+MAX_PATCHED_SHARE = 0.25
+MAX_PATCHES = 16
 
-_WHOLE = "all"
 _commit_lock = threading.Lock()
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class TableNotBuilt(LookupError):
     """A table was asked for that the warehouse does not hold."""
@@ -51,19 +47,24 @@ class TableNotBuilt(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One written state of a table: its folder for each period, and the run or stream batch that wrote it."""
+    """One written state of a table, and the run or stream batch that wrote it.
+
+    ``folder`` holds ``rows`` rows. The rows upserted since lie in the folders ``patches``, oldest first.
+    """
 
     table: str
-    folders: dict[str, str]
-    schema: dict
+    schema: str
+    key: Sequence[str]
+    folder: str
     rows: int
     run_id: str
+    patches: Sequence[str] = ()
+    patch_rows: int = 0
     batch_id: int | None = None
 
-    def periods_changed_since(self, earlier: Version | None) -> set[str]:
-        """The periods whose files an earlier version of the table does not share."""
-        shared = earlier.folders.items() if earlier else ()
-        return {period for period, _ in self.folders.items() - shared}
+    @property
+    def folders(self) -> list[str]:
+        return [self.folder, *self.patches]
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,12 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read_version(self.version(table))
 
-    def including(self, written: Iterable[Version]) -> Snapshot:
+    def count(self, table: Table) -> int:
+        """The rows of a table. They were counted when it was written, unless it has been patched since."""
+        version = self.version(table)
+        return self.read(table).count() if version.patches else version.rows
+
+    def including(self, *written: Version) -> Snapshot:
         """The tables as they will be once the ``written`` versions are published."""
         return replace(self, versions={**self.versions, **{version.table: version for version in written}})
 
@@ -94,7 +100,7 @@ class Snapshot:
         return all(
             table in self
             and run_id in (None, self.version(table).run_id)
-            and all(map(self.warehouse.root.exists, self.version(table).folders.values()))
+            and all(map(self.warehouse.root.exists, self.version(table).folders))
             for table in tables
         )
 
@@ -126,64 +132,56 @@ class Warehouse:
         """The published rows of a table. Raises ``TableNotBuilt``."""
         return self.snapshot().read(table)
 
-    def read_version(self, version: Version, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, published or not; all of them unless ``periods`` are named."""
-        folders = [folder for period, folder in version.folders.items() if periods is None or period in periods]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.root.path, folders))
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of a version, published or not."""
+        rows, *patches = self._layers(version)
+        return keys.upsert(rows, keys.overlay(patches, version.key), version.key) if patches else rows
 
     def write(self, table: Table, frame: DataFrame, run_id: str | None = None) -> Version:
         """Write a new version without publishing it. Without a ``run_id``, the write counts as a run of its own.
 
-        Rows are counted and the key is checked while they are written. Raises ``KeyViolation``.
+        Rows are counted and an enforced key is checked while they are written. Raises ``KeyViolation``.
         """
-        observation = Observation()
-        measures = [F.expr("count(*) AS rows")]
-        if table.key:
-            frame = count_copies(frame, table.key)
-            measures.append(first_bad_key(table.key).alias("bad_key"))
-        frame = frame.observe(observation, *measures).drop(COPIES)
+        observation, rows = Observation(), F.count("*").alias("rows")
+        if table.enforce_key:
+            bad_key = F.min(keys.describe_bad_key(table.key)).alias("bad_key")
+            observed = keys.count_copies(frame, table.key).observe(observation, rows, bad_key).select(frame.columns)
+        else:
+            observed = frame.observe(observation, rows)
         if table.sorted_by:
-            frame = frame.sortWithinPartitions(*table.sorted_by)
+            observed = observed.sortWithinPartitions(*table.sorted_by)
 
         version_id = uuid.uuid4().hex
         folder = f"{table.layer}/{table.short_name}/{version_id}"
-        if table.by_period:
-            frame.withColumn("period", F.expr(PERIOD)).write.partitionBy("period").parquet(self.root.path(folder))
-            folders = {name.removeprefix("period="): f"{folder}/{name}" for name in self.root.names(folder)}
-        else:
-            frame.write.parquet(self.root.path(folder))
-            folders = {_WHOLE: folder}
-
+        observed.write.parquet(self.root.path(folder))
         measured = observation.get
         if measured.get("bad_key") is not None:
-            raise KeyViolation(table.name, measured["bad_key"])
-        return Version(table.name, folders, frame.schema.jsonValue(), measured["rows"], run_id or version_id)
+            raise keys.KeyViolation(table.name, measured["bad_key"])
+        schema = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+        return Version(table.name, schema, table.key, folder, measured["rows"], run_id or version_id)
 
-    def write_merged(self, table: Table, current: Version, changes: DataFrame, merge: Merge) -> Version:
-        """Write, without publishing, ``merge(stored rows, changes)`` as the successor of ``current``.
+    def write_upsert(self, table: Table, current: Version, changes: DataFrame) -> Version:
+        """Write, without publishing, the successor of ``current`` in which ``changes`` replace or add rows by key.
 
-        Of a table stored by period, only the periods that the changes touch are read and written again.
-        The others keep their files.
+        Only the changed rows are written, as a patch; all others stay in their files. Now and then the patches
+        are folded, so that reading stays cheap.
         """
-        if not table.by_period:
-            return self.write(table, merge(self.read_version(current), changes), current.run_id)
-
-        saved = checkpoint(changes, periods=f"collect_set(string({PERIOD}))")
-        touched = set(saved.measured["periods"])
-        if not touched:
+        if current.patch_rows > MAX_PATCHED_SHARE * current.rows:
+            return self.write(table, keys.overlay([*self._layers(current), changes], table.key), current.run_id)
+        if len(current.patches) >= MAX_PATCHES:
+            changes = keys.overlay([*self._layers(current)[1:], changes], table.key)
+            current = replace(current, patches=(), patch_rows=0)
+        patch = self.write(table, changes, current.run_id)
+        if not patch.rows:
             return current
-        kept = {period: folder for period, folder in current.folders.items() if period not in touched}
-        merged = merge(self.read_version(current, touched), saved.frame)
-        written, kept_rows = in_parallel(
-            self.spark, [partial(self.write, table, merged, current.run_id), self.read_version(current, kept).count]
-        )
-        return replace(written, folders=kept | written.folders, rows=kept_rows + written.rows)
+        return replace(current, patches=(*current.patches, patch.folder), patch_rows=current.patch_rows + patch.rows)
 
     def publish(self, *versions: Version) -> None:
         """Make written versions visible, all in the same instant."""
-        self._commit(lambda latest: latest.including(versions).versions.values())
+        self._commit(lambda latest: latest.including(*versions).versions.values())
         for version in versions:
-            log.info("published %s with %d rows", version.table, version.rows)
+            patched = f" and {version.patch_rows} upserted ones" if version.patches else ""
+            log.info("published %s with %d rows%s", version.table, version.rows, patched)
 
     def replace(self, frames: Mapping[Table, DataFrame], run_id: str | None = None) -> dict[Table, Version]:
         """Write several tables side by side and publish them together, or publish none."""
@@ -193,7 +191,9 @@ class Warehouse:
 
     def store(self, table: Table, frame: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace one table and return its stored rows."""
-        return self.read_version(self.replace({table: frame}, run_id)[table])
+        version = self.write(table, frame, run_id)
+        self.publish(version)
+        return self.read_version(version)
 
     def withdraw(self, table: Table) -> None:
         """Hide a table from readers. Its files stay, like those of any replaced version."""
@@ -207,17 +207,20 @@ class Warehouse:
         superseded = []
         for version in self.snapshot().versions.values():
             home = version.table.replace(".", "/")
-            used = {folder.split("/")[2] for folder in version.folders.values()}
-            superseded += [self.root.path(f"{home}/{name}") for name in self.root.names(home) if name not in used]
+            found = {f"{home}/{name}" for name in self.root.names(home)}
+            superseded += sorted(map(self.root.path, found - set(version.folders)))
         return superseded
 
+    def _layers(self, version: Version) -> list[DataFrame]:
+        return [self.spark.read.schema(version.schema).parquet(self.root.path(folder)) for folder in version.folders]
+
     def _commit(self, change: Callable[[Snapshot], Iterable[Version]]) -> None:
         """Add the next commit. If another application takes that number first, build on its commit."""
         with _commit_lock:
             while True:
                 latest = self.snapshot()
                 listed = [asdict(version) for version in change(latest)]
-                if self.root.create_text(_commit_file(latest.number + 1), json.dumps(listed)):
+                if self.root.create_text(_commit_file(latest.number + 1), json.dumps(listed, indent=1)):
                     return
                 if not self.root.exists(_commit_file(latest.number + 1)):
                     raise OSError(f"cannot commit to {self.root.uri}")

@@ -9,14 +9,13 @@ from dataclasses import dataclass
 class Table:
     """A stored table, named ``layer.table``.
 
-    ``key`` is checked whenever the table is written. A table stored ``by_period`` has one folder per
-    decade, so that an update rewrites only the periods it touches. Files ``sorted_by`` a column let a
-    filter on that column skip most of their pages.
+    An upsert finds rows by ``key``. With ``enforce_key``, every write is refused if that key is null or
+    repeated. Files ``sorted_by`` a column let a filter on that column skip most of their pages.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    by_period: bool = False
+    enforce_key: bool = False
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -48,14 +47,14 @@ POPULATION = Table("staging.population")
 COUNTRY_CODES = Table("staging.country_codes")
 COFFEE_CROSSWALK = Table("staging.coffee_crosswalk")
 
-DIM_COUNTRY = Table("core.dim_country", key=("country_id",))
-FACT_COFFEE = Table("core.fact_coffee", key=COUNTRY_YEAR, by_period=True)
-FACT_POPULATION = Table("core.fact_population", key=COUNTRY_YEAR)
+DIM_COUNTRY = Table("core.dim_country", key=("country_id",), enforce_key=True)
+FACT_COFFEE = Table("core.fact_coffee", key=COUNTRY_YEAR, enforce_key=True)
+FACT_POPULATION = Table("core.fact_population", key=COUNTRY_YEAR, enforce_key=True)
 
 CONSUMPTION_PER_CAPITA = Table("analytics.consumption_per_capita", sorted_by=("year",))
-GLOBAL_TREND = Table("analytics.global_trend")
+GLOBAL_TREND = Table("analytics.global_trend", sorted_by=("year",))
 MARKET_GROWTH = Table("analytics.market_growth")
-MARKET_SCORE = Table("analytics.market_score")
+MARKET_SCORE = Table("analytics.market_score", sorted_by=("market_rank",))
 UNMATCHED_CODES = Table("analytics.unmatched_codes")
 VALIDATION_REPORT = Table("analytics.validation_report")
 
@@ -63,14 +62,14 @@ VALIDATION_REPORT = Table("analytics.validation_report")
 COUNTRY_DRILLDOWNS = Table("dashboard.country_drilldowns", sorted_by=("country_name",))
 
 # One figure per source code, year and attribute, with later releases applied.
-COFFEE_FIGURES = Table("revisions.coffee_figures", by_period=True)
+COFFEE_FIGURES = Table("revisions.coffee_figures", key=FIGURE)
 
 # Kept current by the streaming jobs, apart from the tables that a full run replaces.
-LIVE_FACT_COFFEE = Table("live.fact_coffee", by_period=True)
-LIVE_CONSUMPTION = Table("live.consumption", by_period=True)
+LIVE_FACT_COFFEE = Table("live.fact_coffee", key=COUNTRY_YEAR)
+LIVE_COVERED_COUNTRIES = Table("live.covered_countries", key=COUNTRY_YEAR)
 LIVE_GLOBAL_TREND = Table("live.global_trend")
 LIVE_UNMATCHED_CODES = Table("live.unmatched_codes")
-LIVE_LATEST_REVISIONS = Table("live.latest_revisions", by_period=True)
+LIVE_LATEST_REVISIONS = Table("live.latest_revisions", key=FIGURE)
 LIVE_RELEASE_ACTIVITY = Table("live.release_activity")
 
 PROCESSED = (CLEAN_COFFEE, CLEAN_POPULATION, CLEAN_COUNTRY_CODES, CLEAN_CROSSWALK)

@@ -10,12 +10,11 @@ import json
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from beanmart.folder import Folder
 from beanmart.operators.compare import count_differences
 from beanmart.runtime import in_parallel, log_frame
 from beanmart.warehouse import tables
-from beanmart.warehouse.folder import Folder
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import Table
 
@@ -29,16 +28,18 @@ class BrokenExport(Exception):
 def export_warehouse(snapshot: Snapshot, export_dir: str) -> None:
     """Copy the thirteen tables, all as of one commit, into a folder that must be new or empty."""
     spark = snapshot.warehouse.spark
-    versions = [snapshot.version(table) for table in tables.MODEL]
+    contents = {}
+    for table in tables.MODEL:
+        version = snapshot.version(table)
+        contents[table.name] = {"schema": version.schema, "rows": snapshot.count(table), "run_id": version.run_id}
     target = Folder(spark, export_dir)
-    if target.exists() and target.names():
+    if target.names():
         raise FileExistsError(f"{target.uri} is not empty")
 
     def copy(table: Table) -> None:
         snapshot.read(table).write.parquet(target.path(table.name))
 
     in_parallel(spark, (partial(copy, table) for table in tables.MODEL))
-    contents = {v.table: {"schema": v.schema, "rows": v.rows, "run_id": v.run_id} for v in versions}
     if not target.create_text(CONTENTS, json.dumps(contents, indent=1)):
         raise OSError(f"cannot write {target.path(CONTENTS)}")
 
@@ -52,7 +53,7 @@ def restore_warehouse(export_dir: str, warehouse: Warehouse) -> Snapshot:
 
     def copy(table: Table) -> Version:
         listed = contents[table.name]
-        rows = warehouse.spark.read.schema(StructType.fromJson(listed["schema"])).parquet(source.path(table.name))
+        rows = warehouse.spark.read.schema(listed["schema"]).parquet(source.path(table.name))
         version = warehouse.write(table, rows, listed["run_id"])
         if version.rows != listed["rows"]:
             raise BrokenExport(f"{table.name} has {version.rows} rows, but {listed['rows']} were exported")
@@ -67,7 +68,7 @@ def compare_warehouses(original: Snapshot, other: Snapshot) -> DataFrame:
     spark = original.warehouse.spark
 
     def compare(table: Table) -> tuple[str, int, int]:
-        return (table.name, *count_differences(original.read(table), other.read(table)).first())
+        return table.name, other.count(table), count_differences(original.read(table), other.read(table))
 
     lines = in_parallel(spark, (partial(compare, table) for table in tables.MODEL))
     return log_frame(spark, lines, "table_name string, row_count bigint, differing_rows bigint")
