@@ -7,14 +7,15 @@ FROM (
     SELECT
         r.*,
         CASE WHEN NOT list_contains(markers, country_code)
-             THEN upper(regexp_replace(country_code, padding, '', 'g')) END AS usda_code,
+             THEN upper(regexp_replace(country_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) END AS usda_code,
         CASE WHEN NOT list_contains(markers, country_name) THEN country_name END AS usda_name,
         coalesce(list_contains(markers, market_year), true) AS year_is_missing,
         coalesce(list_contains(markers, reported_value), true) AS value_is_missing,
-        CASE WHEN regexp_full_match(market_year, numeral) THEN try_cast(market_year AS DOUBLE) END AS year_number,
-        CASE WHEN regexp_full_match(reported_value, numeral)
+        CASE WHEN regexp_full_match(market_year, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')
+             THEN try_cast(market_year AS DOUBLE) END AS year_number,
+        CASE WHEN regexp_full_match(reported_value, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')
              THEN try_cast(reported_value AS DOUBLE) END AS value_number
     FROM coffee_reports r
-    JOIN cell_rules ON true
+    JOIN missing_markers ON true
     WHERE attribute_description IN ('Domestic Consumption', 'Production', 'Imports', 'Exports')
 )

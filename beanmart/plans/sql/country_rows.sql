@@ -9,12 +9,13 @@ FROM (
     SELECT
         line_no,
         CASE WHEN NOT list_contains(markers, iso2_code)
-             THEN upper(regexp_replace(iso2_code, padding, '', 'g')) END AS iso2,
+             THEN upper(regexp_replace(iso2_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) END AS iso2,
         CASE WHEN NOT list_contains(markers, iso3_code)
-             THEN upper(regexp_replace(iso3_code, padding, '', 'g')) END AS iso3,
+             THEN upper(regexp_replace(iso3_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) END AS iso3,
         CASE WHEN NOT list_contains(markers, label_en) THEN label_en END AS country_name,
-        [CASE WHEN regexp_full_match(cell, numeral) THEN try_cast(cell AS DOUBLE) END
+        [CASE WHEN regexp_full_match(cell, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')
+             THEN try_cast(cell AS DOUBLE) END
          FOR cell IN [onu_code, split_part(geo_point_2d, ',', 1), split_part(geo_point_2d, ',', 2)]] AS numbers
     FROM country_list
-    JOIN cell_rules ON true
+    JOIN missing_markers ON true
 )
