@@ -66,6 +66,10 @@ class Version:
     def folders(self) -> list[str]:
         return [self.folder, *self.patches]
 
+    def __str__(self) -> str:
+        upserted = f" and {self.patch_rows} upserted ones" if self.patches else ""
+        return f"{self.table} with {self.rows} rows{upserted} (run {self.run_id})"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -180,8 +184,7 @@ class Warehouse:
         """Make written versions visible, all in the same instant."""
         self._commit(lambda latest: latest.including(*versions).versions.values())
         for version in versions:
-            patched = f" and {version.patch_rows} upserted ones" if version.patches else ""
-            log.info("published %s with %d rows%s", version.table, version.rows, patched)
+            log.info("published %s", version)
 
     def replace(self, frames: Mapping[Table, DataFrame], run_id: str | None = None) -> dict[Table, Version]:
         """Write several tables side by side and publish them together, or publish none."""
