@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,3 +50,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     assert frame.dtypes == columns
     assert_rows(frame, rows)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a query, and return the physical plan that adaptive execution settled on."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
