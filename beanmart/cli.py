@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beanmart import reports
 from beanmart.jobs.build import STEPS, build_model
 from beanmart.jobs.extract import extract
-from beanmart.jobs.load import load_staging
+from beanmart.jobs.load import load_staging, stage_files
 from beanmart.jobs.run import TooFewMarkets, run_warehouse
 from beanmart.operators.keys import KeyViolation
 from beanmart.revisions.refresh import apply_revisions
@@ -28,7 +28,15 @@ from beanmart.warehouse.transfer import BrokenExport, export_warehouse, restore_
 log = logging.getLogger("beanmart")
 
 # Failures that the message alone explains, so that a stack trace would only be in the way.
-EXPECTED_ERRORS = (AnalysisException, BrokenExport, FileExistsError, KeyViolation, TableNotBuilt, TooFewMarkets, ValueError)
+EXPECTED_ERRORS = (
+    AnalysisException,
+    BrokenExport,
+    FileExistsError,
+    KeyViolation,
+    TableNotBuilt,
+    TooFewMarkets,
+    ValueError,
+)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -46,6 +54,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_staging(_sources(spark, args), Warehouse(spark, args.warehouse))
 
 
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """replace single staging tables straight from files, such as a corrected crosswalk"""
+    stage_files(_delivery(spark, args), Warehouse(spark, args.warehouse))
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """build the core and analytics layers from the stored staging tables"""
     build_model(Warehouse(spark, args.warehouse), steps=[step for step in STEPS if step >= args.from_step])
@@ -155,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--min-markets", type=int, default=1, help="fail if fewer markets are scored")
     _add_sources(add(_extract, "warehouse"))
     _add_sources(add(_load, "warehouse"))
+    _add_sources(add(_stage, "warehouse"), with_tables=False)
     add(_build, "warehouse").add_argument("--from-step", type=int, choices=STEPS, default=1)
 
     audit = add(_audit)

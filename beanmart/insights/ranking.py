@@ -22,7 +22,7 @@ WEIGHT_STEP_PCT = 10
 def _yearly_scores(growth: DataFrame, *carried: str) -> DataFrame:
     """The markets of every year, scored among themselves."""
     markets = growth.where(scoring.IS_MARKET).select("country_id", "year", CONSUMPTION, "cagr_5y_pct", *carried)
-    return scoring.with_scores(checkpoint(markets), by=["year"])
+    return scoring.with_scores(checkpoint(markets).count_groups("year"), by=["year"])
 
 
 def score_history(history: DataFrame) -> DataFrame:

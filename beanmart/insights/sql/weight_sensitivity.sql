@@ -6,6 +6,7 @@ SELECT
     market_rank AS standard_rank
 FROM (
     SELECT *, size_weight_pct * smaller + (100 - size_weight_pct) * slower AS points
-    FROM (SELECT *, CAST(unnest(range(0, 101, 10)) AS INTEGER) AS size_weight_pct FROM yearly_scores WHERE is_latest_year)
+    FROM (SELECT *, CAST(unnest(range(0, 101, 10)) AS INTEGER) AS size_weight_pct FROM yearly_scores)
+    WHERE is_latest_year
 )
 QUALIFY place <= 3

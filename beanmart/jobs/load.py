@@ -1,4 +1,4 @@
-"""Load: replace the staging tables with the cleaned datasets."""
+"""Load: replace the staging tables with the cleaned datasets, or some of them straight from files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from beanmart.jobs.extract import clean_sources, report_unmatched
+from beanmart.plans.model import Model
 from beanmart.runtime import in_parallel
+from beanmart.sources.delivery import Delivery
 from beanmart.sources.raw import Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
@@ -15,6 +17,13 @@ from beanmart.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
+STAGING_BY_FILE_KIND = {
+    "coffee": tables.COFFEE,
+    "population": tables.POPULATION,
+    "countries": tables.COUNTRY_CODES,
+    "crosswalk": tables.COFFEE_CROSSWALK,
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -47,3 +56,13 @@ def _copy_datasets(warehouse: Warehouse, run_id: str | None) -> dict[Table, int]
     warehouse.create_layers(tables.STAGING)
     copies = {table: snapshot.read(dataset) for table, dataset in zip(tables.STAGING, tables.PROCESSED, strict=True)}
     return {table: version.rows for table, version in warehouse.replace(copies, run_id).items()}
+
+
+def stage_files(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Replace only the staging tables of the kinds of file that a delivery names, and quarantine its bad lines.
+
+    A corrected crosswalk, say, then needs only a new build, and the coffee files are not read again. The cleaned
+    datasets are left as they are, so the next ``load_staging`` goes back to them.
+    """
+    model, staged = Model(delivery), [STAGING_BY_FILE_KIND[kind] for kind in delivery.paths]
+    warehouse.replace({table: model[table] for table in staged} | {tables.REJECTED_LINES: delivery.rejected_lines()})

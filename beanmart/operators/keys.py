@@ -91,5 +91,6 @@ def check_key(frame: DataFrame, key: Sequence[str], table: str) -> None:
 
 def require_key(frame: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """The same rows, but whichever job computes them fails on a null or repeated key."""
-    message = F.concat(F.lit(str(KeyViolation(table, example=""))), describe_bad_key(key))
-    return count_copies(frame, key).where(F.when(_is_bad(key), F.raise_error(message)).otherwise(True)).drop(COPIES)
+    bad_key = describe_bad_key(key)
+    failure = F.raise_error(F.concat(F.lit(str(KeyViolation(table, example=""))), bad_key))
+    return count_copies(frame, key).where(F.when(bad_key.isNull(), True).otherwise(failure)).drop(COPIES)

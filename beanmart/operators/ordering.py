@@ -1,8 +1,8 @@
 """Exact ranks, running totals and first rows of a whole table, without sorting it in one task.
 
 A window without a partition would send every row to a single task. Here each slice of the order gets a window
-of its own, and a small table of slice totals says what lies before it. A table that is counted to fit in one
-slice needs no such totals.
+of its own, and a small table of slice totals says what lies before it. A table or group that is counted to fit
+in one slice needs no such totals.
 """
 
 from __future__ import annotations
@@ -29,10 +29,14 @@ def with_ranks(table: Counted, keys: Mapping[str, Column], by: Sequence[str] = (
     Adds, for each name, ``<name>_below`` (the rows with a strictly lower key) and ``<name>_rank`` (1 plus the
     distinct higher keys), and once ``ranked_rows`` (the size of the group).
     """
-    if slice_count(table) == 1:
-        return _rank_one_slice(table.frame, keys, by)
+    if slice_count(table, by) > 1:
+        return _rank_in_slices(table.saved(), keys, by)
+    if by:
+        return _rank_small_groups(table.frame, keys, by)
+    return _rank_small_groups(_as_one_slice(table.frame), keys, ["_slice"]).drop("_slice")
 
-    saved = table.saved()
+
+def _rank_in_slices(saved: Counted, keys: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     key_columns = {f"_{name}_key": key for name, key in keys.items()}
     ranked = keyed = saved.frame.withColumns(key_columns)
     numbers = slice_numbers(saved.derive(keyed), list(key_columns))
@@ -56,20 +60,6 @@ def with_ranks(table: Counted, keys: Mapping[str, Column], by: Sequence[str] = (
     return ranked
 
 
-def _as_one_slice(frame: DataFrame) -> DataFrame:
-    """Gather rows that are counted to fit in one slice, without a shuffle."""
-    return frame.coalesce(1).withColumn("_slice", F.spark_partition_id())
-
-
-def _rank_one_slice(frame: DataFrame, keys: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy("_slice", *by)
-    ranks = {"ranked_rows": F.count("*").over(group)}
-    for name, key in keys.items():
-        ranks[f"{name}_below"] = F.rank().over(group.orderBy(key)).cast("bigint") - 1
-        ranks[f"{name}_rank"] = F.dense_rank().over(group.orderBy(key.desc())).cast("bigint")
-    return _as_one_slice(frame).withColumns(ranks).drop("_slice")
-
-
 def _rank_offsets(sliced: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """Per group and slice: the rows in lower slices, and the distinct keys in this and all higher ones."""
     totals = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.count_distinct(key).alias("_keys"))
@@ -85,6 +75,20 @@ def _rank_offsets(sliced: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     return offsets if by else F.broadcast(offsets)
 
 
+def _rank_small_groups(frame: DataFrame, keys: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*by)
+    ranks = {"ranked_rows": F.count("*").over(group)}
+    for name, key in keys.items():
+        ranks[f"{name}_below"] = F.rank().over(group.orderBy(key)).cast("bigint") - 1
+        ranks[f"{name}_rank"] = F.dense_rank().over(group.orderBy(key.desc())).cast("bigint")
+    return frame.withColumns(ranks)
+
+
+def _as_one_slice(frame: DataFrame) -> DataFrame:
+    """Gather rows that are counted to fit in one slice, without a shuffle."""
+    return frame.coalesce(1).withColumn("_slice", F.spark_partition_id())
+
+
 def approx_percentiles(frame: DataFrame, keys: Mapping[str, Column]) -> dict[str, Column]:
     """For each named numeric key, an estimate of the share of the rows that lie strictly lower.
 

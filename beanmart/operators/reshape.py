@@ -15,7 +15,8 @@ def pivot_sums(frame: DataFrame, key: Sequence[str], label: str, value: str, col
     A sum without any value is null. ``DataFrame.pivot`` would shuffle twice; this shuffles once.
     """
     labels, values = F.col(label), F.col(value)
-    return frame.groupBy(*key).agg(*(F.sum(F.when(labels == text, values)).alias(name) for text, name in columns.items()))
+    sums = [F.sum(F.when(labels == text, values)).alias(name) for text, name in columns.items()]
+    return frame.groupBy(*key).agg(*sums)
 
 
 def melt(

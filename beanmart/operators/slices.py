@@ -24,10 +24,11 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
-def slice_count(table: Counted) -> int:
-    """Into how many slices a table is to be cut."""
+def slice_count(table: Counted, by: Sequence[str] = ()) -> int:
+    """Into how many slices a table, or each of its ``by`` groups, is to be cut."""
+    rows = table.group_rows.get(tuple(by), table.rows)
     rows_per_slice = int(table.frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
-    return min(max(math.ceil(table.rows / rows_per_slice), 1), MAX_SLICES)
+    return min(max(math.ceil(rows / rows_per_slice), 1), MAX_SLICES)
 
 
 def slice_numbers(table: Counted, keys: Sequence[str]) -> list[Column]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.plans import staging
-from beanmart.plans.model import open_model
+from beanmart.plans.model import Model, open_model
 from beanmart.quality import rejects
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables
@@ -20,7 +20,10 @@ from beanmart.warehouse.tables import Table
 
 
 def _replace(table: Table, spark: SparkSession, folder: str, warehouse_dir: str | None) -> DataFrame:
-    model = open_model(spark, folder, demand_only=table in (tables.GLOBAL_TREND, tables.MARKET_GROWTH))
+    if table in tables.STAGING:
+        model = Model(SourceFolder(spark, folder))
+    else:
+        model = open_model(spark, folder, demand_only=table in (tables.GLOBAL_TREND, tables.MARKET_GROWTH))
     return Warehouse.at(spark, warehouse_dir).store(table, model.plan(table))
 
 

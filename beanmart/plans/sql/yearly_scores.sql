@@ -4,7 +4,7 @@ SELECT
     smaller / others AS size_score,
     slower / others AS growth_score,
     CAST((4000 * (3 * smaller + 2 * slower) + others) // (2 * others) * 0.0001 AS DECIMAL(18, 4)) AS composite_score,
-    CASE WHEN production_kg - coalesce(imports_kg, 0) >= 0 THEN 'Net producer' ELSE 'Net importer' END AS supply_position,
+    if(production_kg - coalesce(imports_kg, 0) >= 0, 'Net producer', 'Net importer') AS supply_position,
     CAST(dense_rank() OVER (PARTITION BY year ORDER BY 3 * smaller + 2 * slower DESC) AS INTEGER) AS market_rank
 FROM (
     SELECT

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beanmart.functions import cells
 from beanmart.functions.measures import or_zero, total_kg
 from beanmart.operators.components import connected_components
-from beanmart.operators.joins import salted_lookup
+from beanmart.operators.joins import salted_lookup, splittable_key
 from beanmart.plans.core import code_usage, listed_codes
 from beanmart.plans.staging import IS_CONSUMPTION
 from beanmart.runtime import checkpoint
@@ -63,10 +63,11 @@ def _lookalikes(countries: DataFrame) -> DataFrame:
 
 def collisions(coffee: DataFrame, links: DataFrame, countries: DataFrame) -> DataFrame:
     """Each code that belongs to one country but is the ``iso2`` of another, and the consumption at stake."""
+    at_stake = code_usage(coffee).select(splittable_key("usda_code").alias("usda_code"), "consumption_kg")
     owners = (
         salted_lookup(links.drop("listings"), countries.select("country_id", "country_name"), "country_id")
         .withColumnsRenamed({"country_id": "true_country_id", "country_name": "true_name"})
-        .join(code_usage(coffee).select("usda_code", "consumption_kg"), "usda_code", "left")
+        .join(at_stake, "usda_code", "left")
     )
     return (
         salted_lookup(_lookalikes(countries), owners, "usda_code")

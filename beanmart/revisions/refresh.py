@@ -31,8 +31,8 @@ def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Bring a built warehouse up to date with a batch of the revision feed.
 
     The figures and the coffee fact change in one commit, and the analytics layer is then built anew. A batch
-    may be applied twice, and batches in any order. A full run starts over from its own delivery, so the
-    revisions that were applied before it no longer count.
+    may be applied twice, and batches in any order. A run or build that derives the coffee fact anew starts over
+    from staging, so revisions that should still count must be applied again after it.
     """
     snapshot = warehouse.snapshot()
     facts = snapshot.version(FACT_COFFEE)

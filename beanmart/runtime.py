@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,16 +53,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Counted:
-    """A DataFrame that is known to have at most ``rows`` rows, so that an operator can plan for its size."""
+    """A DataFrame that is known to have at most ``rows`` rows, so that an operator can plan for its size.
+
+    ``group_rows`` holds the same kind of bound for the groups that some of its columns form.
+    """
 
     frame: DataFrame
     rows: int
     is_saved: bool = False
     measured: Mapping[str, Any] = field(default_factory=dict)
+    group_rows: Mapping[tuple[str, ...], int] = field(default_factory=dict)
 
     def derive(self, frame: DataFrame) -> Counted:
-        """A frame that is made from this one without adding rows."""
-        return Counted(frame, self.rows)
+        """A frame that is made from this one without adding rows, or moving any to another group."""
+        return Counted(frame, self.rows, group_rows=self.group_rows)
+
+    def count_groups(self, *by: str) -> Counted:
+        """The same rows, with the size of their largest group known."""
+        largest = self.frame.groupBy(*by).count().agg(F.max("count")).first()[0]
+        return replace(self, group_rows={**self.group_rows, by: largest or 0})
 
     def saved(self) -> Counted:
         """The same rows, exactly counted and cheap to read several times."""

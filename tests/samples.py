@@ -18,8 +18,10 @@ NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 REPORT_COLUMNS = ("country_code", "country_name", "market_year", "attribute_description", "reported_value")
 REVISION_COLUMNS = ("revision_id", "released_at", "received_at", *REPORT_COLUMNS)
 
-_INSTANT = pa.timestamp("us", tz="UTC")
-_TYPES = dict.fromkeys(["line_no", "line_id", "revision_id"], pa.int64()) | {"released_at": _INSTANT, "received_at": _INSTANT}
+_TYPES = {
+    **dict.fromkeys(["line_no", "line_id", "revision_id"], pa.int64()),
+    **dict.fromkeys(["released_at", "received_at"], pa.timestamp("us", tz="UTC")),
+}
 
 
 @dataclass
@@ -83,7 +85,11 @@ def series(code: str, name: str | None, first_year: int, values: Iterable[object
 def markets(consumption: Mapping[str, Mapping[int, object]]) -> Sample:
     """Countries that are known by one code in every source, each with 1,000 residents in every year it reports."""
     return Sample(
-        reports=[(code, code, year, CONSUMPTION, kg) for code, years in consumption.items() for year, kg in years.items()],
+        reports=[
+            (code, code, year, CONSUMPTION, units)
+            for code, years in consumption.items()
+            for year, units in years.items()
+        ],
         crosswalk=[(code, code, code, None) for code in consumption],
         countries=[(None, code, None, code.title(), None) for code in consumption],
         population=[(code, code, dict.fromkeys(years, 1000)) for code, years in consumption.items()],
@@ -137,7 +143,7 @@ def tidy() -> Sample:
 
 ODD_FILES = {
     ("coffee", "a.csv"): [
-        "﻿Value,Country_Code,Unit,Country_Name,Market_Year,Attribute_Description",
+        "\ufeffValue,Country_Code,Unit,Country_Name,Market_Year,Attribute_Description",
         '12,007,bags,"Isle ""Seven"", East",2024,Imports',
         " \t",
         '"3"," av",bags,Av"alor,2023.0,Exports',
@@ -152,7 +158,10 @@ ODD_FILES = {
         'Country_Code,"Country_Name",Market_Year,Attribute_Description,Value',
         "CM,,2022,Production",
     ],
-    ("coffee", "lacks_value.csv"): ["Country_Code,Country_Name,Market_Year,Attribute_Description", "CM,Corma,2020,Imports"],
+    ("coffee", "lacks_value.csv"): [
+        "Country_Code,Country_Name,Market_Year,Attribute_Description",
+        "CM,Corma,2020,Imports",
+    ],
     ("population", "a.csv"): [
         '"Data Source","unclosed',
         "",
@@ -170,7 +179,11 @@ ODD_FILES = {
         'avl;"{""ring"": [' + "1;" * 20_000 + ']}";NA;4.0;Ävalor;"1.5, 2"',
         "AVL;;AL;5;Later line;3, 4",
     ],
-    ("countries", "a.csv"): ["ISO2 CODE;ISO3 CODE;ONU CODE;LABEL EN;geo_point_2d", "AL;AVL;6;Later file;5, 6", "BR;BRK"],
+    ("countries", "a.csv"): [
+        "ISO2 CODE;ISO3 CODE;ONU CODE;LABEL EN;geo_point_2d",
+        "AL;AVL;6;Later file;5, 6",
+        "BR;BRK",
+    ],
     ("crosswalk", "a.csv"): ["usda_code,usda_name,iso3,note", '007,Isle,avl,"one, two"', 'E4,Union,"",'],
     ("crosswalk", "broken_header.csv"): ['usda_code,usda_name,iso3,"note', "BK,Brakken,BRK,"],
     ("readme", "notes.txt"): ["not a source"],
@@ -196,7 +209,7 @@ def odd() -> Sample:
         size, step = draw.choice([10, 10, 20, 250]), draw.choice([0, 0, 0.25, 2, -0.5])
         for year in range(2008 if number % 7 else 2022, 2026):
             for attribute in draw.sample(ATTRIBUTES, draw.choice([3, 4, 4])):
-                spelling = draw.choice([code, code, code.lower(), f"\t{code} "])
+                spelling = draw.choice([code, code, code.lower(), f"\t{code}\u00a0"])
                 value = size + step * (year - 2008) if attribute == CONSUMPTION else draw.randrange(4)
                 sample.reports.append((spelling, name, year, attribute, cell(value)))
 
@@ -209,7 +222,7 @@ def odd() -> Sample:
         ("C1", "SILENT", None, "Silent", ""),
     ]
     sample.crosswalk += [
-        (" ", "Blank", " ", "NA"),
+        ("\u2003", "Blank", " ", "NA"),
         ("c1", "Land 1", "I01", "listed twice"),
         ("C2", "Land 2", "I03", "second target"),
         ("C4", "Land 4", None, "later listing without a target"),
@@ -234,7 +247,8 @@ def odd() -> Sample:
         *series("na", "𐐨lan", 2024, [3]),
         *series("na", None, 2024, [3]),
         *series("NA", "No code", 2024, [3]),
-        *(("C9", "Land 9", year, CONSUMPTION, 5) for year in (None, "x", "2020.5", "2.02e3", 2**31, 2**31 - 1, -(2**31))),
+        *(("C9", "Land 9", year, CONSUMPTION, 5) for year in (None, "x", "2020.5", "2.02e3")),
+        *(("C9", "Land 9", year, CONSUMPTION, 5) for year in (2**31, 2**31 - 1, -(2**31))),
         ("C9", "Land 9", 2024, "domestic consumption", 5),
         ("C9", "Land 9", 2024, None, 5),
     ]

@@ -5,9 +5,8 @@ import pytest
 from beanmart.functions import cells
 
 MISSING = dict.fromkeys([None, *cells.MISSING_MARKERS])
-NO_NUMBERS = dict.fromkeys(
-    [*MISSING, "abc", "1,000", "10d", "1f", "0x10", "inf", "Infinity", "True", ".", "1e", "1 2", "5\n", " 5", "٣", "1e999"]
-)
+OTHER_NOTATIONS = ["1,000", "10d", "1f", "0x10", "inf", "Infinity", "True", "\u0663"]
+NO_NUMBERS = dict.fromkeys([*MISSING, *OTHER_NOTATIONS, "abc", ".", "1e", "1 2", "5\n", "\u00a05", "1e999"])
 
 READINGS = {
     cells.text: {**MISSING, " NA": " NA", "na": "na", " Côte ": " Côte "},
@@ -16,12 +15,12 @@ READINGS = {
         "CH": "CH",
         "007": "007",
         " ch\t": "CH",
-        " é b ": "É B",
-        "　x\n": "X",
+        "\u00a0é b\u2003": "É B",
+        "\u3000x\n": "X",
         "na": "NA",
         " NA": "NA",
         " \t": "",
-        "​x": "​X",
+        "\u200bx": "\u200bX",
     },
     cells.number: {**NO_NUMBERS, "12": 12.0, " 12\t": 12.0, "+5": 5.0, ".5": 0.5, "5.": 5.0, "-1E3": -1000.0},
     cells.whole_number: {
@@ -46,7 +45,7 @@ READINGS = {
         "9223372036854775808": None,
         "1e30": None,
     },
-    cells.comparable_name: {None: None, " Île Verte ": "île verte"},
+    cells.comparable_name: {None: None, "\u00a0Île Verte ": "île verte"},
     cells.is_missing: {**dict.fromkeys(MISSING, True), " ": False, "na": False, "0": False},
 }
 
@@ -61,7 +60,8 @@ def test_reading(spark, configure, reader, ansi):
 
 def test_very_long_cells_are_read_whole(spark):
     padding = " " * 200_000
-    frame = spark.createDataFrame([(f"{padding}a{padding}b{padding}", f"{padding}7{padding}")], "code string, cell string")
+    padded = (f"{padding}a{padding}b{padding}", f"{padding}7{padding}")
+    frame = spark.createDataFrame([padded], "code string, cell string")
     assert frame.select(cells.code("code"), cells.number("cell")).first() == (f"A{padding}B", 7.0)
 
 

@@ -15,7 +15,14 @@ AV,Avalor,2024,Domestic Consumption,6100
 BK,Brakken,2024,Domestic Consumption,4500
 BK,"Brakken,2024,Imports,1
 """,
-    "population": "Source,made up\n\nUpdated,never\n\nCountry Name,Country Code,2024,\nAvalor,AVL,90,\nBrakken,BRK,10,\n",
+    "population": """Source,made up
+
+Updated,never
+
+Country Name,Country Code,2024,
+Avalor,AVL,90,
+Brakken,BRK,10,
+""",
     "countries": "ISO2 CODE;ISO3 CODE;ONU CODE;LABEL EN;geo_point_2d\nAL;AVL;1;Avalor;1, 2\nAV;BRK;2;Brakken;3, 4\n",
     "crosswalk": "usda_code,usda_name,iso3,note\nAV,Avalor,AVL,\nBK,Brakken,BRK,\n",
 }
@@ -60,6 +67,13 @@ def test_the_steps_of_a_run_one_by_one(spark, command, tidy_sources, tidy_wareho
     assert_rows(warehouse.read(tables.MARKET_SCORE), Warehouse(spark, tidy_warehouse).read(tables.MARKET_SCORE))
 
 
+def test_a_corrected_crosswalk_is_staged_on_its_own(command, filled, tmp_path):
+    (tmp_path / "crosswalk.csv").write_text(FILES["crosswalk"])
+    command("stage", filled.root.uri, "--file", f"crosswalk={tmp_path}/crosswalk.csv")
+    assert_rows(filled.read(tables.COFFEE_CROSSWALK), [("AV", "Avalor", "AVL", None), ("BK", "Brakken", "BRK", None)])
+    assert filled.snapshot().holds([tables.COFFEE, tables.POPULATION, tables.COUNTRY_CODES], "first")
+
+
 def test_a_stream_takes_its_lookups_from_the_warehouse(command, filled, tmp_path):
     samples.write_rows(tmp_path / "inbox" / "reports.parquet", samples.REPORT_COLUMNS, samples.tidy().reports)
     command("stream", filled.root.uri, "fact_coffee", tmp_path / "inbox")

@@ -16,14 +16,16 @@ def test_the_map_shows_the_chosen_metric(spark, tidy_warehouse):
 
 
 def test_the_drilldown_shows_the_chosen_country(spark, tidy_warehouse):
-    shown = queries.country_drilldown(spark, tidy_warehouse, "Corma").where("year > 2022").select("year", "metric", "kg")
-    assert_rows(shown, [(2023, "Consumption", 0.6e6), (2024, "Consumption", 0.9e6), (2024, "Production", 18e6)])
+    shown = queries.country_drilldown(spark, tidy_warehouse, "Corma").where("year > 2022")
+    expected = [(2023, "Consumption", 0.6e6), (2024, "Consumption", 0.9e6), (2024, "Production", 18e6)]
+    assert_rows(shown.select("year", "metric", "kg"), expected)
     assert queries.country_drilldown(spark, tidy_warehouse, "Val d'Or").collect() == []
 
 
 def test_without_a_named_top_market_the_first_name_is_selected(spark):
     panel = spark.createDataFrame([("b",), ("B",), (None,)], "country_name string")
-    scores = spark.createDataFrame([(1, "X", None), (1, "Y", "b")], "market_rank int, country_id string, country_name string")
+    tied = [(1, "X", None), (1, "Y", "b")]
+    scores = spark.createDataFrame(tied, "market_rank int, country_id string, country_name string")
     assert views.default_country(panel, scores) == "B"
     assert views.default_country(panel, scores.limit(0)) == "B"
 

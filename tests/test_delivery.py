@@ -39,7 +39,12 @@ def test_coffee_columns_are_found_by_each_header(delivery):
 def test_population_years_come_from_the_header_after_the_preamble(delivery):
     assert_rows(
         staging.population(delivery.population),
-        [("COR", "Corma, Rep.", 2023, 100), (None, "World", 2023, 7), ("AVL", "Avalor", 2024, 5), ("AVL", "Avalor", 1999, -6)],
+        [
+            ("COR", "Corma, Rep.", 2023, 100),
+            (None, "World", 2023, 7),
+            ("AVL", "Avalor", 2024, 5),
+            ("AVL", "Avalor", 1999, -6),
+        ],
     )
 
 
@@ -51,7 +56,8 @@ def test_the_first_line_of_the_first_file_gives_a_country(delivery):
 
 
 def test_crosswalk_cells_stay_text(delivery):
-    assert_rows(staging.crosswalk(delivery.crosswalk), [("007", "Isle", "AVL", "one, two"), ("E4", "Union", None, None)])
+    expected = [("007", "Isle", "AVL", "one, two"), ("E4", "Union", None, None)]
+    assert_rows(staging.crosswalk(delivery.crosswalk), expected)
 
 
 def test_malformed_lines_and_unusable_files_are_set_aside(delivery):

@@ -12,7 +12,7 @@ from beanmart.runtime import checkpoint
 from tests.comparing import assert_rows
 
 
-@pytest.fixture(params=[10_000, 50, 1], ids=["one slice", "some slices", "many slices"])
+@pytest.fixture(params=[10_000, 500, 50, 1], ids=["one slice", "one slice per team", "some slices", "many slices"])
 def any_slicing(request, configure):
     configure(slices.ROWS_PER_SLICE_SETTING, request.param)
 
@@ -32,7 +32,7 @@ def table(spark, rows):
 
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_ranks(any_slicing, rows, table, by):
-    ranked = ordering.with_ranks(table, {"up": F.col("value"), "down": -F.col("value")}, by)
+    ranked = ordering.with_ranks(table.count_groups("team"), {"up": F.col("value"), "down": -F.col("value")}, by)
     expected = []
     for number, team, value in rows:
         group = [other for _, other_team, other in rows if not by or other_team == team]
@@ -54,7 +54,7 @@ def test_running_totals(any_slicing, rows, table):
 
 
 def test_texts_are_numbered_in_code_point_order(spark, any_slicing):
-    names = [start + end for start in ("", " ", "Z", "a", "É", '"', "\\", "￮", "𐐀") for end in "0123456789abcdef"]
+    names = [start + end for start in ("", " ", "Z", "a", "É", '"', "\\", "\uffee", "𐐀") for end in "0123456789abcdef"]
     table = checkpoint(spark.createDataFrame([(name,) for name in names], "name string"))
     numbered = ordering.with_running(table, [F.col("name")], sums={"position": F.lit(1)})
     assert_rows(numbered.select("position", "name"), enumerate(sorted(names), start=1))
