@@ -72,12 +72,16 @@ def number(cell: str) -> Column:
 
 
 def whole_number(cell: str) -> Column:
-    """The cell as an int if it is a number without a fraction that fits in 32 bits, such as ``2020.0``."""
+    """The cell as an int if it is a number without a fraction that fits in 32 bits, such as ``2020.0``.
+
+    Four bytes that read as 1000 or more can only be four digits, so an ordinary year needs no pattern.
+    """
     return F.expr(
-        rf"""CASE WHEN {cell} RLIKE r'\A[0-9]{{1,9}}+\z' THEN cast({cell} AS int)
-                  WHEN {cell} RLIKE {_NUMBER}
-                  THEN if({_double(cell)} = rint({_double(cell)}), try_cast({_double(cell)} AS int), NULL)
-             END"""
+        f"""CASE WHEN octet_length({cell}) = 4 AND {cell} BETWEEN '1000' AND '9999' AND try_cast({cell} AS int) >= 1000
+                 THEN cast({cell} AS int)
+                 WHEN {cell} RLIKE {_NUMBER}
+                 THEN if({_double(cell)} = rint({_double(cell)}), try_cast({_double(cell)} AS int), NULL)
+            END"""
     )
 
 

@@ -26,24 +26,20 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     """Join distinct ``rows`` to a ``lookup`` that has few rows per key, spreading each key over many tasks.
 
     A lookup row is repeated only for the salts that occur with its key, so rare keys are not multiplied.
-    The lookup must not hold a null key. Rows with one are spread like any others, and match nothing.
+    Finding those salts reads the rows a second time.
     """
     salted = rows.withColumn("_salt", salt(rows))
-    # Null-safe joins add no filter to either reading of the rows, so both can share one shuffle.
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    same_salt = F.col("_salt").eqNullSafe(F.col("_used_salt"))
-    used_salts = salted.select(F.col(key).alias("_key"), F.col("_salt").alias("_used_salt")).distinct()
-    spread = used_salts.join(lookup, same_key).drop(key)
-    return salted.join(spread, same_key & same_salt, how).drop("_salt", "_key", "_used_salt")
+    spread = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(spread, [key, "_salt"], how).drop("_salt")
 
 
-def splittable_key(key: str) -> Column:
-    """A copy of a grouping key, for joins in which the other side may have a hot key.
+def splittable_key(key: str, name: str) -> Column:
+    """A named copy of a grouping key, for joins in which the other side may have a hot key.
 
     Adaptive execution splits a hot key over several tasks only if the join shuffles both sides itself. Spark
     does not know that the rows are already partitioned by this copy, so it does.
     """
-    return F.explode(F.array(key))
+    return F.explode(F.array(key)).alias(name)
 
 
 def weigh(frame: DataFrame) -> Counted:

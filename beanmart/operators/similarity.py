@@ -59,6 +59,11 @@ def nearest_names(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET
     return best.select("name", "best.candidate", "best.distance")
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Share out rows that are about to multiply. Spark would go by their present size, and use too few tasks."""
+    return names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _buckets(names: DataFrame, changes: Sequence[int]) -> DataFrame:
     """The buckets of each name, if each left-out segment were longer by one of ``changes`` than a known name's."""
     cuts = ", ".join(
@@ -80,15 +85,14 @@ def _buckets(names: DataFrame, changes: Sequence[int]) -> DataFrame:
         return F.xxhash64(known_length, first, second, head, middle, tail)
 
     buckets = F.array_distinct(F.transform(F.expr(f"array({cuts})"), bucket))
-    return names.withColumn("_length", F.length(name)).select(*names.columns, F.explode(buckets).alias("bucket"))
+    measured = _spread(names).withColumn("_length", F.length(name))
+    return measured.select(*names.columns, F.explode(buckets).alias("bucket"))
 
 
 def _patterns(names: DataFrame) -> DataFrame:
     """Every ``pattern`` of each name, as the array of the pieces around its holes."""
-    # The rows are about to multiply, so they are spread over the cluster first.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = {"pieces": F.array().cast("array<string>"), "rest": F.col("name")}
-    by_holes = [names.repartition(tasks, "name").withColumns(whole)]
+    by_holes = [_spread(names).withColumns(whole)]
 
     # An even number is a hole between two characters, an odd number a hole in place of one.
     holes = F.explode(F.sequence(F.lit(0), F.length("rest") * 2))

@@ -24,7 +24,7 @@ VOLUME_COLUMNS = tuple(VOLUMES.values())
 
 def dim_country(country_codes: DataFrame) -> DataFrame:
     """The one identity through which coffee and population figures meet; ``country_id`` is the ``iso3``."""
-    return country_codes.where("iso3 IS NOT NULL").select(splittable_key("iso3").alias("country_id"), "*")
+    return country_codes.where("iso3 IS NOT NULL").select(splittable_key("iso3", "country_id"), "*")
 
 
 def _listing_counts(crosswalk: DataFrame) -> DataFrame:

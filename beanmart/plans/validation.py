@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.operators.joins import salted_lookup
+from beanmart.operators.joins import splittable_key
 from beanmart.operators.reshape import stack
 from beanmart.plans.core import listed_codes
 from beanmart.warehouse import tables
@@ -18,14 +18,13 @@ COUNTED_TABLES = (*tables.STAGING, *tables.CORE, tables.CONSUMPTION_PER_CAPITA,
 
 def _spellings_without(named_codes: DataFrame, known_codes: DataFrame) -> DataFrame:
     """The distinct pairs of a code and a name whose code is not among the known ones."""
-    spellings = named_codes.toDF("code", "source_name").distinct()
-    return salted_lookup(spellings, known_codes.toDF("code"), "code", "left_anti")
+    return named_codes.toDF("code", "source_name").distinct().join(known_codes.toDF("code"), "code", "left_anti")
 
 
 def unmatched_coffee_codes(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` whose code is not listed, or has a listing that reaches no country."""
     resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings")
-    return _spellings_without(coffee.select("usda_code", "usda_name"), resolved.select("usda_code"))
+    return _spellings_without(coffee.select("usda_code", "usda_name"), resolved.select(splittable_key("usda_code", "code")))
 
 
 def unmatched_population_codes(population: DataFrame, countries: DataFrame) -> DataFrame:

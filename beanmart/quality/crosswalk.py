@@ -53,6 +53,7 @@ def name_mismatches(crosswalk: DataFrame, countries: DataFrame, max_share: float
         salted_lookup(listings, countries.select("country_id", "country_name"), "country_id")
         .withColumn("distance", cells.once(F.levenshtein(listed, own)))
         .where(F.col("distance") > F.greatest(F.length(listed), F.length(own)) * max_share)
+        .select(*listings.columns, "country_name", "distance")
     )
 
 
@@ -63,7 +64,7 @@ def _lookalikes(countries: DataFrame) -> DataFrame:
 
 def collisions(coffee: DataFrame, links: DataFrame, countries: DataFrame) -> DataFrame:
     """Each code that belongs to one country but is the ``iso2`` of another, and the consumption at stake."""
-    at_stake = code_usage(coffee).select(splittable_key("usda_code").alias("usda_code"), "consumption_kg")
+    at_stake = code_usage(coffee).select(splittable_key("usda_code", "usda_code"), "consumption_kg")
     owners = (
         salted_lookup(links.drop("listings"), countries.select("country_id", "country_name"), "country_id")
         .withColumnsRenamed({"country_id": "true_country_id", "country_name": "true_name"})

@@ -32,7 +32,7 @@ UNUSABLE_FILE = "needed column missing"
 
 _BLANK = r"\A[ \t]*+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_PART_FILE = r"/part-([0-9]{5,6})(?:[-.][^/]*)?\z"
+_PART_NUMBER = r"\Apart-([0-9]{5,6})\b"
 _BYTES_PER_PART = 2**42
 
 
@@ -53,14 +53,15 @@ class FileFormat:
 def read_lines(spark: SparkSession, kind: str, path: str, in_parts: bool = False) -> DataFrame:
     """The lines of a file, or of all files under a folder or glob.
 
-    With ``in_parts``, a folder of ``part-00000``, ``part-00001`` and so on is one long file cut into pieces.
+    With ``in_parts``, each folder is one long file, cut into ``part-00000``, ``part-00001`` and so on.
     ``line_id`` depends on how Spark splits the input, so the lines are checkpointed for all later passes.
     """
     uri, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    name = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     if in_parts:
-        name = F.regexp_replace(name, _PART_FILE, "")
-        block += or_zero(F.regexp_extract(uri, _PART_FILE, 1).try_cast("bigint")) * _BYTES_PER_PART
+        part = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("bigint")
+        block += F.coalesce(part, F.raise_error(F.concat(uri, F.lit(" is no numbered part")))) * _BYTES_PER_PART
+        uri = F.replace(uri, F.concat(F.lit("/"), "_metadata.file_name"))
+    name = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.lit(kind).alias("file_kind"),
         name.alias("file_name"),

@@ -29,6 +29,11 @@ READINGS = {
         " 2020.0 ": 2020,
         "2.02e3": 2020,
         "2020.5": None,
+        "007": 7,
+        "1e03": 1000,
+        "20.5": None,
+        "202\n": None,
+        "20x0": None,
         "2147483647": 2**31 - 1,
         "2147483648": None,
         "-2147483648": -(2**31),

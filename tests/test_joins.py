@@ -40,7 +40,7 @@ def test_adaptive_execution_splits_a_hot_key_against_a_grouped_side(configure, s
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     grouped = lookup.selectExpr("key DIV 4 AS key").distinct()
     assert "skew=true" not in final_plan(skewed.join(grouped, "key"))
-    assert "skew=true" in final_plan(skewed.join(grouped.select(joins.splittable_key("key").alias("key")), "key"))
+    assert "skew=true" in final_plan(skewed.join(grouped.select(joins.splittable_key("key", "key")), "key"))
 
 
 def test_a_side_is_broadcast_by_its_bytes_not_by_its_rows(spark, skewed):
