@@ -22,7 +22,7 @@ from beanmart.sources.delivery import FORMATS, Delivery
 from beanmart.sources.raw import SourceFolder, Sources
 from beanmart.streaming.streams import STREAMS, start_stream
 from beanmart.warehouse.catalog import register_views
-from beanmart.warehouse.store import TableNotBuilt, Warehouse
+from beanmart.warehouse.store import ConcurrentChange, TableNotBuilt, Warehouse
 from beanmart.warehouse.transfer import BrokenExport, export_warehouse, restore_warehouse
 
 log = logging.getLogger("beanmart")
@@ -31,6 +31,7 @@ log = logging.getLogger("beanmart")
 EXPECTED_ERRORS = (
     AnalysisException,
     BrokenExport,
+    ConcurrentChange,
     FileExistsError,
     KeyViolation,
     TableNotBuilt,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import or_zero, percent
@@ -46,9 +46,8 @@ def volume_reconciliation(coffee: DataFrame, links: DataFrame, fact_population:
 
 
 def coverage_by_year(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
-    """Per year, how many countries have a consumption, a population, and both. The window sees one row per year."""
-    scored_year = F.max(F.when(F.col("with_both") > 0, F.col("year"))).over(Window.partitionBy())
-    return (
+    """Per year, how many countries have a consumption, a population, and both; the last year with both is scored."""
+    counts = (
         core.join_facts(fact_population, fact_coffee, "full")
         .groupBy("year")
         .agg(
@@ -57,8 +56,9 @@ def coverage_by_year(fact_coffee: DataFrame, fact_population: DataFrame) -> Data
             F.count_if(F.isnotnull(CONSUMPTION) & F.isnotnull("population")).alias("with_both"),
         )
         .withColumn("covered_pct", percent("with_both", "with_consumption"))
-        .withColumn("is_reference_year", F.col("year").eqNullSafe(scored_year))
     )
+    saved = checkpoint(counts, latest=F.max(F.when(F.col("with_both") > 0, F.col("year"))))
+    return saved.frame.withColumn("is_reference_year", F.col("year").eqNullSafe(saved.measured["latest"]))
 
 
 def _either_figure(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:

@@ -45,6 +45,6 @@ def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
     revised = merge_figures(warehouse, stored, winners)
     links = broadcast_if_small(weigh(PublishedModel(snapshot).links))
     touched = figures.touched_facts(warehouse.read_version(revised), winners.frame, links)
-    warehouse.publish(revised, merge_facts(warehouse, facts, touched))
+    warehouse.publish(revised, merge_facts(warehouse, facts, touched), based_on=snapshot)
     build_model(warehouse, facts.run_id, ANALYTICS_STEPS)
     return warehouse.snapshot()

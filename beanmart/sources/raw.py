@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beanmart.folder import Folder
+from beanmart.runtime import in_parallel
 from beanmart.sources.delivery import Delivery
 
 REPORT_SCHEMA = (
@@ -74,8 +75,10 @@ class SourceFolder:
 
     def check_columns(self) -> None:
         """Raise ``ValueError`` if an input of the warehouse lacks a declared column, which would read as null."""
-        for name in ("coffee_reports", "code_crosswalk", "country_list"):
-            if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(self.whole_table(name).columns):
+        names = ("coffee_reports", "code_crosswalk", "country_list")
+        found = in_parallel(self.spark, (partial(self.whole_table, name) for name in names))
+        for name, table in zip(names, found, strict=True):
+            if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns):
                 raise ValueError(f"{name} in {self.path} lacks the columns {sorted(lacking)}")
 
     @cached_property

@@ -82,7 +82,7 @@ def start(
             batch_rows.write.format("noop").mode("append").save()
         else:
             versions = update(Batch(batch_rows, number, snapshot))
-            warehouse.publish(*(replace(version, batch_id=number) for version in versions))
+            warehouse.publish(*(replace(version, batch_id=number) for version in versions), based_on=snapshot)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -45,6 +45,13 @@ class TableNotBuilt(LookupError):
         super().__init__(f"{table.name} is not in {root}: build the warehouse first (python -m beanmart run)")
 
 
+class ConcurrentChange(Exception):
+    """Another job published a table while this one was working out its next version."""
+
+    def __init__(self, table: str):
+        super().__init__(f"{table} was changed by another job in the meantime: run this one again")
+
+
 @dataclass(frozen=True)
 class Version:
     """One written state of a table, and the run or stream batch that wrote it.
@@ -180,9 +187,20 @@ class Warehouse:
             return current
         return replace(current, patches=(*current.patches, patch.folder), patch_rows=current.patch_rows + patch.rows)
 
-    def publish(self, *versions: Version) -> None:
-        """Make written versions visible, all in the same instant."""
-        self._commit(lambda latest: latest.including(*versions).versions.values())
+    def publish(self, *versions: Version, based_on: Snapshot | None = None) -> None:
+        """Make written versions visible, all in the same instant.
+
+        Versions that build on their predecessors name the snapshot they are ``based_on``. If one of those tables
+        has changed since, ``ConcurrentChange`` is raised rather than that change being lost.
+        """
+
+        def change(latest: Snapshot) -> Iterable[Version]:
+            for name in (version.table for version in versions):
+                if based_on and latest.versions.get(name) != based_on.versions.get(name):
+                    raise ConcurrentChange(name)
+            return latest.including(*versions).versions.values()
+
+        self._commit(change)
         for version in versions:
             log.info("published %s", version)
 

@@ -51,6 +51,17 @@ def test_concurrent_commits_lose_nothing(spark, warehouse, notes):
     assert warehouse.snapshot().holds(many)
 
 
+def test_of_two_upserts_on_one_version_the_later_is_refused(warehouse, notes):
+    warehouse.store(NOTES, notes(0, 1, "old"))
+    seen = warehouse.snapshot()
+    quick, slow = (warehouse.write_upsert(NOTES, seen.version(NOTES), notes(row, row + 1, "new")) for row in (1, 2))
+    warehouse.store(DRAFTS, notes(0, 1, "another table"))
+    warehouse.publish(quick, based_on=seen)
+    with pytest.raises(store.ConcurrentChange):
+        warehouse.publish(slow, based_on=seen)
+    assert_rows(warehouse.read(NOTES), [(0, "old"), (1, "new")])
+
+
 def test_upserts_write_only_changes_and_are_folded_now_and_then(monkeypatch, warehouse, notes):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
     first = version = warehouse.write(NOTES, notes(0, 40, "first"))

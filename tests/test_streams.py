@@ -21,8 +21,8 @@ from tests.comparing import assert_matches_sql, assert_rows
 class CrashingWarehouse(Warehouse):
     """Ends the stream after a batch is published and before Spark has noted it, so that Spark repeats the batch."""
 
-    def publish(self, *versions):
-        super().publish(*versions)
+    def publish(self, *versions, based_on=None):
+        super().publish(*versions, based_on=based_on)
         raise RuntimeError("stopped")
 
 
