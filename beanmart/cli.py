@@ -33,6 +33,7 @@ EXPECTED_ERRORS = (
     BrokenExport,
     ConcurrentChange,
     FileExistsError,
+    FileNotFoundError,
     KeyViolation,
     TableNotBuilt,
     TooFewMarkets,

@@ -11,17 +11,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.dashboard import views
-from beanmart.plans.model import Model, open_model
+from beanmart.plans.model import open_model
 from beanmart.runtime import in_parallel
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
-from beanmart.warehouse.tables import CONSUMPTION_PER_CAPITA, COUNTRY_DRILLDOWNS, GLOBAL_TREND, MARKET_SCORE, Table
+from beanmart.warehouse.tables import (
+    CONSUMPTION_PER_CAPITA,
+    CORE,
+    COUNTRY_DRILLDOWNS,
+    GLOBAL_TREND,
+    MARKET_SCORE,
+    Table,
+)
 
 
 def _published(spark: SparkSession, folder: str, *needed: Table) -> list[DataFrame]:
     """The needed tables, all as of one commit."""
     snapshot = Warehouse(spark, folder).snapshot()
-    if not snapshot.number and SourceFolder(spark, folder).exists():
+    if not snapshot.number and SourceFolder(spark, folder).holds("coffee_reports"):
         snapshot = _publish_to_scratch(spark, folder, needed)
     return [snapshot.read(table) for table in needed]
 
@@ -29,7 +36,7 @@ def _published(spark: SparkSession, folder: str, *needed: Table) -> list[DataFra
 def _publish_to_scratch(spark: SparkSession, folder: str, needed: tuple[Table, ...]) -> Snapshot:
     model, scratch = open_model(spark, folder, demand_only=needed == (GLOBAL_TREND,)), Warehouse.at(spark)
     if len(needed) > 1:
-        model = Model(given={CONSUMPTION_PER_CAPITA: model.panel})
+        model.save(CORE)
 
     def write(table: Table) -> Version:
         return scratch.write(table, model[table])
@@ -80,5 +87,5 @@ def country_drilldown(spark: SparkSession, folder: str, country_name: str | None
 
 def all_country_drilldowns(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the drill-down series of every country as one table, for a dashboard to look up."""
-    series = views.drilldowns(open_model(spark, folder).history)
+    series = views.drilldowns(open_model(spark, folder).named_history)
     return Warehouse.at(spark, warehouse_dir).store(COUNTRY_DRILLDOWNS, series)

@@ -29,7 +29,8 @@ def calendar_growth(history: DataFrame) -> DataFrame:
     standard_span = F.col("year") - F.lag("year", 5).over(years)
     spanned = history.where(HAS_CONSUMPTION).withColumn("standard_span_years", standard_span)
     rates = analytics.with_growth_since(spanned, {span: years_away(CONSUMPTION, -span, years) for span in GROWTH_SPANS})
-    return analytics.in_latest_year(rates.select("country_id", "year", *GROWTH_COLUMNS, "standard_span_years")).frame
+    last_rows = analytics.last_rows(rates).select("country_id", "year", *GROWTH_COLUMNS, "standard_span_years")
+    return analytics.in_latest_year(last_rows).frame
 
 
 def _base_year() -> Column:

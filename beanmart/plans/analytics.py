@@ -1,7 +1,7 @@
 """The analytics layer: the country-by-year panel, and the trends of the world and of each country.
 
-A *history* is the panel with or without its ``is_latest_year`` flag. Finding that year takes a pass of its own,
-so functions that need no flag ask only for a history.
+The *history* has the rows and figures of the panel. The country details take another join and the latest year
+another pass, so a function that needs neither asks only for a history. The panel serves as one too.
 """
 
 from __future__ import annotations
@@ -24,20 +24,25 @@ GROWTH_SPANS = (1, 5, 10)
 GROWTH_COLUMNS = ("yoy_pct", "cagr_5y_pct", "cagr_10y_pct")
 
 
-def history(fact_coffee: DataFrame, fact_population: DataFrame, countries: DataFrame) -> DataFrame:
+def history(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
     """One row per country and year that has both a coffee row and a population, with kilograms per person."""
     per_capita = measures.per_person(CONSUMPTION, "population").alias("per_capita_kg")
-    joined = join_facts(fact_population, fact_coffee).join(countries, "country_id")
-    return joined.select(*COUNTRY_COLUMNS, "year", *VOLUME_COLUMNS, "population", per_capita)
+    joined = join_facts(fact_population, fact_coffee)
+    return joined.select("country_id", "year", *VOLUME_COLUMNS, "population", per_capita)
 
 
-def consumption_per_capita(history: DataFrame) -> DataFrame:
-    """The panel: the history with ``is_latest_year``, which marks the last year that has any consumption.
+def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Put each country's name, codes and position in front of its rows."""
+    return countries.select(*COUNTRY_COLUMNS).join(rows, "country_id")
+
+
+def consumption_per_capita(named_history: DataFrame) -> DataFrame:
+    """The panel: the history with its countries and ``is_latest_year``, the last year that has any consumption.
 
     A year that is reported before its population is known is not in the history, so it never becomes
     "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
     """
-    saved = checkpoint(history, latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
+    saved = checkpoint(named_history, latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
     return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
 
 
@@ -47,13 +52,14 @@ def latest_year(panel: DataFrame) -> int | None:
     return row.year if row else None
 
 
-def in_latest_year(reported: DataFrame) -> Counted:
-    """Of history rows that all have a consumption, those of the latest year, found without the flag.
+def last_rows(reported: DataFrame) -> DataFrame:
+    """Of history rows that all have a consumption, each country's last."""
+    return reported.withColumn("_next", F.lead("year").over(country_years())).where("_next IS NULL").drop("_next")
 
-    Only a country's last row can be one of them, so no more is saved to find out which year that is.
-    """
-    last_rows = reported.withColumn("_next", F.lead("year").over(country_years())).where("_next IS NULL")
-    saved = checkpoint(last_rows.drop("_next"), latest=F.max("year"))
+
+def in_latest_year(last_of_each: DataFrame) -> Counted:
+    """The countries' last rows that lie in the latest year. This finds that year without saving the whole panel."""
+    saved = checkpoint(last_of_each, latest=F.max("year"))
     return saved.derive(saved.frame.where(F.col("year") == saved.measured["latest"]))
 
 
@@ -98,9 +104,6 @@ def with_growth(history: DataFrame) -> DataFrame:
     return with_growth_since(history.where(HAS_CONSUMPTION), earlier)
 
 
-def market_growth(history: DataFrame) -> DataFrame:
-    """The momentum of each country that reports in the latest year."""
-    columns = ["country_id", "country_name", "year", CONSUMPTION, "per_capita_kg", *GROWTH_COLUMNS]
-    if "is_latest_year" in history.columns:
-        return with_growth(history).where("is_latest_year").select(columns)
-    return in_latest_year(with_growth(history).select(columns)).frame
+def market_growth(latest: DataFrame) -> DataFrame:
+    """The momentum of each country that reports in the latest year, given that year's rows with their growth."""
+    return latest.select("country_id", "country_name", "year", CONSUMPTION, "per_capita_kg", *GROWTH_COLUMNS)

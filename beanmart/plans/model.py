@@ -21,9 +21,9 @@ from beanmart.warehouse.tables import Table
 class Model:
     """Any table of the model as a DataFrame: ``model[tables.MARKET_SCORE]``.
 
-    A table that is ``given`` is taken as it is. Any other is derived on first use from the tables before it,
-    down to the raw ``sources``. So the same wiring serves a one-off question on raw data and a what-if
-    with one table swapped.
+    A table is derived on first use from the tables before it, down to the raw ``sources``. A staging or core
+    table that is ``given`` is taken as it is. So the same wiring serves a one-off question on raw data and a
+    what-if with one table swapped.
     """
 
     def __init__(self, sources: Sources | None = None, given: Mapping[Table, DataFrame] | None = None):
@@ -68,11 +68,11 @@ class Model:
             case tables.FACT_POPULATION:
                 return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
             case tables.CONSUMPTION_PER_CAPITA:
-                return analytics.consumption_per_capita(self._joined_facts)
+                return analytics.consumption_per_capita(self.named_history)
             case tables.GLOBAL_TREND:
                 return analytics.global_trend(self.history)
             case tables.MARKET_GROWTH:
-                return analytics.market_growth(self.history)
+                return analytics.market_growth(self.latest.frame)
             case tables.MARKET_SCORE:
                 return scoring.market_score(self.markets)
             case tables.UNMATCHED_CODES:
@@ -84,25 +84,26 @@ class Model:
                 return validation.validation_report(row_counts, latest_year, self[tables.UNMATCHED_CODES])
         raise KeyError(f"{table.name} is not a table of the model")
 
-    @cached_property
-    def _joined_facts(self) -> DataFrame:
-        return analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION], self[tables.DIM_COUNTRY])
-
     @cached_property
     def links(self) -> DataFrame:
         """Which source code counts for which country, and how many times."""
         return core.code_links(self[tables.COFFEE_CROSSWALK], self[tables.DIM_COUNTRY])
 
+    @property
+    def history(self) -> DataFrame:
+        """The panel's figures, for a single pass that needs no country details and no ``is_latest_year``."""
+        return analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])
+
+    @property
+    def named_history(self) -> DataFrame:
+        """The history with the country details."""
+        return analytics.with_countries(self.history, self[tables.DIM_COUNTRY])
+
     @property
     def panel(self) -> DataFrame:
         """The country-by-year table. It is saved on first use, so it is cheap to read several times."""
         return self[tables.CONSUMPTION_PER_CAPITA]
 
-    @property
-    def history(self) -> DataFrame:
-        """The panel for a single pass that does not need ``is_latest_year``. Nothing is saved for it."""
-        return self.panel if tables.CONSUMPTION_PER_CAPITA in self._frames else self._joined_facts
-
     @cached_property
     def reported(self) -> DataFrame:
         """Every consumption figure with its country, year and population, and the ``latest_year``. Cheap to read."""
@@ -112,8 +113,9 @@ class Model:
 
     @cached_property
     def latest(self) -> Counted:
-        """The latest year's rows that have a consumption, with their growth."""
-        return analytics.in_latest_year(analytics.with_growth(self.history))
+        """The latest year's rows that have a consumption, with their growth and country details."""
+        last_rows = analytics.last_rows(analytics.with_growth(self.history))
+        return analytics.in_latest_year(analytics.with_countries(last_rows, self[tables.DIM_COUNTRY]))
 
     @property
     def markets(self) -> Counted:
@@ -147,10 +149,20 @@ class PublishedModel(Model):
     def _obtain(self, table: Table) -> DataFrame:
         return self.snapshot.read(table)
 
+    def plan(self, table: Table) -> DataFrame:
+        # Here ``latest`` reads the stored growth table, so that table itself comes straight from the panel.
+        if table == tables.MARKET_GROWTH:
+            return analytics.market_growth(analytics.with_growth(self.panel).where("is_latest_year"))
+        return super().plan(table)
+
     @property
     def history(self) -> DataFrame:
         return self.panel
 
+    @property
+    def named_history(self) -> DataFrame:
+        return self.panel
+
     @cached_property
     def reported(self) -> DataFrame:
         latest_year = F.lit(analytics.latest_year(self.panel)).cast("int")

@@ -24,7 +24,8 @@ def _spellings_without(named_codes: DataFrame, known_codes: DataFrame) -> DataFr
 def unmatched_coffee_codes(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` whose code is not listed, or has a listing that reaches no country."""
     resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings")
-    return _spellings_without(coffee.select("usda_code", "usda_name"), resolved.select(splittable_key("usda_code", "code")))
+    resolved_codes = resolved.select(splittable_key("usda_code", "code"))
+    return _spellings_without(coffee.select("usda_code", "usda_name"), resolved_codes)
 
 
 def unmatched_population_codes(population: DataFrame, countries: DataFrame) -> DataFrame:

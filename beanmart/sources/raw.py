@@ -59,19 +59,23 @@ class SourceFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.root = Folder(spark, path)
 
-    def exists(self) -> bool:
-        """Whether the folder holds coffee reports."""
-        return Folder(self.spark, self.path).exists("coffee_reports.parquet")
+    def holds(self, name: str) -> bool:
+        return self.root.exists(f"{name}.parquet")
+
+    def _location(self, name: str) -> str:
+        if not self.holds(name):
+            raise FileNotFoundError(f"the raw table {name}.parquet is needed, but is not in {self.root.uri}")
+        return self.root.path(f"{name}.parquet")
 
     def whole_table(self, name: str) -> DataFrame:
         """A table with whichever columns its files have."""
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.parquet(self._location(name))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table. Declaring them spares a Spark job that looks into the files."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
 
     def check_columns(self) -> None:
         """Raise ``ValueError`` if an input of the warehouse lacks a declared column, which would read as null."""
@@ -79,7 +83,7 @@ class SourceFolder:
         found = in_parallel(self.spark, (partial(self.whole_table, name) for name in names))
         for name, table in zip(names, found, strict=True):
             if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns):
-                raise ValueError(f"{name} in {self.path} lacks the columns {sorted(lacking)}")
+                raise ValueError(f"{name} in {self.root.uri} lacks the columns {sorted(lacking)}")
 
     @cached_property
     def coffee(self) -> DataFrame:
@@ -87,7 +91,7 @@ class SourceFolder:
 
     @cached_property
     def population(self) -> DataFrame:
-        wide = self.spark.read.parquet(f"{self.path}/population_wide.parquet", mergeSchema=True)
+        wide = self.spark.read.parquet(self._location("population_wide"), mergeSchema=True)
         return population_series(wide)
 
     @cached_property

@@ -83,6 +83,8 @@ def test_a_stream_takes_its_lookups_from_the_warehouse(command, filled, tmp_path
 def test_mistakes_end_with_a_message(command, caplog, warehouse, tidy_warehouse):
     command("build", warehouse.root.uri, status=1)
     assert "build the warehouse first" in caplog.text
+    command("report", tidy_warehouse, "key_violations", status=1)
+    assert "the raw table coffee_reports.parquet is needed" in caplog.text
     command("report", tidy_warehouse, "top_markets", "colour=red", status=1)
     assert "top_markets has no options ['colour']" in caplog.text
 

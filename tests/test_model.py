@@ -122,5 +122,5 @@ def test_a_question_about_demand_reads_only_what_it_needs(spark, configure, gene
 
 def test_the_panel_forces_no_broadcast_and_stays_in_the_jvm(spark, configure, generated_sources):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = final_plan(Model(SourceFolder(spark, generated_sources)).history)
+    plan = final_plan(Model(SourceFolder(spark, generated_sources)).named_history)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
