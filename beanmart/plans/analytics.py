@@ -36,13 +36,13 @@ def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
     return countries.select(*COUNTRY_COLUMNS).join(rows, "country_id")
 
 
-def consumption_per_capita(named_history: DataFrame) -> DataFrame:
+def consumption_per_capita(history: DataFrame, countries: DataFrame) -> DataFrame:
     """The panel: the history with its countries and ``is_latest_year``, the last year that has any consumption.
 
     A year that is reported before its population is known is not in the history, so it never becomes
     "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
     """
-    saved = checkpoint(named_history, latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
+    saved = checkpoint(with_countries(history, countries), latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
     return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
 
 

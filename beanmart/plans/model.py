@@ -68,7 +68,8 @@ class Model:
             case tables.FACT_POPULATION:
                 return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
             case tables.CONSUMPTION_PER_CAPITA:
-                return analytics.consumption_per_capita(self.named_history)
+                history = analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])
+                return analytics.consumption_per_capita(history, self[tables.DIM_COUNTRY])
             case tables.GLOBAL_TREND:
                 return analytics.global_trend(self.history)
             case tables.MARKET_GROWTH:
