@@ -1,9 +1,8 @@
 """Streams over arriving coffee reports. The other sources are fixed lookups, read once when a stream is set up.
 
-A late row counts however old its year is, so there is no watermark. The two streams that join lookups keep
-their state in the stored table: each batch goes through the same plan as a full run, which sums a hot code
-before any join, and the result is added to what is stored. An aggregate in Spark's state could come only
-after the joins.
+A late row counts however old its year is, so there is no watermark. The stored table is the state: each
+batch goes through the same plan as a full run, which sums a hot code before any join, and the result is added
+to what is stored. An aggregate in Spark's own state could come only after the joins.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beanmart.functions.measures import or_zero
 from beanmart.operators.joins import broadcast_if_small, matching, weigh
-from beanmart.operators.keys import overlay
 from beanmart.plans import analytics, core, staging
 from beanmart.plans.analytics import CONSUMPTION, HAS_CONSUMPTION
 from beanmart.plans.model import Model
@@ -112,19 +110,29 @@ def start_unmatched_codes(
 ) -> StreamingQuery:
     """Keep in ``live.unmatched_codes`` each code that reaches no country, why, and the volume being lost.
 
-    Spark's state holds the totals of every code. The stored codes are judged again in each batch, so a stream
-    that is resumed with a corrected crosswalk lets go of those that now resolve.
+    The stored codes are judged again in each batch, so a stream that is resumed with a corrected crosswalk lets
+    go of those that now resolve.
     """
     table, listed = tables.LIVE_UNMATCHED_CODES, lookups.listed_codes
     has_target = F.col("has_target")
     reason = F.when(has_target.isNull(), "not listed").when(has_target, "unknown target").otherwise("no target")
 
     def update(batch: Batch) -> list[Version]:
-        usage = overlay([batch.stored(table, like=batch.rows), batch.rows], ["usda_code"])
+        added = core.code_usage(batch.rows)
+        usage = (
+            added.unionByName(batch.stored(table, like=added))
+            .groupBy("usda_code")
+            .agg(
+                F.sum("report_rows").alias("report_rows"),
+                F.sum("consumption_kg").alias("consumption_kg"),
+                F.min("first_year").alias("first_year"),
+                F.max("last_year").alias("last_year"),
+            )
+        )
         lost = usage.join(listed, "usda_code", "left").where(or_zero("resolved_listings") == 0)
         return [batch.write(table, lost.select("usda_code", reason.alias("reason"), *usage.columns[1:]))]
 
-    return feed.start(core.code_usage(_cleaned(reports)), warehouse, table, update, interval)
+    return feed.start(_cleaned(reports), warehouse, table, update, interval)
 
 
 def _cleaned(reports: DataFrame) -> DataFrame:
