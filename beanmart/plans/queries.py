@@ -51,7 +51,7 @@ def stage_crosswalk(spark: SparkSession, folder: str, warehouse_dir: str | None
 
 
 def dim_country(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The country dimension."""
+    """The country dimension, the one identity through which coffee and population figures meet."""
     return _replace(tables.DIM_COUNTRY, spark, folder, warehouse_dir)
 
 

@@ -79,9 +79,9 @@ def test_a_run_that_stops_in_a_write_resumes_after_its_finished_steps(
 ):
     sources, sound_panel = SourceFolder(spark, tidy_sources), analytics.consumption_per_capita
 
-    def failing_panel(history):
+    def failing_panel(history, countries):
         year = F.when(F.col("year") < 2024, F.col("year")).otherwise(F.raise_error("stopped"))
-        return sound_panel(history).withColumn("year", year)
+        return sound_panel(history, countries).withColumn("year", year)
 
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="stopped"):
         patch.setattr(analytics, "consumption_per_capita", failing_panel)
