@@ -40,6 +40,10 @@ class Folder:
         """Rename a file, unless the new name is taken."""
         return not self.exists(to) and self._files.rename(self._at(relative), self._at(to))
 
+    def remove_at_exit(self) -> None:
+        """Have this folder removed when the application ends. Only for one that the caller has just made."""
+        self._files.deleteOnExit(self._at(""))
+
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._at(relative))
         try:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beanmart.operators.joins import salted_lookup
 from beanmart.operators.slices import slice_count
-from beanmart.runtime import checkpoint
+from beanmart.runtime import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = checkpoint(_choose_leaders(remaining.frame, seed=len(merges))).frame
         merges.append(merge)
         half_moved = checkpoint(_move(remaining.frame, "a", merge).distinct()).frame
-        remaining = checkpoint(_without_loops_and_repeats(_move(half_moved, "b", merge)))
+        remaining = scratch_table(_without_loops_and_repeats(_move(half_moved, "b", merge)))
 
     # The merges are undone from the last to the first, so each join is only as large as its own pass.
     labels = checkpoint(_union_find(remaining.frame).select("node", _label(len(merges)).alias("label"))).frame

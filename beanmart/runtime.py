@@ -75,7 +75,7 @@ class Counted:
 
     def saved(self) -> Counted:
         """The same rows, exactly counted and cheap to read several times."""
-        return self if self.is_saved else checkpoint(self.frame)
+        return self if self.is_saved else scratch_table(self.frame)
 
 
 def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
@@ -88,6 +88,19 @@ def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
     return Counted(saved, measured.pop("_rows"), is_saved=True, measured=measured)
 
 
+def scratch_table(frame: DataFrame) -> Counted:
+    """Write ``frame`` as Parquet into the shared folder, where it stays until the application ends.
+
+    A loop needs this rather than ``checkpoint``. A checkpoint keeps Spark's estimate of its size, which every
+    join multiplies, and after some passes that number has so many digits that planning stalls.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    folder = Folder(spark, scratch_folder(spark, "table"))
+    frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder.uri)
+    folder.remove_at_exit()
+    return Counted(spark.read.schema(frame.schema).parquet(folder.uri), observation.get["rows"], is_saved=True)
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``start(action, *arguments)``, which submits Spark work without waiting. The block ends when all has."""

@@ -1,5 +1,6 @@
 """Scratch space, checkpoints and concurrent actions."""
 
+import re
 from functools import partial
 
 import pytest
@@ -17,6 +18,14 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, configure, t
     assert str(tmp_path) in runtime.scratch_folder(spark, "work")
 
 
+def test_a_scratch_table_forgets_the_size_that_joins_suggested(spark, capsys):
+    rows = spark.range(1000)
+    joined = runtime.scratch_table(rows.join(rows, "id").join(rows, "id").join(rows, "id"))
+    assert (joined.rows, joined.frame.count()) == (1000, 1000)
+    joined.frame.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(runtime, "CHECKPOINT_SETTING", "spark.beanmart.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
