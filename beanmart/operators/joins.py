@@ -17,20 +17,23 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_VALUE = 32
 
 
-def salt(frame: DataFrame, salts: int = SALTS) -> Column:
+def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
     """A number below ``salts`` that follows from a row's values alone, so a repeated task draws the same one."""
-    return F.pmod(F.xxhash64(*frame.columns), F.lit(salts))
+    return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join distinct ``rows`` to a ``lookup`` that has few rows per key, spreading each key over many tasks.
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has few rows per key, spreading each key over many tasks.
 
-    A lookup row is repeated only for the salts that occur with its key, so rare keys are not multiplied.
-    Finding those salts reads the rows a second time.
+    The salt follows from the columns ``spread_by``, by default all. A lookup row is repeated only for the salts
+    that occur with its key, so rare keys are not multiplied. Finding those salts reads the rows a second time.
     """
-    salted = rows.withColumn("_salt", salt(rows))
-    spread = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
+    keys = [key] if isinstance(key, str) else list(key)
+    salted = rows.withColumn("_salt", salt(spread_by or rows.columns))
+    spread = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
 
 
 def splittable_key(key: str, name: str) -> Column:
@@ -50,9 +53,14 @@ def weigh(frame: DataFrame) -> Counted:
     return checkpoint(frame, bytes=or_zero(F.sum(row_bytes)))
 
 
+def is_small(weighed: Counted) -> bool:
+    """Whether weighed rows may be broadcast."""
+    return weighed.measured["bytes"] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(weighed: Counted) -> DataFrame:
     """Weighed rows as one side of a join: broadcast up to ``MAX_BROADCAST_BYTES``, and shuffled beyond."""
-    return weighed.frame.hint("broadcast" if weighed.measured["bytes"] <= MAX_BROADCAST_BYTES else "merge")
+    return weighed.frame.hint("broadcast" if is_small(weighed) else "merge")
 
 
 def matching(stored: DataFrame, weighed: Counted, key: Sequence[str]) -> DataFrame:

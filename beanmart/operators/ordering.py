@@ -43,7 +43,7 @@ def _rank_in_slices(saved: Counted, keys: Mapping[str, Column], by: Sequence[str
     for name, key, number in zip(keys, key_columns, numbers, strict=True):
         offsets = _rank_offsets(keyed.withColumn("_slice", number), key, by)
         # Rows that tie have the same ranks in whichever task they land, so a hot key can be spread freely.
-        spread = F.when(holds_one_key(F.col("_slice")), salt(saved.frame, slice_count(saved)))
+        spread = F.when(holds_one_key(F.col("_slice")), salt(saved.frame.columns, slice_count(saved)))
         in_slice = Window.partitionBy(*by, "_slice", "_salt").orderBy(key)
         ranks = {
             f"{name}_below": F.col("_rows_before") + F.rank().over(in_slice) - 1,

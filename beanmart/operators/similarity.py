@@ -18,6 +18,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.operators.joins import splittable_key
 from beanmart.operators.ordering import top_rows_by
 from beanmart.operators.reshape import stack
 from beanmart.runtime import checkpoint
@@ -38,7 +39,9 @@ def nearest_names(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET
     """
     asked = asked.select("name").distinct()
     index = _buckets(known.groupBy("name").agg(F.min("candidate").alias("candidate")), changes=[0])
-    compared = top_rows_by(index, ["bucket"], ["name"], bucket_limit, "nth").withColumnRenamed("name", "known_name")
+    compared = top_rows_by(index, ["bucket"], ["name"], bucket_limit, "nth").select(
+        splittable_key("bucket", "bucket"), F.col("name").alias("known_name"), "candidate", "nth"
+    )
     matched = checkpoint(
         _buckets(asked, _LENGTH_CHANGES)
         .join(compared.hint("merge"), "bucket")

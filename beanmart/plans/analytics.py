@@ -42,7 +42,8 @@ def consumption_per_capita(history: DataFrame, countries: DataFrame) -> DataFram
     A year that is reported before its population is known is not in the history, so it never becomes
     "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
     """
-    saved = checkpoint(with_countries(history, countries), latest=F.max(F.when(F.isnotnull(CONSUMPTION), F.col("year"))))
+    reported_year = F.when(F.isnotnull(CONSUMPTION), F.col("year"))
+    saved = checkpoint(with_countries(history, countries), latest=F.max(reported_year))
     return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
 
 

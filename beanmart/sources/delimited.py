@@ -5,8 +5,8 @@ Here files are read as lines, split across tasks like any text file. One pass fi
 the lines are then joined to their header and cut into cells.
 
 A table of lines has the columns ``file_kind``, ``file_name``, ``block``, ``line_id`` and ``line_text``.
-A block is a bounded stretch of one file, and ``block`` and ``line_id`` order a file's lines. Joins go by
-block, so a very long file is never a hot key.
+A block is a bounded stretch of one file, and ``block`` and ``line_id`` order a file's lines. The headers are
+broadcast if they are few enough. Otherwise the join is salted by block, so a very long file is never a hot key.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from beanmart.functions.cells import once
 from beanmart.functions.measures import or_zero
-from beanmart.operators.joins import broadcast_if_small, weigh
+from beanmart.operators.joins import is_small, salted_lookup, weigh
 from beanmart.operators.ordering import top_rows_by
 from beanmart.runtime import checkpoint
 
 FILE = ("file_kind", "file_name")
+LINE_ORDER = ("block", "line_id")
 LINES_PER_BLOCK = 500_000
 
 BROKEN_QUOTING = "broken quoting"
@@ -83,7 +84,8 @@ class DelimitedFiles:
     def __init__(self, lines: DataFrame, formats: Sequence[FileFormat]):
         self._formats = formats
         self._lines = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
-        self._layouts = self._find_layouts()
+        layouts = weigh(self._find_layouts())
+        self._layouts, self._layouts_are_small = layouts.frame, is_small(layouts)
 
     def records(self, form: FileFormat) -> DataFrame:
         """The needed columns of every sound data line of one kind, as text. Short lines are padded with nulls.
@@ -107,12 +109,12 @@ class DelimitedFiles:
 
         usable = self._layouts.where((F.col("file_kind") == form.kind) & F.col("header_ok"))
         sound = self._cut_lines(usable.withColumns(positions)).where("is_data AND fault IS NULL")
-        return sound.select(F.struct("file_name", "block", "line_id").alias("line_no"), *values)
+        return sound.select(F.struct("file_name", *LINE_ORDER).alias("line_no"), *values)
 
     def rejected_lines(self) -> DataFrame:
         """The malformed lines, and all lines of files that lack a needed column, unchanged and with the reason."""
         reason = F.when(F.col("header_ok"), F.col("fault")).otherwise(UNUSABLE_FILE)
-        judged = self._cut_lines(self._layouts).select(*FILE, "block", "line_id", "line_text", reason.alias("reason"))
+        judged = self._cut_lines(self._layouts).select(*FILE, *LINE_ORDER, "line_text", reason.alias("reason"))
         return judged.where("reason IS NOT NULL")
 
     def audit(self) -> DataFrame:
@@ -132,57 +134,52 @@ class DelimitedFiles:
         return F.coalesce(*(F.when(F.col("file_kind") == form.kind, value_for(form)) for form in self._formats))
 
     def _find_header_lines(self) -> DataFrame:
-        """One row per block, with the first non-blank line after its file's preamble as ``found``."""
-        text, file = F.col("line_text"), Window.partitionBy(*FILE)
+        """One row per file, with the first non-blank line after its preamble as ``found``."""
+        text, line_no = F.col("line_text"), F.col("line_no")
         # However blank and filled lines alternate, the first few of each sort include preamble and header.
         head_lines = max(form.preamble_lines for form in self._formats) + 2
-        heads = top_rows_by(self._lines, [*FILE, "block", text.rlike(_BLANK)], ["line_id"], head_lines, "nth")
+        heads = top_rows_by(self._lines, [*FILE, text.rlike(_BLANK)], LINE_ORDER, head_lines, "nth")
 
-        line_no = F.col("line_no")
         is_candidate = (line_no > self._by_kind(lambda form: F.lit(form.preamble_lines))) & ~text.rlike(_BLANK)
-        found = F.min(F.when(is_candidate, F.struct(_position().alias("position"), "line_text"))).over(file)
+        candidate = F.when(is_candidate, F.struct(F.struct(*LINE_ORDER).alias("position"), "line_text"))
         return (
-            heads.withColumn("line_no", F.row_number().over(file.orderBy("block", "line_id")))
+            heads.withColumn("line_no", F.row_number().over(Window.partitionBy(*FILE).orderBy(*LINE_ORDER)))
             .withColumn("line_text", F.when(line_no == 1, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text))
-            .select(*FILE, "block", found.alias("found"))
-            .distinct()
+            .groupBy(*FILE)
+            .agg(F.min(candidate).alias("found"))
         )
 
     def _find_layouts(self) -> DataFrame:
-        """One row per block, with what its file's header says. They are broadcast if they turn out small enough.
+        """One row per file, with what its header says.
 
         ``header_at`` is null if there is no header. ``header`` holds its names and is null also if its quoting
         is broken; ``header_ok`` tells whether all needed columns are among them.
         """
         titles = self._by_kind(lambda form: _split(F.col("found.line_text"), form.separator))
         lacking = F.array_except(self._by_kind(lambda form: F.lit(list(form.columns))), "header")
-        layouts = (
+        return (
             self._find_header_lines()
             .withColumns({"header_at": F.col("found.position"), "header": F.transform(titles, _unquoted)})
             .withColumn("header_cells", or_zero(F.array_size("header")))
             .withColumn("header_ok", F.array_size(lacking).eqNullSafe(0))
             .drop("found")
         )
-        return broadcast_if_small(weigh(layouts))
 
     def _cut_lines(self, layouts: DataFrame) -> DataFrame:
         """Every line with its layout, its ``cells``, whether it ``is_data``, and a data line's ``fault``, if any."""
         text = F.col("line_text")
-        is_data = (_position() > F.col("header_at")).eqNullSafe(True) & ~text.rlike(_BLANK)
+        is_data = (F.struct(*LINE_ORDER) > F.col("header_at")).eqNullSafe(True) & ~text.rlike(_BLANK)
         fault = (
             F.when(~F.col("is_data"), None)
             .when(F.isnull("cells"), BROKEN_QUOTING)
             .when(F.array_size("cells") > F.col("header_cells"), TOO_MANY_CELLS)
         )
-        return (
-            self._lines.join(layouts, [*FILE, "block"])
-            .withColumns({"cells": once(self._by_kind(lambda form: _split(text, form.separator))), "is_data": is_data})
-            .withColumn("fault", fault)
-        )
-
-
-def _position() -> Column:
-    return F.struct("block", "line_id")
+        if self._layouts_are_small:
+            joined = self._lines.join(F.broadcast(layouts), list(FILE))
+        else:
+            joined = salted_lookup(self._lines, layouts, FILE, spread_by=["block"])
+        cells = once(self._by_kind(lambda form: _split(text, form.separator)))
+        return joined.withColumns({"cells": cells, "is_data": is_data}).withColumn("fault", fault)
 
 
 def _split(line: Column, separator: str) -> Column:

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the columns, types and rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beanmart.crosscheck import Statements
@@ -35,11 +37,22 @@ STAGING_STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd_sources", "generated_sources", "empty_sources"])
+def comparisons(spark, request):
+    """The outcome for each selected query. They run side by side, since one alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in STATED if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("sources", ["odd_sources", "generated_sources", "empty_sources"])
-def test_query_on_raw_sources(spark, request, sources, name):
-    folder = request.getfixturevalue(sources)
-    assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
+def test_query_on_raw_sources(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_STORED_PLAN)

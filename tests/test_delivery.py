@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from beanmart.operators import joins
 from beanmart.plans import staging
 from beanmart.sources.delivery import Delivery
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 from tests.samples import ODD_FILES
 
 
@@ -93,6 +94,17 @@ def test_a_file_is_read_alike_however_spark_splits_it(spark, configure, tmp_path
     assert_rows(staging.population(Delivery(spark, {"population": str(tmp_path / name)}).population), POPULATION_ROWS)
 
 
+def test_headers_that_are_too_many_to_broadcast(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    for name in ("one.csv", "two.csv"):
+        write_file(tmp_path / name, POPULATION)
+    rows = staging.population(Delivery(spark, {"population": str(tmp_path)}).population)
+    assert "Broadcast" not in final_plan(rows)
+    assert_rows(rows, POPULATION_ROWS * 2)
+
+
 def test_a_file_may_come_in_parts(spark, tmp_path):
     for number, start in enumerate(range(0, len(POPULATION), 4)):
         write_file(tmp_path / "long.csv" / f"part-{number:05d}.txt", POPULATION[start : start + 4])
