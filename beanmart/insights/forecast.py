@@ -26,31 +26,36 @@ log = logging.getLogger(__name__)
 FEATURES = ("constant", "last_step", "recent_step", "usual_step")
 RECENT_STEPS = 5
 
-# A larger change within one year is taken for a doubled or lost report, and counts only up to this size.
-MAX_STEP = math.log(1.5)
+# A larger change within one year is taken for a doubled or lost report. It is neither learned from nor predicted.
+MAX_STEP = math.log(1.25)
 
 # Further digits of a weight would depend on the order in which the rows were summed.
 WEIGHT_DIGITS = 6
 
 
-def _limited(step: Column) -> Column:
-    return F.signum(step) * F.least(F.abs(step), F.lit(MAX_STEP))
-
-
 def examples(figures: DataFrame) -> DataFrame:
     """Per positive figure, the features known in that year and, as ``target``, the step to the next calendar year."""
     years, kg = country_years(), F.col(CONSUMPTION)
     yearly_step = F.ln(kg / F.lag(kg).over(years)) / (F.col("year") - F.lag("year").over(years))
-    steps = figures.where(kg > 0).withColumn("step", yearly_step).withColumn("step", _limited(F.col("step")))
-    return steps.withColumns(
-        {
-            "constant": F.lit(1.0),
-            "last_step": or_zero("step"),
-            "recent_step": or_zero(F.avg("step").over(years.rowsBetween(1 - RECENT_STEPS, 0))),
-            "usual_step": or_zero(F.avg("step").over(so_far(years))),
-            "target": years_away("step", 1, years),
-        }
-    ).drop("step")
+    looking_around = {
+        "recent_step": F.avg("step").over(years.rowsBetween(1 - RECENT_STEPS, 0)),
+        "usual_step": or_zero(F.avg("step").over(so_far(years))),
+        "target": years_away("step", 1, years),
+    }
+    # Where a step is unknown, the next longer view stands in for it.
+    filled_in = {
+        "constant": F.lit(1.0),
+        "last_step": F.coalesce("step", "recent_step", "usual_step"),
+        "recent_step": F.coalesce("recent_step", "usual_step"),
+    }
+    return (
+        figures.where(kg > 0)
+        .withColumn("step", yearly_step)
+        .withColumn("step", F.when(F.abs("step") <= MAX_STEP, F.col("step")))
+        .withColumns(looking_around)
+        .withColumns(filled_in)
+        .drop("step")
+    )
 
 
 def fit(examples: DataFrame) -> dict[str, float]:
@@ -69,11 +74,12 @@ def predict(reported: DataFrame, last_known_year: Column) -> DataFrame:
     weights = fit(known)
     log.info("forecast weights: %s", weights)
     step = sum(F.col(name) * weight for name, weight in weights.items())
+    plausible_step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
     return known.where("is_last").select(
         "country_id",
         (year + 1).alias("year"),
         F.col(CONSUMPTION).alias("last_kg"),
-        (F.col(CONSUMPTION) * F.exp(_limited(step))).alias("predicted_kg"),
+        (F.col(CONSUMPTION) * F.exp(plausible_step)).alias("predicted_kg"),
     )
 
 

@@ -1,5 +1,6 @@
 """Sketches stay within their bounds, segments are tight, and the forecast beats repeating the last figure."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import pairwise
@@ -106,8 +107,24 @@ def test_every_country_with_a_last_figure_gets_a_forecast(spark, folder):
     assert all(0 < row.predicted_kg < float("inf") for row in forecast.collect())
 
 
-def test_the_forecast_beats_the_last_figure_in_the_held_out_year(spark, many_countries):
-    rows = queries.forecast_consumption(spark, many_countries).where("actual_kg > 0").collect()
+@pytest.fixture
+def doubled_reports(tmp_path):
+    """Made-up steady histories, in which some years are lost and some are reported two or three times over."""
+    draw, histories = random.Random(4), {}
+    for number in range(200):
+        factor = draw.uniform(0.96, 1.1)
+        years = [year for year in range(2000, 2025) if draw.random() < 0.9]
+        repeats = draw.choices([1, 2, 3], weights=[94, 3, 3], k=len(years))
+        histories[f"M{number}"] = {
+            year: 500 * factor ** (year - 2000) * draw.gauss(1, 0.01) * times
+            for year, times in zip(years, repeats, strict=True)
+        }
+    return samples.write(samples.markets(histories), tmp_path)
+
+
+@pytest.mark.parametrize("sources", ["many_countries", "doubled_reports"])
+def test_the_forecast_beats_the_last_figure_in_the_held_out_year(spark, request, sources):
+    rows = queries.forecast_consumption(spark, request.getfixturevalue(sources)).where("actual_kg > 0").collect()
     assert len(rows) >= 100
     error = median_error((row.predicted_kg, row.actual_kg) for row in rows)
     assert error <= 0.8 * median_error((row.last_kg, row.actual_kg) for row in rows)
