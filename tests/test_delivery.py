@@ -1,6 +1,8 @@
 """Reading delivered text files. The malformed lines are made up for the tests."""
 
+import csv
 import gzip
+import random
 from collections import Counter
 
 import pytest
@@ -82,6 +84,21 @@ def test_audit(delivery):
     assert audited["population", "only_preamble.csv"] == (False, 0, 0, 0, 0)
 
 
+def test_lines_are_cut_like_a_strict_csv_reader_cuts_them(spark, tmp_path):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices('a\\ ;,,""', k=draw.randint(1, 12))) for _ in range(3000)]
+    expected = []
+    for line in filter(str.strip, lines):
+        try:
+            [cells] = csv.reader([line], strict=True)
+        except csv.Error:
+            continue
+        if len(cells) <= 4:
+            expected.append(cells + [None] * (4 - len(cells)))
+    write_file(tmp_path / "random.csv", ["usda_code,usda_name,iso3,note", *lines])
+    assert_rows(Delivery(spark, {"crosswalk": str(tmp_path)}).crosswalk.drop("line_no"), expected)
+
+
 POPULATION = ["a preamble line that is longer than a block", "", "third", "", " ", "Country Code,Country Name,2024,"]
 POPULATION += [f"C{number},Land {number},{number}," for number in range(12)]
 POPULATION_ROWS = [(f"C{number}", f"Land {number}", 2024, number) for number in range(12)]

@@ -124,3 +124,10 @@ def test_the_panel_forces_no_broadcast_and_stays_in_the_jvm(spark, configure, ge
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = final_plan(Model(SourceFolder(spark, generated_sources)).named_history)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
+def test_reports_are_summed_before_their_first_shuffle(spark, generated_sources):
+    plan = final_plan(Model(SourceFolder(spark, generated_sources))[tables.FACT_COFFEE])
+    above_the_scan = plan.partition("FileScan parquet [country_code")[0]
+    first_stage = above_the_scan.rpartition("Exchange")[2]
+    assert "partial_sum" in first_stage and "Join" not in first_stage

@@ -4,6 +4,7 @@ import shutil
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from beanmart.operators.keys import KeyViolation
 from beanmart.runtime import in_parallel
@@ -44,6 +45,18 @@ def test_tables_are_published_together_or_not_at_all(warehouse, notes):
     assert not warehouse.snapshot().versions
 
 
+def test_a_task_that_is_run_again_neither_loses_nor_doubles_rows(spark, configure, warehouse):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    rows = warehouse.store(DRAFTS, spark.range(0, 100, 1, 2).mapInArrow(fail_once_at_the_end, "id bigint"))
+    assert_rows(rows, spark.range(100))
+    assert warehouse.snapshot().count(DRAFTS) == 100
+
+
 def test_concurrent_commits_lose_nothing(spark, warehouse, notes):
     many = [Table(f"desk.table_{number}") for number in range(18)]
     in_parallel(spark, (partial(warehouse.store, table, notes(0, 1, "a")) for table in many))
