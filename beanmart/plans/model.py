@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beanmart.operators.keys import require_key
 from beanmart.plans import analytics, core, scoring, staging, validation
 from beanmart.plans.analytics import CONSUMPTION, GROWTH_COLUMNS, HAS_CONSUMPTION
-from beanmart.runtime import Counted, checkpoint, in_parallel
+from beanmart.runtime import Counted, checkpoint, in_parallel, scratch_table
 from beanmart.sources.raw import SourceFolder, Sources
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Snapshot, Warehouse
@@ -124,10 +124,10 @@ class Model:
         return self.latest.derive(self.latest.frame.where(scoring.IS_MARKET))
 
     def save(self, layer: Iterable[Table]) -> dict[Table, int]:
-        """Checkpoint tables side by side, for all that is derived from them afterwards. Returns their row counts."""
+        """Write tables to scratch space, for all that is derived from them afterwards. Returns their row counts."""
         frames = {table: self[table] for table in layer}
         spark = next(iter(frames.values())).sparkSession
-        results = in_parallel(spark, (partial(checkpoint, frame) for frame in frames.values()))
+        results = in_parallel(spark, (partial(scratch_table, frame) for frame in frames.values()))
         saved = dict(zip(frames, results, strict=True))
         self._frames |= {table: counted.frame for table, counted in saved.items()}
         return {table: counted.rows for table, counted in saved.items()}

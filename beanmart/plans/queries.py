@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.plans import staging
+from beanmart.plans import scoring, staging
 from beanmart.plans.model import Model, open_model
 from beanmart.quality import rejects
 from beanmart.sources.raw import SourceFolder
@@ -80,9 +80,12 @@ def market_growth(spark: SparkSession, folder: str, warehouse_dir: str | None =
     return _replace(tables.MARKET_GROWTH, spark, folder, warehouse_dir)
 
 
-def market_score(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
-    """All candidate markets ranked by 60% size and 40% growth, with their supply position."""
-    return _replace(tables.MARKET_SCORE, spark, folder, warehouse_dir)
+def market_score(
+    spark: SparkSession, folder: str, warehouse_dir: str | None = None, size_weight_pct: int = scoring.SIZE_WEIGHT_PCT
+) -> DataFrame:
+    """All candidate markets ranked by 60% size and 40% growth, or by another weight, with their supply position."""
+    scores = scoring.market_score(open_model(spark, folder).markets, size_weight_pct)
+    return Warehouse.at(spark, warehouse_dir).store(tables.MARKET_SCORE, scores)
 
 
 def unmatched_codes(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:

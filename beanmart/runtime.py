@@ -91,8 +91,8 @@ def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
 def scratch_table(frame: DataFrame) -> Counted:
     """Write ``frame`` as Parquet into the shared folder, where it stays until the application ends.
 
-    A loop needs this rather than ``checkpoint``. A checkpoint keeps Spark's estimate of its size, which every
-    join multiplies, and after some passes that number has so many digits that planning stalls.
+    Unlike a checkpoint, it can be read column by column and has a true size. A loop depends on that: a checkpoint
+    keeps Spark's estimate, which every join multiplies until it has so many digits that planning stalls.
     """
     spark, observation = frame.sparkSession, Observation()
     folder = Folder(spark, scratch_folder(spark, "table"))
