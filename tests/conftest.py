@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.stage.maxConsecutiveAttempts": "30",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }

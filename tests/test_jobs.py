@@ -1,7 +1,8 @@
-"""What the batch jobs leave in a warehouse: after a second run, a bad delivery and a stop."""
+"""What the batch jobs leave in a warehouse: after a second run, a bad delivery, a stop and lost machines."""
 
 import logging
 import shutil
+from concurrent.futures import wait
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,7 +12,9 @@ from beanmart.jobs.extract import extract
 from beanmart.jobs.load import load_staging
 from beanmart.jobs.run import TooFewMarkets, run_warehouse
 from beanmart.operators.keys import KeyViolation
+from beanmart.operators.slices import ROWS_PER_SLICE_SETTING
 from beanmart.plans import analytics
+from beanmart.runtime import side_by_side
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
@@ -93,3 +96,17 @@ def test_a_run_that_stops_in_a_write_resumes_after_its_finished_steps(
     assert all(finished.version(table) == stopped.version(table) for table in tables.CORE)
     for table in tables.MODEL:
         assert_rows(finished.read(table), Warehouse(spark, tidy_warehouse).read(table))
+
+
+def test_a_run_survives_the_loss_of_its_shuffle_output(spark, configure, odd_sources, odd_warehouse, warehouse):
+    configure(ROWS_PER_SLICE_SETTING, 8)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    environment = spark.sparkContext._jsc.sc().env()
+    with side_by_side(spark) as start:
+        run = start(run_warehouse, SourceFolder(spark, odd_sources), warehouse)
+        for _ in range(25):
+            wait([run], timeout=0.4)
+            # Spark forgets the same when it loses a machine, and must then run earlier stages again.
+            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    for table in tables.MODEL:
+        assert_rows(run.result().read(table), Warehouse(spark, odd_warehouse).read(table))
