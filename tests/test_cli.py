@@ -74,6 +74,13 @@ def test_a_corrected_crosswalk_is_staged_on_its_own(command, filled, tmp_path):
     assert filled.snapshot().holds([tables.COFFEE, tables.POPULATION, tables.COUNTRY_CODES], "first")
 
 
+def test_a_revision_changes_the_answer(command, filled, tmp_path):
+    revision = (1, samples.NEW_YEAR, samples.NEW_YEAR, "BK", "Brakken", 2024, samples.CONSUMPTION, 9000)
+    samples.write_rows(tmp_path / "release.parquet", samples.REVISION_COLUMNS, [revision])
+    command("revise", filled.root.uri, tmp_path / "release.parquet")
+    assert "Brakken" in command("report", filled.root.uri, "headline_kpis")
+
+
 def test_a_stream_takes_its_lookups_from_the_warehouse(command, filled, tmp_path):
     samples.write_rows(tmp_path / "inbox" / "reports.parquet", samples.REPORT_COLUMNS, samples.tidy().reports)
     command("stream", filled.root.uri, "fact_coffee", tmp_path / "inbox")

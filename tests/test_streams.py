@@ -93,3 +93,19 @@ def test_release_activity_goes_by_utc_days(configure, streamed):
         for day, spans in delays.items()
     ]
     assert_rows(streamed(tables.LIVE_RELEASE_ACTIVITY, samples.REVISION_COLUMNS, revisions), expected)
+
+
+def test_with_an_interval_a_stream_keeps_watching(lookups, warehouse, tmp_path):
+    inbox, draft = tmp_path / "inbox", tmp_path / "draft.parquet"
+    inbox.mkdir()
+    stream = start_stream("unmatched_codes", str(inbox), warehouse, lookups, interval="100 milliseconds")
+    try:
+        for year in (2023, 2024):
+            samples.write_rows(draft, samples.REPORT_COLUMNS, samples.series("ZZ", None, year, [1]))
+            draft.rename(inbox / f"{year}.parquet")
+            # The first wait can end on a listing that Spark began just before the file arrived.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(warehouse.read(tables.LIVE_UNMATCHED_CODES), [("ZZ", "not listed", 2, 120_000.0, 2023, 2024)])
