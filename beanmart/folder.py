@@ -25,6 +25,11 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
+    def file_size(self, relative: str) -> int | None:
+        """The bytes of a file, or None if the path is a folder."""
+        status = self._files.getFileStatus(self._at(relative))
+        return status.getLen() if status.isFile() else None
+
     def make(self, relative: str) -> None:
         """Create a folder if it is absent."""
         self._files.mkdirs(self._at(relative))
@@ -40,6 +45,10 @@ class Folder:
         """Rename a file, unless the new name is taken."""
         return not self.exists(to) and self._files.rename(self._at(relative), self._at(to))
 
+    def remove(self) -> None:
+        """Remove this folder with all that it holds. Only for one that the caller has made in this run."""
+        self._files.delete(self._at(""), True)
+
     def remove_at_exit(self) -> None:
         """Have this folder removed when the application ends. Only for one that the caller has just made."""
         self._files.deleteOnExit(self._at(""))

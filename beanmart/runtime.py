@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beanmart.folder import Folder
+from beanmart.session import adopt_session, temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 16
 
 T = TypeVar("T")
@@ -30,19 +31,18 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Without the setting, a session on one machine falls back to a temporary folder. On a cluster that
-    would lose data with the first lost executor, so it is an error.
+    Without the setting, the folder lies under ``spark.sql.warehouse.dir``. On a cluster that must not be a local
+    disk, which would lose data with the first lost executor.
     """
-    context = spark.sparkContext
+    context = adopt_session(spark).sparkContext
     with _folder_lock:
-        configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
-        if configured:
-            if not in_use.startswith(Folder(spark, configured).uri):
-                context.setCheckpointDir(configured)
-        elif not in_use:
-            if not context.master.startswith("local"):
+        root, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+        if not root and not in_use:
+            root = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path("beanmart-scratch")
+            if root.startswith("file:") and not context._jsc.isLocal():
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="beanmart-"))
+        if root and not in_use.startswith(Folder(spark, root).uri):
+            context.setCheckpointDir(root)
         return context.getCheckpointDir()
 
 
@@ -78,6 +78,9 @@ class Counted:
         return self if self.is_saved else scratch_table(self.frame)
 
 
+Save = Callable[..., Counted]
+
+
 def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
     """Compute ``frame`` once into the shared folder. The count and the aggregates in ``measures`` ride along."""
     shared_folder(frame.sparkSession)
@@ -88,17 +91,50 @@ def checkpoint(frame: DataFrame, **measures: Column) -> Counted:
     return Counted(saved, measured.pop("_rows"), is_saved=True, measured=measured)
 
 
-def scratch_table(frame: DataFrame) -> Counted:
+def scratch_table(frame: DataFrame, **measures: Column) -> Counted:
     """Write ``frame`` as Parquet into the shared folder, where it stays until the application ends.
 
     Unlike a checkpoint, it can be read column by column and has a true size. A loop depends on that: a checkpoint
     keeps Spark's estimate, which every join multiplies until it has so many digits that planning stalls.
     """
-    spark, observation = frame.sparkSession, Observation()
-    folder = Folder(spark, scratch_folder(spark, "table"))
-    frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder.uri)
+    folder = _table_folder(frame.sparkSession)
+    saved = _write_table(frame, folder, measures)
     folder.remove_at_exit()
-    return Counted(spark.read.schema(frame.schema).parquet(folder.uri), observation.get["rows"], is_saved=True)
+    return saved
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Save]:
+    """Yield ``save(frame, **measures)``: like ``scratch_table``, but the tables are removed when the block ends.
+
+    Within the block, each write also frees its shuffle files. A job of many steps thus needs the disk of its
+    largest step, not that of all steps together.
+    """
+    made: list[Folder] = []
+
+    def save(frame: DataFrame, **measures: Column) -> Counted:
+        made.append(folder := _table_folder(spark))
+        return _write_table(frame, folder, measures)
+
+    try:
+        with temporary_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield save
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+def _table_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, scratch_folder(spark, "table"))
+
+
+def _write_table(frame: DataFrame, folder: Folder, measures: Mapping[str, Column]) -> Counted:
+    observation = Observation()
+    aggregates = [aggregate.alias(name) for name, aggregate in measures.items()]
+    frame.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(folder.uri)
+    measured = dict(observation.get)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
+    return Counted(stored, measured.pop("_rows"), is_saved=True, measured=measured)
 
 
 @contextmanager

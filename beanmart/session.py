@@ -1,24 +1,31 @@
-"""The Spark session that the command line uses."""
+"""The settings that the library relies on, and the Spark session that the command line uses."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import weakref
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# What the plans need in order to hold at scale. All of these can be changed in a running session.
+SCALE_SETTINGS = {
     # Joins choose between broadcast and shuffle by measured size, and hot partitions are split,
     # also where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A checkpoint is removed as soon as no DataFrame reads from it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids of all revisions ever seen are streaming state, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **SCALE_SETTINGS,
+    # A checkpoint is removed as soon as no DataFrame reads from it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run consists of many short jobs. These spare each of them work that is not done on the data.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -28,8 +35,36 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_adopted: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("beanmart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def adopt_session(spark: SparkSession) -> SparkSession:
+    """Give a caller's own session the ``SCALE_SETTINGS``, except those that the caller has set to anything."""
+    if spark not in _adopted:
+        for name, value in SCALE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        _adopted.add(spark)
+    return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
