@@ -1,8 +1,9 @@
 """A forecast of next year's consumption, learned from the histories of all countries at once.
 
-The model is linear in the logarithm of consumption: a country's next step is predicted from its last step,
-its recent steps and all its steps so far. Spark sums the products of these features over all countries and
-years, which leaves a system of four equations whatever the size of the panel.
+The model works on the logarithm of consumption. A country goes on by its own median yearly step, however large that
+is. What is learned from all countries are the corrections to this: for a recent change of pace, and for a last
+figure that lies off the country's own trend, as a doubled or lost report does. They are fitted by least absolute
+deviations, in passes of weighted sums that leave three equations whatever the size of the panel.
 
 ``reported`` stands for ``Model.reported``: every consumption figure, beside the ``latest_year``.
 """
@@ -10,7 +11,6 @@ years, which leaves a system of four equations whatever the size of the panel.
 from __future__ import annotations
 
 import logging
-import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,47 +23,72 @@ from beanmart.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("constant", "last_step", "recent_step", "usual_step")
+FEATURES = ("constant", "change_of_pace", "off_trend")
 RECENT_STEPS = 5
+RECENT_FIGURES = 3
 
-# A larger change within one year is taken for a doubled or lost report. It is neither learned from nor predicted.
-MAX_STEP = math.log(1.25)
+# Errors below this, a tenth of a percent, weigh alike in the fit. It ends when a pass gains less than this share.
+LEAST_ERROR = 0.001
+LEAST_GAIN = 0.001
 
 # Further digits of a weight would depend on the order in which the rows were summed.
 WEIGHT_DIGITS = 6
 
 
 def examples(figures: DataFrame) -> DataFrame:
-    """Per positive figure, the features known in that year and, as ``target``, the step to the next calendar year."""
-    years, kg = country_years(), F.col(CONSUMPTION)
-    yearly_step = F.ln(kg / F.lag(kg).over(years)) / (F.col("year") - F.lag("year").over(years))
+    """Per positive figure, the ``usual_step`` and the features known in that year.
+
+    The ``target`` is by how much the step to the next calendar year exceeds the usual one.
+    """
+    years, year, level = country_years(), F.col("year").cast("double"), F.ln(CONSUMPTION)
+
+    def median(values: Column) -> Column:
+        ordered, count = F.sort_array(values), F.size(values)
+        return or_zero((F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2)
+
+    def last(count: int, value: Column | str) -> Column:
+        return F.collect_list(value).over(years.rowsBetween(1 - count, 0))
+
     looking_around = {
-        "recent_step": F.avg("step").over(years.rowsBetween(1 - RECENT_STEPS, 0)),
-        "usual_step": or_zero(F.avg("step").over(so_far(years))),
-        "target": years_away("step", 1, years),
-    }
-    # Where a step is unknown, the next longer view stands in for it.
-    filled_in = {
-        "constant": F.lit(1.0),
-        "last_step": F.coalesce("step", "recent_step", "usual_step"),
-        "recent_step": F.coalesce("recent_step", "usual_step"),
+        "usual_step": median(F.collect_list("step").over(so_far(years))),
+        "recent_step": median(last(RECENT_STEPS, "step")),
+        "recent": last(RECENT_FIGURES, F.struct(year.alias("year"), level.alias("level"))),
+        "next_level": years_away(level, 1, years),
     }
+    usual = F.col("usual_step")
+    carried_forward = F.transform("recent", lambda earlier: earlier["level"] + usual * (year - earlier["year"]))
     return (
-        figures.where(kg > 0)
-        .withColumn("step", yearly_step)
-        .withColumn("step", F.when(F.abs("step") <= MAX_STEP, F.col("step")))
+        figures.where(F.col(CONSUMPTION) > 0)
+        .withColumn("step", (level - F.lag(level).over(years)) / (year - F.lag(year).over(years)))
         .withColumns(looking_around)
-        .withColumns(filled_in)
-        .drop("step")
+        .select(
+            *figures.columns,
+            usual,
+            F.lit(1.0).alias("constant"),
+            (F.col("recent_step") - usual).alias("change_of_pace"),
+            (level - median(carried_forward)).alias("off_trend"),
+            (F.col("next_level") - level - usual).alias("target"),
+        )
     )
 
 
 def fit(examples: DataFrame) -> dict[str, float]:
-    """The least-squares weight of each feature. Without any example all are 0, which predicts no change."""
-    sums = [or_zero(F.sum(F.col(left) * F.col(right))) for left in FEATURES for right in (*FEATURES, "target")]
-    equations = np.reshape(examples.where("target IS NOT NULL").agg(F.array(*sums)).first()[0], (len(FEATURES), -1))
-    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
-    return dict(zip(FEATURES, weights.round(WEIGHT_DIGITS).tolist(), strict=True))
+    """The weight of each feature, by iteratively reweighted least squares. Without any example all are 0."""
+    known = examples.where("target IS NOT NULL")
+    weights, previous_loss = dict.fromkeys(FEATURES, 0.0), float("inf")
+    while True:
+        judged = known.withColumn("error", F.greatest(F.abs(F.col("target") - _correction(weights)), F.lit(LEAST_ERROR)))
+        products = [f"sum({left} * {right} / error)" for left in FEATURES for right in (*FEATURES, "target")]
+        loss, *sums = judged.selectExpr("sum(error)", *products).first()
+        if loss is None or loss > previous_loss * (1 - LEAST_GAIN):
+            return weights
+        equations = np.reshape(sums, (len(FEATURES), -1))
+        solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
+        weights, previous_loss = dict(zip(FEATURES, solution.round(WEIGHT_DIGITS).tolist(), strict=True)), loss
+
+
+def _correction(weights: dict[str, float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in weights.items())
 
 
 def predict(reported: DataFrame, last_known_year: Column) -> DataFrame:
@@ -73,13 +98,11 @@ def predict(reported: DataFrame, last_known_year: Column) -> DataFrame:
     known = checkpoint(examples(figures.select("country_id", year, CONSUMPTION, "is_last"))).frame
     weights = fit(known)
     log.info("forecast weights: %s", weights)
-    step = sum(F.col(name) * weight for name, weight in weights.items())
-    plausible_step = F.greatest(F.least(step, F.lit(MAX_STEP)), F.lit(-MAX_STEP))
     return known.where("is_last").select(
         "country_id",
         (year + 1).alias("year"),
         F.col(CONSUMPTION).alias("last_kg"),
-        (F.col(CONSUMPTION) * F.exp(plausible_step)).alias("predicted_kg"),
+        (F.col(CONSUMPTION) * F.exp(F.col("usual_step") + _correction(weights))).alias("predicted_kg"),
     )
 
 

@@ -2,34 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import percentile
 from beanmart.operators.ordering import with_ranks
-from beanmart.operators.slices import slice_count
 from beanmart.plans import scoring
 from beanmart.runtime import Counted, checkpoint
 
 SEGMENTS = 4
 
+# The search ends once no more than this share of the markets lies nearer to another segment's mean than to its own.
+UNSETTLED_SHARE = 0.02
+
+Centres = Sequence[Sequence[float]]
+
 
 def market_segments(markets: Counted, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the markets by k-means on three percentiles, which share one scale and ignore outliers.
 
-    K-means draws its first centres by position. So the rows are first put in an order that depends only on
-    the markets themselves, and the same markets always give the same grouping.
+    The search runs on the whole-numbered ranks behind the percentiles and draws nothing at random. Its sums are
+    therefore exact, and the grouping depends neither on the order of the markets nor on how they are partitioned.
     """
     traits = {**scoring.criteria(), "maturity": F.col("per_capita_kg")}
-    scores = {f"{trait}_score": percentile(f"{trait}_below", "ranked_rows") for trait in traits}
-    markets = markets.saved()
-    ranked = with_ranks(markets, traits).withColumns(scores).select("country_id", *scores)
-    if not markets.rows:
-        return ranked.withColumn("segment", F.lit(0))
-
-    ordered = checkpoint(ranked.repartition(slice_count(markets), "country_id").sortWithinPartitions("country_id"))
-    points = ordered.frame.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=segments, predictionCol="segment", seed=0, maxIter=50, tol=0.002).fit(points)
-    return model.transform(points).drop("features")
+    ranks = [f"{trait}_below" for trait in traits]
+    points = checkpoint(with_ranks(markets, traits).select("country_id", *ranks, "ranked_rows"))
+    scores = [percentile(f"{trait}_below", "ranked_rows").alias(f"{trait}_score") for trait in traits]
+    segment = _nearest(ranks, _settled_centres(points, ranks, segments))
+    return points.frame.select("country_id", *scores, segment.alias("segment"))
+
+
+def _settled_centres(points: Counted, axes: Sequence[str], segments: int) -> Centres:
+    """Lloyd's iteration from a single centre. While centres are lacking, the point farthest from all becomes one."""
+    previous = centres = [[0.0] * len(axes)]
+    are_means = False
+    while points.rows:
+        groups = (
+            points.frame.groupBy(_nearest(axes, centres).alias("segment"))
+            .agg(
+                F.count("*").alias("members"),
+                F.array(*(F.sum(F.col(axis).cast("decimal(18,0)")) for axis in axes)).alias("sums"),
+                F.count_if(_nearest(axes, centres) != _nearest(axes, previous)).alias("moved"),
+                F.max(F.array(F.array_min(_distances(axes, centres)), *axes)).alias("farthest"),
+            )
+            .collect()
+        )
+        if are_means and sum(group.moved for group in groups) <= UNSETTLED_SHARE * points.rows:
+            break
+        means = [[int(total) / group.members for total in group.sums] for group in sorted(groups)]
+        distance, *farthest = max(group.farthest for group in groups)
+        are_means = len(means) == segments or distance == 0
+        previous, centres = centres, means if are_means else [*means, farthest]
+    return previous
+
+
+def _distances(axes: Sequence[str], centres: Centres) -> Column:
+    """A point's squared distance to each centre."""
+
+    def to(centre: Sequence[float]) -> str:
+        return " + ".join(f"power({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre, strict=True))
+
+    return F.expr(f"array({', '.join(map(to, centres))})")
+
+
+def _nearest(axes: Sequence[str], centres: Centres) -> Column:
+    """The number of a point's nearest centre; the lowest in a tie."""
+    distances = _distances(axes, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

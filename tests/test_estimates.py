@@ -7,10 +7,12 @@ from itertools import pairwise
 from statistics import median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from beanmart.crosscheck import Statements
 from beanmart.insights import queries
+from beanmart.operators.slices import ROWS_PER_SLICE_SETTING
 from beanmart.quality.queries import approx_reporting_codes
 from tests import samples
 from tests.comparing import assert_rows, run_sql
@@ -68,10 +70,12 @@ def test_reporting_codes(spark, folder):
         assert estimate == pytest.approx(len(set(codes[year, attribute])), rel=0.05, abs=2)
 
 
-def test_segments_are_tight_and_repeatable(spark, configure, many_countries):
-    segmented = queries.market_segments(spark, many_countries)
+@pytest.mark.parametrize("sources", ["many_countries", "generated_sources", "odd_sources", "doubled_reports"])
+def test_segments_are_tight(spark, request, sources):
+    folder = request.getfixturevalue(sources)
+    segmented = queries.market_segments(spark, folder)
     traits = "country_id, size_score, growth_score, percent_rank() OVER (ORDER BY per_capita_kg)"
-    assert_rows(segmented.drop("segment"), exact("market_score", traits, many_countries))
+    assert_rows(segmented.drop("segment"), exact("market_score", traits, folder))
 
     rows = segmented.collect()
     points, segments = np.array([row[1:4] for row in rows]), np.array([row.segment for row in rows])
@@ -80,9 +84,16 @@ def test_segments_are_tight_and_repeatable(spark, configure, many_countries):
     assert ((points - means[segments]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == segments).mean() >= 0.95
 
+
+def test_segments_depend_on_neither_slices_nor_partitions_nor_row_order(spark, configure, many_countries, tmp_path):
+    rows = queries.market_segments(spark, many_countries).collect()
+    for name in ("coffee_reports", "code_crosswalk", "country_list", "population_wide"):
+        table = pq.read_table(f"{many_countries}/{name}.parquet")
+        pq.write_table(table.take(np.random.default_rng(0).permutation(len(table))), tmp_path / f"{name}.parquet")
+    configure(ROWS_PER_SLICE_SETTING, 100)
     configure("spark.sql.shuffle.partitions", 7)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert_rows(queries.market_segments(spark, many_countries), rows)
+    assert_rows(queries.market_segments(spark, str(tmp_path)), rows)
 
 
 def test_fewer_markets_than_segments(spark, tidy_warehouse, empty_sources):
@@ -122,7 +133,26 @@ def doubled_reports(tmp_path):
     return samples.write(samples.markets(histories), tmp_path)
 
 
-@pytest.mark.parametrize("sources", ["many_countries", "doubled_reports"])
+def steady(factor: float) -> dict[int, float]:
+    return {year: 500 * factor ** (year - 2010) for year in range(2010, 2025)}
+
+
+@pytest.fixture
+def fast_growth(tmp_path):
+    """Made-up markets that grow by 27% to 40% a year."""
+    return samples.write(samples.markets({f"M{step}": steady(1.27 + step / 920) for step in range(120)}), tmp_path)
+
+
+def test_steep_markets_keep_their_pace_among_slow_and_noisy_ones(spark, tmp_path):
+    draw, steep = random.Random(2), {"UP": 1.26, "SOARING": 1.4, "DOWN": 0.75}
+    slow = {f"M{step}": {year: 500 * draw.gauss(1, 0.05) for year in range(2010, 2025)} for step in range(100)}
+    folder = samples.write(samples.markets(slow | {code: steady(pace) for code, pace in steep.items()}), tmp_path)
+    for query in (queries.forecast_consumption, queries.forecast_next_year):
+        paces = {row.country_id: row.predicted_kg / row.last_kg for row in query(spark, folder).collect()}
+        assert {code: paces[code] for code in steep} == pytest.approx(steep, rel=0.01)
+
+
+@pytest.mark.parametrize("sources", ["many_countries", "doubled_reports", "fast_growth"])
 def test_the_forecast_beats_the_last_figure_in_the_held_out_year(spark, request, sources):
     rows = queries.forecast_consumption(spark, request.getfixturevalue(sources)).where("actual_kg > 0").collect()
     assert len(rows) >= 100
