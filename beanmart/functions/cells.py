@@ -32,6 +32,19 @@ def _double(cell: str) -> str:
     return f"cast({cell} AS double)"
 
 
+def _digits_and_point(cell: str) -> tuple[str, str]:
+    """A number's digits without sign, point and exponent, and how many of them stand before the point."""
+    exponent = f"coalesce(try_cast(regexp_extract({cell}, '[eE]([-+0-9]+)') AS double), 0)"
+    point = f"least(greatest(length(regexp_extract({cell}, '^[^.0-9]*([0-9]*)')) + {exponent}, 0), length({cell}) + 20)"
+    return f"regexp_replace({cell}, '[eE].*|[^0-9]', '')", f"cast({point} AS int)"
+
+
+def _integer_part(cell: str, kind: str) -> str:
+    """A number cut toward zero, digit by digit so that nothing is rounded; null if ``kind`` can't hold it."""
+    digits, point = _digits_and_point(cell)
+    return f"try_cast(concat(if({_double(cell)} < 0, '-0', '0'), rpad({digits}, {point}, '0')) AS {kind})"
+
+
 def is_missing(cell: str) -> Column:
     """True for null, the empty cell and the missing markers."""
     return F.expr(f"{cell} IS NULL OR {cell} IN ({_MARKER_LIST})")
@@ -76,26 +89,21 @@ def whole_number(cell: str) -> Column:
 
     Four bytes that read as 1000 or more can only be four digits, so an ordinary year needs no pattern.
     """
+    digits, point = _digits_and_point(cell)
     return F.expr(
         f"""CASE WHEN octet_length({cell}) = 4 AND {cell} BETWEEN '1000' AND '9999' AND try_cast({cell} AS int) >= 1000
                  THEN cast({cell} AS int)
-                 WHEN {cell} RLIKE {_NUMBER}
-                 THEN if({_double(cell)} = rint({_double(cell)}), try_cast({_double(cell)} AS int), NULL)
+                 WHEN {cell} RLIKE {_NUMBER} AND substr({digits}, {point} + 1) NOT RLIKE '[1-9]'
+                 THEN {_integer_part(cell, "int")}
             END"""
     )
 
 
 def truncated_number(cell: str) -> Column:
-    """The cell as a bigint, cut toward zero; null if it is no number or lies beyond 64 bits.
-
-    The digits go through a decimal, since a double would change counts above 2**53.
-    """
+    """The cell as a bigint, cut toward zero; null if it is no number or lies beyond 64 bits."""
     return F.expr(
         rf"""CASE WHEN {cell} RLIKE r'\A[0-9]{{1,18}}+\z' THEN cast({cell} AS bigint)
-                  WHEN {cell} RLIKE {_NUMBER} THEN
-                       CASE WHEN abs({_double(cell)}) < 1 THEN 0L
-                            WHEN abs({_double(cell)}) < 1e19
-                            THEN try_cast(try_cast({cell} AS decimal(38, 18)) AS bigint) END
+                  WHEN {cell} RLIKE {_NUMBER} THEN {_integer_part(cell, "bigint")}
              END"""
     )
 

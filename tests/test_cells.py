@@ -34,6 +34,10 @@ READINGS = {
         "20.5": None,
         "202\n": None,
         "20x0": None,
+        "2020.0000000000000001": None,
+        "202000000000000000000000e-20": 2020,
+        "1e-400": None,
+        "-0.0e99999999999": 0,
         "2147483647": 2**31 - 1,
         "2147483648": None,
         "-2147483648": -(2**31),
@@ -43,6 +47,10 @@ READINGS = {
         "100.9": 100,
         "\t-100.9 ": -100,
         "-0.5": 0,
+        "99.9999999999999999999": 99,
+        "0.99999999999999999999": 0,
+        "-.00123e5": -123,
+        "-9223372036854775808.9": -(2**63),
         "1e-400": 0,
         "1.5e6": 1_500_000,
         "9007199254740993.0": 2**53 + 1,
