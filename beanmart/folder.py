@@ -30,6 +30,21 @@ class Folder:
         status = self._files.getFileStatus(self._at(relative))
         return status.getLen() if status.isFile() else None
 
+    def modified_at(self, relative: str) -> float:
+        """When a file was last written, in seconds since the epoch."""
+        return self._files.getFileStatus(self._at(relative)).getModificationTime() / 1000
+
+    def all_files(self) -> list[str]:
+        """The URI of every file at or under this path, hidden ones included. The path may be a glob."""
+        found, waiting = [], list(self._files.globStatus(self._path_class(self.uri)) or [])
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += self._files.listStatus(status.getPath())
+            else:
+                found.append(status.getPath().toString())
+        return sorted(found)
+
     def make(self, relative: str) -> None:
         """Create a folder if it is absent."""
         self._files.mkdirs(self._at(relative))

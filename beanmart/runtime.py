@@ -26,29 +26,42 @@ MAX_CONCURRENT_JOBS = 16
 T = TypeVar("T")
 
 _folder_lock = threading.Lock()
+_scratch_homes: dict[str, Folder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Without the setting, the folder lies under ``spark.sql.warehouse.dir``. On a cluster that must not be a local
-    disk, which would lose data with the first lost executor.
+    Without the setting, one is made under ``spark.sql.warehouse.dir`` until the application ends. On a cluster that
+    must not be a local disk, which would lose data with the first lost executor.
     """
     context = adopt_session(spark).sparkContext
     with _folder_lock:
         root, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
         if not root and not in_use:
-            root = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path("beanmart-scratch")
-            if root.startswith("file:") and not context._jsc.isLocal():
+            warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).uri
+            if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            root = _scratch_home(spark, warehouse).uri
         if root and not in_use.startswith(Folder(spark, root).uri):
             context.setCheckpointDir(root)
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. Whatever is written there is removed when the application ends."""
+    shared = shared_folder(spark)
+    with _folder_lock:
+        return _scratch_home(spark, shared).path(f"{label}-{uuid.uuid4().hex}")
+
+
+def _scratch_home(spark: SparkSession, parent: str) -> Folder:
+    """This process's own folder under ``parent``, made on first use and removed when the application ends."""
+    if parent not in _scratch_homes:
+        home = _scratch_homes[parent] = Folder(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        home.make("")
+        home.remove_at_exit()
+    return _scratch_homes[parent]
 
 
 @dataclass(frozen=True)
@@ -97,10 +110,7 @@ def scratch_table(frame: DataFrame, **measures: Column) -> Counted:
     Unlike a checkpoint, it can be read column by column and has a true size. A loop depends on that: a checkpoint
     keeps Spark's estimate, which every join multiplies until it has so many digits that planning stalls.
     """
-    folder = _table_folder(frame.sparkSession)
-    saved = _write_table(frame, folder, measures)
-    folder.remove_at_exit()
-    return saved
+    return _write_table(frame, _table_folder(frame.sparkSession), measures)
 
 
 @contextmanager

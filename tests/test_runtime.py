@@ -6,7 +6,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from beanmart import runtime
+from beanmart import runtime, session
+from beanmart.folder import Folder
+from beanmart.session import SCALE_SETTINGS
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
@@ -38,3 +40,33 @@ def test_parallel_actions_keep_their_order_and_pass_on_failures(spark):
     assert runtime.in_parallel(spark, (spark.range(size).count for size in (3, 1, 2))) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.in_parallel(spark, [spark.range(1).count, partial(divmod, 1, 0)])
+
+
+def test_without_the_setting_the_shared_folder_lies_in_sparks_warehouse(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(runtime, "CHECKPOINT_SETTING", "spark.beanmart.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    runtime.shared_folder(spark)
+    assert [folder.rpartition("/")[0] for folder in chosen] == [spark.conf.get("spark.sql.warehouse.dir")]
+
+
+def test_scratch_space_is_freed_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), runtime.scratch_space(spark) as save:
+        passing = save(spark.range(10).repartition(2), total=F.sum("id"))
+        lasting = runtime.scratch_table(passing.frame)
+        files = passing.frame.inputFiles()
+        divmod(passing.measured["total"], 0)
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert lasting.frame.count() == 10
+    assert spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_a_callers_session_gets_the_settings_that_it_left_open(spark, configure, monkeypatch):
+    monkeypatch.setattr(session, "_adopted", set())
+    chosen = "spark.sql.adaptive.skewJoin.enabled"
+    configure(chosen, "false")
+    for name in SCALE_SETTINGS.keys() - {chosen}:
+        spark.conf.unset(name)
+    runtime.shared_folder(spark)
+    assert {name: spark.conf.get(name) for name in SCALE_SETTINGS} == SCALE_SETTINGS | {chosen: "false"}
