@@ -1,8 +1,8 @@
 """Delimited text files in which every file has a header of its own.
 
 Spark's CSV reader takes one schema for all files, cannot skip a preamble and guesses at broken quoting.
-Here files are read as lines, split across tasks like any text file. One pass finds each file's header;
-the lines are then joined to their header and cut into cells.
+Here files are read as lines, split across tasks like any text file. One aggregate finds each file's header, however
+far down it lies. The lines are then joined to their header, and each is cut into cells once.
 
 A table of lines has the columns ``file_kind``, ``file_name``, ``block``, ``line_id`` and ``line_text``.
 A block is a bounded stretch of one file, and ``block`` and ``line_id`` order a file's lines. The headers are
@@ -13,15 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beanmart.functions.cells import once
 from beanmart.functions.measures import or_zero
 from beanmart.operators.joins import is_small, salted_lookup, weigh
 from beanmart.operators.ordering import top_rows_by
-from beanmart.runtime import checkpoint
+from beanmart.runtime import scratch_table
 
 FILE = ("file_kind", "file_name")
 LINE_ORDER = ("block", "line_id")
@@ -33,8 +35,7 @@ UNUSABLE_FILE = "needed column missing"
 
 _BLANK = r"\A[ \t]*+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_PART_NUMBER = r"\Apart-([0-9]{5,6})\b"
-_BYTES_PER_PART = 2**42
+_BLANK_AFTER_MARK = r"\A\x{FEFF}?+[ \t]*+\z"
 
 
 @dataclass(frozen=True)
@@ -51,41 +52,21 @@ class FileFormat:
     year_columns: bool = False
 
 
-def read_lines(spark: SparkSession, kind: str, path: str, in_parts: bool = False) -> DataFrame:
-    """The lines of a file, or of all files under a folder or glob.
-
-    With ``in_parts``, each folder is one long file, cut into ``part-00000``, ``part-00001`` and so on.
-    ``line_id`` depends on how Spark splits the input, so the lines are checkpointed for all later passes.
-    """
-    uri, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    if in_parts:
-        part = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("bigint")
-        block += F.coalesce(part, F.raise_error(F.concat(uri, F.lit(" is no numbered part")))) * _BYTES_PER_PART
-        uri = F.replace(uri, F.concat(F.lit("/"), "_metadata.file_name"))
-    name = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.lit(kind).alias("file_kind"),
-        name.alias("file_name"),
-        block.alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-    )
-    return checkpoint(lines).frame
-
-
-def table_lines(numbered: DataFrame) -> DataFrame:
-    """Lines that already lie in a table, numbered by ``line_id``, in the form ``read_lines`` gives."""
-    return numbered.selectExpr(*FILE, f"line_id DIV {LINES_PER_BLOCK} AS block", "line_id", "line_text")
+@dataclass(frozen=True)
+class ParsedLines:
+    """One row per line. A sound data line has only its needed cells, and a rejected one its text and ``reason``."""
 
+    frame: DataFrame
 
-class DelimitedFiles:
-    """A table of lines, read as files of the given formats. Their headers are looked up when it is created."""
+    def saved(self) -> ParsedLines:
+        """The same lines, for several uses that need not read or split the files again."""
+        return ParsedLines(scratch_table(self.frame).frame)
 
-    def __init__(self, lines: DataFrame, formats: Sequence[FileFormat]):
-        self._formats = formats
-        self._lines = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
-        layouts = weigh(self._find_layouts())
-        self._layouts, self._layouts_are_small = layouts.frame, is_small(layouts)
+    def with_empty_files(self, listed: DataFrame) -> ParsedLines:
+        """Add one rejected row, without a text, for each of the ``listed`` files that has no line at all."""
+        empty = listed.join(self.frame.select(*FILE).distinct(), list(FILE), "left_anti")
+        marked = empty.withColumns({"header_ok": F.lit(False), "reason": F.lit(UNUSABLE_FILE)})
+        return ParsedLines(self.frame.unionByName(marked, allowMissingColumns=True))
 
     def records(self, form: FileFormat) -> DataFrame:
         """The needed columns of every sound data line of one kind, as text. Short lines are padded with nulls.
@@ -93,93 +74,125 @@ class DelimitedFiles:
         ``line_no`` orders the rows by file name, then by position. A format with year columns also gets the
         parallel arrays ``years`` and ``cells``.
         """
-
-        def cell(position: Column | str) -> Column:
-            return _unquoted(F.get("cells", position))
-
-        positions = {
-            f"{name}_at": (F.array_position("header", title) - 1).cast("int") for title, name in form.columns.items()
-        }
-        values = [cell(f"{name}_at").alias(name) for name in form.columns.values()]
-        if form.year_columns:
-            years = F.transform("header", lambda title: F.when(title.rlike(r"\A[0-9]+\z"), title.try_cast("int")))
-            positions["years"] = F.array_compact(years)
-            positions["years_at"] = F.array_compact(F.transform(years, lambda year, at: F.when(year.isNotNull(), at)))
-            values += [F.col("years"), F.transform("years_at", cell).alias("cells")]
-
-        usable = self._layouts.where((F.col("file_kind") == form.kind) & F.col("header_ok"))
-        sound = self._cut_lines(usable.withColumns(positions)).where("is_data AND fault IS NULL")
-        return sound.select(F.struct("file_name", *LINE_ORDER).alias("line_no"), *values)
+        sound = self.frame.where(F.col("file_kind") == form.kind).where("is_data AND reason IS NULL")
+        values = [F.col(f"needed_{number}").alias(name) for number, name in enumerate(form.columns.values())]
+        years = ["years", F.col("year_cells").alias("cells")] if form.year_columns else []
+        return sound.select(F.struct("file_name", *LINE_ORDER).alias("line_no"), *values, *years)
 
     def rejected_lines(self) -> DataFrame:
         """The malformed lines, and all lines of files that lack a needed column, unchanged and with the reason."""
-        reason = F.when(F.col("header_ok"), F.col("fault")).otherwise(UNUSABLE_FILE)
-        judged = self._cut_lines(self._layouts).select(*FILE, *LINE_ORDER, "line_text", reason.alias("reason"))
-        return judged.where("reason IS NOT NULL")
+        return self.frame.where("reason IS NOT NULL").select(*FILE, *LINE_ORDER, "line_text", "reason")
 
     def audit(self) -> DataFrame:
         """One row per file: whether its header is usable, and how many data lines are malformed or short."""
+
+        def data_lines(condition: str) -> Column:
+            return or_zero(F.sum(F.when(F.expr(f"is_data AND ({condition})"), F.col("count"))))
+
+        shapes = self.frame.groupBy(*FILE, "header_ok", "is_header", "is_data", "cell_count").count()
+        header_cells = F.max(F.when(F.col("is_header"), F.col("cell_count"))).over(Window.partitionBy(*FILE))
         return (
-            self._cut_lines(self._layouts)
+            shapes.withColumn("header_cells", or_zero(header_cells))
             .groupBy(*FILE, "header_ok", "header_cells")
             .agg(
-                F.count_if("is_data").alias("data_lines"),
-                F.count("fault").alias("rejected_lines"),
-                F.count_if(F.col("is_data") & (F.array_size("cells") < F.col("header_cells"))).alias("short_lines"),
+                data_lines("true").alias("data_lines"),
+                data_lines("cell_count IS NULL OR cell_count > header_cells").alias("rejected_lines"),
+                data_lines("cell_count < header_cells").alias("short_lines"),
             )
         )
 
-    def _by_kind(self, value_for: Callable[[FileFormat], Column]) -> Column:
-        """What ``value_for`` gives for the format of a row's ``file_kind``."""
-        return F.coalesce(*(F.when(F.col("file_kind") == form.kind, value_for(form)) for form in self._formats))
 
-    def _find_header_lines(self) -> DataFrame:
-        """One row per file, with the first non-blank line after its preamble as ``found``."""
-        text, line_no = F.col("line_text"), F.col("line_no")
-        # However blank and filled lines alternate, the first few of each sort include preamble and header.
-        head_lines = max(form.preamble_lines for form in self._formats) + 2
-        heads = top_rows_by(self._lines, [*FILE, text.rlike(_BLANK)], LINE_ORDER, head_lines, "nth")
+def table_lines(numbered: DataFrame) -> DataFrame:
+    """Lines that already lie in a table, numbered by ``line_id``, as a table of lines."""
+    return numbered.selectExpr(*FILE, f"line_id DIV {LINES_PER_BLOCK} AS block", "line_id", "line_text")
 
-        is_candidate = (line_no > self._by_kind(lambda form: F.lit(form.preamble_lines))) & ~text.rlike(_BLANK)
-        candidate = F.when(is_candidate, F.struct(F.struct(*LINE_ORDER).alias("position"), "line_text"))
-        return (
-            heads.withColumn("line_no", F.row_number().over(Window.partitionBy(*FILE).orderBy(*LINE_ORDER)))
-            .withColumn("line_text", F.when(line_no == 1, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text))
-            .groupBy(*FILE)
-            .agg(F.min(candidate).alias("found"))
-        )
 
-    def _find_layouts(self) -> DataFrame:
-        """One row per file, with what its header says.
+def parse_lines(lines: DataFrame, formats: Sequence[FileFormat]) -> ParsedLines:
+    """Read a table of lines as files of the given formats. Their headers are looked up at once, the rest on use."""
+    lines = lines.where(F.col("file_kind").isin([form.kind for form in formats]))
+    text, place = F.col("line_text"), F.struct(*LINE_ORDER)
+    cut = _with_details_of_file(lines, _find_layouts(lines, formats)).withColumns(
+        {
+            "cells": once(_by_kind(formats, lambda form: _split(text, form.separator))),
+            "header_ok": F.col("header_ok").eqNullSafe(True),
+            "is_header": place.eqNullSafe(F.col("header_at")),
+            "is_data": (place > F.col("header_at")).eqNullSafe(True) & ~text.rlike(_BLANK),
+        }
+    )
+    reason = (
+        F.when(~F.col("header_ok"), UNUSABLE_FILE)
+        .when(~F.col("is_data"), None)
+        .when(F.isnull("cells"), BROKEN_QUOTING)
+        .when(F.array_size("cells") > F.col("header_cells"), TOO_MANY_CELLS)
+    )
 
-        ``header_at`` is null if there is no header. ``header`` holds its names and is null also if its quoting
-        is broken; ``header_ok`` tells whether all needed columns are among them.
-        """
-        titles = self._by_kind(lambda form: _split(F.col("found.line_text"), form.separator))
-        lacking = F.array_except(self._by_kind(lambda form: F.lit(list(form.columns))), "header")
-        return (
-            self._find_header_lines()
-            .withColumns({"header_at": F.col("found.position"), "header": F.transform(titles, _unquoted)})
-            .withColumn("header_cells", or_zero(F.array_size("header")))
-            .withColumn("header_ok", F.array_size(lacking).eqNullSafe(0))
-            .drop("found")
-        )
+    def cell(position: Column) -> Column:
+        return _unquoted(F.get("cells", position))
 
-    def _cut_lines(self, layouts: DataFrame) -> DataFrame:
-        """Every line with its layout, its ``cells``, whether it ``is_data``, and a data line's ``fault``, if any."""
-        text = F.col("line_text")
-        is_data = (F.struct(*LINE_ORDER) > F.col("header_at")).eqNullSafe(True) & ~text.rlike(_BLANK)
-        fault = (
-            F.when(~F.col("is_data"), None)
-            .when(F.isnull("cells"), BROKEN_QUOTING)
-            .when(F.array_size("cells") > F.col("header_cells"), TOO_MANY_CELLS)
-        )
-        if self._layouts_are_small:
-            joined = self._lines.join(F.broadcast(layouts), list(FILE))
-        else:
-            joined = salted_lookup(self._lines, layouts, FILE, spread_by=["block"])
-        cells = once(self._by_kind(lambda form: _split(text, form.separator)))
-        return joined.withColumns({"cells": cells, "is_data": is_data}).withColumn("fault", fault)
+    needed = range(max(len(form.columns) for form in formats))
+    values = [cell(F.get("needed_at", number)).alias(f"needed_{number}") for number in needed]
+    if any(form.year_columns for form in formats):
+        values += [F.col("years"), F.transform("years_at", cell).alias("year_cells")]
+    shape = ["header_ok", "is_header", "is_data", F.array_size("cells").alias("cell_count")]
+    rejection = [reason.alias("reason"), F.when(reason.isNotNull(), text).alias("line_text")]
+    return ParsedLines(cut.select(*FILE, *LINE_ORDER, *shape, *rejection, *values))
+
+
+def _by_kind(formats: Sequence[FileFormat], value_for: Callable[[FileFormat], Column]) -> Column:
+    """What ``value_for`` gives for the format of a row's ``file_kind``."""
+    return F.coalesce(*(F.when(F.col("file_kind") == form.kind, value_for(form)) for form in formats))
+
+
+def _with_details_of_file(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the columns of a table that has at most one row per file."""
+    weighed = weigh(details)
+    if is_small(weighed):
+        return lines.join(F.broadcast(weighed.frame), list(FILE), "left")
+    return salted_lookup(lines, weighed.frame, FILE, "left", spread_by=["block"])
+
+
+def _after_preamble(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+    """The lines without each file's preamble. To find its end, each task keeps the first few positions of a file."""
+    if not (kinds := [form.kind for form in formats if form.preamble_lines]):
+        return lines
+    has_preamble, longest = F.col("file_kind").isin(kinds), max(form.preamble_lines for form in formats)
+    heads = top_rows_by(lines.where(has_preamble).select(*FILE, *LINE_ORDER), FILE, LINE_ORDER, longest, "nth")
+    lasts = heads.where(F.col("nth") == _by_kind(formats, lambda form: F.lit(form.preamble_lines)))
+    marked = _with_details_of_file(lines, lasts.select(*FILE, F.struct(*LINE_ORDER).alias("preamble_end")))
+    return marked.where(~has_preamble | (F.struct(*LINE_ORDER) > F.col("preamble_end")))
+
+
+def header_candidates(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+    """A few lines per block, among which is each file's first non-blank line after its preamble.
+
+    A line keeps its text only if that holds all needed names, since no other can be a usable header. All the other
+    lines of a block are thus one group of a hash aggregate, and no line is sorted.
+    """
+    text = F.col("line_text")
+    names_all = _by_kind(formats, lambda form: reduce(and_, map(text.contains, form.columns)))
+    filled = _after_preamble(lines, formats).where(~text.rlike(_BLANK_AFTER_MARK))
+    groups = filled.groupBy(*FILE, "block", F.when(names_all, text).alias("line_text"))
+    return groups.agg(F.min("line_id").alias("line_id"))
+
+
+def _find_layouts(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+    """One row per file that has a header: where it is, whether it is usable, and where it has which column."""
+    first = F.min(F.struct(F.struct(*LINE_ORDER).alias("header_at"), "line_text")).alias("first")
+    headers = header_candidates(lines, formats).groupBy(*FILE).agg(first).select(*FILE, "first.*")
+    unmarked = F.regexp_replace("line_text", _BYTE_ORDER_MARK, "")
+    titles = F.transform(_by_kind(formats, lambda form: _split(unmarked, form.separator)), _unquoted)
+    needed = _by_kind(formats, lambda form: F.lit(list(form.columns)))
+    years = F.transform("titles", lambda title: F.when(title.rlike(r"\A[0-9]+\z"), title.try_cast("int")))
+    return headers.withColumn("titles", titles).select(
+        *FILE,
+        "header_at",
+        "titles",
+        (F.array_size(F.array_except(needed, "titles")) == 0).alias("header_ok"),
+        F.array_size("titles").alias("header_cells"),
+        F.transform(needed, lambda title: (F.array_position("titles", title) - 1).cast("int")).alias("needed_at"),
+        F.array_compact(years).alias("years"),
+        F.array_compact(F.transform(years, lambda year, at: F.when(year.isNotNull(), at))).alias("years_at"),
+    )
 
 
 def _split(line: Column, separator: str) -> Column:

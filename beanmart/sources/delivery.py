@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beanmart.operators.reshape import stack
 from beanmart.runtime import in_parallel
-from beanmart.sources.delimited import DelimitedFiles, FileFormat, read_lines
+from beanmart.sources.delimited import FileFormat, ParsedLines, parse_lines
+from beanmart.sources.text_files import TextFiles, fixed_splits
 
 # The publishers' file formats: header names, separators and preambles.
 COFFEE_FILES = FileFormat(
@@ -48,7 +49,8 @@ class Delivery:
     """Delivered files as raw tables. It can stand wherever ``RawSources`` is expected.
 
     ``paths`` gives a file, folder or glob for each kind that is to be read; ``in_parts`` is explained at
-    ``read_lines``. The files are read once, on first use.
+    ``TextFiles``. On first use the files are parsed, and their needed cells and rejected lines are saved. An empty
+    file counts as one that lacks its columns. A hidden one, which Spark would skip, raises ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], in_parts: bool = False):
@@ -88,11 +90,14 @@ class Delivery:
         return stack(files.audit() for files in self._files.values())
 
     @cached_property
-    def _files(self) -> dict[str, DelimitedFiles]:
-        def read(kind: str, path: str) -> tuple[str, DelimitedFiles]:
-            return kind, DelimitedFiles(read_lines(self.spark, kind, path, self.in_parts), [FORMATS[kind]])
-
-        return dict(in_parallel(self.spark, (partial(read, *item) for item in self.paths.items())))
+    def _files(self) -> dict[str, ParsedLines]:
+        def parse(kind: str, path: str) -> tuple[str, ParsedLines]:
+            files = TextFiles(self.spark, kind, path, self.in_parts)
+            listed = files.listing()
+            return kind, parse_lines(files.lines(), [FORMATS[kind]]).saved().with_empty_files(listed)
+
+        with fixed_splits(self.spark):
+            return dict(in_parallel(self.spark, (partial(parse, *item) for item in self.paths.items())))
 
     def _records(self, form: FileFormat) -> DataFrame:
         if form.kind not in self.paths:

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.sources.delimited import DelimitedFiles, table_lines
+from beanmart.sources.delimited import ParsedLines, parse_lines, table_lines
 from beanmart.sources.delivery import FORMATS
 from beanmart.sources.raw import SourceFolder
 
 
-def _files(spark: SparkSession, folder: str) -> DelimitedFiles:
-    return DelimitedFiles(table_lines(SourceFolder(spark, folder).table("source_lines")), list(FORMATS.values()))
+def _files(spark: SparkSession, folder: str) -> ParsedLines:
+    return parse_lines(table_lines(SourceFolder(spark, folder).table("source_lines")), list(FORMATS.values()))
 
 
 def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:

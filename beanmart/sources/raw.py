@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beanmart.folder import Folder
-from beanmart.runtime import in_parallel
+from beanmart.session import adopt_session
 from beanmart.sources.delivery import Delivery
 
 REPORT_SCHEMA = (
@@ -18,7 +18,7 @@ REPORT_SCHEMA = (
 )
 REVISION_SCHEMA = f"revision_id bigint, released_at timestamp, received_at timestamp, {REPORT_SCHEMA}"
 
-# The columns that the jobs read of each Parquet table. Those of population_wide differ by delivery.
+# The columns that the jobs read of each Parquet table. The years of population_wide differ by delivery.
 SCHEMAS = {
     "coffee_reports": REPORT_SCHEMA,
     "coffee_revisions": REVISION_SCHEMA,
@@ -26,6 +26,7 @@ SCHEMAS = {
     "country_list": (
         "line_no bigint, iso2_code string, iso3_code string, onu_code string, label_en string, geo_point_2d string"
     ),
+    "population_wide": "country_code string, country_name string",
     "source_lines": "line_id bigint, file_kind string, file_name string, line_text string",
 }
 
@@ -58,7 +59,7 @@ class SourceFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = adopt_session(spark)
         self.root = Folder(spark, path)
 
     def holds(self, name: str) -> bool:
@@ -70,20 +71,15 @@ class SourceFolder:
         return self.root.path(f"{name}.parquet")
 
     def whole_table(self, name: str) -> DataFrame:
-        """A table with whichever columns its files have."""
-        return self.spark.read.parquet(self._location(name))
+        """A table with whichever columns its files have. Raises ``ValueError`` if a declared one is not among them."""
+        table = self.spark.read.parquet(self._location(name), mergeSchema=name == "population_wide")
+        if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns):
+            raise ValueError(f"{name} in {self.root.uri} lacks the columns {sorted(lacking)}")
+        return table
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of a table. Declaring them spares a Spark job that looks into the files."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
-
-    def check_columns(self) -> None:
-        """Raise ``ValueError`` if an input of the warehouse lacks a declared column, which would read as null."""
-        names = ("coffee_reports", "code_crosswalk", "country_list")
-        found = in_parallel(self.spark, (partial(self.whole_table, name) for name in names))
-        for name, table in zip(names, found, strict=True):
-            if lacking := set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns):
-                raise ValueError(f"{name} in {self.root.uri} lacks the columns {sorted(lacking)}")
+        """The declared columns of a table."""
+        return self.whole_table(name).to(StructType.fromDDL(SCHEMAS[name]))
 
     @cached_property
     def coffee(self) -> DataFrame:
@@ -91,8 +87,7 @@ class SourceFolder:
 
     @cached_property
     def population(self) -> DataFrame:
-        wide = self.spark.read.parquet(self._location("population_wide"), mergeSchema=True)
-        return population_series(wide)
+        return population_series(self.whole_table("population_wide"))
 
     @cached_property
     def countries(self) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 
 from beanmart.operators import joins
 from beanmart.plans import staging
-from beanmart.sources.delivery import Delivery
+from beanmart.sources.delimited import header_candidates, parse_lines
+from beanmart.sources.delivery import COFFEE_FILES, POPULATION_FILES, Delivery
+from beanmart.sources.text_files import TextFiles
 from tests.comparing import assert_rows, final_plan
 from tests.samples import ODD_FILES
 
@@ -117,7 +119,8 @@ def test_headers_that_are_too_many_to_broadcast(spark, configure, monkeypatch, t
     configure("spark.sql.files.maxPartitionBytes", 100)
     for name in ("one.csv", "two.csv"):
         write_file(tmp_path / name, POPULATION)
-    rows = staging.population(Delivery(spark, {"population": str(tmp_path)}).population)
+    parsed = parse_lines(TextFiles(spark, "population", str(tmp_path)).lines(), [POPULATION_FILES])
+    rows = staging.population(parsed.records(POPULATION_FILES))
     assert "Broadcast" not in final_plan(rows)
     assert_rows(rows, POPULATION_ROWS * 2)
 
@@ -134,3 +137,43 @@ def test_kinds_of_file_are_checked(spark):
         Delivery(spark, {"tea": "anywhere"})
     with pytest.raises(ValueError, match="no coffee files"):
         staging.coffee(Delivery(spark, {}).coffee)
+
+
+CROSSWALK = ["usda_code,usda_name,iso3,note", "AV,Avalor,AVL,"]
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv", "_late/b.csv"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for file in ("a.csv", name):
+        write_file(tmp_path / file, CROSSWALK)
+    with pytest.raises(ValueError, match=f"would skip 1 hidden file.*{name}"):
+        Delivery(spark, {"crosswalk": str(tmp_path)}).audit()
+
+
+def test_an_empty_file_is_audited_and_set_aside(spark, tmp_path):
+    for name, lines in {"a 100%.csv": CROSSWALK, "empty.csv": [], "empty.csv.gz": [], "_SUCCESS": []}.items():
+        write_file(tmp_path / name, lines)
+    delivery = Delivery(spark, {"crosswalk": str(tmp_path)})
+    audited = {name.rpartition("/")[2]: tuple(counts) for _, name, *counts in delivery.audit().collect()}
+    unusable = dict.fromkeys(["empty.csv", "empty.csv.gz"], (False, 0, 0, 0, 0))
+    assert audited == {"a 100%.csv": (True, 4, 1, 0, 0), **unusable}
+    assert_rows(delivery.rejected_lines().select("line_text", "reason"), [(None, "needed column missing")] * 2)
+
+
+def test_a_header_may_lie_many_blocks_down(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    write_file(tmp_path / "late.csv", ["\ufeff", *[" "] * 5000, *CROSSWALK])
+    assert_rows(Delivery(spark, {"crosswalk": str(tmp_path)}).crosswalk.select("iso3"), [("AVL",)])
+
+
+def test_lines_are_not_sorted_and_are_split_once(spark, tmp_path):
+    write_file(tmp_path / "a.csv", ODD_FILES["coffee", "a.csv"] * 50)
+    lines = TextFiles(spark, "coffee", str(tmp_path)).lines()
+    candidates = header_candidates(lines, [COFFEE_FILES])
+    assert "Sort" not in final_plan(candidates) and candidates.count() == 3
+    assert final_plan(parse_lines(lines, [COFFEE_FILES]).frame).count("split(") == 1
+
+    delivery = Delivery(spark, {"coffee": str(tmp_path)})
+    assert all("split(" not in final_plan(use) for use in (delivery.coffee, delivery.rejected_lines()))
+    saved = spark.read.parquet(*delivery.coffee.inputFiles())
+    assert saved.where("line_text IS NOT NULL").count() == delivery.rejected_lines().count() == 150
