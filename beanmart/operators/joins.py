@@ -66,3 +66,8 @@ def broadcast_if_small(weighed: Counted) -> DataFrame:
 def matching(stored: DataFrame, weighed: Counted, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs among the weighed ones. If those are few, the table is only scanned."""
     return stored.join(broadcast_if_small(weighed), list(key), "left_semi")
+
+
+def not_matching(stored: DataFrame, weighed: Counted, key: Sequence[str]) -> DataFrame:
+    """The stored rows that ``matching`` leaves out, with their columns in the stored order."""
+    return stored.join(broadcast_if_small(weighed), list(key), "left_anti").select(stored.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from beanmart.runtime import scratch_folder
 from beanmart.warehouse.store import Snapshot
 
@@ -9,14 +11,17 @@ from beanmart.warehouse.store import Snapshot
 def register_views(snapshot: Snapshot) -> None:
     """Create or replace one view per table of a snapshot, in one database per layer.
 
-    A view reads a single Parquet folder, so a patched table is first copied to the shared scratch folder.
+    A view reads a single Parquet folder, so a patched or empty table is first copied to the shared scratch folder.
     The views stay with this snapshot; call again to move them to a later one.
     """
     warehouse, spark = snapshot.warehouse, snapshot.warehouse.spark
     for name, version in snapshot.versions.items():
         path = warehouse.root.path(version.folder)
-        if version.patches:
+        if version.patches or not version.rows:
             path = scratch_folder(spark, name)
             warehouse.read_version(version).write.parquet(path)
+        # The type of a column that names sub-folders is not in the files.
+        fields = StructType.fromDDL(version.schema)
+        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path.replace('`', '``')}`")

@@ -6,8 +6,8 @@ about, and becomes visible when a small numbered commit file lists it::
     <root>/core/dim_country/<version>/part-*.parquet
     <root>/_commits/0000000007.json          the current folders of every table
 
-One commit can publish several tables. Nothing is overwritten or removed, so a run that stops anywhere
-leaves the last commit readable, and a running reader keeps the version it started with.
+One commit can publish several tables. Nothing is overwritten, so a run that stops anywhere leaves the last commit
+readable, and a running reader keeps the version it started with. ``expiry`` says when an old version may go.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beanmart.folder import Folder
 from beanmart.operators import keys
+from beanmart.operators.reshape import stack
 from beanmart.runtime import in_parallel, scratch_folder
-from beanmart.warehouse.tables import Table
+from beanmart.session import adopt_session
+from beanmart.warehouse.shards import SHARD, shard_count, shard_number
+from beanmart.warehouse.tables import GOES_WITH, Table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +41,9 @@ MAX_PATCHES = 16
 
 _commit_lock = threading.Lock()
 
+# The version folders that this process has made, by URI. It removes no others.
+_own_folders: dict[str, Folder] = {}
+
 
 class TableNotBuilt(LookupError):
     """A table was asked for that the warehouse does not hold."""
@@ -57,6 +64,7 @@ class Version:
     """One written state of a table, and the run or stream batch that wrote it.
 
     ``folder`` holds ``rows`` rows. The rows upserted since lie in the folders ``patches``, oldest first.
+    If the table is sharded, all of them have the same number of ``shards``.
     """
 
     table: str
@@ -68,6 +76,7 @@ class Version:
     patches: Sequence[str] = ()
     patch_rows: int = 0
     batch_id: int | None = None
+    shards: int = 0
 
     @property
     def folders(self) -> list[str]:
@@ -97,6 +106,14 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read_version(self.version(table))
 
+    def read_around(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Of a sharded table, only the shards in which rows with the ``sharded_by`` values of ``wanted`` can lie."""
+        version = self.version(table)
+        if not version.shards:
+            return self.read(table)
+        touched = wanted.select(shard_number(table.sharded_by, version.shards)).distinct().collect()
+        return self.warehouse.read_version(version, [number for (number,) in touched])
+
     def count(self, table: Table) -> int:
         """The rows of a table. They were counted when it was written, unless it has been patched since."""
         version = self.version(table)
@@ -120,7 +137,7 @@ class Warehouse:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = adopt_session(spark)
         self.root = Folder(spark, root)
 
     @classmethod
@@ -143,62 +160,78 @@ class Warehouse:
         """The published rows of a table. Raises ``TableNotBuilt``."""
         return self.snapshot().read(table)
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of a version, published or not."""
-        rows, *patches = self._layers(version)
-        return keys.upsert(rows, keys.overlay(patches, version.key), version.key) if patches else rows
+    def read_version(self, version: Version, shards: Iterable[int] | None = None) -> DataFrame:
+        """The rows of a version, published or not; all of them, or those in the given shards."""
+        rows, *patches = self._layers(version, shards)
+        if patches and version.key:
+            return keys.upsert(rows, keys.overlay(patches, version.key), version.key)
+        return stack([rows, *patches])
 
-    def write(self, table: Table, frame: DataFrame, run_id: str | None = None) -> Version:
+    def write(self, table: Table, frame: DataFrame, run_id: str | None = None, shards: int | None = None) -> Version:
         """Write a new version without publishing it. Without a ``run_id``, the write counts as a run of its own.
 
         Rows are counted and an enforced key is checked while they are written. Raises ``KeyViolation``.
         """
-        observation, rows = Observation(), F.count("*").alias("rows")
+        if shards is None:
+            shards = shard_count(self.spark) if table.sharded_by else 0
+        rows, measures, sub_folders = frame, [F.count("*").alias("rows")], list(table.partitioned_by)
         if table.enforce_key:
-            bad_key = F.min(keys.describe_bad_key(table.key)).alias("bad_key")
-            observed = keys.count_copies(frame, table.key).observe(observation, rows, bad_key).select(frame.columns)
-        else:
-            observed = frame.observe(observation, rows)
+            rows = keys.count_copies(frame, table.key).select(*frame.columns, keys.COPIES)
+            measures.append(F.min(keys.describe_bad_key(table.key)).alias("bad_key"))
+        if shards:
+            rows = rows.withColumn(SHARD, shard_number(table.sharded_by, shards)).hint("rebalance", SHARD)
+            sub_folders.append(SHARD)
+        observation = Observation()
+        rows = rows.observe(observation, *measures).drop(keys.COPIES)
         if table.sorted_by:
-            observed = observed.sortWithinPartitions(*table.sorted_by)
+            rows = rows.sortWithinPartitions(*sub_folders, *table.sorted_by)
 
         version_id = uuid.uuid4().hex
         folder = f"{table.layer}/{table.short_name}/{version_id}"
-        observed.write.parquet(self.root.path(folder))
+        target = _own_folders[self.root.path(folder)] = Folder(self.spark, self.root.path(folder))
+        rows.write.parquet(target.uri, partitionBy=sub_folders or None)
         measured = observation.get
         if measured.get("bad_key") is not None:
+            self.remove_own(self.root.path(folder))
             raise keys.KeyViolation(table.name, measured["bad_key"])
         schema = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
-        return Version(table.name, schema, table.key, folder, measured["rows"], run_id or version_id)
+        return Version(table.name, schema, table.key, folder, measured["rows"], run_id or version_id, shards=shards)
 
     def write_upsert(self, table: Table, current: Version, changes: DataFrame) -> Version:
         """Write, without publishing, the successor of ``current`` in which ``changes`` replace or add rows by key.
 
-        Only the changed rows are written, as a patch; all others stay in their files. Now and then the patches
-        are folded, so that reading stays cheap.
+        To a table without a key they are all added. Only the changed rows are written, as a patch; all others stay
+        in their files. Now and then the patches are folded, so that reading stays cheap.
         """
+
+        def folded(layers: list[DataFrame]) -> DataFrame:
+            return keys.overlay([*layers, changes], table.key) if table.key else stack([*layers, changes])
+
         if current.patch_rows > MAX_PATCHED_SHARE * current.rows:
-            return self.write(table, keys.overlay([*self._layers(current), changes], table.key), current.run_id)
+            return self.write(table, folded(self._layers(current)), current.run_id)
         if len(current.patches) >= MAX_PATCHES:
-            changes = keys.overlay([*self._layers(current)[1:], changes], table.key)
+            changes = folded(self._layers(current)[1:])
             current = replace(current, patches=(), patch_rows=0)
-        patch = self.write(table, changes, current.run_id)
+        patch = self.write(table, changes, current.run_id, current.shards)
         if not patch.rows:
+            self.remove_own(self.root.path(patch.folder))
             return current
         return replace(current, patches=(*current.patches, patch.folder), patch_rows=current.patch_rows + patch.rows)
 
     def publish(self, *versions: Version, based_on: Snapshot | None = None) -> None:
-        """Make written versions visible, all in the same instant.
+        """Make written versions visible, and withdraw the tables that went with their predecessors, in one instant.
 
         Versions that build on their predecessors name the snapshot they are ``based_on``. If one of those tables
         has changed since, ``ConcurrentChange`` is raised rather than that change being lost.
         """
+        names = {version.table for version in versions}
 
         def change(latest: Snapshot) -> Iterable[Version]:
-            for name in (version.table for version in versions):
+            for name in names:
                 if based_on and latest.versions.get(name) != based_on.versions.get(name):
                     raise ConcurrentChange(name)
-            return latest.including(*versions).versions.values()
+            staying = (held for name, held in latest.versions.items() if names.isdisjoint([name, GOES_WITH.get(name)]))
+            return [*staying, *versions]
 
         self._commit(change)
         for version in versions:
@@ -220,20 +253,24 @@ class Warehouse:
         """Hide a table from readers. Its files stay, like those of any replaced version."""
         self._commit(lambda latest: [version for name, version in latest.versions.items() if name != table.name])
 
-    def superseded_folders(self) -> list[str]:
-        """The version folders of published tables that the latest commit no longer uses.
+    def committed_at(self, number: int) -> float:
+        """When a commit was made, in seconds since the epoch."""
+        return self.root.modified_at(_commit_file(number))
 
-        Housekeeping may remove them once no job is writing and no reader holds an older snapshot.
-        """
-        superseded = []
-        for version in self.snapshot().versions.values():
-            home = version.table.replace(".", "/")
-            found = {f"{home}/{name}" for name in self.root.names(home)}
-            superseded += sorted(map(self.root.path, found - set(version.folders)))
-        return superseded
-
-    def _layers(self, version: Version) -> list[DataFrame]:
-        return [self.spark.read.schema(version.schema).parquet(self.root.path(folder)) for folder in version.folders]
+    def remove_own(self, uri: str) -> bool:
+        """Remove a version's folder if this process made it. False, and no change, for any other path."""
+        if folder := _own_folders.pop(uri, None):
+            folder.remove()
+        return folder is not None
+
+    def _layers(self, version: Version, shards: Iterable[int] | None = None) -> list[DataFrame]:
+        schema, wanted = StructType.fromDDL(version.schema), {f"{SHARD}={number}" for number in shards or ()}
+
+        def read(folder: str) -> DataFrame:
+            paths = [folder] if shards is None else [f"{folder}/{name}" for name in wanted & {*self.root.names(folder)}]
+            return self.spark.read.schema(schema).parquet(*map(self.root.path, paths)).select(schema.names)
+
+        return [read(folder) for folder in version.folders]
 
     def _commit(self, change: Callable[[Snapshot], Iterable[Version]]) -> None:
         """Add the next commit. If another application takes that number first, build on its commit."""

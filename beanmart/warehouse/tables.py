@@ -10,12 +10,16 @@ class Table:
     """A stored table, named ``layer.table``.
 
     An upsert finds rows by ``key``. With ``enforce_key``, every write is refused if that key is null or
-    repeated. Files ``sorted_by`` a column let a filter on that column skip most of their pages.
+    repeated. The other fields lay the files out for their readers: a filter on a ``partitioned_by`` column, or a
+    lookup by the ``sharded_by`` columns, opens only some sub-folders, and a filter on the first ``sorted_by`` column
+    skips most pages of a file.
     """
 
     name: str
     key: tuple[str, ...] = ()
     enforce_key: bool = False
+    partitioned_by: tuple[str, ...] = ()
+    sharded_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -51,7 +55,9 @@ DIM_COUNTRY = Table("core.dim_country", key=("country_id",), enforce_key=True)
 FACT_COFFEE = Table("core.fact_coffee", key=COUNTRY_YEAR, enforce_key=True)
 FACT_POPULATION = Table("core.fact_population", key=COUNTRY_YEAR, enforce_key=True)
 
-CONSUMPTION_PER_CAPITA = Table("analytics.consumption_per_capita", sorted_by=("year",))
+CONSUMPTION_PER_CAPITA = Table(
+    "analytics.consumption_per_capita", partitioned_by=("is_latest_year",), sorted_by=COUNTRY_YEAR
+)
 GLOBAL_TREND = Table("analytics.global_trend", sorted_by=("year",))
 MARKET_GROWTH = Table("analytics.market_growth")
 MARKET_SCORE = Table("analytics.market_score", sorted_by=("market_rank",))
@@ -59,14 +65,14 @@ UNMATCHED_CODES = Table("analytics.unmatched_codes")
 VALIDATION_REPORT = Table("analytics.validation_report")
 
 # Prepared for the dashboard, which looks up one country at a time.
-COUNTRY_DRILLDOWNS = Table("dashboard.country_drilldowns", sorted_by=("country_name",))
+COUNTRY_DRILLDOWNS = Table("dashboard.country_drilldowns", sharded_by=("country_name",), sorted_by=("country_name",))
 
 # One figure per source code, year and attribute, with later releases applied.
 COFFEE_FIGURES = Table("revisions.coffee_figures", key=FIGURE)
 
 # Kept current by the streaming jobs, apart from the tables that a full run replaces.
-LIVE_FACT_COFFEE = Table("live.fact_coffee", key=COUNTRY_YEAR)
-LIVE_COVERED_COUNTRIES = Table("live.covered_countries", key=COUNTRY_YEAR)
+LIVE_FACT_COFFEE = Table("live.fact_coffee", key=COUNTRY_YEAR, sharded_by=COUNTRY_YEAR)
+LIVE_COVERED_COUNTRIES = Table("live.covered_countries", key=COUNTRY_YEAR, sharded_by=COUNTRY_YEAR)
 LIVE_GLOBAL_TREND = Table("live.global_trend")
 LIVE_UNMATCHED_CODES = Table("live.unmatched_codes")
 LIVE_LATEST_REVISIONS = Table("live.latest_revisions", key=FIGURE)
@@ -79,3 +85,6 @@ ANALYTICS = (CONSUMPTION_PER_CAPITA, GLOBAL_TREND, MARKET_GROWTH, MARKET_SCORE,
 
 # The thirteen tables that make up a finished warehouse.
 MODEL = (*STAGING, *CORE, *ANALYTICS)
+
+# Tables that no run rebuilds, each under the table that it goes with. A commit that replaces that one withdraws them.
+GOES_WITH = {COUNTRY_DRILLDOWNS.name: CONSUMPTION_PER_CAPITA.name, COFFEE_FIGURES.name: FACT_COFFEE.name}

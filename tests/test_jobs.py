@@ -14,6 +14,8 @@ from beanmart.jobs.run import TooFewMarkets, run_warehouse
 from beanmart.operators.keys import KeyViolation
 from beanmart.operators.slices import ROWS_PER_SLICE_SETTING
 from beanmart.plans import analytics
+from beanmart.reports import REPORTS
+from beanmart.revisions.figures import original_figures
 from beanmart.runtime import side_by_side
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables
@@ -44,6 +46,9 @@ def test_a_source_that_lacks_a_column_is_refused(spark, warehouse, tmp_path):
     samples.write_rows(tmp_path / "coffee_reports.parquet", samples.REPORT_COLUMNS[:-1], [])
     with pytest.raises(ValueError, match="reported_value"):
         extract(SourceFolder(spark, folder), warehouse)
+    for name in ("stage_coffee", "market_score", "build_model", "coverage_by_year"):
+        with pytest.raises(ValueError, match="reported_value"):
+            REPORTS[name](spark, folder)
 
 
 def test_a_load_reuses_the_cleaned_datasets_without_the_sources(spark, filled, tmp_path):
@@ -60,8 +65,11 @@ def test_a_load_cleans_all_sources_again_if_one_dataset_is_gone(spark, tidy_ware
 
 def test_a_second_run_leaves_nothing_of_the_first(spark, filled, tmp_path):
     newer = SourceFolder(spark, samples.write(samples.markets({"AAA": {2020: 1}}), tmp_path / "raw"))
+    REPORTS["all_country_drilldowns"](spark, filled.root.uri, filled.root.uri)
+    filled.store(tables.COFFEE_FIGURES, original_figures(filled.read(tables.COFFEE)))
     with pytest.raises(TooFewMarkets, match="has 1 rows"):
         run_warehouse(newer, filled, "second", min_markets=3)
+    assert {version.run_id for version in filled.snapshot().versions.values()} == {"second"}
     assert written_by(filled, "second") == list(tables.MODEL)
     assert_rows(filled.read(tables.FACT_COFFEE), [("AAA", 2020, 60_000.0, None, None, None)])
     assert filled.read(tables.REJECTED_COFFEE_ROWS).collect() == []

@@ -1,6 +1,7 @@
 """Publishing tables, upserting into them, and handing a warehouse over."""
 
 import shutil
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark import TaskContext
 
 from beanmart.operators.keys import KeyViolation
 from beanmart.runtime import in_parallel
-from beanmart.warehouse import store, tables, transfer
+from beanmart.warehouse import expiry, store, tables, transfer
 from beanmart.warehouse.catalog import register_views
 from beanmart.warehouse.store import TableNotBuilt, Warehouse
 from beanmart.warehouse.tables import Table
@@ -36,7 +37,8 @@ def test_a_write_is_invisible_until_it_is_published(warehouse, notes):
     warehouse.publish(written)
     assert_rows(warehouse.read(NOTES), [(0, "new")])
     assert_rows(old_rows, [(0, "old"), (1, "old")])
-    assert warehouse.superseded_folders() == [warehouse.root.path(warehouse.snapshot(1).version(NOTES).folder)]
+    replaced = warehouse.root.path(warehouse.snapshot(1).version(NOTES).folder)
+    assert expiry.expired_folders(warehouse, timedelta(0)) == [replaced]
 
 
 def test_tables_are_published_together_or_not_at_all(warehouse, notes):
@@ -89,6 +91,26 @@ def test_upserts_write_only_changes_and_are_folded_now_and_then(monkeypatch, war
     assert shapes == [(True, 1, 2), (True, 1, 2), (True, 2, 4), (True, 1, 4), (True, 2, 24), (False, 0, 0)]
 
 
+def test_a_lookup_opens_only_its_shards_also_after_the_session_changes(spark, configure, warehouse):
+    table, pairs = tables.LIVE_FACT_COFFEE, spark.range(400).selectExpr("string(id DIV 8) country_id", "int(id % 8) year")
+    configure("spark.sql.shuffle.partitions", 16)
+    first = warehouse.write(table, pairs.selectExpr("*", "1 AS kg"))
+    configure("spark.sql.shuffle.partitions", 5)
+    warehouse.publish(warehouse.write_upsert(table, first, pairs.where("country_id = '7'").selectExpr("*", "2 AS kg")))
+
+    around = warehouse.snapshot().read_around(table, pairs.where("country_id = '7' AND year = 3"))
+    assert len(around.inputFiles()) == 2 and len(warehouse.read(table).inputFiles()) == 16 + 8
+    assert_rows(around.where("country_id = '7'"), [("7", 3, 2)])
+    assert warehouse.snapshot().read_around(table, pairs.limit(0)).collect() == []
+
+
+def test_sql_sees_a_partitioned_table_with_its_own_types(spark, filled):
+    register_views(filled.snapshot())
+    panel = spark.table(tables.CONSUMPTION_PER_CAPITA.name)
+    assert panel.dtypes == filled.read(tables.CONSUMPTION_PER_CAPITA).dtypes
+    assert panel.where("is_latest_year").count() == 3
+
+
 def test_sql_sees_tables_by_name_with_their_upserts(spark, warehouse, notes):
     written = warehouse.replace({NOTES: notes(0, 2, "old"), DRAFTS: notes(1, 3, "draft")})
     warehouse.publish(warehouse.write_upsert(NOTES, written[NOTES], notes(1, 2, "new")))
