@@ -45,7 +45,7 @@ def per_capita_last_known_population(fact_coffee: DataFrame, fact_population: Da
 
 def per_capita_headroom(latest: DataFrame) -> DataFrame:
     """What each market would add at the world's average per person, given all latest-year rows with a consumption."""
-    world_average = latest.agg(F.try_divide(F.sum(CONSUMPTION), F.try_sum("population"))).scalar()
+    world_average = latest.agg(F.try_divide(F.sum(CONSUMPTION), F.sum("population"))).scalar()
     kg = F.col(CONSUMPTION)
     shortfall = F.col("world_per_capita_kg") * F.col("population") - kg
     headroom = F.when(shortfall < 0, 0).otherwise(shortfall)

@@ -39,12 +39,11 @@ def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
 def consumption_per_capita(history: DataFrame, countries: DataFrame) -> DataFrame:
     """The panel: the history with its countries and ``is_latest_year``, the last year that has any consumption.
 
-    A year that is reported before its population is known is not in the history, so it never becomes
-    "today". The year is measured while the rows are checkpointed, which spares a second run of the joins.
+    A year that is reported before its population is known is not in the history, so it never becomes "today".
+    Finding the year joins the keys of the two facts once more, so the history should come from stored facts.
     """
-    reported_year = F.when(F.isnotnull(CONSUMPTION), F.col("year"))
-    saved = checkpoint(with_countries(history, countries), latest=F.max(reported_year))
-    return saved.frame.withColumn("is_latest_year", F.col("year") == saved.measured["latest"])
+    latest = history.where(HAS_CONSUMPTION).agg(F.max("year")).first()[0]
+    return with_countries(history, countries).withColumn("is_latest_year", F.col("year") == latest)
 
 
 def latest_year(panel: DataFrame) -> int | None:
@@ -72,7 +71,7 @@ def global_trend(history: DataFrame) -> DataFrame:
     return (
         history.where(HAS_CONSUMPTION)
         .groupBy("year")
-        .agg(measures.total_kg(CONSUMPTION).alias("kg"), F.try_sum("population").alias("covered_population"))
+        .agg(measures.total_kg(CONSUMPTION).alias("kg"), F.sum("population").alias("covered_population"))
         .withColumn("previous_kg", F.lag("kg").over(world_years()))
         .select(
             "year",

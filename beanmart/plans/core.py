@@ -85,13 +85,9 @@ def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def fact_population(population: DataFrame, countries: DataFrame) -> DataFrame:
-    """The population of listed countries per year. Figures are never added up or chosen between.
-
-    The rows are spread by their key. The key check and the join with the coffee fact both use that shuffle,
-    and it leaves Spark free to split a hot code in the join before it.
-    """
+    """The population of listed countries per year. Figures are never added up or chosen between."""
     figures = population.select(F.col("iso3").alias("country_id"), "year", "population")
-    return figures.join(countries, "country_id", "left_semi").repartition(*COUNTRY_YEAR)
+    return figures.join(countries, "country_id", "left_semi")
 
 
 def join_facts(population: DataFrame, coffee: DataFrame, how: str = "inner") -> DataFrame:

@@ -29,6 +29,7 @@ class Model:
     def __init__(self, sources: Sources | None = None, given: Mapping[Table, DataFrame] | None = None):
         self.sources = sources
         self._frames = dict(given or {})
+        self._stored: set[Table] = set()
 
     @staticmethod
     def of_demand(sources: Sources) -> Model:
@@ -68,6 +69,7 @@ class Model:
             case tables.FACT_POPULATION:
                 return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
             case tables.CONSUMPTION_PER_CAPITA:
+                self.save([tables.FACT_COFFEE, tables.FACT_POPULATION])
                 history = analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])
                 return analytics.consumption_per_capita(history, self[tables.DIM_COUNTRY])
             case tables.GLOBAL_TREND:
@@ -80,9 +82,7 @@ class Model:
                 inputs = (tables.COFFEE, tables.POPULATION, tables.COFFEE_CROSSWALK, tables.DIM_COUNTRY)
                 return validation.unmatched_codes(*(self[name] for name in inputs))
             case tables.VALIDATION_REPORT:
-                row_counts = self.row_counts()
-                latest_year = analytics.latest_year(self.panel)
-                return validation.validation_report(row_counts, latest_year, self[tables.UNMATCHED_CODES])
+                return validation.report_without_building(*(self[name] for name in tables.STAGING))
         raise KeyError(f"{table.name} is not a table of the model")
 
     @cached_property
@@ -102,7 +102,7 @@ class Model:
 
     @property
     def panel(self) -> DataFrame:
-        """The country-by-year table. It is saved on first use, so it is cheap to read several times."""
+        """The country-by-year table."""
         return self[tables.CONSUMPTION_PER_CAPITA]
 
     @cached_property
@@ -123,21 +123,13 @@ class Model:
         """The candidates for scoring: the latest rows with consumption and population above 0."""
         return self.latest.derive(self.latest.frame.where(scoring.IS_MARKET))
 
-    def save(self, layer: Iterable[Table]) -> dict[Table, int]:
-        """Write tables to scratch space, for all that is derived from them afterwards. Returns their row counts."""
-        frames = {table: self[table] for table in layer}
-        spark = next(iter(frames.values())).sparkSession
-        results = in_parallel(spark, (partial(scratch_table, frame) for frame in frames.values()))
-        saved = dict(zip(frames, results, strict=True))
-        self._frames |= {table: counted.frame for table, counted in saved.items()}
-        return {table: counted.rows for table, counted in saved.items()}
-
-    def row_counts(self) -> dict[Table, int]:
-        """The rows of the tables that the validation report counts."""
-        counts = self.save(tables.STAGING) | self.save(tables.CORE)
-        is_scored = F.col("is_latest_year") & F.expr(scoring.IS_MARKET)
-        panel_rows, markets = self.panel.agg(F.count("*"), F.count_if(is_scored)).first()
-        return counts | {tables.CONSUMPTION_PER_CAPITA: panel_rows, tables.MARKET_SCORE: markets}
+    def save(self, layer: Iterable[Table]) -> None:
+        """Write tables to scratch space, unless they are stored already, for all that is derived from them later."""
+        if frames := {table: self[table] for table in layer if table not in self._stored}:
+            spark = next(iter(frames.values())).sparkSession
+            saved = in_parallel(spark, (partial(scratch_table, frame) for frame in frames.values()))
+            self._frames |= {table: counted.frame for table, counted in zip(frames, saved, strict=True)}
+            self._stored |= frames.keys()
 
 
 class PublishedModel(Model):
@@ -146,6 +138,7 @@ class PublishedModel(Model):
     def __init__(self, snapshot: Snapshot):
         super().__init__()
         self.snapshot = snapshot
+        self._stored = set(tables.MODEL)
 
     def _obtain(self, table: Table) -> DataFrame:
         return self.snapshot.read(table)
@@ -154,6 +147,9 @@ class PublishedModel(Model):
         # Here ``latest`` reads the stored growth table, so that table itself comes straight from the panel.
         if table == tables.MARKET_GROWTH:
             return analytics.market_growth(analytics.with_growth(self.panel).where("is_latest_year"))
+        if table == tables.VALIDATION_REPORT:
+            counts = {counted: self.snapshot.count(counted) for counted in validation.COUNTED_TABLES}
+            return validation.validation_report(counts, analytics.latest_year(self.panel), self[tables.UNMATCHED_CODES])
         return super().plan(table)
 
     @property
@@ -174,9 +170,6 @@ class PublishedModel(Model):
         growth = self[tables.MARKET_GROWTH].select("country_id", *GROWTH_COLUMNS)
         return checkpoint(self.panel.where("is_latest_year").join(growth, "country_id"))
 
-    def row_counts(self) -> dict[Table, int]:
-        return {table: self.snapshot.count(table) for table in validation.COUNTED_TABLES}
-
 
 def open_model(spark: SparkSession, folder: str, demand_only: bool = False) -> Model:
     """The model of a folder that holds either the raw Parquet sources or a built warehouse.

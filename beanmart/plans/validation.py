@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.functions.measures import or_zero, total_kg
 from beanmart.operators.joins import splittable_key
+from beanmart.operators.keys import require_key
 from beanmart.operators.reshape import stack
-from beanmart.plans.core import listed_codes
+from beanmart.plans import core
+from beanmart.plans.analytics import CONSUMPTION
+from beanmart.plans.scoring import IS_MARKET
+from beanmart.plans.staging import IS_CONSUMPTION
+from beanmart.runtime import in_parallel, scratch_table
 from beanmart.warehouse import tables
 from beanmart.warehouse.tables import Table
 
@@ -23,7 +30,7 @@ def _spellings_without(named_codes: DataFrame, known_codes: DataFrame) -> DataFr
 
 def unmatched_coffee_codes(coffee: DataFrame, crosswalk: DataFrame, countries: DataFrame) -> DataFrame:
     """Each ``code`` and ``source_name`` whose code is not listed, or has a listing that reaches no country."""
-    resolved = listed_codes(crosswalk, countries).where("resolved_listings = listings")
+    resolved = core.listed_codes(crosswalk, countries).where("resolved_listings = listings")
     resolved_codes = resolved.select(splittable_key("usda_code", "code"))
     return _spellings_without(coffee.select("usda_code", "usda_name"), resolved_codes)
 
@@ -50,3 +57,51 @@ def validation_report(row_counts: Mapping[Table, int], latest_year: int | None,
         checks[f"unmatched {source} codes"] = F.count_if(F.col("source") == source)
     one_row = unmatched.agg(*(value.cast("string").alias(name) for name, value in checks.items()))
     return one_row.unpivot([], None, "check_name", "value")
+
+
+def report_without_building(
+    coffee: DataFrame, population: DataFrame, country_codes: DataFrame, crosswalk: DataFrame
+) -> DataFrame:
+    """The validation report of the model that these staging rows would give. No table of that model is written.
+
+    Only codes, names and yearly sums are kept for the later steps, and the rows are counted on the way.
+    """
+    rows, all_rows = F.count("*").alias("rows"), or_zero(F.sum("rows"))
+    consumed = F.sum(F.when(F.expr(IS_CONSUMPTION), F.col("value_kg"))).alias("kg")
+    reported, populated, countries, listings = in_parallel(
+        coffee.sparkSession,
+        [
+            partial(scratch_table, coffee.groupBy("usda_code", "usda_name", "year").agg(rows, consumed), rows=all_rows),
+            partial(scratch_table, population.groupBy("iso3", "country_name_src").agg(rows), rows=all_rows),
+            partial(scratch_table, core.dim_country(country_codes).select("country_id")),
+            partial(scratch_table, crosswalk.select("usda_code", "iso3")),
+        ],
+    )
+    linked = reported.frame.join(core.code_links(listings.frame, countries.frame), "usda_code")
+    drunk = linked.groupBy(*tables.COUNTRY_YEAR).agg(total_kg(F.col("kg") * F.col("listings")).alias(CONSUMPTION), rows)
+    residents = core.fact_population(population, countries.frame)
+    residents = require_key(residents, tables.COUNTRY_YEAR, tables.FACT_POPULATION.name)
+
+    counted = {
+        tables.FACT_COFFEE: "count(rows)",
+        tables.FACT_POPULATION: "count(population)",
+        tables.CONSUMPTION_PER_CAPITA: "count(rows, population)",
+    }
+    years = core.join_facts(residents, drunk, "full").groupBy("year")
+    yearly = years.agg(
+        *(F.expr(count).alias(table.short_name) for table, count in counted.items()),
+        F.expr(f"if(count({CONSUMPTION}, population) > 0, array(year, count_if({IS_MARKET})), NULL) AS scored"),
+    )
+    *totals, latest = yearly.agg(*(or_zero(F.sum(table.short_name)) for table in counted), F.max("scored")).first()
+    latest_year, markets = latest or (None, 0)
+    row_counts = {
+        tables.COFFEE: reported.measured["rows"],
+        tables.POPULATION: populated.measured["rows"],
+        tables.COUNTRY_CODES: countries.rows,
+        tables.COFFEE_CROSSWALK: listings.rows,
+        tables.DIM_COUNTRY: countries.rows,
+        **dict(zip(counted, totals, strict=True)),
+        tables.MARKET_SCORE: markets,
+    }
+    unmatched = unmatched_codes(reported.frame, populated.frame, listings.frame, countries.frame)
+    return validation_report(row_counts, latest_year, unmatched)

@@ -4,10 +4,10 @@ import re
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import ArithmeticException, SparkRuntimeException
 
 from beanmart.plans import scoring
-from beanmart.plans.model import Model
+from beanmart.plans.model import Model, PublishedModel
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
@@ -131,3 +131,21 @@ def test_reports_are_summed_before_their_first_shuffle(spark, generated_sources)
     above_the_scan = plan.partition("FileScan parquet [country_code")[0]
     first_stage = above_the_scan.rpartition("Exchange")[2]
     assert "partial_sum" in first_stage and "Join" not in first_stage
+
+
+def test_copies_of_a_population_are_counted_before_they_are_shuffled(spark, generated_sources):
+    plan = final_plan(Model(SourceFolder(spark, generated_sources))[tables.FACT_POPULATION])
+    below_the_shuffle = plan.partition("Exchange hashpartitioning(country_id")[2]
+    assert "partial_count" in below_the_shuffle.splitlines()[1]
+
+
+def test_a_world_population_that_overflows_fails_the_trend(model_of):
+    sample = samples.markets({"AAA": {2024: 1}, "BBB": {2024: 1}})
+    sample.population = [(code, code, {2024: 2**63 - 1}) for code in ("AAA", "BBB")]
+    with pytest.raises(ArithmeticException, match="overflow"):
+        model_of(sample)[tables.GLOBAL_TREND].collect()
+
+
+def test_the_panel_of_a_warehouse_is_planned_straight_on_its_core_tables(filled):
+    panel = PublishedModel(filled.snapshot()).plan(tables.CONSUMPTION_PER_CAPITA)
+    assert set(panel.inputFiles()) == {file for table in tables.CORE for file in filled.read(table).inputFiles()}
