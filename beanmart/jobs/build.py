@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from concurrent.futures import Future
 
 from beanmart.plans.model import PublishedModel
@@ -34,15 +34,20 @@ WRITTEN_ALONGSIDE = {
 }
 
 
-def build_model(warehouse: Warehouse, run_id: str | None = None, steps: Iterable[int] = STEPS) -> None:
+def build_model(
+    warehouse: Warehouse, run_id: str | None = None, steps: Iterable[int] = STEPS, unchanged: Collection[Table] = ()
+) -> None:
     """Run the given steps in order, each reading the stored tables of the steps before it.
 
     A step's tables appear together or not at all. A failing step ends the job, and earlier steps stay
-    published. A null or repeated key in a core table raises ``KeyViolation``.
+    published. A null or repeated key in a core table raises ``KeyViolation``. Tables whose inputs the caller
+    knows to be ``unchanged`` are kept as they are.
     """
     run_id = run_id or uuid.uuid4().hex
 
     def write(table: Table, inputs: Snapshot) -> Version:
+        if table in unchanged and table in inputs:
+            return inputs.version(table)
         return warehouse.write(table, PublishedModel(inputs).plan(table), run_id)
 
     warehouse.create_layers(tables.MODEL)

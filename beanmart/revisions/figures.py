@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import or_zero, percent
+from beanmart.operators.joins import broadcast_if_small, matching
 from beanmart.operators.keys import last_by_key, upsert
 from beanmart.operators.reshape import pivot_sums
 from beanmart.plans import core, staging
+from beanmart.runtime import Counted
 from beanmart.warehouse.tables import COUNTRY_YEAR, FIGURE
 
 # The later release wins, and among equals the greater id. An unknown release time counts as the oldest.
 RELEASE_ORDER = ("released_at", "revision_id")
 
+CODE_YEAR = ["usda_code", "year"]
+
 
 def original_figures(coffee: DataFrame) -> DataFrame:
     """The figures of the staged coffee rows, before any revision."""
@@ -55,17 +59,26 @@ def revised_coffee(coffee: DataFrame, winners: DataFrame) -> DataFrame:
     return upsert(original_figures(coffee).select(values), winners.select(values), FIGURE)
 
 
-def touched_facts(revised: DataFrame, winners: DataFrame, links: DataFrame) -> DataFrame:
-    """The coffee fact, from the ``revised`` figures, of just the countries and years that ``winners`` reach.
+def touched_links(winners: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``usda_code`` and ``year`` that counts for a country and year which ``winners`` reach, with its link.
 
-    The other codes and attributes of such a country count as well.
+    These include the country's other codes, which have no revision themselves.
     """
-    touched = winners.join(links, "usda_code").select(*COUNTRY_YEAR).distinct()
-    contributing = revised.join(touched.join(links, "country_id"), ["usda_code", "year"])
+    return winners.join(links, "usda_code").select(*COUNTRY_YEAR).distinct().join(links, "country_id")
+
+
+def touched_facts(revised: DataFrame, touched: Counted) -> DataFrame:
+    """The coffee fact, from the ``revised`` figures, of just the weighed ``touched_links``."""
+    contributing = revised.join(broadcast_if_small(touched), CODE_YEAR)
     counted = contributing.withColumn("kg", F.col("value_kg") * F.col("listings"))
     return core.country_totals(pivot_sums(counted, COUNTRY_YEAR, "attribute", "kg", staging.VOLUMES))
 
 
+def refreshed_facts(coffee: DataFrame, winners: DataFrame, touched: Counted) -> DataFrame:
+    """The ``touched_facts`` of staged coffee rows. The rows of other codes and years go before anything is summed."""
+    return touched_facts(revised_coffee(matching(coffee, touched, CODE_YEAR), winners), touched)
+
+
 def revision_sizes(coffee: DataFrame, winners: DataFrame) -> DataFrame:
     """Per year and attribute, how many figures the winners add or replace, and how far they move the replaced ones.
 

@@ -11,14 +11,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanmart.operators.joins import broadcast_if_small, matching, weigh
+from beanmart.jobs.run import market_ranking, run_warehouse
+from beanmart.operators.joins import broadcast_if_small, matching, salt, weigh
 from beanmart.plans import core, staging
 from beanmart.plans.model import Model
 from beanmart.revisions import figures, refresh
-from beanmart.runtime import in_parallel
+from beanmart.runtime import Counted, in_parallel
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse.store import Warehouse
-from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, COUNTRY_YEAR, FACT_COFFEE, MARKET_SCORE
+from beanmart.warehouse.tables import (
+    COFFEE,
+    COFFEE_CROSSWALK,
+    COFFEE_FIGURES,
+    COUNTRY_YEAR,
+    DIM_COUNTRY,
+    FACT_COFFEE,
+    FACT_POPULATION,
+    MARKET_SCORE,
+)
 
 
 def merge_revisions(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -33,13 +43,21 @@ def merge_revisions(spark: SparkSession, folder: str, warehouse_dir: str | None
 def refresh_fact_coffee(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the coffee fact, then update only the countries and years that revisions touch, and return those."""
     model, warehouse = Model(SourceFolder(spark, folder)), Warehouse.at(spark, warehouse_dir)
-    lookups = (figures.winning_revisions(model.sources.revisions), model.links)
-    winners, weighed_links = in_parallel(spark, (partial(weigh, lookup) for lookup in lookups))
+    coffee, winners, weighed_links = in_parallel(
+        spark,
+        [
+            partial(warehouse.store, COFFEE, model[COFFEE]),
+            partial(weigh, figures.winning_revisions(model.sources.revisions)),
+            partial(weigh, model.links),
+        ],
+    )
     links = broadcast_if_small(weighed_links)
 
-    store_facts = partial(warehouse.store, FACT_COFFEE, core.fact_coffee(model[COFFEE], links))
-    new_facts = figures.touched_facts(figures.revised_coffee(model[COFFEE], winners.frame), winners.frame, links)
-    before, touched = in_parallel(spark, [store_facts, partial(weigh, new_facts)])
+    def new_facts() -> Counted:
+        return weigh(figures.refreshed_facts(coffee, winners.frame, weigh(figures.touched_links(winners.frame, links))))
+
+    store_facts = partial(warehouse.store, FACT_COFFEE, core.fact_coffee(coffee, links))
+    before, touched = in_parallel(spark, [store_facts, new_facts])
     warehouse.publish(refresh.merge_facts(warehouse, warehouse.snapshot().version(FACT_COFFEE), touched.frame))
 
     replaced = matching(before, touched, COUNTRY_YEAR).select(*COUNTRY_YEAR, F.lit(False).alias("is_new"))
@@ -47,12 +65,25 @@ def refresh_fact_coffee(spark: SparkSession, folder: str, warehouse_dir: str | N
     return refreshed.join(replaced, list(COUNTRY_YEAR), "left").fillna({"is_new": True})
 
 
+def revise_warehouse(spark: SparkSession, folder: str, warehouse_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Build the warehouse, work the revision feed into it in several batches, and return the rebuilt ranking."""
+    sources, warehouse = SourceFolder(spark, folder), Warehouse.at(spark, warehouse_dir)
+    run_warehouse(sources, warehouse)
+    for batch in range(batches):
+        refresh.apply_revisions(sources.revisions.where(salt(["revision_id"], batches) == batch), warehouse)
+    return market_ranking(warehouse.snapshot())
+
+
 def revision_rank_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the ranking of markets changes once all later releases are applied."""
     sources = SourceFolder(spark, folder)
-    before = Model.of_demand(sources)
+    consumption = staging.coffee(sources.coffee).where(staging.IS_CONSUMPTION)
+    before = Model(sources, given={COFFEE: figures.original_figures(consumption)})
+    unrevised = (COFFEE_CROSSWALK, DIM_COUNTRY, FACT_POPULATION)
+    before.save([COFFEE, *unrevised])
     winners = figures.winning_revisions(sources.revisions).where(staging.IS_CONSUMPTION)
-    after = Model(sources, given={COFFEE: figures.revised_coffee(before[COFFEE], winners)})
+    revised = {COFFEE: figures.revised_coffee(before[COFFEE], winners)}
+    after = Model(given={table: before[table] for table in unrevised} | revised)
     return figures.rank_changes(*in_parallel(spark, (partial(model.plan, MARKET_SCORE) for model in (before, after))))
 
 

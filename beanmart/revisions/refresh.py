@@ -11,7 +11,7 @@ from beanmart.plans.model import PublishedModel
 from beanmart.revisions import figures
 from beanmart.runtime import Counted
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
-from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, FACT_COFFEE, FIGURE
+from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, FACT_COFFEE, FIGURE, UNMATCHED_CODES
 
 
 def merge_figures(warehouse: Warehouse, current: Version, winners: Counted) -> Version:
@@ -44,7 +44,7 @@ def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
     winners = weigh(figures.winning_revisions(raw_revisions))
     revised = merge_figures(warehouse, stored, winners)
     links = broadcast_if_small(weigh(PublishedModel(snapshot).links))
-    touched = figures.touched_facts(warehouse.read_version(revised), winners.frame, links)
+    touched = figures.touched_facts(warehouse.read_version(revised), weigh(figures.touched_links(winners.frame, links)))
     warehouse.publish(revised, merge_facts(warehouse, facts, touched), based_on=snapshot)
-    build_model(warehouse, facts.run_id, ANALYTICS_STEPS)
+    build_model(warehouse, facts.run_id, ANALYTICS_STEPS, unchanged=[UNMATCHED_CODES])
     return warehouse.snapshot()

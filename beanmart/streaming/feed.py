@@ -12,6 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beanmart.operators.joins import matching
+from beanmart.runtime import Counted
 from beanmart.sources.raw import REPORT_SCHEMA, REVISION_SCHEMA
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import Table
@@ -51,6 +53,11 @@ class Batch:
         """The columns of a table that ``like`` has, as the last batch left them."""
         return self.snapshot.read(table).select(like.columns) if self.number else like.limit(0)
 
+    def stored_for(self, table: Table, wanted: Counted) -> DataFrame:
+        """The stored rows with the keys of the weighed rows ``wanted``. Only the shards of those keys are opened."""
+        around = self.snapshot.read_around(table, wanted.frame) if self.number else wanted.frame.limit(0)
+        return matching(around, wanted, table.key)
+
     def write(self, table: Table, rows: DataFrame) -> Version:
         """Write the next version of a table in full."""
         return self.snapshot.warehouse.write(table, rows)

@@ -2,7 +2,8 @@
 
 A late row counts however old its year is, so there is no watermark. The stored table is the state: each
 batch goes through the same plan as a full run, which sums a hot code before any join, and the result is added
-to what is stored. An aggregate in Spark's own state could come only after the joins.
+to what is stored. An aggregate in Spark's own state could come only after the joins. Tables with a row per country
+and year are sharded by both, and a batch opens only the shards that it touches.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from beanmart.runtime import checkpoint, in_parallel
 from beanmart.streaming import feed
 from beanmart.streaming.feed import Batch
 from beanmart.warehouse import tables
-from beanmart.warehouse.store import Version, Warehouse
-from beanmart.warehouse.tables import COUNTRY_YEAR
+from beanmart.warehouse.store import Snapshot, Version, Warehouse
+from beanmart.warehouse.tables import COUNTRY_YEAR, Table
+
+SHARDED_POPULATION = Table("lookups.population", sharded_by=COUNTRY_YEAR)
 
 
 class Lookups:
@@ -42,8 +45,12 @@ class Lookups:
         return broadcast_if_small(weigh(listed))
 
     @cached_property
-    def population(self) -> DataFrame:
-        return checkpoint(self._model[tables.FACT_POPULATION]).frame
+    def population(self) -> Snapshot:
+        """A scratch warehouse with the population as ``SHARDED_POPULATION``, so that a batch reads only its part."""
+        figures = self._model[tables.FACT_POPULATION]
+        scratch = Warehouse.at(figures.sparkSession)
+        scratch.store(SHARDED_POPULATION, figures)
+        return scratch.snapshot()
 
 
 def start_fact_coffee(
@@ -57,7 +64,7 @@ def start_fact_coffee(
         if not batch.number:
             return [batch.write(table, added)]
         weighed = weigh(added)
-        earlier = matching(batch.stored(table, like=added), weighed, COUNTRY_YEAR)
+        earlier = batch.stored_for(table, weighed)
         return [batch.upsert(table, core.country_totals(earlier.unionByName(weighed.frame)))]
 
     return feed.start(_cleaned(reports), warehouse, table, update, interval)
@@ -75,10 +82,10 @@ def start_global_trend(
 
     def update(batch: Batch) -> list[Version]:
         added = weigh(core.fact_coffee(batch.rows, links).where(HAS_CONSUMPTION).select(*COUNTRY_YEAR, CONSUMPTION))
-        pairs = added.frame.select(*COUNTRY_YEAR)
-        covered = matching(batch.stored(tables.LIVE_COVERED_COUNTRIES, like=pairs), added, COUNTRY_YEAR)
+        covered = batch.stored_for(tables.LIVE_COVERED_COUNTRIES, added).select(*COUNTRY_YEAR)
+        residents = matching(population.read_around(SHARDED_POPULATION, added.frame), added, COUNTRY_YEAR)
         counted = checkpoint(
-            core.join_facts(matching(population, added, COUNTRY_YEAR), added.frame)
+            core.join_facts(residents, added.frame)
             .join(covered.withColumn("is_new", F.lit(False)), list(COUNTRY_YEAR), "left")
             .fillna({"is_new": True})
         ).frame

@@ -2,14 +2,21 @@
 
 import shutil
 from datetime import timedelta
+from decimal import Decimal
+
+import pytest
 
 from beanmart.crosscheck import Statements
 from beanmart.jobs.build import build_model
+from beanmart.operators.joins import weigh
+from beanmart.plans.model import Model
+from beanmart.revisions import figures, queries
 from beanmart.revisions.refresh import apply_revisions
 from beanmart.sources.raw import REVISION_SCHEMA, SourceFolder
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
-from tests.comparing import assert_matches_sql, assert_rows
+from tests import samples
+from tests.comparing import assert_matches_sql, assert_rows, final_plan
 from tests.samples import CONSUMPTION, NEW_YEAR
 
 
@@ -41,3 +48,41 @@ def test_only_touched_rows_are_written_and_a_new_build_starts_over(spark, filled
 
     build_model(filled, steps=[2])
     assert_rows(revise("CM", 20), [("COR", 2024, (20 + 5) * 60_000.0, 18e6, None, None)])
+
+
+@pytest.fixture
+def revised_sources(tmp_path):
+    """The tidy sources, in which Brakken's consumption doubles, Avalor's falls a little, and one figure is new."""
+    sample = samples.tidy()
+    sample.revisions = [
+        (1, NEW_YEAR, NEW_YEAR, "BK", None, 2024, CONSUMPTION, 9000),
+        (2, NEW_YEAR - timedelta(days=1), NEW_YEAR, "BK", None, 2024, CONSUMPTION, 1),
+        (3, NEW_YEAR, NEW_YEAR, "AV", None, 2024, CONSUMPTION, 5300),
+        (4, NEW_YEAR, NEW_YEAR, "AV", None, 2024, "Exports", 7),
+    ]
+    return samples.write(sample, tmp_path)
+
+
+def test_a_revision_moves_the_ranking(spark, revised_sources):
+    assert_rows(
+        queries.revision_rank_impact(spark, revised_sources),
+        [
+            ("AVL", 1, 2, Decimal(1), Decimal("0.5"), -1),
+            ("BRK", 2, 1, Decimal("0.3"), Decimal(1), 1),
+            ("COR", 3, 3, Decimal("0.2"), Decimal(0), 0),
+        ],
+    )
+
+
+def test_corrections_cancel_out_only_in_the_net_change(spark, revised_sources):
+    expected = [(2024, CONSUMPTION, 0, 2, 3700 * 60e3, 5300 * 60e3, 50.0), (2024, "Exports", 1, 0, None, None, None)]
+    assert_rows(queries.revision_sizes(spark, revised_sources), expected)
+
+
+def test_a_refresh_drops_untouched_reports_before_it_sums_or_shuffles(spark, revised_sources):
+    model = Model(SourceFolder(spark, revised_sources))
+    winners = weigh(figures.winning_revisions(model.sources.revisions)).frame
+    touched = weigh(figures.touched_links(winners, model.links))
+    plan = final_plan(figures.refreshed_facts(model[tables.COFFEE], winners, touched))
+    below_the_first_sum = plan.partition("FileScan parquet [country_code")[0].rpartition("partial_sum")[2]
+    assert "LeftSemi" in below_the_first_sum and "Exchange" not in below_the_first_sum
