@@ -10,9 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanmart.dashboard import views
+from beanmart.dashboard import handouts, views
 from beanmart.plans.model import open_model
-from beanmart.runtime import in_parallel
+from beanmart.runtime import in_parallel, log_frame, scratch_folder
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse.store import Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import (
@@ -25,11 +25,16 @@ from beanmart.warehouse.tables import (
 )
 
 
-def _published(spark: SparkSession, folder: str, *needed: Table) -> list[DataFrame]:
-    """The needed tables, all as of one commit."""
+def _snapshot(spark: SparkSession, folder: str, *needed: Table) -> Snapshot:
     snapshot = Warehouse(spark, folder).snapshot()
     if not snapshot.number and SourceFolder(spark, folder).holds("coffee_reports"):
-        snapshot = _publish_to_scratch(spark, folder, needed)
+        return _publish_to_scratch(spark, folder, needed)
+    return snapshot
+
+
+def _published(spark: SparkSession, folder: str, *needed: Table) -> list[DataFrame]:
+    """The needed tables, all as of one commit."""
+    snapshot = _snapshot(spark, folder, *needed)
     return [snapshot.read(table) for table in needed]
 
 
@@ -78,14 +83,36 @@ def country_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_drilldown(spark: SparkSession, folder: str, country_name: str | None = None) -> DataFrame:
-    """One country's consumption, production and imports over the years; by default those of the top market."""
-    if country_name is not None:
-        return views.country_drilldown(*_published(spark, folder, CONSUMPTION_PER_CAPITA), country_name)
-    panel, scores = _published(spark, folder, CONSUMPTION_PER_CAPITA, MARKET_SCORE)
-    return views.country_drilldown(panel, views.default_country(panel, scores))
+    """One country's consumption, production and imports over the years; by default those of the top market.
+
+    If ``all_country_drilldowns`` has been stored since the panel last changed, one shard of that table is read.
+    """
+    snapshot = _snapshot(spark, folder, CONSUMPTION_PER_CAPITA, *([MARKET_SCORE] if country_name is None else []))
+    panel = snapshot.read(CONSUMPTION_PER_CAPITA)
+    if country_name is None:
+        country_name = views.default_country(panel, snapshot.read(MARKET_SCORE))
+    if COUNTRY_DRILLDOWNS not in snapshot:
+        return views.country_drilldown(panel, country_name)
+    series = snapshot.read_around(COUNTRY_DRILLDOWNS, log_frame(spark, [(country_name,)], "country_name string"))
+    return series.where(series["country_name"] == country_name)
 
 
 def all_country_drilldowns(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the drill-down series of every country as one table, for a dashboard to look up."""
     series = views.drilldowns(open_model(spark, folder).named_history)
     return Warehouse.at(spark, warehouse_dir).store(COUNTRY_DRILLDOWNS, series)
+
+
+def panel_lookups(spark: SparkSession, folder: str, country_ids: str | None = None) -> DataFrame:
+    """The panel's latest year, and the histories of comma-separated countries; by default the recommended ones."""
+    if country_ids is not None:
+        return views.panel_lookups(*_published(spark, folder, CONSUMPTION_PER_CAPITA), country_ids.split(","))
+    panel, scores = _published(spark, folder, CONSUMPTION_PER_CAPITA, MARKET_SCORE)
+    return views.panel_lookups(panel, [row.country_id for row in views.recommended_markets(scores).collect()])
+
+
+def ordered_reports(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ranking, the world trend and all histories as ordered files, and list their rows as they are read."""
+    output_dir = output_dir or scratch_folder(spark, "reports")
+    handouts.write_handouts(_snapshot(spark, folder, MARKET_SCORE, GLOBAL_TREND, CONSUMPTION_PER_CAPITA), output_dir)
+    return handouts.contents(spark, output_dir)

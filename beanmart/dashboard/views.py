@@ -11,6 +11,7 @@ from beanmart.functions.measures import million_bags
 from beanmart.operators.ordering import top_rows, with_running
 from beanmart.operators.reshape import melt
 from beanmart.plans.analytics import CONSUMPTION
+from beanmart.plans.core import VOLUME_COLUMNS
 from beanmart.runtime import checkpoint
 
 # The labels that the dashboard shows, and the column behind each.
@@ -105,3 +106,10 @@ def drilldowns(panel: DataFrame) -> DataFrame:
 def country_drilldown(panel: DataFrame, country_name: str | None) -> DataFrame:
     """The drill-down of the countries with exactly this name."""
     return drilldowns(panel.where(F.col("country_name") == country_name))
+
+
+def panel_lookups(panel: DataFrame, country_ids: Sequence[str]) -> DataFrame:
+    """The ``lookup`` of the 'latest' year, which is a partition, and by 'country', by which the files are sorted."""
+    shown = ["country_id", "year", "country_name", *VOLUME_COLUMNS, "population", "per_capita_kg", "is_latest_year"]
+    latest = panel.where("is_latest_year").select(F.lit("latest").alias("lookup"), *shown)
+    return latest.union(panel.where(F.col("country_id").isin(list(country_ids))).select(F.lit("country"), *shown))

@@ -23,6 +23,8 @@ WITH_STORED_PLAN = [
     "headline_kpis",
     "market_concentration",
     "market_shortlist_tiers",
+    "ordered_reports",
+    "panel_lookups",
     "per_capita_headroom",
     "unscored_countries",
     "weight_sensitivity",

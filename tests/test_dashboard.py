@@ -1,11 +1,14 @@
 """The dashboard's parameters and defaults."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from beanmart.dashboard import queries, views
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import TableNotBuilt
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 
 
 def test_the_map_shows_the_chosen_metric(spark, tidy_warehouse):
@@ -35,3 +38,35 @@ def test_an_absent_table_asks_for_a_build(spark, filled, tmp_path):
     for folder in (filled.root.uri, str(tmp_path / "nothing")):
         with pytest.raises(TableNotBuilt, match="analytics.market_score .* build the warehouse first"):
             queries.top_markets(spark, folder)
+
+
+def test_lookups_in_the_panel_skip_other_years_and_countries(spark, configure, tidy_warehouse):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    assert re.search(r"PartitionFilters: \[[^]]*is_latest_year", final_plan(queries.demand_map(spark, tidy_warehouse)))
+    found = queries.panel_lookups(spark, tidy_warehouse, "COR,Atlantis,COR")
+    assert "PushedFilters: [In(country_id, [Atlantis,COR])]" in final_plan(found)
+    latest = [("latest", country, 2024) for country in ("AVL", "BRK", "COR")]
+    history = [("country", "COR", year) for year in range(2019, 2025)]
+    assert_rows(found.select("lookup", "country_id", "year"), latest + history)
+
+
+def test_the_drilldown_reads_one_shard_of_the_prepared_table_while_that_is_current(spark, configure, filled):
+    configure("spark.sql.shuffle.partitions", 64)
+    folder = filled.root.uri
+    from_panel = queries.country_drilldown(spark, folder, "Corma")
+    assert len(queries.all_country_drilldowns(spark, folder, folder).inputFiles()) > 1
+    prepared = queries.country_drilldown(spark, folder, "Corma")
+    assert ["/country_drilldowns/" in file for file in prepared.inputFiles()] == [True]
+    assert_rows(prepared, from_panel)
+
+    filled.store(tables.CONSUMPTION_PER_CAPITA, filled.read(tables.CONSUMPTION_PER_CAPITA).where("year < 2024"))
+    assert_rows(queries.country_drilldown(spark, folder, "Corma"), from_panel.where("year < 2024"))
+
+
+def test_a_report_is_in_order_across_its_files(spark, configure, tidy_warehouse, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    listed = queries.ordered_reports(spark, tidy_warehouse, str(tmp_path)).where("report = 'history'")
+    files = sorted((tmp_path / "history").glob("*.parquet"))
+    read = [(row["country_id"], row["year"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and read == sorted(read)
+    assert_rows(listed.select("position", "country_id", "year"), [(at, *row) for at, row in enumerate(read, start=1)])
