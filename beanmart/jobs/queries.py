@@ -8,9 +8,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beanmart.jobs import build, extract, run
+from beanmart.jobs import build, extract, run, update
+from beanmart.plans.analytics import CONSUMPTION
 from beanmart.plans.model import Model
+from beanmart.quality.queries import suggest_crosswalk_entries
 from beanmart.runtime import in_parallel, log_frame, scratch_folder
 from beanmart.sources.raw import SourceFolder
 from beanmart.warehouse import tables, transfer
@@ -62,3 +65,21 @@ def export_and_restore(
     transfer.export_warehouse(original, export_dir)
     restored = transfer.restore_warehouse(export_dir, Warehouse.at(spark, warehouse_dir))
     return transfer.compare_warehouses(original, restored)
+
+
+def apply_crosswalk_corrections(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, accept each code's only suggested country, and show the coffee fact before and after."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    before = run.run_warehouse(SourceFolder(spark, folder), warehouse)
+    suggested = suggest_crosswalk_entries(spark, warehouse.root.uri).groupBy(F.col("code").alias("usda_code"))
+    targets = suggested.agg(F.min("country_id").alias("iso3"), F.max("country_id").alias("last"))
+    after = update.correct_crosswalk(targets.where("iso3 = last"), warehouse)
+
+    old, new = (
+        snapshot.read(tables.FACT_COFFEE).selectExpr(*tables.COUNTRY_YEAR, f"{CONSUMPTION} {side}_kg", f"true {side}")
+        for side, snapshot in (("before", before), ("after", after))
+    )
+    status = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("kept")
+    ranks = after.read(tables.MARKET_SCORE).select("country_id", F.col("market_rank").alias("rank_after"))
+    compared = old.join(new, list(tables.COUNTRY_YEAR), "full").join(ranks, "country_id", "left")
+    return compared.select(*tables.COUNTRY_YEAR, "before_kg", "after_kg", status.alias("status"), "rank_after")
