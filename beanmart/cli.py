@@ -6,15 +6,18 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from beanmart import reports
+from beanmart.functions import cells
 from beanmart.jobs.build import STEPS, build_model
 from beanmart.jobs.extract import extract
 from beanmart.jobs.load import load_staging, stage_files
 from beanmart.jobs.run import TooFewMarkets, run_warehouse
+from beanmart.jobs.update import correct_crosswalk, load_years
 from beanmart.operators.keys import KeyViolation
 from beanmart.revisions.refresh import apply_revisions
 from beanmart.session import build_session
@@ -22,6 +25,7 @@ from beanmart.sources.delivery import FORMATS, Delivery
 from beanmart.sources.raw import SourceFolder, Sources
 from beanmart.streaming.streams import STREAMS, start_stream
 from beanmart.warehouse.catalog import register_views
+from beanmart.warehouse.expiry import RETENTION, expired_folders
 from beanmart.warehouse.store import ConcurrentChange, TableNotBuilt, Warehouse
 from beanmart.warehouse.transfer import BrokenExport, export_warehouse, restore_warehouse
 
@@ -68,7 +72,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """check the headers and line shapes of delivered files without loading them"""
-    _deliver(_delivery(spark, args).audit(), args)
+    _deliver(_delivery(spark, args).audit().orderBy("header_ok", "file_kind", "file_name"), args)
 
 
 def _revise(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +80,19 @@ def _revise(spark: SparkSession, args: Namespace) -> None:
     apply_revisions(spark.read.parquet(args.revisions), Warehouse(spark, args.warehouse))
 
 
+def _years(spark: SparkSession, args: Namespace) -> None:
+    """load the coffee and population figures of further years into a built warehouse"""
+    sources = _sources(spark, args)
+    load_years(sources.coffee, sources.population, Warehouse(spark, args.warehouse))
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """take confirmed crosswalk corrections, a CSV file with usda_code and iso3, into a built warehouse"""
+    listed = spark.read.csv(args.corrections, header=True)
+    corrections = listed.withColumns({name: cells.code(name) for name in ("usda_code", "iso3")})
+    correct_crosswalk(corrections, Warehouse(spark, args.warehouse))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep a live table current from the Parquet files that arrive in a folder"""
     start_stream(args.name, args.inbox, Warehouse(spark, args.warehouse), interval=args.interval).awaitTermination()
@@ -84,7 +101,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """run one query on a warehouse or on a folder of raw Parquet tables"""
     query = reports.REPORTS[args.name]
-    _deliver(query(spark, args.folder, **reports.typed_options(query, dict(args.options))), args)
+    result = query(spark, args.folder, **reports.typed_options(query, dict(args.options)))
+    _deliver(reports.in_display_order(args.name, result), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -94,12 +112,15 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """list the published tables, and the folders that none of them uses any more"""
-    warehouse = Warehouse(spark, args.warehouse)
-    for _, version in sorted(warehouse.snapshot().versions.items()):
+    """list the published tables"""
+    for _, version in sorted(Warehouse(spark, args.warehouse).snapshot().versions.items()):
         print(version)
-    for folder in warehouse.superseded_folders():
-        print("superseded:", folder)
+
+
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    """list the folders of table versions that were replaced long enough ago to be removed, one to a line"""
+    for folder in expired_folders(Warehouse(spark, args.warehouse), timedelta(days=args.retention_days)):
+        print(folder)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -178,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_output(audit)
 
     add(_revise, "warehouse", "revisions")
+    _add_sources(add(_years, "warehouse"))
+    add(_correct, "warehouse", "corrections")
     stream = add(_stream, "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox")
@@ -191,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_output(add(_sql, "warehouse", "statement"))
 
     add(_status, "warehouse")
+    add(_expired, "warehouse").add_argument("--retention-days", type=float, default=RETENTION.days)
     add(_export, "warehouse", "export")
     add(_restore, "warehouse", "export")
     return parser

@@ -11,6 +11,7 @@ import typing
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beanmart.dashboard import queries as dashboard
 from beanmart.insights import queries as insights
@@ -29,6 +30,30 @@ REPORTS: dict[str, Query] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# What a reader of a ranking wants to see first; a minus sign means descending. Other results go by their columns.
+DISPLAY_ORDER = {
+    "warehouse_full_run": ["market_rank"],
+    "revise_warehouse": ["market_rank"],
+    "market_score": ["market_rank"],
+    "size_versus_score": ["size_rank"],
+    "score_history": ["-year", "market_rank"],
+    "market_shortlist_tiers": ["tier", "market_rank"],
+    "approx_market_score": ["-blend"],
+    "all_time_ranks": ["volume_rank"],
+    "market_concentration": ["position"],
+    "country_options": ["position"],
+    "growth_contribution": ["-change_kg"],
+    "per_capita_headroom": ["-headroom_kg"],
+    "revision_rank_impact": ["rank_after"],
+    "consumption_per_capita": ["country_id", "year"],
+}
+
+
+def in_display_order(name: str, result: DataFrame) -> DataFrame:
+    """The result of the named query by its ``DISPLAY_ORDER``, then by all its columns from the left; nulls last."""
+    keys = [*DISPLAY_ORDER.get(name, ()), *result.columns]
+    return result.orderBy(*(F.desc_nulls_last(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in keys))
+
 
 def option_types(query: Query) -> dict[str, type]:
     """The optional parameters of a query, and the type of each."""

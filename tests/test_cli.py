@@ -1,9 +1,11 @@
 """The command line, from delivered files to a printed answer. The delivery is made up for the tests."""
 
+import re
+
 import pytest
 
 from beanmart import cli
-from beanmart.reports import REPORTS
+from beanmart.reports import DISPLAY_ORDER, REPORTS
 from beanmart.warehouse import tables
 from beanmart.warehouse.store import Warehouse
 from tests import samples
@@ -87,6 +89,24 @@ def test_a_stream_takes_its_lookups_from_the_warehouse(command, filled, tmp_path
     assert_rows(filled.read(tables.LIVE_FACT_COFFEE), filled.read(tables.FACT_COFFEE))
 
 
+def test_a_ranking_is_printed_from_the_top(command, configure, odd_warehouse):
+    configure("spark.beanmart.rowsPerSlice", 8)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    printed = command("report", odd_warehouse, "market_score", "--rows", 3)
+    assert re.findall(r"\|(\d+) *\|$", printed, re.MULTILINE) == ["1", "2", "3"]
+    assert DISPLAY_ORDER.keys() <= REPORTS.keys()
+
+
+def test_a_new_year_and_a_correction_leave_expired_folders(command, filled, tmp_path):
+    new_year = samples.Sample(samples.series("ZZ", None, 2025, [3]), population=[("EIS", "Eisland", {2025: 9})])
+    command("years", filled.root.uri, "--tables", samples.write(new_year, tmp_path / "raw"))
+    (tmp_path / "corrections.csv").write_text("usda_code,iso3\n zz,eis\n")
+    command("correct", filled.root.uri, tmp_path / "corrections.csv")
+    assert_rows(filled.read(tables.MARKET_SCORE).select("country_name", "year"), [("Eisland", 2025)])
+    assert command("expired", filled.root.uri) == ""
+    assert command("expired", filled.root.uri, "--retention-days", 0).count("/market_score/") == 2
+
+
 def test_mistakes_end_with_a_message(command, caplog, warehouse, tidy_warehouse):
     command("build", warehouse.root.uri, status=1)
     assert "build the warehouse first" in caplog.text
