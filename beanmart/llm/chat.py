@@ -13,7 +13,7 @@ from itertools import permutations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.expressions import let, or_empty, quotient, with_fields
+from beanmart.llm.expressions import let, or_empty, with_fields
 from beanmart.operators.joins import broadcast_if_small, weigh
 
 TURNS_PER_PART = 1024
@@ -137,7 +137,7 @@ def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -
 
 
 def _part(turns_per_part: int) -> Column:
-    return F.coalesce(quotient(F.col("turn").cast("bigint"), turns_per_part), F.lit(0))
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
 
 
 def _merge_same_role(turns: Column) -> Column:
