@@ -77,9 +77,9 @@ def fit(examples: DataFrame) -> dict[str, float]:
     known = examples.where("target IS NOT NULL")
     weights, previous_loss = dict.fromkeys(FEATURES, 0.0), float("inf")
     while True:
-        judged = known.withColumn("error", F.greatest(F.abs(F.col("target") - _correction(weights)), F.lit(LEAST_ERROR)))
+        error = F.greatest(F.abs(F.col("target") - _correction(weights)), F.lit(LEAST_ERROR))
         products = [f"sum({left} * {right} / error)" for left in FEATURES for right in (*FEATURES, "target")]
-        loss, *sums = judged.selectExpr("sum(error)", *products).first()
+        loss, *sums = known.withColumn("error", error).selectExpr("sum(error)", *products).first()
         if loss is None or loss > previous_loss * (1 - LEAST_GAIN):
             return weights
         equations = np.reshape(sums, (len(FEATURES), -1))

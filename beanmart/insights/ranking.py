@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beanmart.functions import measures
 from beanmart.functions.years import country_years, years_away
+from beanmart.operators.joins import salt
 from beanmart.operators.ordering import approx_percentiles, top_rows_by, with_running
 from beanmart.operators.reshape import stack
+from beanmart.operators.slices import slice_count
 from beanmart.plans import analytics, scoring
 from beanmart.plans.analytics import CONSUMPTION
 from beanmart.runtime import Counted, checkpoint
@@ -93,6 +95,14 @@ def shortlist_tiers(scores: DataFrame, tiers: int = SHORTLIST_TIERS) -> DataFram
     is_beaten = (F.col("rival") > strength).eqNullSafe(True)
 
     remaining = checkpoint(scores.select(*country, *figures))
+    if (slices := slice_count(remaining)) > 1:
+        # Nearly all markets are below the last tier already within their own slice, and can beat none that is not.
+        earlier = Window.partitionBy("slice").orderBy(*largest_first).rowsBetween(Window.unboundedPreceding, -1)
+        peeled = remaining.frame.withColumns({"slice": salt(["country_id"], slices), "is_left": F.lit(True)})
+        for _ in range(tiers):
+            rival = F.max(F.when(F.col("is_left"), strength)).over(earlier)
+            peeled = peeled.withColumn("rival", rival).withColumn("is_left", is_beaten)
+        remaining = checkpoint(peeled.where(~F.col("is_left")).select(*country, *figures))
     found = []
     for tier in range(1, tiers + 1):
         judged = with_running(remaining, largest_first, earlier_maxima={"rival": strength})

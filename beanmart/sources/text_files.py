@@ -59,11 +59,11 @@ class TextFiles:
         depth = root.uri.count("/") + 1
 
         def is_hidden(uri: str) -> bool:
-            names = uri.split("/")
-            return any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in names[depth:] + names[-1:])
+            below = uri.split("/")[depth:] or [uri.rpartition("/")[2]]
+            return any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in below)
 
         if hidden := list(filter(is_hidden, files)):
-            raise ValueError(f"Spark would skip {len(hidden)} hidden file(s); rename or remove {', '.join(hidden[:10])}")
+            raise ValueError(f"Spark would skip {len(hidden)} hidden file(s); rename {', '.join(hidden[:10])}")
         names = sorted({uri.rpartition("/")[0] for uri in files}) if self.in_parts else files
         listed = self.spark.createDataFrame(pyarrow.table({"file_name": pyarrow.array(names, pyarrow.string())}))
         return listed.select(F.lit(self.kind).alias("file_kind"), "file_name")

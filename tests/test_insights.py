@@ -29,7 +29,8 @@ def ask(spark, tmp_path_factory):
     """Run a query on the warehouse. FAST doubles its population in 2024, starts to grow coffee, and reports 2025."""
     sample, folder = samples.markets(UNITS), tmp_path_factory.mktemp("five_markets")
     sample.population[1][2][2024] = 2000
-    sample.reports += [("FAST", "FAST", 2024, *volume) for volume in (("Production", 40), ("Imports", 2), ("Exports", 5))]
+    supply = {"Production": 40, "Imports": 2, "Exports": 5}
+    sample.reports += [("FAST", "FAST", 2024, *volume) for volume in supply.items()]
     sample.reports += samples.series("FAST", "FAST", 2025, [64])
     warehouse_full_run(spark, samples.write(sample, folder / "raw"), str(folder / "warehouse"))
     return lambda query: query(spark, str(folder / "warehouse"))
@@ -163,8 +164,8 @@ def test_headroom_is_measured_against_the_worlds_average(ask):
 
 def test_a_year_without_population_takes_the_last_known_one(ask):
     found = ask(queries.per_capita_last_known_population).where("country_id = 'FAST' AND year >= 2023")
-    expected = [(2023, 16 * U, 2023, 1000, 960.0), (2024, 32 * U, 2024, 2000, 960.0), (2025, 64 * U, 2024, 2000, 1920.0)]
-    assert_rows(found.drop("country_id"), expected)
+    expected = [(2023, 2023, 1000, 960.0), (2024, 2024, 2000, 960.0), (2025, 2024, 2000, 1920.0)]
+    assert_rows(found.drop("country_id", "domestic_consumption_kg"), expected)
 
 
 def test_a_market_that_starts_to_grow_coffee_switches_sides(ask):

@@ -15,8 +15,8 @@ U = 60_000.0
 def ask(spark, tmp_path_factory):
     """Run a query on the tidy sources, to which the faulty country Fenn and a few stray rows are added."""
     sample = samples.tidy()
-    sample.reports += [*samples.series("FN", "Fenn", 2018, [10, 10, 10, 1, 10]), *samples.series("FN", "Fenn", 2024, [0])]
-    sample.reports += samples.series("FN", "Fenn", 2019, [10])
+    for first_year, units in {2018: [10, 10, 10, 1, 10], 2019: [10], 2024: [0]}.items():
+        sample.reports += samples.series("FN", "Fenn", first_year, units)
     sample.crosswalk += [("FN", "Fenn", "FEN", None), (" fn", "Fenn", "fen", None), ("XX", "Idle", "BRK", None)]
     sample.crosswalk += [("YY", "Torn", "BRK", None), ("YY", "Torn", None, None)]
     sample.countries += [("FE", "FEN", 6, "Fenn", "1, 2"), ("FE", "fen ", "6.0", "Fenn", "1,2")]

@@ -92,7 +92,8 @@ def test_upserts_write_only_changes_and_are_folded_now_and_then(monkeypatch, war
 
 
 def test_a_lookup_opens_only_its_shards_also_after_the_session_changes(spark, configure, warehouse):
-    table, pairs = tables.LIVE_FACT_COFFEE, spark.range(400).selectExpr("string(id DIV 8) country_id", "int(id % 8) year")
+    table = tables.LIVE_FACT_COFFEE
+    pairs = spark.range(400).selectExpr("string(id DIV 8) AS country_id", "int(id % 8) AS year")
     configure("spark.sql.shuffle.partitions", 16)
     first = warehouse.write(table, pairs.selectExpr("*", "1 AS kg"))
     configure("spark.sql.shuffle.partitions", 5)

@@ -19,7 +19,7 @@ CORRECTIONS = "usda_code string, iso3 string"
 
 
 def of_years(sample: samples.Sample, years: range) -> samples.Sample:
-    population = [(*named, {year: cells[year] for year in cells if year in years}) for *named, cells in sample.population]
+    population = [(*named, {year: cells[year] for year in cells.keys() & years}) for *named, cells in sample.population]
     return replace(sample, reports=[report for report in sample.reports if report[2] in years], population=population)
 
 
