@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -39,6 +40,10 @@ _LAYOUT_WORDS = word_set("""
 _CONTENT_WORDS = word_set("article content entry main post story")
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?comments(?: \(\d+\))?|\d+ (?:comment|replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +81,7 @@ class PageTree(HTMLParser):
         self.elements, self.blocks = [Element("")], []
         self._owner = self.elements[0]
         self._open: list[Element] = []
-        self._muting: list[Element] = []
+        self._muting: set[Element] = set()
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -110,7 +115,7 @@ class PageTree(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
         if element.is_clutter or element.is_layout:
-            self._muting.append(element)
+            self._muting.add(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -123,7 +128,7 @@ class PageTree(HTMLParser):
             self._close_up_to(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._muting:
+        if not self._muting or self._is_in_headline():
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
@@ -131,22 +136,25 @@ class PageTree(HTMLParser):
         """Skip ``<![...>`` as browsers do. The standard parser fails on sections that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def _is_in_headline(self) -> bool:
+        """An article's headline belongs to it even if it stands in a header."""
+        is_headline = self._owner.tag == "h1" and self._open_tags["article"] > 0
+        return is_headline and not any(element.is_clutter for element in self._muting)
+
     def _wrappers_of_headline(self) -> list[Element]:
         """What is open around the article of a headline, or else the forms around it: none can be mere layout."""
         if self._open_tags["article"]:
             return self._open[: [element.tag for element in self._open].index("article")]
         return [element for element in self._muting if element.tag == "form"]
 
-    def _unmute(self, wrappers: list[Element]) -> None:
-        cleared = set(wrappers)
-        self._muting = [element for element in self._muting if element.is_clutter or element not in cleared]
+    def _unmute(self, wrappers: Iterable[Element]) -> None:
+        self._muting -= {element for element in wrappers if not element.is_clutter}
 
     def _close_up_to(self, tag: str) -> None:
         while True:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            if self._muting and self._muting[-1] is element:
-                self._muting.pop()
+            self._muting.discard(element)
             if element is self._owner:
                 self._end_block()
                 self._owner = element.parent
@@ -154,7 +162,11 @@ class PageTree(HTMLParser):
                 return
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        text, section = " ".join("".join(self._pieces).split()), self._owner.parent
+        if self._owner.tag in ("h2", "h3", "h4") and self.elements[-2] is section and _COMMENTS_HEADING.fullmatch(text):
+            # A section that opens with such a heading holds what readers wrote.
+            self._muting.add(section)
+        elif text:
             self.blocks.append(Block(self._owner, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
