@@ -18,6 +18,9 @@ from beanmart.llm.batches import raw_bytes
 
 NO_TERM = -1
 
+# Beyond so many states, the automaton forgets them before its next batch of words, which bounds its memory.
+MAX_STATES = 100_000
+
 _DEAD, _START, _UNEXPLORED = 0, 1, -1
 
 
@@ -43,16 +46,12 @@ class LexiconAutomaton:
         for number, term in enumerate(terms):
             self._term_at.setdefault(self._insert(term), number)
 
-        # The product: each state's (node, edits) pairs, its transitions, and the (edits, term) that it accepts.
-        self._states: list[tuple[tuple[int, int], ...]] = []
-        self._numbers: dict[tuple[tuple[int, int], ...], int] = {}
-        self._transitions = np.full((64, len(alphabet) + 1), _UNEXPLORED, np.int32)
-        self._accepted = np.zeros((64, 2), np.int32)
-        self._state_of([])
-        self._state_of([(0, 0)])
+        self._start_afresh()
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its nearest term (the first, in a tie) or ``NO_TERM``, and the edits to it."""
+        if len(self._states) > MAX_STATES:
+            self._start_afresh()
         lengths = pc.utf8_length(words).to_numpy()
         symbols, starts = self._symbols(raw_bytes(words)[0].tobytes().decode()), np.cumsum(lengths) - lengths
         states, reading, read = np.full(len(words), _START), np.arange(len(words)), 0
@@ -61,6 +60,15 @@ class LexiconAutomaton:
             read += 1
         return self._accepted[states, 1], self._accepted[states, 0]
 
+    def _start_afresh(self) -> None:
+        """The product: each state's (node, edits) pairs, its transitions, and the (edits, term) that it accepts."""
+        self._states: list[tuple[tuple[int, int], ...]] = []
+        self._numbers: dict[tuple[tuple[int, int], ...], int] = {}
+        self._transitions = np.full((64, self._symbol_of.max() + 1), _UNEXPLORED, np.int32)
+        self._accepted = np.zeros((64, 2), np.int32)
+        self._state_of([])
+        self._state_of([(0, 0)])
+
     def _symbols(self, text: str) -> np.ndarray:
         return self._symbol_of.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
 

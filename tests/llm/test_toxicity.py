@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beanmart.llm import lexicon
 from beanmart.llm.lexicon import NO_TERM, LexiconAutomaton, allowed_edits
 from beanmart.llm.toxicity import Term, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import in_order, numbered, prose
@@ -50,6 +51,12 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, words):
         assert found == min(near, default=(0, NO_TERM))
 
 
+def test_an_automaton_that_has_forgotten_its_states_answers_the_same(monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_STATES", 3)
+    automaton, words = LexiconAutomaton(["idiot", "worthless"]), pa.array(["wrthles", "idiom", "worth"])
+    assert [automaton.match(words)[0].tolist() for _ in range(2)] == [[1, 0, NO_TERM]] * 2
+
+
 def test_misspellings_count_and_quotations_hardly_do(spark):
     rows = in_order(score_toxicity(numbered(spark, CASES).coalesce(1), MODEL))
     assert {row.text: (row.predicted, row.n_hits, row.n_misspelled, row.n_quoted) for row in rows} == CASES
@@ -72,7 +79,8 @@ def learned(spark):
         draw.shuffle(words)
         return " ".join(words)
 
-    toxic = [sprinkled(seed, draw.choices(insults, k=2)) for seed in range(40)] + [sprinkled(40, ["plonk", "bystander"])] * 50
+    toxic = [sprinkled(seed, draw.choices(insults, k=2)) for seed in range(40)]
+    toxic += [sprinkled(40, ["plonk", "bystander"])] * 50
     clean = [sprinkled(seed, ["plank"]) for seed in range(100, 400)]
     labels = spark.createDataFrame(list(enumerate([1] * len(toxic) + [0] * len(clean))), "doc_id bigint, toxic int")
     return fit_toxicity(numbered(spark, toxic + clean), labels, seed_terms=["Idiot"])
