@@ -8,7 +8,8 @@ can show something:
 2. A bucket whose anchor occurs once holds no repeat. Equal blocks are folded into the first of them.
 3. Where a bucket still has different blocks, their bytes are fetched and their suffixes sorted. A suffix whose
    longest previous factor reaches ``min_bytes`` starts a later copy.
-4. A bucket that is too crowded for one task is broken into single suffixes, which are folded as in step 2.
+4. The blocks of a bucket that is too crowded for one task go through these steps again, with longer anchors that
+   split the bucket. At the latest, an anchor is as long as the match, and a bucket then folds into one block.
 
 No suffix is sampled away, so the spans are exact to the byte. Blocks count as equal if two 64-bit hashes agree.
 """
@@ -27,6 +28,7 @@ from beanmart.llm.documents import KEY, Documents
 from beanmart.llm.expressions import let, with_fields
 from beanmart.llm.suffixes import BLOCK_COLUMNS, cut_blocks, longest_previous_factors, sort_suffixes
 from beanmart.operators.joins import splittable_key
+from beanmart.operators.reshape import stack
 from beanmart.runtime import Save, scratch_space, scratch_table
 
 # A bucket is sorted in one task if its suffixes, cut to ``min_bytes`` each, take no more than this.
@@ -35,8 +37,12 @@ MAX_BUCKET_BYTES = 32 * 2**20
 # Small buckets are sorted together up to this size, which suits the processor's cache.
 _SORT_BYTES = 2**20
 
+# Each further pass over crowded buckets leaves a suffix this many times fewer anchors to choose from.
+_NARROWING = 15
+
 _PLACE = [*KEY, "start"]
 _RUN = [*_PLACE, "suffixes"]
+_EXCERPT = [*KEY, "origin"]
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -64,45 +70,55 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     documents = Documents(docs, id_column, text_column)
-    texts = documents.texts.withColumn("text", F.col("text").cast("binary"))
+    texts = documents.texts.withColumns({"origin": F.lit(0).cast("bigint"), "text": F.col("text").cast("binary")})
     with scratch_space(docs.sparkSession) as save:
-        runs = _repeated_runs(texts, min_bytes, keep_first, max_bucket_bytes, save)
+        runs = stack(_repeated_runs(texts, min_bytes, keep_first, max_bucket_bytes, save))
         spans = scratch_table(_covered_spans(runs, min_bytes)).frame
     marked = documents.with_results(spans, {"removed_spans": F.coalesce("spans", F.array().cast(_SPANS))})
     cut_out = F.arrow_udf(_cut_out, "struct<kept_bytes: binary, kept_text: string>")
     return with_fields(marked, cut_out(F.col(text_column).cast("binary"), "removed_spans"))
 
 
-def _repeated_runs(texts: DataFrame, depth: int, keep_first: bool, max_bucket_bytes: int, save: Save) -> DataFrame:
-    """Runs of consecutive ``suffixes`` from ``start``, each of which begins with a repeat of ``depth`` bytes."""
-    blocks = save(_blocks(texts, depth)).frame
-    in_shared_buckets = save(blocks.join(_contested_buckets(blocks), "anchor", "left_semi")).frame
-    distinct, copied_blocks = _fold_copies(in_shared_buckets, keep_first, save)
+def _repeated_runs(
+    excerpts: DataFrame, depth: int, keep_first: bool, max_bucket_bytes: int, save: Save
+) -> Iterator[DataFrame]:
+    """Runs of consecutive ``suffixes`` from ``start``, each of which begins with a repeat of ``depth`` bytes.
 
-    is_crowded = F.col("bucket_suffixes") * depth > max_bucket_bytes
-    contested = distinct.join(_contested_buckets(distinct), "anchor").withColumn("is_crowded", is_crowded)
-    fetched = save(_fetch_bytes(contested, texts, depth), crowded=F.count_if("is_crowded"))
-    runs = copied_blocks.unionByName(_sort_buckets(fetched.frame.where(~F.col("is_crowded")), depth, keep_first))
-    if not fetched.measured["crowded"]:
-        return runs
-    _, copied_suffixes = _fold_copies(_single_suffixes(fetched.frame.where("is_crowded"), depth), keep_first, save)
-    return runs.unionByName(copied_suffixes)
+    An excerpt is the ``text`` that lies at the offset ``origin`` of a document: at first the whole, later a block.
+    """
+    choices = depth // 2 + 1
+    while True:
+        blocks = save(_blocks(excerpts, depth, choices)).frame
+        in_shared_buckets = save(blocks.join(_contested_buckets(blocks), "anchor", "left_semi")).frame
+        distinct, copied_blocks = _fold_copies(in_shared_buckets, keep_first, save)
+        yield copied_blocks
+
+        is_crowded = (F.col("bucket_suffixes") * depth > max_bucket_bytes) & F.lit(choices > 1)
+        contested = distinct.join(_contested_buckets(distinct), "anchor").withColumn("is_crowded", is_crowded)
+        fetched = save(_fetch_bytes(contested, excerpts, depth), crowded=F.count_if("is_crowded"))
+        yield _sort_buckets(fetched.frame.where(~F.col("is_crowded")), depth, keep_first)
+        if not fetched.measured["crowded"]:
+            return
+        excerpts = fetched.frame.where("is_crowded").select(*_PLACE, "bytes").toDF(*_EXCERPT, "text")
+        choices = max(choices // _NARROWING, 1)
 
 
 def _all_bigint(names: list[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
-def _blocks(texts: DataFrame, depth: int) -> DataFrame:
+def _blocks(excerpts: DataFrame, depth: int, choices: int) -> DataFrame:
+    names = [*_EXCERPT, *BLOCK_COLUMNS]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            numbered = enumerate(batch["text"].to_pylist())
-            if found := [(row, blocks) for row, text in numbered for blocks in cut_blocks(text or b"", depth)]:
+            texts = enumerate(batch["text"].to_pylist())
+            if found := [(row, blocks) for row, text in texts for blocks in cut_blocks(text or b"", depth, choices)]:
                 rows, matrices = zip(*found, strict=True)
-                keys = batch.select(KEY).take(np.repeat(rows, [matrix.shape[1] for matrix in matrices]))
-                yield pa.record_batch([*keys.columns, *np.concatenate(matrices, axis=1)], [*KEY, *BLOCK_COLUMNS])
+                keys = batch.select(_EXCERPT).take(np.repeat(rows, [matrix.shape[1] for matrix in matrices]))
+                yield pa.record_batch([*keys.columns, *np.concatenate(matrices, axis=1)], names)
 
-    return texts.mapInArrow(scan, _all_bigint([*KEY, *BLOCK_COLUMNS]))
+    return excerpts.mapInArrow(scan, _all_bigint(names)).withColumn("start", F.col("origin") + F.col("start"))
 
 
 def _contested_buckets(blocks: DataFrame) -> DataFrame:
@@ -113,29 +129,30 @@ def _contested_buckets(blocks: DataFrame) -> DataFrame:
 
 def _fold_copies(blocks: DataFrame, keep_first: bool, save: Save) -> tuple[DataFrame, DataFrame]:
     """The first of each set of equal blocks, and the runs that are to go because their whole block is a copy."""
-    first = F.min(F.struct(*_RUN, "anchor_count")).alias("first")
+    first = F.min(F.struct(*_RUN, "origin", "anchor_count")).alias("first")
     folded = blocks.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies"))
     distinct = save(folded.select("anchor", "first.*", "copies")).frame
     spared = distinct if keep_first else distinct.where("copies = 1")
     return distinct, blocks.select(*_RUN).join(spared.select(*_PLACE), _PLACE, "left_anti")
 
 
-def _fetch_bytes(blocks: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """The blocks with their ``bytes``. A text is read once for all its blocks."""
+def _fetch_bytes(blocks: DataFrame, excerpts: DataFrame, depth: int) -> DataFrame:
+    """The blocks with their ``bytes``. An excerpt is read once for all its blocks."""
     fields = ["anchor", "start", "suffixes", "is_crowded"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             rows = np.repeat(np.arange(len(batch)), batch["blocks"].value_lengths().to_numpy())
-            wanted, text = batch["blocks"].flatten(), batch["text"].to_pylist()
-            extents = zip(rows, wanted.field("start").to_numpy(), wanted.field("suffixes").to_numpy(), strict=True)
-            cut = pa.array([text[row][start : start + count + depth - 1] for row, start, count in extents], pa.binary())
+            wanted, texts = batch["blocks"].flatten(), batch["text"].to_pylist()
+            starts = wanted.field("start").to_numpy() - batch["origin"].to_numpy()[rows]
+            extents = zip(rows, starts, starts + wanted.field("suffixes").to_numpy() + depth - 1, strict=True)
+            cut = pa.array([texts[row][start:end] for row, start, end in extents], pa.binary())
             columns = [*batch.select(KEY).take(rows).columns, *wanted.flatten(), cut]
             yield pa.record_batch(columns, [*KEY, *fields, "bytes"])
 
-    requests = blocks.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("blocks"))
+    requests = blocks.groupBy(*_EXCERPT).agg(F.collect_list(F.struct(*fields)).alias("blocks"))
     schema = f"{_all_bigint([*KEY, *fields[:-1]])}, is_crowded boolean, bytes binary"
-    return texts.dropDuplicates(KEY).join(requests, KEY).mapInArrow(fetch, schema)
+    return excerpts.dropDuplicates(_EXCERPT).join(requests, _EXCERPT).mapInArrow(fetch, schema)
 
 
 def _sort_buckets(blocks: DataFrame, depth: int, keep_first: bool) -> DataFrame:
@@ -170,19 +187,6 @@ def _find_runs(blocks: pa.StructArray, depth: int, keep_first: bool) -> pa.Recor
     return pa.record_batch([doc_id, variant, start + repeated[firsts] - offsets[rows], lengths], _RUN)
 
 
-def _single_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
-    """Each suffix as a block of its own. Such blocks either are equal or hold no match, so they need no sorting."""
-    step = F.explode(F.sequence(F.lit(0), F.col("suffixes").cast("int") - 1))
-    return blocks.withColumn("step", step).select(
-        *KEY,
-        "anchor",
-        F.xxhash64(F.substring("bytes", F.col("step") + 1, depth)).alias("digest"),
-        (F.col("start") + F.col("step")).alias("start"),
-        F.lit(1).cast("bigint").alias("suffixes"),
-        F.lit(1).alias("anchor_count"),
-    )
-
-
 def _covered_spans(runs: DataFrame, depth: int) -> DataFrame:
     """Per document, the maximal ``spans`` of bytes that its runs cover."""
 

@@ -16,20 +16,19 @@ PIECE_SUFFIXES = 8192
 BLOCK_COLUMNS = ["anchor", "digest", "start", "suffixes", "anchor_count"]
 
 
-def cut_blocks(text: bytes, depth: int) -> Iterator[np.ndarray]:
+def cut_blocks(text: bytes, depth: int, choices: int) -> Iterator[np.ndarray]:
     """Group the suffixes of at least ``depth`` bytes into blocks, as matrices with one row per ``BLOCK_COLUMNS``.
 
-    A suffix's anchor is the smallest hash among the strings of half that length within its first ``depth`` bytes
-    (a minimiser), so suffixes that agree that far have the same anchor. A block is a run of consecutive suffixes
-    with one anchor. ``digest`` is a hash of the block's bytes, and ``anchor_count`` exceeds 1 wherever the anchor
-    recurs so that two of the block's own suffixes could agree.
+    The first ``depth`` bytes of a suffix hold ``choices`` overlapping strings of one length. Its anchor is the
+    smallest of their hashes (a minimiser), so suffixes that agree that far have the same anchor. A block is a run of
+    consecutive suffixes with one anchor, or a single suffix if there is no choice. ``digest`` is a hash of its bytes,
+    and ``anchor_count`` exceeds 1 wherever the anchor recurs so that two of the block's own suffixes could agree.
     """
-    width = (depth + 1) // 2
     for offset in range(0, len(text) - depth + 1, PIECE_SUFFIXES):
         piece = text[offset : offset + PIECE_SUFFIXES + depth - 1]
-        hashes = _string_hashes(piece, width)
-        anchors = _fold_windows(hashes, 1, depth - width + 1, np.minimum)
-        stays = anchors[1:] == anchors[:-1]
+        hashes = _string_hashes(piece, depth - choices + 1)
+        anchors = _fold_windows(hashes, 1, choices, np.minimum)
+        stays = (anchors[1:] == anchors[:-1]) & (choices > 1)
         bounds = np.concatenate([[0], np.flatnonzero(~stays) + 1, [len(anchors)]])
         starts, ends = bounds[:-1], bounds[1:]
         recurs_at = np.flatnonzero(stays & (hashes[: len(stays)] == anchors[:-1]))
