@@ -16,7 +16,7 @@ BRACKETS = ChatTemplate("{b}", "{t}", "{r}", "{+}", "{/t}", "{/b}", reserved=())
 def hostile_turns() -> list[tuple]:
     """Texts and roles pieced together from control strings, parts of them, and the escape character."""
     draw = random.Random(2)
-    parts = [*DEFAULT_TEMPLATE.controls, *BRACKETS.controls, "<|im_", "end|>", "<", "\\", "\\\\", "$1", "\n", "😀", "hi "]
+    parts = [*DEFAULT_TEMPLATE.controls, *BRACKETS.controls, "<|im_", "end|>", "<", "\\", "$1", "\n", "😀", "hi "]
     roles = ["user", "assistant", "assistant", "system", "assistant<|im_sep|>"]
     return [
         (conversation, turn, draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(6))))

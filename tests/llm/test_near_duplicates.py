@@ -92,8 +92,8 @@ def test_tiles_lose_no_link_between_components(spark):
 
 
 def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
-    elements, sketcher = np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64), SetSketcher(64)
-    assert (merge(sketcher.sketch(elements[:3000]), sketcher.sketch(elements[2000:])) == sketcher.sketch(elements)).all()
+    elements, sketch = np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64), SetSketcher(64).sketch
+    assert (merge(sketch(elements[:3000]), sketch(elements[2000:])) == sketch(elements)).all()
 
 
 @pytest.mark.parametrize(("shared", "first_only", "second_only"), [(17, 1, 2), (850, 75, 75), (50, 0, 50), (0, 9, 90)])

@@ -1,12 +1,13 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with one planted case for each stage."""
 
 from collections import Counter
+from concurrent.futures import wait
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from beanmart.runtime import scratch_table
+from beanmart.runtime import scratch_table, side_by_side
 from tests.comparing import assert_rows
 from tests.llm.corpora import odd_documents, prose
 
@@ -43,8 +44,13 @@ def stage_results(spark, docs, folder: str) -> list:
     return results
 
 
-def test_each_stage_removes_its_case_and_nothing_else(spark, corpus):
-    *cleaned, mix = stage_results(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)
+@pytest.fixture(scope="module")
+def results(spark, corpus) -> list:
+    return stage_results(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)
+
+
+def test_each_stage_removes_its_case_and_nothing_else(results):
+    *cleaned, mix = results
     assert all(result.dtypes == cleaned[0].dtypes for result in cleaned)
     texts = [{row.doc_id: row.text for row in result.collect()} for result in cleaned]
     assert [sorted(TEXTS.keys() - kept) for kept in texts[1:]] == [[100], *[[100, 101, 102]] * 2, [100, 101, 102, 105]]
@@ -55,7 +61,18 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, corpus):
     assert all(piece.text in texts[-1][piece.doc_id] for piece in pieces)
     words = sum(len(text.split()) for text in texts[-1].values())
     assert sum(piece.n_words for piece in pieces) == pytest.approx(1.5 * words, abs=2)
-    assert_rows(corpus_pipeline.run(spark, corpus), pieces)
+
+
+def test_a_run_that_keeps_losing_its_shuffle_output_gives_the_same_mix(spark, configure, corpus, results):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    environment = spark.sparkContext._jsc.sc().env()
+    with side_by_side(spark) as start:
+        run = start(corpus_pipeline.run, spark, corpus)
+        for _ in range(25):
+            wait([run], timeout=0.6)
+            # Spark forgets the same when it loses a machine, and must then run earlier stages again.
+            environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    assert_rows(run.result(), results[-1])
 
 
 def test_odd_rows_and_clashing_columns_pass_all_stages(spark, corpus):
