@@ -25,6 +25,7 @@ from beanmart.runtime import Save
 TILE_ELEMENTS = 2**19
 _LEAST_WEIGHT = 512
 _COLUMNS_AT_ONCE = 2048
+_TILE = ["cluster", "row", "column"]
 
 Number = TypeVar("Number", Column, np.ndarray)
 
@@ -58,7 +59,8 @@ def links_across(sets: DataFrame, threshold: Fraction, save: Save, tile_elements
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.filter(tile["is_row"]), tile.filter(tile["is_column"]), threshold)
 
-    return tiles.groupBy("cluster", "row", "column").applyInArrow(link, "a bigint, b bigint")
+    # The rows come partitioned by cluster, which would do for the grouping but leave a cluster's tiles in one task.
+    return tiles.repartition(*_TILE).groupBy(*_TILE).applyInArrow(link, "a bigint, b bigint")
 
 
 def _rare_element_ties(sets: DataFrame, threshold: Fraction) -> DataFrame:
