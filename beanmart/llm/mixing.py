@@ -105,7 +105,9 @@ def mix_sources(
     plan = weigh(_plan_blocks(_targets(sizes, weights, budget, max_epochs), block_words))
     sources = broadcast_if_small(plan).withColumnRenamed("source", "planned")
     entries = sizes.join(sources, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
-    spans = _cut_into_blocks(entries, block_words, seed).join(_deal_slots(plan.frame), ["source_number", "block"])
+    # Slots grow with the corpus, but compress so well that Spark would take them for small enough to broadcast.
+    slots = _deal_slots(plan.frame).hint("merge")
+    spans = _cut_into_blocks(entries, block_words, seed).join(slots, ["source_number", "block"])
     return Mixture(docs.select(*key, text.alias("text")), entries, spans)
 
 
@@ -219,5 +221,5 @@ def _with_sum_before(frame: DataFrame, value: Column, order: Sequence[str], name
     totals = frame.groupBy(*shard).agg(F.sum(value).alias("total"))
     in_earlier_shards = F.sum("total").over(Window.partitionBy("source_number").orderBy("shard")) - F.col("total")
     in_shard = Window.partitionBy(*shard).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = frame.join(totals.select(*shard, in_earlier_shards.alias(name)), shard)
+    joined = frame.join(totals.select(*shard, in_earlier_shards.alias(name)).hint("merge"), shard)
     return joined.withColumn(name, F.col(name) + F.sum(value).over(in_shard) - value)
