@@ -8,6 +8,7 @@ curve turns a text's summed evidence and its length into a score. Lexicon and cu
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,8 +30,9 @@ QUOTATION_WINDOW, QUOTED = 24, 0.1
 REPORTING_WINDOW, REPORTED = 4, 0.35
 ADDRESSING_WINDOW, ADDRESSED = 3, 1.5
 
-# What a misspelling is worth per edit, if no ordinary word lies that near to the term.
+# What a misspelling is worth per edit, and how many ordinary words that look like misspellings a model may list.
 EDIT_DISCOUNT = 0.85
+MAX_ORDINARY_WORDS = 50_000
 
 # Before the labels are seen, so many of all words are taken to be abusive, with this share of uses in toxic texts.
 TERM_PRIOR = 0.005
@@ -47,6 +49,9 @@ _EDGE_SYMBOLS = _QUOTATION_MARKS + "!$*@'‘’¡¿…"
 _SEPARATORS = b"#%&()+,-./:;<=>?[\\]^_`{|}~"
 _SEPARATORS_AS_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
+# Digits and signs that are written for the letters that they resemble.
+_LOOK_ALIKES_AS_LETTERS = bytes.maketrans(b"013457@$!", b"oieastasi")
+
 _FINDINGS = "struct<n_words: bigint, n_hits: bigint, n_misspelled: bigint, n_quoted: bigint, evidence: double>"
 
 
@@ -61,9 +66,13 @@ class Term:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and a logistic curve. It can be written by hand, or learned by ``fit_toxicity``."""
+    """A lexicon and a logistic curve. It can be written by hand, or learned by ``fit_toxicity``.
+
+    The ``ordinary_words`` lie as near to a term as a misspelling does, but are none: "idiom" is not "idiot".
+    """
 
     terms: Sequence[Term]
+    ordinary_words: Sequence[str] = ()
     coefficients: Sequence[float] = PRIOR_COEFFICIENTS
 
 
@@ -78,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
         automaton = LexiconAutomaton([term.word for term in model.terms])
         for texts in batches:
             for start, end in chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                yield _examine(texts[start:end], model.terms, automaton)
+                yield _examine(texts[start:end], model, automaton)
 
     examined = with_fields(docs, F.arrow_udf(examine, _FINDINGS)(F.make_valid_utf8(or_empty(text_column))))
     intercept, per_evidence, per_length = model.coefficients
@@ -112,30 +121,39 @@ def fit_toxicity(
         uses = save(_count_uses(examples), toxic=F.sum("toxic"), clean=F.sum("clean"))
         if not (uses.measured["toxic"] and uses.measured["clean"]):
             return ToxicityModel(seeds)
-        model = ToxicityModel(_distrust_near_misses(seeds + _telling_words(uses, max_terms), uses.frame))
+        model = _with_ordinary_words(seeds + _telling_words(uses, max_terms), uses.frame)
         features = score_toxicity(examples, model).select(F.log1p("evidence"), F.log1p("n_words"), "label")
         return replace(model, coefficients=_fit_curve(np.array(sorted(features.collect()), float)))
 
 
+def _translate(strings: pa.Array, table: bytes) -> pa.Array:
+    text, offsets = raw_bytes(strings)
+    buffers = map(pa.py_buffer, (offsets, text.tobytes().translate(table)))
+    return pa.LargeStringArray.from_buffers(len(strings), *buffers)
+
+
 def _tokenise(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """The tokens of texts, and their vocabulary as bare words: in lower case, without symbols at either end."""
-    text, offsets = raw_bytes(texts)
-    spaced = pa.py_buffer(text.tobytes().translate(_SEPARATORS_AS_SPACES))
-    tokens = Words.of(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), spaced))
-    return tokens, pc.utf8_lower(pc.utf8_trim(tokens.vocabulary, _EDGE_SYMBOLS))
+    """The tokens of texts, and their vocabulary as bare words: in lower-case letters, without symbols at the ends."""
+    tokens = Words.of(_translate(texts, _SEPARATORS_AS_SPACES))
+    trimmed = pc.utf8_lower(pc.utf8_trim(tokens.vocabulary, _EDGE_SYMBOLS))
+    return tokens, pc.if_else(pc.ascii_is_decimal(trimmed), trimmed, _translate(trimmed, _LOOK_ALIKES_AS_LETTERS))
 
 
-def _examine(texts: pa.Array, terms: Sequence[Term], automaton: LexiconAutomaton) -> pa.StructArray:
+def _is_among(words: pa.Array, listed: Collection[str]) -> np.ndarray:
+    return pc.is_in(words, pa.array(list(listed), words.type)).to_numpy(zero_copy_only=False)
+
+
+def _examine(texts: pa.Array, model: ToxicityModel, automaton: LexiconAutomaton) -> pa.StructArray:
     """The ``_FINDINGS`` of each text."""
     tokens, bare = _tokenise(texts)
     term_of_word, edits_of_word = automaton.match(bare)
-    hits = np.flatnonzero(term_of_word[tokens.codes] != NO_TERM)
+    is_hit = (term_of_word != NO_TERM) & ~_is_among(bare, model.ordinary_words)
+    hits = np.flatnonzero(is_hit[tokens.codes])
     owners = np.searchsorted(tokens.offsets, hits, side="right") - 1
     numbers, edits = term_of_word[tokens.codes[hits]], edits_of_word[tokens.codes[hits]]
 
     def has_cue(cues: Collection[str], before: int, after: int) -> np.ndarray:
-        is_cue = pc.is_in(bare, pa.array(list(cues), bare.type)).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero(is_cue[tokens.codes])
+        places = np.flatnonzero(_is_among(bare, cues)[tokens.codes])
         first = np.maximum(hits - before, tokens.offsets[owners])
         end = np.minimum(hits + after + 1, tokens.offsets[owners + 1])
         return np.searchsorted(places, end) > np.searchsorted(places, first)
@@ -144,7 +162,8 @@ def _examine(texts: pa.Array, terms: Sequence[Term], automaton: LexiconAutomaton
     is_addressed = has_cue(ADDRESSING_WORDS, ADDRESSING_WINDOW, ADDRESSING_WINDOW)
     is_reported = has_cue(REPORTING_WORDS, REPORTING_WINDOW, 0)
     context = np.select([is_quoted, is_addressed, is_reported], [QUOTED, ADDRESSED, REPORTED], 1.0)
-    weights, discounts = np.array([(term.weight, term.edit_discount) for term in terms]).reshape(-1, 2)[numbers].T
+    weights = np.array([term.weight for term in model.terms])[numbers]
+    discounts = np.array([term.edit_discount for term in model.terms])[numbers]
     findings = {
         "n_words": tokens.counts,
         "n_hits": np.bincount(owners, minlength=len(texts)),
@@ -207,22 +226,25 @@ def _telling_words(uses: Counted, max_terms: int) -> list[Term]:
     return [Term(*row) for row in likely.select("word", chance * toxic / (toxic + clean)).collect()]
 
 
-def _distrust_near_misses(terms: list[Term], uses: DataFrame) -> list[Term]:
-    """Lower the worth of misspellings for each term that has words of clean texts within its edit distance."""
+def _with_ordinary_words(terms: list[Term], uses: DataFrame) -> ToxicityModel:
+    """A model that knows the words of clean texts that lie near to a term.
+
+    Words that were seen only once suggest as many that were not seen at all, so they lower the worth of a misspelling.
+    """
     words = [term.word for term in terms]
 
     def near_misses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(words)
         for batch in batches:
             numbers, edits = automaton.match(batch["word"])
-            yield pa.record_batch({"number": numbers, "clean": batch["clean"]}).filter(edits > 0)
-
-    found = uses.where("clean > 0").mapInArrow(near_misses, "number int, clean bigint")
-    clean_uses = dict(found.groupBy("number").sum("clean").collect())
-    return [
-        replace(term, edit_discount=term.edit_discount / (1 + clean_uses.get(number, 0)))
-        for number, term in enumerate(terms)
-    ]
+            yield batch.append_column("number", pa.array(numbers)).filter(edits > 0)
+
+    in_clean_texts = uses.where("clean > 0").select("word", "clean")
+    found = in_clean_texts.mapInArrow(near_misses, "word string, clean bigint, number int")
+    listed = found.orderBy(F.desc("clean"), "word").limit(MAX_ORDINARY_WORDS).collect()
+    unseen = Counter(row.number for row in listed if row.clean == 1)
+    wary = [replace(term, edit_discount=EDIT_DISCOUNT / (1 + unseen[number])) for number, term in enumerate(terms)]
+    return ToxicityModel(wary, [row.word for row in listed])
 
 
 def _fit_curve(examples: np.ndarray) -> tuple[float, ...]:

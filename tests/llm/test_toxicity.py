@@ -12,15 +12,16 @@ from beanmart.llm.lexicon import NO_TERM, LexiconAutomaton, allowed_edits
 from beanmart.llm.toxicity import Term, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import in_order, numbered, prose
 
-MODEL = ToxicityModel([Term("idiot"), Term("worthless"), Term("oaf")])
+MODEL = ToxicityModel([Term("idiot"), Term("worthless"), Term("oaf")], ordinary_words=["idiom"])
 
 # A text, whether it is toxic, and how many of its hits there are, are misspelled, and are quoted.
 CASES = {
     "What an IDIOT!": (1, 1, 0, 0),
-    "Get lost,id1ot": (1, 1, 1, 0),
-    "you are w0rthl3ss": (1, 1, 1, 0),
-    "an id!ot and an idot": (1, 2, 2, 0),
-    "an oak, a loaf and some idiotic talk": (0, 0, 0, 0),
+    "Get lost,idiiot": (1, 1, 1, 0),
+    "you are wrthles": (1, 1, 1, 0),
+    "an id*ot and an idot": (1, 2, 2, 0),
+    "an 1d!0t and an 04f": (1, 2, 0, 0),
+    "an oak, a loaf, an idiom and the year 1907": (0, 0, 0, 0),
     'The post read "what an idiot." and was removed': (0, 1, 0, 1),
     "The sign had “you worthless idiot” on it": (0, 2, 0, 2),
     "The word idiot comes from Greek": (0, 1, 0, 0),
@@ -91,6 +92,6 @@ def test_the_lexicon_is_learned_and_copies_count_once(learned):
 
 
 def test_a_learned_term_is_caught_misspelled_unless_that_is_an_ordinary_word(spark, learned):
-    endings = ["grobnik plonk", "gr0bnik zarflng", "idiot idiot", "plank plank plank", "bystander bystander"]
+    endings = ["grobnik plonk", "gr0bnik zarflng", "idiot plonnk", "plank plank plank", "bystander bystander"]
     docs = numbered(spark, [f"{prose(999, 80)} {ending}" for ending in endings])
     assert [row.predicted for row in in_order(score_toxicity(docs, learned))] == [1, 1, 1, 0, 0]
