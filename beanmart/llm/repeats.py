@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beanmart.functions.cells import once
 from beanmart.llm.batches import chunk_bounds, raw_bytes, text_chunks
 from beanmart.llm.documents import KEY, Documents
 from beanmart.llm.expressions import let, with_fields
@@ -70,7 +71,9 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     documents = Documents(docs, id_column, text_column)
-    texts = documents.texts.withColumns({"origin": F.lit(0).cast("bigint"), "text": F.col("text").cast("binary")})
+    # Spark would drop a plain constant from a grouping but not from the join after it, and shuffle the texts twice.
+    origin = once(F.lit(0).cast("bigint"))
+    texts = documents.texts.withColumns({"origin": origin, "text": F.col("text").cast("binary")})
     with scratch_space(docs.sparkSession) as save:
         runs = stack(_repeated_runs(texts, min_bytes, keep_first, max_bucket_bytes, save))
         spans = scratch_table(_covered_spans(runs, min_bytes)).frame
