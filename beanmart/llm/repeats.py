@@ -91,7 +91,10 @@ def _repeated_runs(
     """
     choices = depth // 2 + 1
     while True:
-        blocks = save(_blocks(excerpts, depth, choices)).frame
+        scanned = save(_blocks(excerpts, depth, choices)).frame
+        yield scanned.where("copies = 0" if keep_first else "copies != 1").select(*_RUN)
+
+        blocks = scanned.where("copies > 0").drop("copies")
         in_shared_buckets = save(blocks.join(_contested_buckets(blocks), "anchor", "left_semi")).frame
         distinct, copied_blocks = _fold_copies(in_shared_buckets, keep_first, save)
         yield copied_blocks
@@ -111,17 +114,39 @@ def _all_bigint(names: list[str]) -> str:
 
 
 def _blocks(excerpts: DataFrame, depth: int, choices: int) -> DataFrame:
-    names = [*_EXCERPT, *BLOCK_COLUMNS]
+    """The blocks of all excerpts. Equal ones that meet in a task are folded there, as ``_fold_nearby`` says."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for chunk in text_chunks(batches):
+            batch = chunk.sort_by([(name, "ascending") for name in _EXCERPT])
             texts = enumerate(batch["text"].to_pylist())
             if found := [(row, blocks) for row, text in texts for blocks in cut_blocks(text or b"", depth, choices)]:
                 rows, matrices = zip(*found, strict=True)
-                keys = batch.select(_EXCERPT).take(np.repeat(rows, [matrix.shape[1] for matrix in matrices]))
-                yield pa.record_batch([*keys.columns, *np.concatenate(matrices, axis=1)], names)
+                owners = np.repeat(rows, [matrix.shape[1] for matrix in matrices])
+                blocks = {name: batch[name].to_numpy()[owners] for name in _EXCERPT}
+                blocks |= dict(zip(BLOCK_COLUMNS, np.concatenate(matrices, axis=1), strict=True))
+                yield _fold_nearby(blocks | {"start": blocks["origin"] + blocks["start"]})
+
+    return excerpts.mapInArrow(scan, _all_bigint([*_EXCERPT, *BLOCK_COLUMNS, "copies"]))
+
+
+def _fold_nearby(blocks: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Of equal blocks, given in corpus order, the first gets the number of ``copies``, and later ones get 0.
+
+    Later copies are not looked at again, so those that adjoin become one run.
+    """
 
-    return excerpts.mapInArrow(scan, _all_bigint(names)).withColumn("start", F.col("origin") + F.col("start"))
+    def agree(names: list[str], others: np.ndarray) -> np.ndarray:
+        return np.all([blocks[name] == blocks[name][others] for name in names], axis=0)
+
+    own = np.arange(len(blocks["digest"]))
+    _, firsts, groups = np.unique(blocks["digest"], return_index=True, return_inverse=True)
+    is_later = agree(["anchor"], firsts[groups]) & ~agree(_PLACE, firsts[groups])
+    copies = np.bincount(np.where(is_later, firsts[groups], own), minlength=len(own))
+    adjoins = agree(KEY, own - 1) & (blocks["start"] == (blocks["start"] + blocks["suffixes"])[own - 1])
+    heads = np.flatnonzero(~(is_later & is_later[own - 1] & adjoins))
+    runs = {"suffixes": np.add.reduceat(blocks["suffixes"], heads), "copies": copies[heads]}
+    return pa.record_batch({name: values[heads] for name, values in blocks.items()} | runs)
 
 
 def _contested_buckets(blocks: DataFrame) -> DataFrame:
