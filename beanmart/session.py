@@ -15,6 +15,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python task holds several copies of its batch, and keeps that memory outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The ids of all revisions ever seen are streaming state, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
