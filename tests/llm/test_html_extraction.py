@@ -21,7 +21,7 @@ LAYOUTS = {
     "headline in a header": f"<article><header><h1>{ONE}</h1><p>By Nobody</p></header><p>{TWO}</p></article>",
     "clutter within": f'<article><p>{ONE}</p><div class="ad">Buy</div><form>Mail</form><ul>{LINKS}</ul><p>{TWO}',
     "hidden text": f'<div>{BODY}<p hidden>{OTHER}</p><span style="display: none">{OTHER}</span></div>',
-    "not for reading": f'<title>T</title><div>{BODY}<script>"</p>{OTHER}"</script><style>p {{}}</style><!-- x --></div>',
+    "scripts": f'<title>T</title><div>{BODY}<script>"</p>{OTHER}"</script><style>p {{}}</style><!-- x --></div>',
     "siblings": f"<div><div><p>{ONE}</p></div><div><ul>{LINKS}</ul></div><div><p>{TWO}</p></div></div><p>Bye</p>",
     "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br>{TWO}</table>",
