@@ -13,8 +13,9 @@ SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
 
 
-def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+def or_empty(name: str) -> Column:
+    """A column as text, with null counting as empty. A column of nothing but nulls may come with any type."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def find_all(text: Column, pattern: str) -> Column:

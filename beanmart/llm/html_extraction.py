@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.expressions import with_fields
+from beanmart.llm.expressions import or_empty, with_fields
 from beanmart.llm.html_tree import Element, PageTree
 
 # The share of a paragraph's points that goes to its container, that one's parent, and so on.
@@ -39,9 +39,9 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_colum
     """
 
     def extract(html: pa.Array) -> pa.Array:
-        return pa.array((main_text((page.as_py() or b"").decode(errors="replace")) for page in html), pa.string())
+        return pa.array((main_text(page.as_py().decode(errors="replace")) for page in html), pa.string())
 
-    text = F.arrow_udf(extract, "string")(F.col(html_column).cast("binary"))
+    text = F.arrow_udf(extract, "string")(or_empty(html_column).cast("binary"))
     return with_fields(pages, F.struct(text.alias(text_column)))
 
 

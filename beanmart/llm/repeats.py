@@ -79,7 +79,7 @@ def remove_repeats(
         spans = scratch_table(_covered_spans(runs, min_bytes)).frame
     marked = documents.with_results(spans, {"removed_spans": F.coalesce("spans", F.array().cast(_SPANS))})
     cut_out = F.arrow_udf(_cut_out, "struct<kept_bytes: binary, kept_text: string>")
-    return with_fields(marked, cut_out(F.col(text_column).cast("binary"), "removed_spans"))
+    return with_fields(marked, cut_out(F.col(text_column).cast("string").cast("binary"), "removed_spans"))
 
 
 def _repeated_runs(

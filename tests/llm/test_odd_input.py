@@ -60,3 +60,11 @@ def test_a_table_without_any_text(spark, name, condition, rows):
     operator, for_no_text = OPERATORS[name]
     result = operator(odd_documents(spark).where(condition)).select(*for_no_text)
     assert [row.asDict() for row in result.collect()] == [for_no_text] * rows
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_texts_that_are_not_valid_utf8(spark, name):
+    # The bytes are broken on purpose for the test.
+    broken = "repeat('some words ', 50) || CAST(X'FF20C3' AS STRING) || ' more' AS text"
+    operator, for_no_text = OPERATORS[name]
+    assert len(operator(spark.range(4).selectExpr("id AS doc_id", broken)).select(*for_no_text).collect()) == 4
