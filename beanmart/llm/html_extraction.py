@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.llm.expressions import or_empty, with_fields
-from beanmart.llm.html_tree import Element, PageTree
+from beanmart.llm.html_tree import HEADINGS, Element, PageTree
 
 # The share of a paragraph's points that goes to its container, that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -29,6 +29,8 @@ SIBLING_CHARS = 80
 # A container of several links with more than this share of link text is a menu, even inside the article.
 MENU_LINK_SHARE = 0.7
 
+_TEXT_TAGS = HEADINGS | {"blockquote", "ol", "p", "pre", "ul"}
+
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add each page's article as ``text_column``: no menus, headers, footers, sidebars, adverts, forms or comments.
@@ -52,11 +54,9 @@ def main_text(html: str) -> str:
     best = max(page.elements, key=_score)
     if _score(best) <= 0:
         return ""
-    container = _widen(best)
-    kept = {container}
+    kept = _with_siblings(_widen(best), page.elements, _score(best))
     for element in page.elements:
-        is_sibling = element.parent is container.parent and _continues(element, container, _score(best))
-        if (is_sibling or element.parent in kept) and not _is_menu(element):
+        if element.parent in kept and not _is_menu(element):
             kept.add(element)
     return " ".join(block.text for block in page.blocks if block.owner in kept)
 
@@ -102,6 +102,14 @@ def _widen(best: Element) -> Element:
     return [element for element in _ancestry(best) if element.chars == best.chars][-1]
 
 
+def _with_siblings(container: Element, elements: list[Element], best_score: float) -> set[Element]:
+    """The container, the siblings that continue it, and the headings and short paragraphs between those."""
+    row = [other for other in elements if other is container or (other.parent is container.parent and other.chars)]
+    parts = [at for at, other in enumerate(row) if other is container or _continues(other, container, best_score)]
+    between = {other for other in row[parts[0] : parts[-1]] if other.tag in _TEXT_TAGS}
+    return {container} | {other for other in between.union(row[at] for at in parts) if not _is_menu(other)}
+
+
 def _continues(sibling: Element, container: Element, best_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same text."""
     is_strong = _score(sibling) >= SIBLING_SHARE * best_score

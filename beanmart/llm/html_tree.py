@@ -10,12 +10,13 @@ from html.parser import HTMLParser
 
 from beanmart.llm.word_lists import word_set
 
-# Elements that start a new block of text, and elements that have no end tag.
+# Elements that start a new block of text, the headings among them, and elements that have no end tag.
 _BLOCKS = word_set("""
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th
     thead tr ul
 """)
+HEADINGS = word_set("h1 h2 h3 h4 h5 h6")
 _VOID = word_set("area base br col embed hr img input link meta param source track wbr")
 
 # Elements whose end tag may be left out, with the start tags that then end them.
@@ -102,7 +103,9 @@ class PageTree(HTMLParser):
         if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
 
-        element = _classify(tag, attributes, self._owner)
+        # The id of a heading repeats its words, and classes in code only colour it.
+        has_hints = tag not in HEADINGS and not self._open_tags["pre"] and not self._open_tags["code"]
+        element = _classify(tag, attributes if has_hints else {}, self._owner)
         if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
             self._unmute(self._muting)
         elif tag == "h1" and self._muting:

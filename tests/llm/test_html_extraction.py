@@ -44,6 +44,12 @@ def test_references_spaces_and_short_blocks():
     assert main_text(html) == "Café &amp; more unbroken 😀 <b> one two loose end"
 
 
+def test_headings_and_code_between_two_parts_belong_to_the_article():
+    middle = '<h2 id="related-work">Related work</h2><div>Buy</div><pre>x <span class="comment"># one</span></pre>'
+    html = f"<p>Hello</p><div>{BODY}</div>{middle}<div><p>{TWO}</p></div><h2>Elsewhere</h2>"
+    assert main_text(html) == f"{ONE} {TWO} Related work x # one {TWO}"
+
+
 def test_a_long_article_is_kept_whole():
     paragraphs = [prose(number, 40) for number in range(3000)]
     assert main_text("<article><p>" + "<p>".join(paragraphs)) == " ".join(paragraphs)
