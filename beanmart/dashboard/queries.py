@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beanmart.dashboard import handouts, views
 from beanmart.plans.model import open_model
@@ -19,11 +20,14 @@ from beanmart.warehouse.tables import (
     CONSUMPTION_PER_CAPITA,
     CORE,
     COUNTRY_DRILLDOWNS,
+    DIM_COUNTRY,
     GLOBAL_TREND,
     MARKET_SCORE,
     Table,
 )
 
+MAX_IDS_IN_FILTER = 100
+
 
 def _snapshot(spark: SparkSession, folder: str, *needed: Table) -> Snapshot:
     snapshot = Warehouse(spark, folder).snapshot()
@@ -44,12 +48,22 @@ def _publish_to_scratch(spark: SparkSession, folder: str, needed: tuple[Table, .
         model.save(CORE)
 
     def write(table: Table) -> Version:
-        return scratch.write(table, model[table])
+        return scratch.write(table, model[table], run_id="scratch")
 
     scratch.publish(*in_parallel(spark, (partial(write, table) for table in needed)))
     return scratch.snapshot()
 
 
+def _panel_around(snapshot: Snapshot, country_name: str | None) -> DataFrame:
+    """A part of the panel that holds all rows of a name: those of its ids, if the same run's dimension gives few."""
+    panel = snapshot.read(CONSUMPTION_PER_CAPITA)
+    if not snapshot.holds([DIM_COUNTRY], snapshot.version(CONSUMPTION_PER_CAPITA).run_id):
+        return panel
+    named = snapshot.read(DIM_COUNTRY).where(F.col("country_name") == country_name).select("country_id")
+    ids = [row.country_id for row in named.take(MAX_IDS_IN_FILTER + 1)]
+    return panel if len(ids) > MAX_IDS_IN_FILTER else panel.where(F.col("country_id").isin(ids))
+
+
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline: latest world consumption in millions of bags, its yearly change and the top market."""
     return views.headline_kpis(*_published(spark, folder, GLOBAL_TREND, MARKET_SCORE))
@@ -86,15 +100,16 @@ def country_drilldown(spark: SparkSession, folder: str, country_name: str | None
     """One country's consumption, production and imports over the years; by default those of the top market.
 
     If ``all_country_drilldowns`` has been stored since the panel last changed, one shard of that table is read.
+    Otherwise the name is turned into ids, by which the panel's files are sorted.
     """
-    snapshot = _snapshot(spark, folder, CONSUMPTION_PER_CAPITA, *([MARKET_SCORE] if country_name is None else []))
-    panel = snapshot.read(CONSUMPTION_PER_CAPITA)
+    for_default = [MARKET_SCORE] if country_name is None else []
+    snapshot = _snapshot(spark, folder, CONSUMPTION_PER_CAPITA, DIM_COUNTRY, *for_default)
     if country_name is None:
-        country_name = views.default_country(panel, snapshot.read(MARKET_SCORE))
+        country_name = views.default_country(snapshot.read(CONSUMPTION_PER_CAPITA), snapshot.read(MARKET_SCORE))
     if COUNTRY_DRILLDOWNS not in snapshot:
-        return views.country_drilldown(panel, country_name)
+        return views.country_drilldown(_panel_around(snapshot, country_name), country_name)
     series = snapshot.read_around(COUNTRY_DRILLDOWNS, log_frame(spark, [(country_name,)], "country_name string"))
-    return series.where(series["country_name"] == country_name)
+    return series.where(F.col("country_name") == country_name)
 
 
 def all_country_drilldowns(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:

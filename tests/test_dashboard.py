@@ -43,6 +43,7 @@ def test_an_absent_table_asks_for_a_build(spark, filled, tmp_path):
 def test_lookups_in_the_panel_skip_other_years_and_countries(spark, configure, tidy_warehouse):
     configure("spark.sql.maxMetadataStringLength", 1000)
     assert re.search(r"PartitionFilters: \[[^]]*is_latest_year", final_plan(queries.demand_map(spark, tidy_warehouse)))
+    assert "EqualTo(country_id,COR)" in final_plan(queries.country_drilldown(spark, tidy_warehouse, "Corma"))
     found = queries.panel_lookups(spark, tidy_warehouse, "COR,Atlantis,COR")
     assert "PushedFilters: [In(country_id, [Atlantis,COR])]" in final_plan(found)
     latest = [("latest", country, 2024) for country in ("AVL", "BRK", "COR")]

@@ -3,6 +3,7 @@
 import shutil
 from datetime import timedelta
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 
@@ -20,11 +21,12 @@ from tests.comparing import assert_matches_sql, assert_rows, final_plan
 from tests.samples import CONSUMPTION, NEW_YEAR
 
 
-def test_overlapping_batches_equal_one_merge(spark, odd_sources, odd_warehouse, tmp_path):
+@pytest.mark.parametrize(("first", "second"), list(permutations(["revision_id >= 150", "revision_id < 250"])))
+def test_overlapping_batches_equal_one_merge(spark, odd_sources, odd_warehouse, tmp_path, first, second):
     warehouse = Warehouse(spark, str(shutil.copytree(odd_warehouse, tmp_path / "warehouse")))
     feed = SourceFolder(spark, odd_sources).revisions
-    apply_revisions(feed.where("revision_id >= 150"), warehouse)
-    revised = apply_revisions(feed.where("revision_id < 250"), warehouse)
+    apply_revisions(feed.where(first), warehouse)
+    revised = apply_revisions(feed.where(second), warehouse)
 
     statements = Statements()
     figures = revised.read(tables.COFFEE_FIGURES).drop("released_at")
