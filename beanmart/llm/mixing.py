@@ -97,7 +97,7 @@ def mix_sources(
     if budget < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the budget can't be negative, and max_epochs and block_words must be at least 1")
     key, text = key_columns(id_column, text_column), F.col(text_column).cast("string")
-    size = F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
+    size = F.regexp_count(or_empty(text_column), F.lit(WORD)).cast("bigint")
     source = F.col(source_column).cast("string")
     rows = docs.select(F.monotonically_increasing_id().alias("entry"), *key, source.alias("source"), size.alias("size"))
     sizes = scratch_table(rows).frame
