@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.expressions import quotient
 from beanmart.operators.components import connected_components
 from beanmart.operators.joins import splittable_key
 from beanmart.runtime import Save
@@ -24,6 +23,7 @@ from beanmart.runtime import Save
 # About how many elements one side of a tile holds. A small set counts as ``_LEAST_WEIGHT``, to bound their number.
 TILE_ELEMENTS = 2**19
 _LEAST_WEIGHT = 512
+_LEAST_BLOCK_WEIGHT = 64 * _LEAST_WEIGHT
 _COLUMNS_AT_ONCE = 2048
 _TILE = ["cluster", "row", "column"]
 
@@ -70,32 +70,40 @@ def _rare_element_ties(sets: DataFrame, threshold: Fraction) -> DataFrame:
     holders = held.groupBy("element").agg(
         F.count("*").alias("holders"),
         F.min("node").alias("first"),
+        F.min("size").alias("smallest"),
         (F.min("component") != F.max("component")).alias("crosses"),
     )
-    shared = holders.where("holders > 1").select(splittable_key("element", "element"), "holders", "first", "crosses")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element", "first", "crosses")))
+    shared = holders.where("holders > 1").withColumn("element", splittable_key("element", "element"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element", "first", "smallest", "crosses")))
     nodes = held.join(shared, "element").groupBy("node", "size").agg(by_rarity.alias("shared"))
 
-    # A partner has at least ``needed`` of the node's elements, so they can't all be among the last ``needed - 1``.
-    needed = quotient(F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator)
-    rare = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    firsts = F.array_distinct(F.filter(rare, lambda element: element["crosses"])["first"])
+    def can_be_first_in_common(element: Column, place: Column) -> Column:
+        """Whether this and all commoner elements would be enough, with the smallest partner that there can be."""
+        left = (F.size("shared") - place).cast("bigint")
+        return element["crosses"] & is_similar(left, F.col("size"), F.greatest(element["smallest"], left), threshold)
+
+    firsts = F.array_distinct(F.filter("shared", can_be_first_in_common)["first"])
     return nodes.select(F.col("node").alias("a"), F.explode(firsts).alias("b"))
 
 
 def _deal_into_tiles(sets: DataFrame, tile_elements: int) -> DataFrame:
     """Repeat each set for the tiles (``row`` <= ``column``) of its cluster in which its block takes part.
 
-    The blocks of the cluster's main component are numbered last, and are never the row of a tile.
+    The blocks of the cluster's main component are numbered last, and are never the row of a tile. They weigh no more
+    than all the rest, which spreads that component as widely as it can be without more than doubling the rows.
     """
     weight = F.sum(F.greatest(F.size("elements"), F.lit(_LEAST_WEIGHT))).alias("weight")
     components = sets.groupBy("cluster", "component").agg(weight)
     clusters = components.groupBy("cluster").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil(F.max("weight") / tile_elements).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_elements).alias("other_blocks"),
+        F.max(F.struct("weight", "component")).alias("main"), (F.sum("weight") - F.max("weight")).alias("rest")
+    )
+    main_block_weight = F.least(F.greatest("rest", F.lit(_LEAST_BLOCK_WEIGHT)), F.lit(tile_elements))
+    layout = clusters.where("rest > 0").select(
+        splittable_key("cluster", "cluster"),
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("main.weight") / main_block_weight).alias("main_blocks"),
+        F.ceil(F.col("rest") / tile_elements).alias("other_blocks"),
     )
-    layout = clusters.where("other_blocks > 0").withColumn("cluster", splittable_key("cluster", "cluster"))
 
     is_main, others, draw = F.col("component") == F.col("main"), F.col("other_blocks"), F.xxhash64("node")
     block = F.when(is_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
