@@ -33,9 +33,16 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``CHUNK_BYTES`` of ``text``."""
-    for batch in batches:
-        for start, end in chunk_bounds(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), CHUNK_BYTES):
-            yield batch.slice(start, end - start)
+    return (batch[start:end] for batch in batches for start, end in _text_bounds(batch["text"]))
+
+
+def string_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``CHUNK_BYTES``."""
+    return (texts[start:end] for texts in batches for start, end in _text_bounds(texts))
+
+
+def _text_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    return chunk_bounds(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ two likelihoods is a document's importance weight. Adding Gumbel noise to the lo
 draws ``k`` documents without replacement, in proportion to their weights.
 
 The n-grams are single words and pairs of words, and the same of word shapes, which show shouting, symbols and
-stammering in any language.
+stammering in any language. The texts are read three times and never shuffled.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.batches import Words, mix, raw_bytes, text_chunks
-from beanmart.llm.documents import KEY, Documents
-from beanmart.runtime import scratch_table
+from beanmart.llm.batches import Words, mix, raw_bytes, string_chunks, text_chunks
+from beanmart.llm.documents import Documents, key_columns
+from beanmart.llm.expressions import or_empty, with_fields
+from beanmart.runtime import scratch_space
 
 # Each of the four kinds of n-gram has so many buckets, which bounds the size of a model.
 BUCKETS = 2**14
@@ -63,23 +64,18 @@ def importance_resample(
     A null or wordless text has a null weight and is never drawn. Without targets, all other texts weigh the same.
     The noise follows from id, text and ``seed``, so reruns agree, and repeated rows are drawn as one document.
     """
-    documents = Documents(docs, id_column, text_column)
-    log_ratios = _fit_log_ratios(documents.with_examples(target_ids, F.lit(True), max_examples))
-
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2**52
-    weighted = _weigh(documents.texts, log_ratios).distinct()
-    drawn = scratch_table(
-        weighted.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform))),
-        acceptable=F.count_if(F.col("log_weight") >= -tolerance * PASSAGE_NGRAMS),
-    )
-    count = drawn.measured["acceptable"] if sample_size is None else min(sample_size, drawn.rows)
-    lowest_kept = kth_largest(drawn.frame, "sampling_key", count, drawn.rows) if count > 0 else float("inf")
-    added = {
-        "log_weight": F.col("log_weight"),
-        "sampling_key": F.col("sampling_key"),
-        "kept": F.coalesce(F.col("sampling_key") >= lowest_kept, F.lit(False)),
-    }
-    return documents.with_results(drawn.frame, added)
+    examples = Documents(docs, id_column, text_column).with_examples(target_ids, F.lit(True), max_examples)
+    weighted = with_fields(docs, F.struct(_log_weight(text_column, _fit_log_ratios(examples)).alias("log_weight")))
+    draw = F.xxhash64(F.lit(seed), *key_columns(id_column, text_column))
+    key = F.col("log_weight") - F.log(-F.log((F.shiftrightunsigned(draw, 12) + 0.5) / 2**52))
+
+    with scratch_space(docs.sparkSession) as save:
+        keys = weighted.select(draw, "log_weight", key).toDF("draw", "log_weight", "key").dropna().distinct()
+        drawn = save(keys, acceptable=F.count_if(F.col("log_weight") >= -tolerance * PASSAGE_NGRAMS))
+        count = drawn.measured["acceptable"] if sample_size is None else min(sample_size, drawn.rows)
+        lowest_kept = kth_largest(drawn.frame, "key", count, drawn.rows) if count > 0 else float("inf")
+    # A key follows from its row alone. Computing it again is cheaper than shuffling the texts to meet it.
+    return weighted.withColumns({"sampling_key": key, "kept": F.coalesce(key >= lowest_kept, F.lit(False))})
 
 
 def kth_largest(frame: DataFrame, name: str, k: int, rows: int) -> float:
@@ -139,15 +135,14 @@ def _fit_log_ratios(examples: DataFrame) -> np.ndarray:
     return np.log(target_chances / raw_chances)
 
 
-def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """The ``log_weight`` of each document that has words."""
+def _log_weight(text_column: str, log_ratios: np.ndarray) -> Column:
+    """The log importance weight of each text; null if it has no words."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            words = Words.of(batch["text"])
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in string_chunks(batches):
+            words = Words.of(texts)
             per_word = sum(ratios[buckets] for ratios, buckets in zip(log_ratios, _ngram_buckets(words), strict=True))
-            totals, has_words = np.bincount(words.owners(), per_word, len(batch)), words.counts > 0
-            means = totals[has_words] / (KINDS * words.counts[has_words])
-            yield batch.select(KEY).filter(has_words).append_column("log_weight", pa.array(means * PASSAGE_NGRAMS))
+            means = np.bincount(words.owners(), per_word, len(texts)) / (KINDS * np.maximum(words.counts, 1))
+            yield pa.array(means * PASSAGE_NGRAMS, mask=words.counts == 0)
 
-    return texts.mapInArrow(weigh, "id bigint, variant bigint, log_weight double")
+    return F.arrow_udf(weigh, "double")(or_empty(text_column))

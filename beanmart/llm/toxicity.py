@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.batches import CHUNK_BYTES, Words, chunk_bounds, mix, raw_bytes, text_chunks
+from beanmart.llm.batches import Words, mix, raw_bytes, string_chunks, text_chunks
 from beanmart.llm.documents import Documents
 from beanmart.llm.expressions import or_empty, with_fields
 from beanmart.llm.lexicon import NO_TERM, LexiconAutomaton
@@ -85,9 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
 
     def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = LexiconAutomaton([term.word for term in model.terms])
-        for texts in batches:
-            for start, end in chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                yield _examine(texts[start:end], model, automaton)
+        for texts in string_chunks(batches):
+            yield _examine(texts, model, automaton)
 
     examined = with_fields(docs, F.arrow_udf(examine, _FINDINGS)(F.make_valid_utf8(or_empty(text_column))))
     intercept, per_evidence, per_length = model.coefficients

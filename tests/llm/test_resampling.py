@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beanmart.llm.resampling import importance_resample, kth_largest
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 from tests.llm.corpora import in_order, numbered, prose
 
 CLEAN = [prose(number, 30 + 3 * number) for number in range(200)]
@@ -28,8 +28,10 @@ def test_unlabelled_clean_texts_stay_and_junk_goes(spark, targets):
     assert [row.kept for row in rows] == [True] * len(CLEAN) + [False] * len(JUNK)
 
 
-def test_a_clean_corpus_stays_whole(spark, targets):
-    assert all(row.kept for row in importance_resample(numbered(spark, CLEAN), targets).collect())
+def test_a_clean_corpus_stays_whole_and_is_not_shuffled(spark, targets):
+    sample = importance_resample(numbered(spark, CLEAN), targets).where("kept")
+    assert sample.count() == len(CLEAN)
+    assert "Exchange" not in final_plan(sample) and final_plan(sample).count("ArrowEvalPython") == 1
 
 
 def test_a_sample_is_the_top_of_the_keys_however_the_input_is_split(spark, targets):
