@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # How much text a task takes apart at once. Its working memory is about twenty times this.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 # 2**64 divided by the golden ratio: the usual odd multiplier for spreading bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

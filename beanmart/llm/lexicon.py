@@ -8,6 +8,7 @@ lookup per letter, however large the lexicon is, and most words reach the dead s
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +23,7 @@ NO_TERM = -1
 MAX_STATES = 100_000
 
 _DEAD, _START, _UNEXPLORED = 0, 1, -1
+_PAIR_FORMAT = "<IB"
 
 
 def allowed_edits(term: str) -> int:
@@ -61,9 +63,9 @@ class LexiconAutomaton:
         return self._accepted[states, 1], self._accepted[states, 0]
 
     def _start_afresh(self) -> None:
-        """The product: each state's (node, edits) pairs, its transitions, and the (edits, term) that it accepts."""
-        self._states: list[tuple[tuple[int, int], ...]] = []
-        self._numbers: dict[tuple[tuple[int, int], ...], int] = {}
+        """The product: each state's packed (node, edits) pairs, its transitions, and the (edits, term) it accepts."""
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._transitions = np.full((64, self._symbol_of.max() + 1), _UNEXPLORED, np.int32)
         self._accepted = np.zeros((64, 2), np.int32)
         self._state_of([])
@@ -94,7 +96,7 @@ class LexiconAutomaton:
     def _moves(self, state: int, symbol: int) -> list[tuple[int, int]]:
         """Where a letter leads: it is a term's next one or, at the price of an edit, a wrong one or one too many."""
         moves = []
-        for node, edits in self._states[state]:
+        for node, edits in struct.iter_unpack(_PAIR_FORMAT, self._states[state]):
             children = self._children[node]
             if symbol in children:
                 moves.append((children[symbol], edits))
@@ -111,17 +113,18 @@ class LexiconAutomaton:
                 fewest[node] = edits
                 if edits < self._budgets[node]:
                     moves += [(child, edits + 1) for child in self._children[node].values()]
-        state = tuple(sorted(fewest.items()))
+        state = b"".join(struct.pack(_PAIR_FORMAT, *pair) for pair in sorted(fewest.items()))
         if state not in self._numbers:
             self._add_state(state)
         return self._numbers[state]
 
-    def _add_state(self, state: tuple[tuple[int, int], ...]) -> None:
+    def _add_state(self, state: bytes) -> None:
         number = self._numbers[state] = len(self._states)
         self._states.append(state)
         if number == len(self._transitions):
             self._transitions = np.concatenate([self._transitions, np.full_like(self._transitions, _UNEXPLORED)])
             self._accepted = np.concatenate([self._accepted, self._accepted])
-        ends = [(edits, self._term_at[node]) for node, edits in state if node in self._term_at]
+        pairs = struct.iter_unpack(_PAIR_FORMAT, state)
+        ends = [(edits, self._term_at[node]) for node, edits in pairs if node in self._term_at]
         allowed = [(edits, term) for edits, term in ends if edits <= self._term_edits[term]]
         self._accepted[number] = min(allowed, default=(0, NO_TERM))
