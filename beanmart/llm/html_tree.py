@@ -47,6 +47,9 @@ _COMMENTS_HEADING = re.compile(
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight digits already lie beyond Unicode, and thousands of them would make the standard parser fail.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
@@ -86,7 +89,7 @@ class PageTree(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html)
+        self.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_block()
 

@@ -50,6 +50,10 @@ def test_headings_and_code_between_two_parts_belong_to_the_article():
     assert main_text(html) == f"{ONE} {TWO} Related work x # one {TWO}"
 
 
+def test_references_with_thousands_of_digits():
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;") == "A \ufffd \ufffd"
+
+
 def test_a_long_article_is_kept_whole():
     paragraphs = [prose(number, 40) for number in range(3000)]
     assert main_text("<article><p>" + "<p>".join(paragraphs)) == " ".join(paragraphs)
@@ -64,7 +68,7 @@ TAGS = ["p", "div", "a href=x", "b", "li", "td", "tr", "nav", "main", "article",
 SCRAPS = ["word", " ", "<", "<![x[", "<!--", "&#", "&#x110000;", "<?", ">", "<br/>", "<p/>"]
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from([*SCRAPS, *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]), max_size=40))
 def test_no_tag_soup_is_too_thick(scraps):
     text = main_text("".join(scraps))

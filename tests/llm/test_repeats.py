@@ -76,7 +76,7 @@ def test_a_repeated_row_is_a_copy_but_not_a_later_one(spark, keep_first, kept):
     assert sorted(row.kept_text for row in found) == [kept, kept, "quite another"]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(few_letters, st.integers(1, 20))
 def test_longest_previous_factors(text, depth):
     positions = np.arange(len(text) - depth + 1)
@@ -87,7 +87,7 @@ def test_longest_previous_factors(text, depth):
         assert factor == max(map(len, matches), default=0)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(few_letters, st.integers(1, 20), st.integers(1, 20))
 def test_equal_suffixes_meet_in_a_bucket_whose_anchor_recurs(text, depth, choices):
     text *= 2

@@ -41,7 +41,7 @@ def distance(first: str, second: str) -> int:
     return row[-1]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("abé", min_size=1, max_size=11), max_size=8), st.lists(st.text("abé😀", max_size=12)))
 def test_the_automaton_agrees_with_the_edit_distance(terms, words):
     words += [variant for term in terms for variant in (term, term[1:], f"{term[:2]}x{term[3:]}", f"x{term}a")]
