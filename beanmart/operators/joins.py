@@ -17,7 +17,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_VALUE = 32
 
 
-def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
+def salt(columns: Sequence[str], salts: Column | int = SALTS) -> Column:
     """A number below ``salts`` that follows from a row's values alone, so a repeated task draws the same one."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
@@ -25,15 +25,34 @@ def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key, spreading each key over many tasks.
+    """Join ``rows`` to a ``lookup`` that has few rows per key, spreading each hot key over many tasks.
 
-    The salt follows from the columns ``spread_by``, by default all. A lookup row is repeated only for the salts
-    that occur with its key, so rare keys are not multiplied. Finding those salts reads the rows a second time.
+    The salt follows from the columns ``spread_by``, by default all. Only the lookup rows of hot keys are repeated,
+    and either side is shuffled once. Finding the hot keys reads the key columns of the rows a second time.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    salted = rows.withColumn("_salt", salt(spread_by or rows.columns))
-    spread = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    hot = F.broadcast(_hot_keys(rows, key_hash))
+
+    def salted(side: DataFrame, choice: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_key_hash"), "left").withColumn("_salt", choice)
+        return marked.drop("_key_hash", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, salt(spread_by or rows.columns, salts)).join(spread, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The ``_key_hash`` of the ``SALTS`` commonest repeated keys, which share as many ``_salts`` by their rows.
+
+    So any other key holds no more of the rows than one salt does.
+    """
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count().where("count > 1")
+    commonest = counts.orderBy(F.desc("count"), "_key_hash").limit(SALTS)
+    listed = commonest.agg(F.collect_list(F.struct("_key_hash", "count")).alias("keys"), F.sum("count").alias("total"))
+    salts = F.least("count", F.ceil(F.col("count") / F.col("total") * SALTS))
+    return listed.select("total", F.inline("keys")).select("_key_hash", salts.alias("_salts"))
 
 
 def splittable_key(key: str, name: str) -> Column:
