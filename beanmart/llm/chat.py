@@ -13,11 +13,17 @@ from itertools import permutations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.llm.expressions import let, or_empty, with_fields
+from beanmart.llm.expressions import let, or_empty, quotient, with_fields
 from beanmart.operators.joins import broadcast_if_small, weigh
+from beanmart.operators.ordering import with_running
+from beanmart.runtime import checkpoint
 
+TRAINED_ROLES = ("assistant",)
 TURNS_PER_PART = 1024
 
+# Turns that tie are ordered by so many characters of their text and then by its hash, which keeps sort keys small.
+_TIE_CHARS = 64
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -63,23 +69,21 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
-    trained_roles: Collection[str] = ("assistant",),
+    trained_roles: Collection[str] = TRAINED_ROLES,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
     Adjacent turns of one role share a header. The spans (``start`` from 0 and ``length``, in code points) cover the
-    texts of ``trained_roles`` and nothing else. Every ``turns_per_part`` turn numbers start a new part, a training
-    text of its own, so an endless conversation is spread over many tasks.
+    texts of ``trained_roles`` and nothing else. Every ``turns_per_part`` turns start a new part, a training text of
+    its own, so an endless conversation is spread over many tasks, however its turns are numbered.
 
-    A null role or text is empty. Turns without a number come last in part 0, and turns without a conversation form
-    one of their own. Equal numbers are ordered by role and text; repeated rows all appear. Other columns are ignored.
+    A null role or text is empty. Turns without a number come last, and turns without a conversation form one of their
+    own. Equal numbers are ordered by role, by the opening of the text and by its hash; repeated rows all appear.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    parts = turns.select("conv_id", _part(turns_per_part).alias("part"), turn.alias("turn"))
-    collected = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    pieces = _pieces(_merge_same_role(F.col("turns")), template, trained_roles)
-    return with_fields(collected, let(pieces, _concatenate)).drop("turns")
+    short, long = _collect_turns(turns, turns_per_part)
+    return _render(short.unionByName(long), template, trained_roles)
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -107,8 +111,8 @@ def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
 
-    def read_back(rows: DataFrame) -> DataFrame:
-        return read_chats(format_chats(rows, turns_per_part=turns_per_part)).select(
+    def read_back(parts: DataFrame) -> DataFrame:
+        return read_chats(_render(parts, DEFAULT_TEMPLATE, TRAINED_ROLES)).select(
             "conv_id",
             "part",
             F.size("turns").cast("bigint").alias("n_turns"),
@@ -120,10 +124,7 @@ def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     def in_order(name: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
 
-    turns = turns.select("conv_id", "turn", "role", "text")
-    long_ids = weigh(turns.where(_part(turns_per_part) != 0).select(F.col("conv_id").alias("long_id")).distinct())
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short, long = (read_back(turns.join(broadcast_if_small(long_ids), is_long, how)) for how in ("anti", "semi"))
+    short, long = map(read_back, _collect_turns(turns, turns_per_part))
     sums = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
     rejoined = long.groupBy("conv_id").agg(*sums, in_order("transcript"), in_order("loss_text"))
     return rejoined.unionByName(short.drop("part")).select(
@@ -136,8 +137,47 @@ def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     )
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+def _collect_turns(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """``conv_id``, ``part`` and sorted ``turns``: of the conversations that fit in one part, and of the others."""
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    order = F.struct(F.isnull("turn"), "turn", role, F.substring(text, 1, _TIE_CHARS), F.xxhash64(text))
+    rows = turns.select("conv_id", F.struct(order.alias("order"), role, text).alias("turn"))
+
+    def whole(short: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+        return short.groupBy("conv_id").agg(F.lit(0).cast("bigint").alias("part"), in_order)
+
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    too_long = checkpoint(lengths.where(F.col("count") > turns_per_part))
+    if not too_long.rows:
+        return whole(rows), whole(rows.limit(0))
+    ends = with_running(too_long, [F.col("long_id")], {"end": F.col("count")})
+    starts = broadcast_if_small(weigh(ends.select("long_id", (F.col("end") - F.col("count")).alias("start"))))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    return whole(rows.join(starts, is_long, "anti")), _cut_into_parts(rows.join(starts, is_long), turns_per_part)
+
+
+def _cut_into_parts(long: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the turns of all long conversations in one sliced sort, and collect them part by part.
+
+    ``start`` counts the turns of all earlier conversations. Equal rows travel as one until they are in their part.
+    """
+    distinct = checkpoint(long.groupBy("conv_id", "start", "turn").count())
+    numbered = with_running(distinct, [F.col("start"), F.col("turn.order")], {"end": F.col("count")})
+    end, part_start = F.col("end") - F.col("start"), F.col("part") * turns_per_part
+    first = end - F.col("count")
+    parts = F.sequence(quotient(first, turns_per_part), quotient(end - 1, turns_per_part))
+    copies = (F.least(end, part_start + turns_per_part) - F.greatest(first, part_start)).cast("int")
+    runs = F.sort_array(F.collect_list(F.struct("turn", copies.alias("copies"))))
+    unfolded = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"])))
+    return numbered.withColumn("part", F.explode(parts)).groupBy("conv_id", "part").agg(unfolded.alias("turns"))
+
+
+def _render(parts: DataFrame, template: ChatTemplate, trained_roles: Collection[str]) -> DataFrame:
+    pieces = _pieces(_merge_same_role(F.col("turns")), template, trained_roles)
+    return with_fields(parts, let(pieces, _concatenate)).drop("turns")
 
 
 def _merge_same_role(turns: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beanmart.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats, read_chats, round_trip_digests
+from beanmart.operators.slices import ROWS_PER_SLICE_SETTING
 from tests.comparing import assert_rows, final_plan
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -63,6 +64,24 @@ def test_long_conversations_are_split_but_digested_whole(spark):
     assert_rows(round_trip_digests(turns, turns_per_part=4).drop("formatted_chars"), expected)
 
 
+@pytest.mark.parametrize("rows_per_slice", [25, 50_000])
+def test_parts_are_full_and_bounded_however_the_turns_are_numbered(spark, configure, rows_per_slice):
+    configure(ROWS_PER_SLICE_SETTING, rows_per_slice)
+    conversations = {
+        1: [(turn * 10**9, f"far apart {turn}") for turn in range(5)],
+        2: [(0, f"tied {number:03}") for number in range(90)],
+        3: [(0, "first"), *[(1, "again")] * 50, (2, "last")],
+        None: [*((turn, f"numbered {turn}") for turn in range(20)), *((None, f"none {at:02}") for at in range(30))],
+    }
+    rows = [(conv_id, turn, "user", text) for conv_id, said in conversations.items() for turn, text in said]
+    chats = read_chats(format_chats(spark.createDataFrame(rows[::-1], SCHEMA), turns_per_part=8)).collect()
+    assert {(chat.conv_id, chat.part): [turn.text for turn in chat.turns] for chat in chats} == {
+        (conv_id, start // 8): [text for _, text in said[start : start + 8]]
+        for conv_id, said in conversations.items()
+        for start in range(0, len(said), 8)
+    }
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "word " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
