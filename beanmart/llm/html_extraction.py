@@ -7,14 +7,17 @@ with the siblings that look like more of the same.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.llm.expressions import or_empty, with_fields
-from beanmart.llm.html_tree import HEADINGS, Element, PageTree
+from beanmart.llm.html_tree import HEADINGS, Block, Element, PageTree
 
 # The share of a paragraph's points that goes to its container, that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -29,6 +32,17 @@ SIBLING_CHARS = 80
 # A container of several links with more than this share of link text is a menu, even inside the article.
 MENU_LINK_SHARE = 0.7
 
+# Content in a wrapper that is named after the layout is believed if it scores so many times the rest of the page.
+WRAPPED_LEAD = 5.0
+
+# A sibling of fewer characters is a notice if it has a button, an input field or a copyright line.
+NOTICE_CHARS = 400
+_COPYRIGHT_LINE = re.compile(r"©|(?:copyright|\(c\)) (?:©|\(c\)|\d{4})", re.IGNORECASE)
+
+# The short lines that come with a reader's comment, and how many elements deep in it they may lie.
+_COMMENT_LINE = re.compile(r"reply|(?:\S+ ){1,3}(?:says|wrote|commented|replied):", re.IGNORECASE)
+_COMMENT_DEPTH = 4
+
 _TEXT_TAGS = HEADINGS | {"blockquote", "ol", "p", "pre", "ul"}
 
 
@@ -50,8 +64,11 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_colum
 def main_text(html: str) -> str:
     """The article of one page."""
     page = PageTree(html)
-    _pass_points_up(page)
-    best = max(page.elements, key=_score)
+    best = _best_container(page)
+    if page.has_wrapped_content and not any(element.is_content for element in _ancestry(best)):
+        opened = PageTree(html, open_wrappers=True)
+        if _score(rival := _best_container(opened)) > WRAPPED_LEAD * _score(best):
+            page, best = opened, rival
     if _score(best) <= 0:
         return ""
     kept = _with_siblings(_widen(best), page.elements, _score(best))
@@ -67,11 +84,40 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _best_container(page: PageTree) -> Element:
+    page.blocks = _without_comments(page)
+    _pass_points_up(page)
+    return max(page.elements, key=_score)
+
+
+def _without_comments(page: PageTree) -> list[Block]:
+    """The blocks outside unmarked comments: siblings that look alike, and each have a byline or a link to reply."""
+    around_headline = {element for h1 in page.elements if h1.tag == "h1" for element in _enclosing(h1)}
+    lines = [block.owner for block in page.blocks if _COMMENT_LINE.fullmatch(block.text)]
+    chains = [[element for element in _enclosing(line) if element not in around_headline] for line in lines]
+    alike = defaultdict(set)
+    for element in (element for chain in chains for element in chain):
+        alike[element.parent, element.tag, element.classes].add(element)
+    repeated = {element for group in alike.values() if len(group) > 1 for element in group}
+    comments = {element for chain in chains for element in islice(filter(repeated.__contains__, chain), 1)}
+    for element in page.elements:
+        if element.parent in comments:
+            comments.add(element)
+    return [block for block in page.blocks if block.owner not in comments]
+
+
+def _enclosing(element: Element) -> list[Element]:
+    """The nearest containers around an element that could be a comment, the innermost first."""
+    nearest = islice(_ancestry(element), _COMMENT_DEPTH)
+    return [outer for outer in nearest if outer.has_blocks and outer.tag in ("article", "div", "li")]
+
+
 def _pass_points_up(page: PageTree) -> None:
     for block in page.blocks:
         owner, length = block.owner, len(block.text)
         owner.chars += length
         owner.link_chars += block.link_chars
+        owner.notice_cues += bool(_COPYRIGHT_LINE.match(block.text))
         commas = sum(map(block.text.count, ",，、"))
         points = (min(length / 25, 1) + min(length / 100, 3) + commas) * (1 - block.link_chars / length)
         container = owner if owner.has_blocks or (owner.is_content and owner.tag != "p") else owner.parent or owner
@@ -81,6 +127,7 @@ def _pass_points_up(page: PageTree) -> None:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.links += element.links
+        element.parent.notice_cues += element.notice_cues
 
 
 def _link_density(element: Element) -> float:
@@ -112,6 +159,8 @@ def _with_siblings(container: Element, elements: list[Element], best_score: floa
 
 def _continues(sibling: Element, container: Element, best_score: float) -> bool:
     """Whether a sibling of the best container belongs to the same text."""
+    if sibling.notice_cues and sibling.chars < NOTICE_CHARS:
+        return False
     is_strong = _score(sibling) >= SIBLING_SHARE * best_score
     is_alike = (sibling.tag, sibling.classes) == (container.tag, container.classes)
     if container.tag in ("article", "main"):

@@ -37,6 +37,12 @@ _LAYOUT_WORDS = word_set("""
     sponsored subscribe toolbar topbar widget
 """)
 
+# The layout words that themes also put on a wrapper of the whole page, as in "page sidebar-left".
+_FRAME_WORDS = word_set("aside footer header menu nav navbar side sidebar")
+
+# Elements that ask the reader to act.
+_CONTROLS = word_set("button input select textarea")
+
 # Words of a class or id that mark content, and classes that only describe a state or a topic.
 _CONTENT_WORDS = word_set("article content entry main post story")
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -53,15 +59,17 @@ _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. Whoever scores the tree adds up the last four figures over its descendants."""
+    """An element of a page. Whoever scores the tree adds up the last five figures over its descendants."""
 
     tag: str
     classes: str = ""
     parent: Element | None = None
     is_clutter: bool = False
     is_layout: bool = False
+    may_wrap_page: bool = False
     is_content: bool = False
     has_blocks: bool = False
+    notice_cues: int = 0
     links: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -78,10 +86,15 @@ class Block:
 
 
 class PageTree(HTMLParser):
-    """Parses tolerantly, as browsers do. ``elements`` lists the block elements in page order, the root first."""
+    """Parses tolerantly, as browsers do. ``elements`` lists the block elements in page order, the root first.
 
-    def __init__(self, html: str):
+    ``has_wrapped_content`` says that something named as content lies in a form or in an element named after the
+    layout. It is left out with that wrapper, unless ``open_wrappers`` is set.
+    """
+
+    def __init__(self, html: str, open_wrappers: bool = False):
         super().__init__(convert_charrefs=True)
+        self.has_wrapped_content, self._open_wrappers = False, open_wrappers
         self.elements, self.blocks = [Element("")], []
         self._owner = self.elements[0]
         self._open: list[Element] = []
@@ -103,6 +116,7 @@ class PageTree(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         attributes = {name: value or "" for name, value in attrs}
+        self._owner.notice_cues += tag in _CONTROLS and all(element.tag == "form" for element in self._muting)
         if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
 
@@ -113,6 +127,8 @@ class PageTree(HTMLParser):
             self._unmute(self._muting)
         elif tag == "h1" and self._muting:
             self._unmute(self._wrappers_of_headline())
+        if self._muting and (element.is_content or tag == "h1") and not (element.is_layout or element.is_clutter):
+            self._meet_wrapped_content()
         if tag in _BLOCKS:
             self._owner.has_blocks = True
             self._owner = element
@@ -144,7 +160,7 @@ class PageTree(HTMLParser):
 
     def _is_in_headline(self) -> bool:
         """An article's headline belongs to it even if it stands in a header."""
-        is_headline = self._owner.tag == "h1" and self._open_tags["article"] > 0
+        is_headline = self._owner.tag == "h1" and self._open_tags["article"] + self._open_tags["main"] > 0
         return is_headline and not any(element.is_clutter for element in self._muting)
 
     def _wrappers_of_headline(self) -> list[Element]:
@@ -153,6 +169,12 @@ class PageTree(HTMLParser):
             return self._open[: [element.tag for element in self._open].index("article")]
         return [element for element in self._muting if element.tag == "form"]
 
+    def _meet_wrapped_content(self) -> None:
+        if all(wrapper.may_wrap_page for wrapper in self._muting):
+            self.has_wrapped_content = True
+            if self._open_wrappers:
+                self._unmute(self._muting)
+
     def _unmute(self, wrappers: Iterable[Element]) -> None:
         self._muting -= {element for element in wrappers if not element.is_clutter}
 
@@ -179,12 +201,13 @@ class PageTree(HTMLParser):
 
 def _classify(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, attributes.get("class", ""), parent, tag in _CLUTTER_TAGS, tag in _LAYOUT_TAGS)
-    element.is_content = tag in ("article", "main")
+    element.is_content, element.may_wrap_page = tag in ("article", "main"), tag == "form"
     if attributes and tag not in ("html", "body", "main"):
         names = _DESCRIPTIVE_CLASS.sub("", f"{element.classes} {attributes.get('id', '')}")
         words = {word.lower() for word in _CLASS_WORD.findall(names)}
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         element.is_clutter |= is_hidden or attributes.get("role") in _CLUTTER_ROLES or bool(words & _CLUTTER_WORDS)
         element.is_layout |= bool(words & _LAYOUT_WORDS)
+        element.may_wrap_page |= tag == "div" and words & _LAYOUT_WORDS <= _FRAME_WORDS and bool(words - _FRAME_WORDS)
         element.is_content |= bool(words & _CONTENT_WORDS)
     return element

@@ -10,6 +10,9 @@ from tests.llm.corpora import prose
 ONE, TWO, OTHER = prose(1, 60), prose(2, 50), prose(3, 200)
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 9)}</a></li>' for number in range(20))
+SIGNED = f"<li><div><b>Reader Seven</b> says:</div><div><p>{OTHER}</p></div></li>"
+ANSWERABLE = f'<div class="x7"><p>{OTHER}</p><a href="#">Reply</a></div>'
+NOTICE = prose(4, 35)
 
 # Pages whose article is the two paragraphs.
 LAYOUTS = {
@@ -18,6 +21,16 @@ LAYOUTS = {
     "no hints at all": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><p>Imprint</p></div>",
     "longer comments": f'<main><article>{BODY}</article><div id="comments"><article>{OTHER}</article></div></main>',
     "comments known by their heading": f"<div>{BODY}</div><div><h3>12 Comments</h3><p>{OTHER}</p></div>",
+    "comments known by their bylines": f"<div>{BODY}</div><div><ol>{SIGNED * 3}</ol></div>",
+    "comments known by their links": f"<article>{BODY}{ANSWERABLE * 2}</article>",
+    "notice known by its button": f"<div><p>{NOTICE}</p><button>Accept</button></div><div>{BODY}</div>",
+    "invitation beside a form": f"<div>{BODY}</div><div><p>{NOTICE}</p><form><input></form></div>",
+    "footer known by its sign": f"<div>{BODY}</div><div><p>&copy; 2020 {NOTICE}</p></div>",
+    "content in a layout class": f'<div class="page sidebar-left"><div id="content">{BODY}</div></div><p>Imprint</p>',
+    "content in a form": f'<form><div class="story">{BODY}</div><div class="sidebar">{OTHER}</div></form>',
+    "content class in a sidebar": f'<div>{BODY}</div><div id="left-sidebar"><div class="content">{ONE}</div></div>',
+    "teaser in a sidebar": f'<div id="left-sidebar"><article>{OTHER * 9}</article></div><div id="post">{BODY}</div>',
+    "headline in the header of main": f"<main><header><h1>{ONE}</h1><p>By Nobody</p></header><p>{TWO}</p></main>",
     "headline in a header": f"<article><header><h1>{ONE}</h1><p>By Nobody</p></header><p>{TWO}</p></article>",
     "clutter within": f'<article><p>{ONE}</p><div class="ad">Buy</div><form>Mail</form><ul>{LINKS}</ul><p>{TWO}',
     "hidden text": f'<div>{BODY}<p hidden>{OTHER}</p><span style="display: none">{OTHER}</span></div>',
@@ -50,6 +63,11 @@ def test_headings_and_code_between_two_parts_belong_to_the_article():
     assert main_text(html) == f"{ONE} {TWO} Related work x # one {TWO}"
 
 
+def test_people_who_are_quoted_in_an_article_are_no_commenters():
+    quoted = f"<blockquote><p>Ana wrote:</p><p>{ONE}</p></blockquote><p>Li says:</p><p>{TWO}</p>"
+    assert main_text(f"<div>{quoted * 2}</div>") == " ".join([f"Ana wrote: {ONE} Li says: {TWO}"] * 2)
+
+
 def test_references_with_thousands_of_digits():
     assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;") == "A \ufffd \ufffd"
 
