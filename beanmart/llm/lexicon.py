@@ -19,6 +19,9 @@ from beanmart.llm.batches import raw_bytes
 
 NO_TERM = -1
 
+# A term that ends in this mark is a stem: it stands for every word that begins with it.
+ANY_ENDING = "*"
+
 # Beyond so many states, the automaton forgets them before its next batch of words, which bounds its memory.
 MAX_STATES = 100_000
 
@@ -27,8 +30,11 @@ _PAIR_FORMAT = "<IB"
 
 
 def allowed_edits(term: str) -> int:
-    """How many letters may be added, left out or replaced: none up to three letters, two from nine, else one."""
-    return 0 if len(term) < 4 else 1 if len(term) < 9 else 2
+    """How many letters may be added, left out, replaced or swapped with the next one.
+
+    That is none for a stem or up to three letters, two from nine letters, and otherwise one.
+    """
+    return 0 if len(term) < 4 or term.endswith(ANY_ENDING) else 1 if len(term) < 9 else 2
 
 
 class LexiconAutomaton:
@@ -45,9 +51,17 @@ class LexiconAutomaton:
         self._children: list[dict[int, int]] = [{}]
         self._budgets = [max(self._term_edits, default=0)]
         self._term_at: dict[int, int] = {}
+        # From a stem's last letter to a node that takes any ending, and from that node to itself.
+        self._endings: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._term_at.setdefault(self._insert(term), number)
 
+        # Two swapped letters pass through a node beside the trie, which allows no other edit between them.
+        self._trie_size = len(self._children)
+        self._swaps: dict[tuple[int, int], int] = {}
+        for node in range(self._trie_size):
+            self._add_swaps(node)
+
         self._start_afresh()
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +88,36 @@ class LexiconAutomaton:
     def _symbols(self, text: str) -> np.ndarray:
         return self._symbol_of.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
 
+    def _new_node(self) -> int:
+        self._children.append({})
+        self._budgets.append(0)
+        return len(self._children) - 1
+
     def _insert(self, term: str) -> int:
         node = 0
-        for symbol in self._symbols(term).tolist():
-            node = self._children[node].setdefault(symbol, len(self._children))
-            if node == len(self._children):
-                self._children.append({})
-                self._budgets.append(0)
+        for symbol in self._symbols(term.removesuffix(ANY_ENDING)).tolist():
+            if symbol not in self._children[node]:
+                self._children[node][symbol] = self._new_node()
+            node = self._children[node][symbol]
             self._budgets[node] = max(self._budgets[node], allowed_edits(term))
-        return node
+        if not term.endswith(ANY_ENDING):
+            return node
+        if node not in self._endings:
+            ending = self._new_node()
+            self._endings |= {node: ending, ending: ending}
+        return self._endings[node]
+
+    def _add_swaps(self, node: int) -> None:
+        for first, child in self._children[node].items():
+            for second, target in self._children[child].items():
+                if (node, second) not in self._swaps:
+                    self._swaps[node, second] = self._new_node()
+                halfway = self._swaps[node, second]
+                self._children[halfway][first] = target
+                self._budgets[halfway] = max(self._budgets[halfway], self._budgets[target])
+
+    def _can_edit(self, node: int, edits: int) -> bool:
+        return node < self._trie_size and edits < self._budgets[node]
 
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         width = self._transitions.shape[1]
@@ -94,13 +129,17 @@ class LexiconAutomaton:
         return self._transitions.take(cells)
 
     def _moves(self, state: int, symbol: int) -> list[tuple[int, int]]:
-        """Where a letter leads: it is a term's next one or, at the price of an edit, a wrong one or one too many."""
+        """Where a letter leads: it is a term's next one or, for an edit, wrong, one too many or one too early."""
         moves = []
         for node, edits in struct.iter_unpack(_PAIR_FORMAT, self._states[state]):
             children = self._children[node]
             if symbol in children:
                 moves.append((children[symbol], edits))
-            if edits < self._budgets[node]:
+            if self._endings.get(node) == node:
+                moves.append((node, edits))
+            if (node, symbol) in self._swaps:
+                moves.append((self._swaps[node, symbol], edits + 1))
+            if self._can_edit(node, edits):
                 moves += [(target, edits + 1) for target in (node, *children.values())]
         return moves
 
@@ -111,7 +150,9 @@ class LexiconAutomaton:
             node, edits = moves.pop()
             if edits < fewest.get(node, self._budgets[node] + 1):
                 fewest[node] = edits
-                if edits < self._budgets[node]:
+                if node in self._endings:
+                    moves.append((self._endings[node], edits))
+                if self._can_edit(node, edits):
                     moves += [(child, edits + 1) for child in self._children[node].values()]
         state = b"".join(struct.pack(_PAIR_FORMAT, *pair) for pair in sorted(fewest.items()))
         if state not in self._numbers:

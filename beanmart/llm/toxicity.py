@@ -15,13 +15,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.llm.batches import Words, mix, raw_bytes, string_chunks, text_chunks
 from beanmart.llm.documents import Documents
 from beanmart.llm.expressions import or_empty, with_fields
-from beanmart.llm.lexicon import NO_TERM, LexiconAutomaton
+from beanmart.llm.lexicon import ANY_ENDING, NO_TERM, LexiconAutomaton
 from beanmart.llm.word_lists import ADDRESSING_WORDS, REPORTING_WORDS
 from beanmart.runtime import Counted, scratch_space
 
@@ -39,6 +39,13 @@ TERM_PRIOR = 0.005
 TERM_TOXIC_SHARE = 0.9
 MIN_TERM_CHANCE = 0.2
 
+# A term with this chance explains why a text is toxic, so that the text casts no suspicion on its rarer words.
+SURE_CHANCE = 0.9
+
+# A stem has one of these lengths, and goes on in so many ways in toxic texts: "idiot", "idiots", "idiotic".
+STEM_LENGTHS = range(4, 9)
+MIN_STEM_BRANCHES = 3
+
 # Intercept, and the factors of log(1 + evidence) and log(1 + words). Fitting starts from these and is drawn to them.
 PRIOR_COEFFICIENTS = (-3.0, 5.0, 0.0)
 
@@ -52,12 +59,16 @@ _SEPARATORS_AS_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # Digits and signs that are written for the letters that they resemble.
 _LOOK_ALIKES_AS_LETTERS = bytes.maketrans(b"013457@$!", b"oieastasi")
 
+_USES = "word string, neighbours int, label boolean, bit int"
 _FINDINGS = "struct<n_words: bigint, n_hits: bigint, n_misspelled: bigint, n_quoted: bigint, evidence: double>"
 
 
 @dataclass(frozen=True)
 class Term:
-    """A lower-case ``word`` of the lexicon. A misspelling of it weighs ``weight * edit_discount ** edits``."""
+    """A lower-case ``word`` of the lexicon, or a stem such as ``idiot*``, which takes any ending but no edit.
+
+    A misspelling of a word weighs ``weight * edit_discount ** edits``.
+    """
 
     word: str
     weight: float = 1.0
@@ -108,8 +119,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from at most ``max_examples`` documents that ``labels`` marks as toxic (1) or not (0).
 
-    The lexicon holds the ``seed_terms`` and up to ``max_terms`` words that are used mostly in toxic texts. A word's
-    uses count once per pair of neighbours, so that the copies of one toxic text don't make all its words abusive.
+    The lexicon holds the ``seed_terms`` and up to ``max_terms`` words and stems that are used mostly in toxic texts.
+    Uses count once per pair of neighbours, so that the copies of one toxic text don't make all its words abusive.
+    A word that is not plainly abusive has to prove itself in the toxic texts that no such term explains.
     Null labels are ignored. Unless there are examples of both kinds, the model has the seed terms alone.
     """
     seeds = [Term(word) for word in sorted({term.lower() for term in seed_terms})]
@@ -120,7 +132,7 @@ def fit_toxicity(
         uses = save(_count_uses(examples), toxic=F.sum("toxic"), clean=F.sum("clean"))
         if not (uses.measured["toxic"] and uses.measured["clean"]):
             return ToxicityModel(seeds)
-        model = _with_ordinary_words(seeds + _telling_words(uses, max_terms), uses.frame)
+        model = _with_ordinary_words(seeds + _learn_terms(examples, uses, seeds, max_terms), uses.frame)
         features = score_toxicity(examples, model).select(F.log1p("evidence"), F.log1p("n_words"), "label")
         return replace(model, coefficients=_fit_curve(np.array(sorted(features.collect()), float)))
 
@@ -193,7 +205,10 @@ def _is_quoted(tokens: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarra
 
 
 def _count_uses(examples: DataFrame) -> DataFrame:
-    """For each ``word``, between how many distinct pairs of neighbours it stands in ``toxic`` and ``clean`` texts."""
+    """For each ``word``, between how many distinct pairs of neighbours it stands in ``toxic`` and ``clean`` texts.
+
+    Each toxic text also sets one of the 64 bits of ``witnesses``, which tell one wordy text from many.
+    """
 
     def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -204,42 +219,78 @@ def _count_uses(examples: DataFrame) -> DataFrame:
             spaced[places] = hashes
             neighbours = (mix(spaced[places - 1]) + spaced[places + 1]).astype(np.int32)
             words = bare.cast(pa.string()).take(tokens.codes)
-            yield pa.record_batch({"word": words, "neighbours": neighbours, "label": batch["label"].take(owners)})
+            of_text = {name: batch[name].take(owners) for name in ("label", "bit")}
+            yield pa.record_batch({"word": words, "neighbours": neighbours} | of_text)
+
+    bit = F.when(F.col("label"), F.pmod(F.xxhash64("text"), F.lit(64)).cast("int"))
+    listed = examples.withColumn("bit", bit).mapInArrow(list_uses, _USES)
+    uses = listed.where("word != ''").groupBy("word", "neighbours", "label").agg(F.min("bit").alias("bit"))
+    return uses.groupBy("word").agg(
+        F.count_if("label").alias("toxic"),
+        F.count_if(~F.col("label")).alias("clean"),
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("witnesses"),
+    )
 
-    uses = examples.mapInArrow(list_uses, "word string, neighbours int, label boolean").where("word != ''").distinct()
-    return uses.groupBy("word").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
 
+def _learn_terms(examples: DataFrame, uses: Counted, seeds: list[Term], max_terms: int) -> list[Term]:
+    """The terms that are surely abusive, and then the likely ones of the toxic texts that hold no sure term."""
+    usual_share = uses.measured["toxic"] / (uses.measured["toxic"] + uses.measured["clean"])
+    sure = _telling_terms(uses.frame, usual_share, SURE_CHANCE, max_terms)
+    unexplained = score_toxicity(examples.where("label"), ToxicityModel(seeds + sure)).where("n_hits = n_misspelled")
+    in_unexplained = _count_uses(unexplained.select(*examples.columns)).drop("clean")
+    remaining = uses.frame.select("word", "clean").join(in_unexplained, "word", "left").fillna(0)
+    return sure + _telling_terms(remaining, usual_share, MIN_TERM_CHANCE, max_terms - len(sure))
+
+
+def _with_stems(uses: DataFrame) -> DataFrame:
+    """The uses of each ``term``: a word, or a stem pooled over forms that may each be too rare to tell."""
+
+    def form(term: Column, branch: Column) -> Column:
+        return F.struct(term.alias("term"), F.when(F.col("toxic") > 0, branch).alias("branch"))
+
+    word = F.col("word")
+    stems = [form(F.concat(word.substr(1, size), F.lit(ANY_ENDING)), word.substr(size + 1, 1)) for size in STEM_LENGTHS]
+    fitting = [F.when(F.length(word) >= size, stem) for size, stem in zip(STEM_LENGTHS, stems, strict=True)]
+    forms = uses.select("*", F.inline(F.array(form(word, F.lit(None).cast("string")), *fitting))).dropna(subset="term")
+    pooled = forms.groupBy("term").agg(
+        *(F.sum(name).alias(name) for name in ("toxic", "clean")),
+        F.bit_or("witnesses").alias("witnesses"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, ascii(branch) % 64)"))).alias("branches"),
+    )
+    return pooled.where(~F.col("term").endswith(ANY_ENDING) | (F.col("branches") >= MIN_STEM_BRANCHES))
+
+
+def _telling_terms(uses: DataFrame, usual_share: float, min_chance: float, max_terms: int) -> list[Term]:
+    """The words and stems that are likely to be abusive, weighted by that chance and by their toxic share of uses.
 
-def _telling_words(uses: Counted, max_terms: int) -> list[Term]:
-    """The words that are likely to be abusive, weighted by that chance and by the share of their uses that is toxic."""
+    The uses within one text are not independent, so together they weigh no more than their witnesses.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
-    usual_share = uses.measured["toxic"] / (uses.measured["toxic"] + uses.measured["clean"])
     term_share = usual_share + (1 - usual_share) * TERM_TOXIC_SHARE
-    log_odds = (
-        math.log(TERM_PRIOR / (1 - TERM_PRIOR))
-        + toxic * math.log(term_share / usual_share)
-        + clean * math.log((1 - term_share) / (1 - usual_share))
-    )
+    of_uses = toxic * math.log(term_share / usual_share) + clean * math.log((1 - term_share) / (1 - usual_share))
+    log_odds = math.log(TERM_PRIOR / (1 - TERM_PRIOR)) + of_uses * F.try_divide(F.bit_count("witnesses"), toxic)
     chance = 1 / (1 + F.exp(-log_odds))
-    likely = uses.frame.where(chance >= MIN_TERM_CHANCE).orderBy(log_odds.desc(), "word").limit(max_terms)
-    return [Term(*row) for row in likely.select("word", chance * toxic / (toxic + clean)).collect()]
+    likely = _with_stems(uses).where(chance >= min_chance).orderBy(log_odds.desc(), "term").limit(max_terms)
+    return [Term(*row) for row in likely.select("term", chance * toxic / (toxic + clean)).collect()]
 
 
 def _with_ordinary_words(terms: list[Term], uses: DataFrame) -> ToxicityModel:
-    """A model that knows the words of clean texts that lie near to a term.
+    """A model that knows the words of clean texts that lie near to a term, or merely begin with one of its stems.
 
     Words that were seen only once suggest as many that were not seen at all, so they lower the worth of a misspelling.
     """
     words = [term.word for term in terms]
+    stems = [number for number, word in enumerate(words) if word.endswith(ANY_ENDING)]
 
     def near_misses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(words)
         for batch in batches:
             numbers, edits = automaton.match(batch["word"])
-            yield batch.append_column("number", pa.array(numbers)).filter(edits > 0)
+            is_harmless_form = np.isin(numbers, stems) & (batch["toxic"].to_numpy() < batch["clean"].to_numpy())
+            yield batch.append_column("number", pa.array(numbers)).filter((edits > 0) | is_harmless_form)
 
-    in_clean_texts = uses.where("clean > 0").select("word", "clean")
-    found = in_clean_texts.mapInArrow(near_misses, "word string, clean bigint, number int")
+    in_clean_texts = uses.where("clean > 0").select("word", "toxic", "clean")
+    found = in_clean_texts.mapInArrow(near_misses, "word string, toxic bigint, clean bigint, number int")
     listed = found.orderBy(F.desc("clean"), "word").limit(MAX_ORDINARY_WORDS).collect()
     unseen = Counter(row.number for row in listed if row.clean == 1)
     wary = [replace(term, edit_discount=EDIT_DISCOUNT / (1 + unseen[number])) for number, term in enumerate(terms)]

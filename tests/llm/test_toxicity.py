@@ -18,6 +18,7 @@ MODEL = ToxicityModel([Term("idiot"), Term("worthless"), Term("oaf")], ordinary_
 CASES = {
     "What an IDIOT!": (1, 1, 0, 0),
     "Get lost,idiiot": (1, 1, 1, 0),
+    "what an idoit": (1, 1, 1, 0),
     "you are wrthles": (1, 1, 1, 0),
     "an id*ot and an idot": (1, 2, 2, 0),
     "an 1d!0t and an 04f": (1, 2, 0, 0),
@@ -33,18 +34,23 @@ CASES = {
 
 
 def distance(first: str, second: str) -> int:
-    row = list(range(len(second) + 1))
-    for done, letter in enumerate(first, start=1):
-        above, row = row, [done]
+    """The edit distance in which two neighbouring letters may also change places."""
+    rows = [list(range(len(second) + 1))]
+    for done, letter in enumerate(first):
+        above, row = rows[-1], [done + 1]
         for at, other in enumerate(second):
-            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
+            is_swap = done and at and (first[done - 1], letter) == (other, second[at - 1])
+            swapped = [rows[-2][at - 1] + 1] if is_swap else []
+            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1, *swapped))
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("abé", min_size=1, max_size=11), max_size=8), st.lists(st.text("abé😀", max_size=12)))
 def test_the_automaton_agrees_with_the_edit_distance(terms, words):
     words += [variant for term in terms for variant in (term, term[1:], f"{term[:2]}x{term[3:]}", f"x{term}a")]
+    words += [word[:at] + word[at : at + 2][::-1] + word[at + 2 :] for word in words for at in (0, 3)]
     numbers, edits = LexiconAutomaton(terms).match(pa.array(words, pa.string()))
     for word, found in zip(words, zip(edits, numbers, strict=True), strict=True):
         distances = [(distance(word, term), number) for number, term in enumerate(terms)]
@@ -52,6 +58,12 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, words):
         assert found == min(near, default=(0, NO_TERM))
 
 
+def test_a_stem_takes_any_ending_but_no_edit():
+    found = {"idiot": 0, "idoit": 0, "idiots": 1, "idiotically😀": 1, "idoitic": NO_TERM, "idi": NO_TERM, "oaf": 2}
+    numbers, _ = LexiconAutomaton(["idiot", "idiot*", "oaf*"]).match(pa.array(list(found)))
+    assert numbers.tolist() == list(found.values())
+
+
 def test_an_automaton_that_has_forgotten_its_states_answers_the_same(monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_STATES", 3)
     automaton, words = LexiconAutomaton(["idiot", "worthless"]), pa.array(["wrthles", "idiom", "worth"])
@@ -95,3 +107,14 @@ def test_a_learned_term_is_caught_misspelled_unless_that_is_an_ordinary_word(spa
     endings = ["grobnik plonk", "gr0bnik zarflng", "idiot plonnk", "plank plank plank", "bystander bystander"]
     docs = numbered(spark, [f"{prose(999, 80)} {ending}" for ending in endings])
     assert [row.predicted for row in in_order(score_toxicity(docs, learned))] == [1, 1, 1, 0, 0]
+
+
+def test_rare_forms_teach_their_stem_and_words_beside_a_sure_term_stay_innocent(spark):
+    toxic = [f"plonk {prose(seed, 3)} {'onlooker' if seed < 2 else ''}" for seed in range(20)]
+    toxic += [f"snarg{ending}" for ending in ("s", "ed", "ing", "face", "head", "ly")]
+    texts = [f"{prose(seed, 40)} {middle} {prose(~seed, 40)}" for seed, middle in enumerate(toxic + [""] * 300, 50)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {len(toxic)}) AS toxic")
+    model = fit_toxicity(numbered(spark, texts), labels)
+    assert {term.word for term in model.terms} & {"plonk", "snarg*", "snar*", "onlooker"} == {"plonk", "snarg*"}
+    docs = numbered(spark, [f"{prose(999, 80)} {word} {word}" for word in ("snargbucket", "snare", "onlooker")])
+    assert [row.predicted for row in in_order(score_toxicity(docs, model))] == [1, 0, 0]
