@@ -3,7 +3,10 @@
 Texts are cut into tokens, and numbers, names and units are replaced by a placeholder of their type. Windows of
 these templates are hashed and joined. The matches of one item at one offset form an alignment, which pairs each of
 the item's slot values with one of the document's. In a re-parameterised copy that pairing is one to one: wherever
-the item says Tom, the copy says Ana. Everything here is a Spark expression.
+the item says Tom, the copy says Ana.
+
+A stock phrase may stand in many items and in very many documents. So documents with the same matching windows are
+aligned once, and not each with every such item. Everything here is a Spark expression.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from beanmart.llm.documents import KEY, Documents
 from beanmart.llm.expressions import find_all, or_empty
 from beanmart.llm.word_lists import NUMBER_WORDS, SENTENCE_OPENERS, STOP_WORDS, UNITS
+from beanmart.operators.joins import splittable_key
 from beanmart.runtime import scratch_space, scratch_table
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
@@ -55,8 +59,11 @@ def find_contamination(
     documents = Documents(docs, id_column, text_column)
     with scratch_space(docs.sparkSession) as save:
         index = save(_index(benchmark, window)).frame
-        matches = _sieve(_windows(documents.texts, window), index).join(index, "key")
-        found = scratch_table(_verdicts(_alignments(matches, min_consistency), min_tokens)).frame
+        traces = save(_traces(_sieve(_windows(documents.texts, window), index), index)).frame
+        matches = traces.dropDuplicates(["trace"]).select("trace", F.inline("hits")).join(index, "key")
+        verdicts = _verdicts(_alignments(matches, min_consistency), min_tokens)
+        judged = traces.join(verdicts.withColumn("trace", splittable_key("trace", "trace")), "trace")
+        found = scratch_table(judged.drop("trace", "hits")).frame
     added = {
         "contaminated": F.col("matched_tokens").isNotNull(),
         "item_ids": F.coalesce("item_ids", F.array()),
@@ -127,6 +134,15 @@ def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(sieve), passes).drop("sieve_word", "sieve_bits")
 
 
+def _traces(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Per document, the windows that are in the index (``hits``, placed from the first) and their digest, ``trace``."""
+    known = windows.join(index.select("key").distinct().select(splittable_key("key", "key")), "key", "left_semi")
+    listed = F.sort_array(F.collect_set(F.struct("at", "key", "values", "template")))
+    gathered = known.groupBy(*KEY).agg(listed.alias("hits"), F.min("at").alias("first"))
+    hits = F.transform("hits", lambda hit: hit.withField("at", hit["at"] - F.col("first")))
+    return gathered.select(*KEY, hits.alias("hits")).withColumn("trace", F.unhex(F.sha2(F.to_json("hits"), 256)))
+
+
 def _alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
     """One row for each ``position`` of an item that an alignment vouches for, and whether it ``is_changed`` there."""
 
@@ -139,25 +155,25 @@ def _alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
         )
 
     offset = (F.col("at") - F.col("item_at")).alias("offset")
-    tokens = matches.select(*KEY, *_ITEM, offset, F.explode(F.transform("values", token)).alias("token"))
-    aligned = tokens.groupBy(*KEY, *_ITEM, "offset").agg(
+    tokens = matches.select("trace", *_ITEM, offset, F.explode(F.transform("values", token)).alias("token"))
+    aligned = tokens.groupBy("trace", *_ITEM, "offset").agg(
         F.collect_set("token").alias("tokens"),
         F.collect_set(F.when(F.col("token.is_slot"), F.col("token.pair"))).alias("pairs"),
     )
     one_to_one = F.least(*(F.size(F.array_distinct(f"pairs.{side}")) for side in ("original", "found")))
     is_consistent = one_to_one >= F.size("pairs") * min_consistency
     verbatim = F.filter("tokens", lambda token: token["in_verbatim_window"])
-    vouched = aligned.select(*KEY, *_ITEM, F.inline(F.when(is_consistent, F.col("tokens")).otherwise(verbatim)))
+    vouched = aligned.select("trace", *_ITEM, F.inline(F.when(is_consistent, F.col("tokens")).otherwise(verbatim)))
     return vouched.withColumn("is_changed", F.col("pair.original") != F.col("pair.found"))
 
 
 def _verdicts(vouched: DataFrame, min_tokens: int) -> DataFrame:
-    """One row for each contaminated document."""
-    items = vouched.groupBy(*KEY, *_ITEM).agg(
+    """One row for each ``trace`` that shows contamination."""
+    items = vouched.groupBy("trace", *_ITEM).agg(
         F.size(F.collect_set("position")).alias("held"), F.bool_or("is_changed").alias("is_changed")
     )
     leaked = items.where(F.col("held") >= F.least("item_tokens", F.lit(min_tokens)))
-    return leaked.groupBy(*KEY).agg(
+    return leaked.groupBy("trace").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("held").alias("matched_tokens"),
         F.bool_or("is_changed").alias("reparameterised"),
