@@ -22,6 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the string columns ``a`` and ``b``. Hubs and giant components are joined with a salt.
     """
+    labels = component_labels(edges)
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_lookup(labels, components, "label").drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``label``, which is some node of its component. This spares a grouping and a join."""
     remaining = checkpoint(_without_loops_and_repeats(edges))
     merges: list[DataFrame] = []
     while slice_count(remaining) > 1:
@@ -31,18 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = scratch_table(_without_loops_and_repeats(_move(half_moved, "b", merge)))
 
     # The merges are undone from the last to the first, so each join is only as large as its own pass.
-    labels = checkpoint(_union_find(remaining.frame).select("node", _label(len(merges)).alias("label"))).frame
-    for number, merge in reversed(list(enumerate(merges))):
+    labels = checkpoint(_union_find(remaining.frame).select("node", F.col("leader").alias("label"))).frame
+    for merge in reversed(merges):
         inherited = salted_lookup(merge, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = checkpoint(inherited.select("node", F.coalesce("label", _label(number)).alias("label"))).frame
-
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_lookup(labels, components, "label").drop("label")
-
-
-def _label(last_pass: int) -> Column:
-    """A component is known by the one node to which it shrank, and by the pass in which it did."""
-    return F.concat(F.lit(f"{last_pass}:"), "leader")
+        labels = checkpoint(inherited.select("node", F.coalesce("label", "leader").alias("label"))).frame
+    return labels
 
 
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
