@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beanmart.operators.components import connected_components
+from beanmart.operators.components import component_labels
 from beanmart.operators.joins import splittable_key
 from beanmart.runtime import Save
 
@@ -37,8 +37,8 @@ def is_similar(shared: Number, first_size: Number, second_size: Number, threshol
 
 def components_of(links: DataFrame) -> DataFrame:
     """For each ``node`` that has a link from ``a`` to ``b``, a ``component`` named after one of its nodes."""
-    found = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
-    return found.select(F.col("node").cast("bigint"), F.col("component").cast("bigint"))
+    found = component_labels(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
+    return found.select(F.col("node").cast("bigint"), F.col("label").cast("bigint").alias("component"))
 
 
 def with_component(frame: DataFrame, components: DataFrame, name: str = "component") -> DataFrame:
