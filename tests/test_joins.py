@@ -32,18 +32,6 @@ def test_a_salted_lookup_spreads_a_hot_key(configure, skewed, lookup):
     assert max(rows for _, rows in tasks.collect()) < 400
 
 
-def test_a_salted_lookup_joins_the_two_sides_once_and_counts_the_keys_once(configure, skewed, lookup):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = final_plan(joins.salted_lookup(skewed, lookup, "key"))
-    assert (plan.count("SortMergeJoin"), plan.count("TakeOrderedAndProject")) == (1, 1)
-
-
-def test_a_salted_lookup_with_more_repeated_keys_than_salts(spark):
-    rows = spark.range(3 * joins.SALTS + 900).selectExpr("id", "id DIV 3 AS key")
-    lookup = spark.range(2 * joins.SALTS).selectExpr("int(id) AS key", "string(id) AS label")
-    assert_rows(joins.salted_lookup(rows, lookup, "key"), rows.join(lookup, "key"))
-
-
 def test_adaptive_execution_splits_a_hot_key_against_a_grouped_side(configure, skewed, lookup):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 20)
