@@ -26,24 +26,59 @@ GROWTH_COLUMNS = ("yoy_pct", "cagr_5y_pct", "cagr_10y_pct")
 
 def history(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
     """One row per country and year that has both a coffee row and a population, with kilograms per person."""
+    return _history_columns(join_facts(fact_population, fact_coffee))
+
+
+def _history_columns(joined: DataFrame) -> DataFrame:
     per_capita = measures.per_person(CONSUMPTION, "population").alias("per_capita_kg")
-    joined = join_facts(fact_population, fact_coffee)
     return joined.select("country_id", "year", *VOLUME_COLUMNS, "population", per_capita)
 
 
+def marked_history(fact_coffee: DataFrame, fact_population: DataFrame) -> DataFrame:
+    """The history with ``is_latest_year``. The facts are read several times, so they should be stored ones.
+
+    A country's populations travel as one row. The coffee rows are thus shuffled once, by country, and are then in
+    place for the country details and for the order of the stored panel.
+    """
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "population"))).alias("_by_year")
+    joined = (
+        fact_coffee.join(fact_population.groupBy("country_id").agg(by_year).hint("merge"), "country_id")
+        .where("map_contains_key(_by_year, year)")
+        .withColumn("population", F.expr("_by_year[year]"))
+    )
+    latest = last_reported_year(fact_coffee, fact_population)
+    return _history_columns(joined).withColumn("is_latest_year", F.col("year") == latest)
+
+
+def last_reported_year(fact_coffee: DataFrame, fact_population: DataFrame) -> int | None:
+    """The last year in which any country has both a consumption and a population.
+
+    That is nearly always the last year that both facts have, so the other years are joined only if it is not.
+    """
+    reported = fact_coffee.where(HAS_CONSUMPTION)
+
+    def last_among(years: Column) -> int | None:
+        return join_facts(fact_population.where(years), reported.where(years)).agg(F.max("year")).first()[0]
+
+    sides = reported.selectExpr("year", "1 AS side").union(fact_population.selectExpr("year", "2 AS side"))
+    shared = sides.groupBy("year").agg(F.bit_or("side").alias("sides")).where("sides = 3")
+    last = shared.agg(F.max("year")).first()[0]
+    if last is None or last_among(F.col("year") == last) is not None:
+        return last
+    return last_among(F.col("year") < last)
+
+
 def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Put each country's name, codes and position in front of its rows."""
     return countries.select(*COUNTRY_COLUMNS).join(rows, "country_id")
 
 
 def consumption_per_capita(history: DataFrame, countries: DataFrame) -> DataFrame:
-    """The panel: the history with its countries and ``is_latest_year``, the last year that has any consumption.
+    """The panel: a ``marked_history`` with its countries. The latest year is the last that has any consumption.
 
     A year that is reported before its population is known is not in the history, so it never becomes "today".
-    Finding the year joins the keys of the two facts once more, so the history should come from stored facts.
     """
-    latest = history.where(HAS_CONSUMPTION).agg(F.max("year")).first()[0]
-    return with_countries(history, countries).withColumn("is_latest_year", F.col("year") == latest)
+    return with_countries(history, countries)
 
 
 def latest_year(panel: DataFrame) -> int | None:

@@ -70,7 +70,7 @@ class Model:
                 return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
             case tables.CONSUMPTION_PER_CAPITA:
                 self.save([tables.FACT_COFFEE, tables.FACT_POPULATION])
-                history = analytics.history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])
+                history = analytics.marked_history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])
                 return analytics.consumption_per_capita(history, self[tables.DIM_COUNTRY])
             case tables.GLOBAL_TREND:
                 return analytics.global_trend(self.history)

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from beanmart.jobs.build import ANALYTICS_STEPS, build_model
-from beanmart.operators.joins import broadcast_if_small, matching, weigh
+from beanmart.operators.joins import broadcast_if_small, weigh
 from beanmart.operators.keys import check_key
 from beanmart.plans.model import PublishedModel
 from beanmart.revisions import figures
-from beanmart.runtime import Counted
-from beanmart.warehouse.store import Snapshot, Version, Warehouse
+from beanmart.runtime import Counted, in_parallel
+from beanmart.warehouse.store import MANY_PATCH_ROWS, Snapshot, Version, Warehouse
 from beanmart.warehouse.tables import COFFEE, COFFEE_FIGURES, FACT_COFFEE, FIGURE, UNMATCHED_CODES
 
+# From this share of patched rows on, writing the fact anew is cheaper than patching it in every read of a build.
+FOLDED_SHARE = 0.02
+
 
 def merge_figures(warehouse: Warehouse, current: Version, winners: Counted) -> Version:
     """Write, without publishing, the table of figures with the weighed winning revisions upserted."""
-    concerned = matching(warehouse.read_version(current), winners, FIGURE)
+    concerned = warehouse.read_near(current, winners, FIGURE)
     return warehouse.write_upsert(COFFEE_FIGURES, current, figures.changed_figures(concerned, winners.frame))
 
 
-def merge_facts(warehouse: Warehouse, current: Version, touched: DataFrame) -> Version:
-    """Write, without publishing, the coffee fact with the touched rows upserted, and check the key of the result."""
+def merge_facts(warehouse: Warehouse, current: Version, touched: DataFrame, fold: bool = False) -> Version:
+    """Write, without publishing, the coffee fact with the touched rows upserted, and check the key of the result.
+
+    With ``fold``, large patches are worked into the table at once, for a caller that will read it several times.
+    """
     merged = warehouse.write_upsert(FACT_COFFEE, current, touched)
+    if fold and merged.patch_rows >= max(MANY_PATCH_ROWS, FOLDED_SHARE * merged.rows):
+        folded = warehouse.write(FACT_COFFEE, warehouse.read_version(merged), merged.run_id)
+        for new_patch in set(merged.folders) - set(current.folders):
+            warehouse.remove_own(warehouse.root.path(new_patch))
+        return folded
     check_key(warehouse.read_version(merged), FACT_COFFEE.key, FACT_COFFEE.name)
     return merged
 
@@ -36,15 +49,28 @@ def apply_revisions(raw_revisions: DataFrame, warehouse: Warehouse) -> Snapshot:
     """
     snapshot = warehouse.snapshot()
     facts = snapshot.version(FACT_COFFEE)
-    if snapshot.holds([COFFEE_FIGURES], facts.run_id):
-        stored = snapshot.version(COFFEE_FIGURES)
-    else:
-        stored = warehouse.write(COFFEE_FIGURES, figures.original_figures(snapshot.read(COFFEE)), facts.run_id)
-
-    winners = weigh(figures.winning_revisions(raw_revisions))
-    revised = merge_figures(warehouse, stored, winners)
-    links = broadcast_if_small(weigh(PublishedModel(snapshot).links))
-    touched = figures.touched_facts(warehouse.read_version(revised), weigh(figures.touched_links(winners.frame, links)))
-    warehouse.publish(revised, merge_facts(warehouse, facts, touched), based_on=snapshot)
+
+    def stored_figures() -> Version:
+        if snapshot.holds([COFFEE_FIGURES], facts.run_id):
+            return snapshot.version(COFFEE_FIGURES)
+        return warehouse.write(COFFEE_FIGURES, figures.original_figures(snapshot.read(COFFEE)), facts.run_id)
+
+    stored, winners, links = in_parallel(
+        warehouse.spark,
+        [
+            stored_figures,
+            partial(weigh, figures.winning_revisions(raw_revisions)),
+            partial(weigh, PublishedModel(snapshot).links),
+        ],
+    )
+    revised, reached = in_parallel(
+        warehouse.spark,
+        [
+            partial(merge_figures, warehouse, stored, winners),
+            partial(weigh, figures.touched_links(winners.frame, broadcast_if_small(links))),
+        ],
+    )
+    touched = figures.touched_facts(warehouse.read_near(revised, reached, figures.CODE_YEAR), reached)
+    warehouse.publish(revised, merge_facts(warehouse, facts, touched, fold=True), based_on=snapshot)
     build_model(warehouse, facts.run_id, ANALYTICS_STEPS, unchanged=[UNMATCHED_CODES])
     return warehouse.snapshot()

@@ -27,8 +27,9 @@ from pyspark.sql.types import StructType
 
 from beanmart.folder import Folder
 from beanmart.operators import keys
+from beanmart.operators.joins import sift
 from beanmart.operators.reshape import stack
-from beanmart.runtime import in_parallel, scratch_folder
+from beanmart.runtime import Counted, in_parallel, scratch_folder
 from beanmart.session import adopt_session
 from beanmart.warehouse.shards import SHARD, shard_count, shard_number
 from beanmart.warehouse.tables import GOES_WITH, Table
@@ -39,6 +40,9 @@ log = logging.getLogger(__name__)
 MAX_PATCHED_SHARE = 0.25
 MAX_PATCHES = 16
 
+# From this many patched rows on, their keys may be too many for Spark to broadcast.
+MANY_PATCH_ROWS = 20_000
+
 _commit_lock = threading.Lock()
 
 # The version folders that this process has made, by URI. It removes no others.
@@ -163,9 +167,17 @@ class Warehouse:
     def read_version(self, version: Version, shards: Iterable[int] | None = None) -> DataFrame:
         """The rows of a version, published or not; all of them, or those in the given shards."""
         rows, *patches = self._layers(version, shards)
-        if patches and version.key:
-            return keys.upsert(rows, keys.overlay(patches, version.key), version.key)
-        return stack([rows, *patches])
+        if version.key and shards is None and version.patch_rows >= MANY_PATCH_ROWS:
+            concerned, untouched = sift(rows, Counted(stack(patches), version.patch_rows), version.key)
+            return untouched.unionByName(_patched([concerned, *patches], version.key))
+        return _patched([rows, *patches], version.key)
+
+    def read_near(self, version: Version, wanted: Counted, by: Sequence[str]) -> DataFrame:
+        """The rows of a version that agree with a ``wanted`` one in the key columns ``by``, and a few others.
+
+        The rest is dropped as it is scanned, before any patch is applied.
+        """
+        return _patched([sift(layer, wanted, by)[0] for layer in self._layers(version)], version.key)
 
     def write(self, table: Table, frame: DataFrame, run_id: str | None = None, shards: int | None = None) -> Version:
         """Write a new version without publishing it. Without a ``run_id``, the write counts as a run of its own.
@@ -295,5 +307,13 @@ class Warehouse:
         return bisect.bisect_left(range(limit), True, lo=limit // 4 + 1, key=is_free) - 1
 
 
+def _patched(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    rows, *patches = layers
+    if not (patches and key):
+        return stack(layers)
+    unpatched = rows.join(stack(patches).select(*key), list(key), "left_anti")
+    return unpatched.unionByName(keys.overlay(patches, key)).select(rows.columns)
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"

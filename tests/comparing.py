@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -58,3 +59,19 @@ def final_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    assert known, "the action ran no job"
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)

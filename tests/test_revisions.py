@@ -11,10 +11,10 @@ from beanmart.crosscheck import Statements
 from beanmart.jobs.build import build_model
 from beanmart.operators.joins import weigh
 from beanmart.plans.model import Model
-from beanmart.revisions import figures, queries
+from beanmart.revisions import figures, queries, refresh
 from beanmart.revisions.refresh import apply_revisions
 from beanmart.sources.raw import REVISION_SCHEMA, SourceFolder
-from beanmart.warehouse import tables
+from beanmart.warehouse import store, tables
 from beanmart.warehouse.store import Warehouse
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_rows, final_plan
@@ -52,6 +52,17 @@ def test_only_touched_rows_are_written_and_a_new_build_starts_over(spark, filled
     assert_rows(revise("CM", 20), [("COR", 2024, (20 + 5) * 60_000.0, 18e6, None, None)])
 
 
+def test_a_large_batch_is_folded_into_the_fact(spark, monkeypatch, odd_sources, odd_warehouse, tmp_path):
+    monkeypatch.setattr(refresh, "MANY_PATCH_ROWS", 1)
+    monkeypatch.setattr(store, "MANY_PATCH_ROWS", 1)
+    warehouse = Warehouse(spark, str(shutil.copytree(odd_warehouse, tmp_path / "warehouse")))
+    revised = apply_revisions(SourceFolder(spark, odd_sources).revisions, warehouse)
+    assert not revised.version(tables.FACT_COFFEE).patches
+    assert revised.holds([tables.FACT_COFFEE, tables.COFFEE_FIGURES], "first")
+    assert_matches_sql(revised.read(tables.FACT_COFFEE), Statements()["revised_fact_coffee"], odd_sources)
+    assert_matches_sql(revised.read(tables.MARKET_SCORE), Statements()["revised_market_score"], odd_sources)
+
+
 @pytest.fixture
 def revised_sources(tmp_path):
     """The tidy sources, in which Brakken's consumption doubles, Avalor's falls a little, and one figure is new."""
