@@ -4,15 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from beanmart.functions.measures import or_zero
 
+BUCKETS = 1024
+
 
 def count_differences(left: DataFrame, right: DataFrame) -> int:
     """How many rows only one of the two tables holds, repeats included.
 
-    Null equals null. Both sides meet in a single aggregate, in which equal rows cancel out.
+    Null equals null. Both sides meet in a single aggregate, in which equal rows cancel out. Whole buckets of rows
+    cancel out before that, unshuffled, if their row counts and their sums of two hashes of every row agree.
     """
     sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    # Hashes do not see where the nulls within a nested value stand.
+    if all(isinstance(field.dataType, AtomicType) for field in sides.schema):
+        sides = _in_unequal_buckets(sides, left.columns)
     balances = sides.groupBy(*left.columns).agg(F.sum("_side").alias("_balance"))
     return balances.agg(or_zero(F.sum(F.abs("_balance")))).first()[0]
+
+
+def _in_unequal_buckets(sides: DataFrame, columns: list[str]) -> DataFrame:
+    # A hash skips nulls, so their places are hashed too.
+    values = [*columns, *map(F.isnull, columns)]
+    hashed = sides.withColumns({"_wide": F.xxhash64(*values), "_narrow": F.hash(*values)})
+    bucket = F.pmod("_wide", F.lit(BUCKETS))
+    # Parts of 32 bits leave room for the sum of four billion rows in a bucket.
+    parts = ["1", "shiftright(_wide, 32)", "shiftright(shiftleft(_wide, 32), 32)", "bigint(_narrow)"]
+    differs = F.greatest(*(F.expr(f"sum({part} * _side) != 0") for part in parts))
+    unequal = hashed.groupBy(bucket.alias("bucket")).agg(differs.alias("differs")).where("differs").collect()
+    return hashed.where(bucket.isin([row.bucket for row in unequal]) if unequal else F.lit(False))

@@ -8,6 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from beanmart.operators.reshape import stack
 
@@ -82,8 +83,25 @@ def bad_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return count_copies(frame.select(*key), key).where(_is_bad(key)).withColumnRenamed(COPIES, "row_count")
 
 
+def _may_have_bad_key(frame: DataFrame, key: Sequence[str]) -> bool:
+    """False only if no key is null or repeated.
+
+    Each key sets one bit of a word, so a repeat leaves a word with fewer bits than rows. Keys that end in
+    neighbouring numbers, such as a country's years, share a word and are shuffled as one row.
+    """
+    *first, last = key
+    word, bit = F.xxhash64(*key), F.lit(1)
+    if isinstance(frame.schema[last].dataType, IntegralType):
+        word, bit = F.xxhash64(*first, F.shiftright(last, 6)), F.expr(f"shiftleft(1L, int({last} & 63))")
+    bits = F.bit_or(F.when(reduce(or_, map(F.isnull, key)), 0).otherwise(bit))
+    words = frame.groupBy(word).agg((F.bit_count(bits) < F.count("*")).alias("_lacks_bits"))
+    return words.agg(F.count_if("_lacks_bits")).first()[0] > 0
+
+
 def check_key(frame: DataFrame, key: Sequence[str], table: str) -> None:
     """Raise ``KeyViolation`` if a key is null or repeated."""
+    if not _may_have_bad_key(frame, key):
+        return
     example = count_copies(frame.select(*key), key).agg(F.min(describe_bad_key(key))).first()[0]
     if example is not None:
         raise KeyViolation(table, example)

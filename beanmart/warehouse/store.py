@@ -182,19 +182,16 @@ class Warehouse:
     def write(self, table: Table, frame: DataFrame, run_id: str | None = None, shards: int | None = None) -> Version:
         """Write a new version without publishing it. Without a ``run_id``, the write counts as a run of its own.
 
-        Rows are counted and an enforced key is checked while they are written. Raises ``KeyViolation``.
+        Rows are counted while they are written, and an enforced key is checked in the files. Raises ``KeyViolation``.
         """
         if shards is None:
             shards = shard_count(self.spark) if table.sharded_by else 0
-        rows, measures, sub_folders = frame, [F.count("*").alias("rows")], list(table.partitioned_by)
-        if table.enforce_key:
-            rows = keys.count_copies(frame, table.key).select(*frame.columns, keys.COPIES)
-            measures.append(F.min(keys.describe_bad_key(table.key)).alias("bad_key"))
+        rows, sub_folders = frame, list(table.partitioned_by)
         if shards:
             rows = rows.withColumn(SHARD, shard_number(table.sharded_by, shards)).hint("rebalance", SHARD)
             sub_folders.append(SHARD)
         observation = Observation()
-        rows = rows.observe(observation, *measures).drop(keys.COPIES)
+        rows = rows.observe(observation, F.count("*").alias("rows"))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*sub_folders, *table.sorted_by)
 
@@ -203,11 +200,15 @@ class Warehouse:
         target = _own_folders[self.root.path(folder)] = Folder(self.spark, self.root.path(folder))
         rows.write.parquet(target.uri, partitionBy=sub_folders or None)
         measured = observation.get
-        if measured.get("bad_key") is not None:
-            self.remove_own(self.root.path(folder))
-            raise keys.KeyViolation(table.name, measured["bad_key"])
         schema = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
-        return Version(table.name, schema, table.key, folder, measured["rows"], run_id or version_id, shards=shards)
+        version = Version(table.name, schema, table.key, folder, measured["rows"], run_id or version_id, shards=shards)
+        if table.enforce_key:
+            try:
+                keys.check_key(self.read_version(version), table.key, table.name)
+            except keys.KeyViolation:
+                self.remove_own(self.root.path(folder))
+                raise
+        return version
 
     def write_upsert(self, table: Table, current: Version, changes: DataFrame) -> Version:
         """Write, without publishing, the successor of ``current`` in which ``changes`` replace or add rows by key.

@@ -2,7 +2,8 @@
 
 import pytest
 
-from beanmart.operators import joins
+from beanmart.operators import joins, keys
+from beanmart.operators.compare import count_differences
 from beanmart.plans import analytics
 from beanmart.revisions import figures, refresh
 from beanmart.runtime import Counted
@@ -63,3 +64,37 @@ def test_the_latest_year_is_found_without_joining_all_years(spark, population):
     apart = coffee.where("year < 2015 OR country_id = '1'"), population.where("year < 2015 OR country_id = '2'")
     assert analytics.last_reported_year(*apart) == 2014
     assert analytics.last_reported_year(coffee.where("year < 2005"), population.where("year >= 2005")) is None
+
+
+def test_a_comparison_shuffles_only_rows_near_a_difference(spark, population):
+    changed = population.replace(7, -7, "population")
+    assert count_differences(population, changed) == 2
+    assert shuffled_rows(spark, lambda: count_differences(population, changed)) < ROWS / 2
+
+
+@pytest.mark.parametrize(
+    ("left", "right", "differences"),
+    [
+        ("('a', string(NULL))", "(string(NULL), 'a')", 2),
+        ("('', 'a')", "(string(NULL), 'a')", 2),
+        ("('ab', 'c')", "('a', 'bc')", 2),
+        ("('a', 1), ('b', 2)", "('a', 2), ('b', 1)", 4),
+        ("('a'), ('a')", "('a '), ('a ')", 4),
+        ("(array('a', NULL))", "(array(NULL, 'a'))", 2),
+        ("(1, double('NaN'), 0D)", "(1L, double('NaN'), double('-0.0'))", 0),
+    ],
+)
+def test_a_comparison_tells_similar_rows_apart(spark, left, right, differences):
+    assert count_differences(spark.sql(f"VALUES {left}"), spark.sql(f"VALUES {right}")) == differences
+
+
+def test_a_key_is_enforced_without_shuffling_the_table(spark, warehouse, population):
+    assert shuffled_rows(spark, lambda: warehouse.store(tables.FACT_POPULATION, population)) < ROWS / 10
+    assert_rows(warehouse.read(tables.FACT_POPULATION), population)
+
+
+@pytest.mark.parametrize("bad", ["('7', 2003, 1)", "('7', NULL, 1)", "(NULL, 2003, 1)", "('', -1, 1), ('', -1, 2)"])
+def test_one_bad_key_among_many_is_refused_and_leaves_no_files(spark, warehouse, population, bad):
+    with pytest.raises(keys.KeyViolation):
+        warehouse.write(tables.FACT_POPULATION, population.union(spark.sql(f"VALUES {bad}")))
+    assert warehouse.root.names("core/fact_population") == []
