@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beanmart.functions.measures import total_kg
-from beanmart.operators.joins import splittable_key
+from beanmart.operators.joins import not_matching, splittable_key, weigh
 from beanmart.operators.reshape import pivot_sums
 from beanmart.plans.staging import IS_CONSUMPTION, VOLUMES
 from beanmart.warehouse.tables import COUNTRY_YEAR
@@ -84,10 +84,18 @@ def fact_coffee(coffee: DataFrame, links: DataFrame) -> DataFrame:
     return country_totals(code_volumes(coffee).join(links, "usda_code"), times="listings")
 
 
-def fact_population(population: DataFrame, countries: DataFrame) -> DataFrame:
-    """The population of listed countries per year. Figures are never added up or chosen between."""
+def fact_population(population: DataFrame, countries: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The population of listed countries per year. Figures are never added up or chosen between.
+
+    A population that ``is_stored`` is first searched for the codes that are no country. As long as those are few,
+    the figures are not shuffled, however many countries there are.
+    """
     figures = population.select(F.col("iso3").alias("country_id"), "year", "population")
-    return figures.join(countries, "country_id", "left_semi")
+    if not is_stored:
+        return figures.join(countries, "country_id", "left_semi")
+    coded = figures.where("country_id IS NOT NULL")
+    unknown = coded.select("country_id").distinct().join(countries, "country_id", "left_anti")
+    return not_matching(coded, weigh(unknown), ["country_id"])
 
 
 def join_facts(population: DataFrame, coffee: DataFrame, how: str = "inner") -> DataFrame:

@@ -67,7 +67,8 @@ class Model:
             case tables.FACT_COFFEE:
                 return core.fact_coffee(self[tables.COFFEE], self.links)
             case tables.FACT_POPULATION:
-                return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY])
+                is_stored = tables.POPULATION in self._stored
+                return core.fact_population(self[tables.POPULATION], self[tables.DIM_COUNTRY], is_stored)
             case tables.CONSUMPTION_PER_CAPITA:
                 self.save([tables.FACT_COFFEE, tables.FACT_POPULATION])
                 history = analytics.marked_history(self[tables.FACT_COFFEE], self[tables.FACT_POPULATION])

@@ -5,6 +5,7 @@ import pytest
 from beanmart.operators import joins, keys
 from beanmart.operators.compare import count_differences
 from beanmart.plans import analytics
+from beanmart.plans.model import PublishedModel
 from beanmart.revisions import figures, refresh
 from beanmart.runtime import Counted
 from beanmart.warehouse import store, tables
@@ -98,3 +99,15 @@ def test_one_bad_key_among_many_is_refused_and_leaves_no_files(spark, warehouse,
     with pytest.raises(keys.KeyViolation):
         warehouse.write(tables.FACT_POPULATION, population.union(spark.sql(f"VALUES {bad}")))
     assert warehouse.root.names("core/fact_population") == []
+
+
+def test_a_build_drops_unknown_codes_without_shuffling_the_population(spark, warehouse, population):
+    staged = population.selectExpr("nullif(country_id, '8') iso3", "year", "population")
+    countries = population.select("country_id").distinct().where("country_id != '7'")
+    warehouse.replace({tables.POPULATION: staged, tables.DIM_COUNTRY: countries})
+
+    def build() -> None:
+        warehouse.store(tables.FACT_POPULATION, PublishedModel(warehouse.snapshot()).plan(tables.FACT_POPULATION))
+
+    assert shuffled_rows(spark, build) < ROWS / 4
+    assert_rows(warehouse.read(tables.FACT_POPULATION), population.where("country_id NOT IN ('7', '8')"))
