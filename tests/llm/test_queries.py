@@ -61,6 +61,15 @@ def test_repeated_passages(spark, generated_sources):
     assert_rows(queries.repeated_passages(spark, generated_sources), expected)
 
 
+def test_a_repeated_passage_goes_by_its_bytes_not_by_its_words(spark, tmp_path):
+    # Made-up passages of eighty words each, one of 399 bytes and one of 400.
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "sl")
+    texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    sizes = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "n_spans")
+    assert_rows(sizes, [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)])
+
+
 def test_benchmark_contamination(spark, corpus):
     items = rows_of(corpus, "benchmark")
     expected = {
