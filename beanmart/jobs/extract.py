@@ -34,7 +34,7 @@ def count_raw_rows(sources: Sources) -> dict[Table, int]:
 def clean_sources(sources: Sources, warehouse: Warehouse, run_id: str | None = None) -> dict[Table, int]:
     """Replace the four cleaned datasets and the quarantine tables in one commit. Returns the rows of the former."""
     cleaned = {
-        tables.CLEAN_COFFEE: staging.coffee(sources.coffee),
+        tables.CLEAN_COFFEE: staging.clustered_by_code(staging.coffee(sources.coffee)),
         tables.CLEAN_POPULATION: staging.population(sources.population),
         tables.CLEAN_COUNTRY_CODES: staging.country_codes(sources.countries),
         tables.CLEAN_CROSSWALK: staging.crosswalk(sources.crosswalk),

@@ -54,8 +54,10 @@ def load_staging(sources: Sources, warehouse: Warehouse, run_id: str | None = No
 def _copy_datasets(warehouse: Warehouse, run_id: str | None) -> dict[Table, int]:
     snapshot = warehouse.snapshot()
     warehouse.create_layers(tables.STAGING)
-    copies = {table: snapshot.read(dataset) for table, dataset in zip(tables.STAGING, tables.PROCESSED, strict=True)}
-    return {table: version.rows for table, version in warehouse.replace(copies, run_id).items()}
+    datasets = dict(zip(tables.STAGING, map(snapshot.version, tables.PROCESSED), strict=True))
+    copies = in_parallel(warehouse.spark, (partial(warehouse.write_copy, *item, run_id) for item in datasets.items()))
+    warehouse.publish(*copies)
+    return {table: version.rows for table, version in zip(datasets, copies, strict=True)}
 
 
 def stage_files(delivery: Delivery, warehouse: Warehouse) -> None:
@@ -64,5 +66,5 @@ def stage_files(delivery: Delivery, warehouse: Warehouse) -> None:
     A corrected crosswalk, say, then needs only a new build, and the coffee files are not read again. The cleaned
     datasets are left as they are, so the next ``load_staging`` goes back to them.
     """
-    model, staged = Model(delivery), [STAGING_BY_FILE_KIND[kind] for kind in delivery.paths]
-    warehouse.replace({table: model[table] for table in staged} | {tables.REJECTED_LINES: delivery.rejected_lines()})
+    staged = Model(delivery).staged(STAGING_BY_FILE_KIND[kind] for kind in delivery.paths)
+    warehouse.replace(staged | {tables.REJECTED_LINES: delivery.rejected_lines()})

@@ -43,8 +43,7 @@ def build_model(spark: SparkSession, folder: str, warehouse_dir: str | None = No
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     if not warehouse.snapshot().holds(tables.STAGING):
-        model = Model(SourceFolder(spark, folder))
-        warehouse.replace({table: model[table] for table in tables.STAGING})
+        warehouse.replace(Model(SourceFolder(spark, folder)).staged(tables.STAGING))
     build.build_model(warehouse)
     built = warehouse.snapshot()
     lines = [(table.name, step, built.version(table).rows) for step, made in build.STEPS.items() for table in made]

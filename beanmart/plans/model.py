@@ -86,6 +86,13 @@ class Model:
                 return validation.report_without_building(*(self[name] for name in tables.STAGING))
         raise KeyError(f"{table.name} is not a table of the model")
 
+    def staged(self, layer: Iterable[Table]) -> dict[Table, DataFrame]:
+        """Staging tables laid out for a warehouse, as a load from the cleaned datasets would leave them."""
+        frames = {table: self[table] for table in layer}
+        if tables.COFFEE in frames:
+            frames[tables.COFFEE] = staging.clustered_by_code(frames[tables.COFFEE])
+        return frames
+
     @cached_property
     def links(self) -> DataFrame:
         """Which source code counts for which country, and how many times."""

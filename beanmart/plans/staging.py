@@ -48,6 +48,16 @@ def coffee(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def clustered_by_code(reports: DataFrame) -> DataFrame:
+    """Cleaned coffee rows as they are best stored: those of a code together, and a hot code split over several files.
+
+    A delivery lists all codes year after year, so with many codes a task that reads it has hardly anything to sum up
+    and shuffles most of its rows. After this one shuffle, every grouping by code shrinks before its own.
+    The order of the codes does not matter, and their hashes sort faster than their texts.
+    """
+    return reports.hint("rebalance", "usda_code").sortWithinPartitions(F.hash("usda_code"))
+
+
 def population(series: DataFrame) -> DataFrame:
     """One row per raw row and year whose cell is a number. Aggregates and null codes stay."""
     named = {"iso3": cells.once(cells.code("country_code")), "country_name_src": cells.text("country_name")}

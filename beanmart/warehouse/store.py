@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beanmart.folder import Folder
+from beanmart.folder import Folder, copy_files
 from beanmart.operators import keys
 from beanmart.operators.joins import sift
 from beanmart.operators.reshape import stack
@@ -43,6 +43,9 @@ MAX_PATCHES = 16
 # From this many patched rows on, their keys may be too many for Spark to broadcast.
 MANY_PATCH_ROWS = 20_000
 
+# From this many rows on, copying a table's files is worth starting Python workers.
+MANY_COPIED_ROWS = 1_000_000
+
 _commit_lock = threading.Lock()
 
 # The version folders that this process has made, by URI. It removes no others.
@@ -195,9 +198,7 @@ class Warehouse:
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*sub_folders, *table.sorted_by)
 
-        version_id = uuid.uuid4().hex
-        folder = f"{table.layer}/{table.short_name}/{version_id}"
-        target = _own_folders[self.root.path(folder)] = Folder(self.spark, self.root.path(folder))
+        version_id, folder, target = self._new_folder(table)
         rows.write.parquet(target.uri, partitionBy=sub_folders or None)
         measured = observation.get
         schema = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
@@ -210,6 +211,22 @@ class Warehouse:
                 raise
         return version
 
+    def write_copy(self, table: Table, source: Version, run_id: str | None = None) -> Version:
+        """Write, without publishing, a new version that holds the rows of ``source`` in files of its own.
+
+        In a mounted folder the executors copy large data file by file, which spares decoding and encoding every row.
+        Elsewhere, or if there is a key, a layout or a patch to attend to, the rows are written anew.
+        """
+        is_plain = table == Table(table.name) and not (source.patches or source.shards)
+        if not (is_plain and self.root.is_mounted and source.rows >= MANY_COPIED_ROWS):
+            return self.write(table, self.read_version(source), run_id)
+        version_id, folder, target = self._new_folder(table)
+        copy_files(self.spark, Folder(self.spark, self.root.path(source.folder)), target)
+        copied = Version(table.name, source.schema, table.key, folder, source.rows, run_id or version_id)
+        if (found := self.read_version(copied).count()) != source.rows:
+            raise OSError(f"the copy of {source.table} has {found} rows, but {source.rows} were written")
+        return copied
+
     def write_upsert(self, table: Table, current: Version, changes: DataFrame) -> Version:
         """Write, without publishing, the successor of ``current`` in which ``changes`` replace or add rows by key.
 
@@ -276,6 +293,13 @@ class Warehouse:
             folder.remove()
         return folder is not None
 
+    def _new_folder(self, table: Table) -> tuple[str, str, Folder]:
+        """The id of a new version, its path under the root, and its folder, which counts as this process's own."""
+        version_id = uuid.uuid4().hex
+        folder = f"{table.layer}/{table.short_name}/{version_id}"
+        target = _own_folders[self.root.path(folder)] = Folder(self.spark, self.root.path(folder))
+        return version_id, folder, target
+
     def _layers(self, version: Version, shards: Iterable[int] | None = None) -> list[DataFrame]:
         schema, wanted = StructType.fromDDL(version.schema), {f"{SHARD}={number}" for number in shards or ()}
 

@@ -3,6 +3,8 @@
 import logging
 import shutil
 from concurrent.futures import wait
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -18,7 +20,8 @@ from beanmart.reports import REPORTS
 from beanmart.revisions.figures import original_figures
 from beanmart.runtime import side_by_side
 from beanmart.sources.raw import SourceFolder
-from beanmart.warehouse import tables
+from beanmart.warehouse import store, tables
+from beanmart.warehouse.expiry import drop_expired
 from beanmart.warehouse.store import Warehouse
 from tests import samples
 from tests.comparing import assert_rows
@@ -63,6 +66,35 @@ def test_a_load_cleans_all_sources_again_if_one_dataset_is_gone(spark, tidy_ware
     assert (load.rebuilt, list(load.rows.values())) == (True, [2, 2, 1, 1])
 
 
+def test_a_load_copies_large_datasets_file_by_file(spark, monkeypatch, tidy_sources, tidy_warehouse, tmp_path):
+    def files(layer: str) -> dict[str, bytes]:
+        return {path.name: path.read_bytes() for path in (root / layer).rglob("*.parquet")}
+
+    monkeypatch.setattr(store, "MANY_COPIED_ROWS", 1, raising=False)
+    root = tmp_path / "café 100%"
+    sources, warehouse = SourceFolder(spark, tidy_sources), Warehouse(spark, str(root))
+    assert list(load_staging(sources, warehouse).rows.values()) == [33, 24, 5, 7]
+    assert files("staging") == files("processed") != {}
+
+    load_staging(sources, warehouse, "second")
+    for dataset in tables.PROCESSED:
+        warehouse.withdraw(dataset)
+    assert drop_expired(warehouse, timedelta(0)) == []
+    assert files("processed") == {} and len(warehouse.root.names("staging/coffee")) == 1
+    assert written_by(warehouse, "second") == list(tables.STAGING)
+    for table in tables.STAGING:
+        assert_rows(warehouse.read(table), Warehouse(spark, tidy_warehouse).read(table))
+
+
+def test_a_copy_takes_in_patches_and_notices_lost_rows(spark, monkeypatch, warehouse):
+    monkeypatch.setattr(store, "MANY_COPIED_ROWS", 1)
+    written = warehouse.write(tables.CLEAN_COFFEE, spark.range(9))
+    patched = warehouse.write_upsert(tables.CLEAN_COFFEE, written, spark.range(9, 10))
+    assert_rows(warehouse.read_version(warehouse.write_copy(tables.COFFEE, patched)), spark.range(10))
+    with pytest.raises(OSError, match="has 9 rows, but 12"):
+        warehouse.write_copy(tables.COFFEE, replace(written, rows=12))
+
+
 def test_a_second_run_leaves_nothing_of_the_first(spark, filled, tmp_path):
     newer = SourceFolder(spark, samples.write(samples.markets({"AAA": {2020: 1}}), tmp_path / "raw"))
     REPORTS["all_country_drilldowns"](spark, filled.root.uri, filled.root.uri)

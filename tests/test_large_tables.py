@@ -1,13 +1,16 @@
 """Work on stored tables moves no more rows than it must, also where Spark would broadcast nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from beanmart.jobs.load import load_staging
 from beanmart.operators import joins, keys
 from beanmart.operators.compare import count_differences
-from beanmart.plans import analytics
-from beanmart.plans.model import PublishedModel
+from beanmart.plans import analytics, core, staging
+from beanmart.plans.model import Model, PublishedModel
 from beanmart.revisions import figures, refresh
 from beanmart.runtime import Counted
+from beanmart.sources.raw import RawSources, SourceFolder
 from beanmart.warehouse import store, tables
 from tests.comparing import assert_rows, shuffled_rows
 
@@ -25,6 +28,20 @@ def population(spark):
     return spark.range(ROWS).selectExpr("string(id DIV 20) country_id", "int(2000 + id % 20) year", "id population")
 
 
+@pytest.fixture
+def scattered(spark, tidy_sources):
+    """Made-up reports of 2,500 codes, delivered in eight parts that each name every code once."""
+    small = SourceFolder(spark, tidy_sources)
+    reports = spark.range(0, ROWS, 1, 8).selectExpr(
+        "concat('C', id % 2500) country_code",
+        "concat('Land ', id % 2500) country_name",
+        "'2024' market_year",
+        "'Imports' attribute_description",
+        "string(id) reported_value",
+    )
+    return RawSources(reports, small.population, small.countries, small.crosswalk)
+
+
 def test_a_batch_of_revisions_shuffles_only_the_figures_near_it(spark, warehouse, population):
     coffee = population.selectExpr("country_id usda_code", "year", "'Imports' attribute", "1D value_kg")
     warehouse.store(tables.COFFEE_FIGURES, figures.original_figures(coffee))
@@ -111,3 +128,23 @@ def test_a_build_drops_unknown_codes_without_shuffling_the_population(spark, war
 
     assert shuffled_rows(spark, build) < ROWS / 4
     assert_rows(warehouse.read(tables.FACT_POPULATION), population.where("country_id NOT IN ('7', '8')"))
+
+
+@pytest.mark.parametrize("through_datasets", [True, False])
+def test_stored_reports_are_summed_up_before_they_are_shuffled(spark, warehouse, scattered, through_datasets):
+    if through_datasets:
+        load_staging(scattered, warehouse)
+    else:
+        warehouse.replace(Model(scattered).staged(tables.STAGING))
+    coffee = warehouse.read(tables.COFFEE)
+    assert shuffled_rows(spark, core.code_volumes(coffee).collect) == 2500
+    assert shuffled_rows(spark, coffee.select("usda_code", "usda_name").distinct().collect) == 2500
+    assert_rows(coffee, staging.coffee(scattered.coffee))
+
+
+def test_the_reports_of_a_hot_code_are_stored_by_several_tasks(configure, warehouse, scattered):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    reports = staging.coffee(scattered.coffee.withColumn("country_code", F.substring("country_code", 1, 1)))
+    stored = warehouse.store(tables.COFFEE, staging.clustered_by_code(reports))
+    assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) <= ROWS / 4
+    assert_rows(stored, reports)
