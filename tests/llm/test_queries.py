@@ -57,7 +57,10 @@ def test_repeated_passages(spark, generated_sources):
         kept = bytearray(text := doc["text"].encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc["doc_id"], len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest()))
+        edges = [0, *(edge for span in spans for edge in span), len(text)]
+        kept_text = "".join(text[edges[at] : edges[at + 1]].decode(errors="ignore") for at in range(0, len(edges), 2))
+        sizes = len(text), len(text) - len(kept), len(spans)
+        expected.append((doc["doc_id"], *sizes, sha256(kept).hexdigest(), bool(spans), kept_text))
     assert_rows(queries.repeated_passages(spark, generated_sources), expected)
 
 
@@ -70,6 +73,16 @@ def test_a_repeated_passage_goes_by_its_bytes_not_by_its_words(spark, tmp_path):
     assert_rows(sizes, [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)])
 
 
+def test_repeated_passages_tell_which_documents_were_cut_and_what_is_left(spark, tmp_path):
+    # Made-up texts. The accented letters share their first byte, so the repeat ends inside a character.
+    shared, unique = (" ".join(f"{letter}{number:03}" for number in range(100)) for letter in "sü")
+    texts = [f"({shared}é)", f"[{shared}è]", shared, unique, "", None]
+    pq.write_table(pa.table({"doc_id": range(6), "text": texts}), tmp_path / "documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "has_repeats", "kept_text")
+    cut = [(0, True, "()"), (1, True, "[]"), (2, True, "")]
+    assert_rows(found, [*cut, (3, False, unique), (4, False, ""), (5, False, None)])
+
+
 def test_benchmark_contamination(spark, corpus):
     items = rows_of(corpus, "benchmark")
     expected = {
